@@ -31,12 +31,12 @@ split_lines AS (
 ), readings AS (
     SELECT *, CASE
         WHEN kind = 'string' THEN text
-        WHEN kind = 'int' AND text ~ '-?[0-9]+' THEN try_cast(text AS INT)::VARCHAR
-        WHEN kind = 'bigint' AND text ~ '-?[0-9]+' THEN try_cast(text AS BIGINT)::VARCHAR
-        WHEN kind = 'date' AND text ~ '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}' AND text >= '0001'
+        WHEN kind = 'int' AND regexp_full_match(text, '-?[0-9]+') THEN try_cast(text AS INT)::VARCHAR
+        WHEN kind = 'bigint' AND regexp_full_match(text, '-?[0-9]+') THEN try_cast(text AS BIGINT)::VARCHAR
+        WHEN kind = 'date' AND regexp_full_match(text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND text >= '0001'
             THEN try_cast(text AS DATE)::VARCHAR
-        WHEN kind = 'time' AND text ~ '[0-9]{{2}}(:[0-5][0-9]){{2}}([.][0-9]{{1,6}})?' AND text < '24'
-            THEN epoch_us(try_cast(text AS TIME))::VARCHAR END AS value
+        WHEN kind = 'time' AND regexp_full_match(text, '[0-9]{{2}}(:[0-5][0-9]){{2}}([.][0-9]{{1,6}})?')
+            AND text < '24' THEN epoch_us(try_cast(text AS TIME))::VARCHAR END AS value
     FROM texts
 ), records AS (
     SELECT line_id, file_name, table_name, misfit,
