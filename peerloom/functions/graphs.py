@@ -1,18 +1,20 @@
 """Graph algorithms as series of joins, over edges with the columns `source` and `target`.
 
-Each step joins stored tables and then aggregates on the other end of the edge. Spark combines
-such aggregates before it shuffles, and splits a hub's partition of such a join while it runs.
+A hub never ends up in one task: joins salt it, and aggregates combine its rows before they shuffle.
 """
 
-from itertools import count
+from itertools import count, pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerloom.functions.columns import exprs, union_all
+from peerloom.functions.linear import combination, inner_products, solve
 from peerloom.functions.scratch import materialize, shared
-from peerloom.functions.skew import join_spread, join_spread_both
+from peerloom.functions.skew import Spread, join_spread
 
+_POINTERS_FOLLOWED = 3
 _RANK_STEPS_PER_TABLE = 8
 _FRONTIERS_PER_TABLE = 32
 
@@ -22,34 +24,28 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, source, target, target, source) AS (source, target)").distinct()
 
 
+def _with_both_ends(edges: DataFrame, values: DataFrame, name: str) -> DataFrame:
+    """Add `source_NAME` and `target_NAME` to edges, from a frame of nodes and their values."""
+    joined = edges
+    for end in ("source", "target"):
+        joined = join_spread(joined, values.toDF(end, f"{end}_{name}"), [end], gauge=edges)
+    return joined
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` on an edge a `label`, a node that it shares with exactly its component.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the
-    neighbour that comes first in a pseudo-random order. The graph shrinks by a constant factor at
-    each step, whatever its shape, so even a long chain takes only logarithmically many steps.
+    The graph is contracted until no edges are left (compare Bögeholz, Brand and Todor, 2020). It is
+    expected to shrink by a constant factor at each step whatever its shape, so even a long chain
+    takes only logarithmically many steps.
     """
-    edges = materialize(both_ways(edges))
-    merges = []
+    edges, merges = materialize(both_ways(edges)), []
     while not merges or not edges.isEmpty():
-        def priority(node: str) -> str:
-            return f"struct(xxhash64({len(merges)}, {node}) AS draw, {node} AS node)"
-
-        merge = materialize(
-            edges.groupBy("source")
-            .agg(F.expr(f"least(min({priority('target')}), {priority('source')}).node"))
-            .toDF("node", "label")
-        )
-        merges.append(merge)
-        edges = materialize(
-            both_ways(
-                edges.where("source < target")
-                .join(merge.toDF("source", "source_label"), "source")
-                .join(merge.toDF("target", "target_label"), "target")
-                .where("source_label <> target_label")
-                .selectExpr("source_label AS source", "target_label AS target")
-            )
+        merges.append(_merge_neighbours(edges, seed=len(merges)))
+        contracted = _with_both_ends(edges.where("source < target"), merges[-1], "label").selectExpr(
+            "source_label AS source", "target_label AS target"
         )
+        edges = materialize(both_ways(contracted.where("source <> target")))
     labels = merges.pop()
     for merge in reversed(merges):
         labels = join_spread(merge, labels.toDF("label", "final"), ["label"], "left").selectExpr(
@@ -58,6 +54,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Give each `node` a nearby one as its `label`, such that many share a label.
+
+    Each node points at its first neighbour in a pseudo-random order. The pointers soon lead to two
+    nodes that point at each other, and the lower of those is the label.
+    """
+    pointers = materialize(
+        edges.groupBy("source").agg(F.expr(f"min_by(target, xxhash64({seed}, target))")).toDF("node", "label")
+    )
+    by_label, walks = Spread(pointers, ["label"]), pointers
+    for _ in range(_POINTERS_FOLLOWED):
+        walks = by_label.join(walks, pointers.toDF("label", "next"), "left").selectExpr(
+            "node", "label AS previous", "next AS label"
+        )
+    return materialize(walks.selectExpr("node", "least(previous, label) AS label"))
+
+
 def name_groups(members: DataFrame) -> DataFrame:
     """For each `node` with a `label`: the node, the lowest node with that label, and their number."""
     members = materialize(members)
@@ -72,13 +85,14 @@ def nearest_origin(edges: DataFrame, origins: DataFrame) -> DataFrame:
     then lie in it, in the one before or in the next, so older frontiers are never read again.
     """
     edges = materialize(both_ways(edges))
+    by_source = Spread(edges, ["source"])
     frontier = materialize(origins.selectExpr("node", "node AS origin", "0 AS hops"))
     previous, reached = frontier, [frontier]
     for hops in count(1):
         if frontier.isEmpty():
             return union_all(reached)
         neighbours = (
-            edges.join(frontier.withColumnRenamed("node", "source"), "source")
+            by_source.join(edges, frontier.withColumnRenamed("node", "source"))
             .groupBy(F.expr("target AS node"))
             .agg(*exprs("min(origin) AS origin", f"{hops} AS hops"))
         )
@@ -90,48 +104,49 @@ def nearest_origin(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, error: float) -> DataFrame:
-    """Each `node` with its `in_degree` and a `rank` that averages 1, within a relative `error`.
+    """Each `node` with a `rank` that averages 1 and is within a relative `error` of the exact one.
 
     Nodes without outgoing edges spread their rank evenly, which only rescales the solution of
     `x = 1 + damping * received(x)`. If one more step changes no `x` by more than `d`, every `x` is
-    within a factor of `1 ± d` of that solution, so the stopping rule is a proof, not a guess.
+    within a factor of `1 ± d` of that solution, so the stopping rule guarantees the error.
     """
-    edges = shared(edges)
-    out_degrees = edges.groupBy("source").count()
-    shares = materialize(
-        join_spread(edges, out_degrees, ["source"]).select(
-            "source", "target", (damping / F.col("count")).alias("share")
-        )
+    shares = join_spread(edges, edges.groupBy("source").count(), ["source"]).select(
+        "source", "target", (damping / F.col("count")).alias("share")
     )
-
-    def step(received: DataFrame) -> DataFrame:
-        """Pass on each node's rank, and also what the step before added to it."""
-        return (
-            shares.join(received.withColumnRenamed("node", "source"), "source", "left")
-            .groupBy(F.expr("target AS node"))
-            .agg(
-                *exprs(
-                    "count(*) AS in_degree",
-                    "sum(share * (1 + coalesce(inflow, 0))) AS inflow",
-                    "sum(share * coalesce(growth, 0)) AS growth",
-                )
+    # A loop without a share lets each node keep its earlier values from step to step.
+    shares = materialize(union_all([shares, nodes.selectExpr("node AS source", "node AS target")]))
+    by_source = Spread(shares, ["source"])
+    values = [f"x{step}" for step in range(_RANK_STEPS_PER_TABLE + 1)]
+
+    ranks, change = nodes.selectExpr("node AS source", "1D AS x0"), float("inf")
+    while change > error / (2 + error):
+        for step, (last, new) in enumerate(pairwise(values), start=1):
+            kept = [f"max(IF(share IS NULL, {value}, NULL)) AS {value}" for value in values[:step]]
+            # Each step leaves the ranks partitioned for the next, which so needs a single shuffle.
+            ranks = (
+                by_source.join(shares, ranks.hint("shuffle_hash"))
+                .groupBy(F.expr("target AS source"))
+                .agg(*exprs(*kept, f"1 + coalesce(sum(share * {last}), 0) AS {new}"))
             )
-        )
+        history = materialize(ranks)
+        weights, change = _extrapolation(history, values)
+        ranks = history.selectExpr("source", f"{combination(weights, values[1:])} AS x0")
+    return ranks.select("source", F.col("x0") / ranks.agg(F.avg("x0")).scalar()).toDF("node", "rank")
 
-    received = shares.groupBy(F.expr("target AS node")).agg(
-        *exprs("sum(share) AS inflow", "sum(share) AS growth")
-    )
-    while True:
-        for _ in range(_RANK_STEPS_PER_TABLE):
-            received = step(received)
-        received = materialize(received)
-        # All values approach from below, so their errors do not add up when they are rescaled.
-        if received.where(F.col("growth") > error / (1 + error)).isEmpty():
-            break
-    ranks = nodes.join(received, "node", "left").selectExpr(
-        "node", "coalesce(in_degree, 0) AS in_degree", "1 + coalesce(inflow, 0) AS rank"
-    )
-    return ranks.withColumn("rank", F.col("rank") / ranks.agg(F.avg("rank")).scalar())
+
+def _extrapolation(history: DataFrame, values: list[str]) -> tuple[np.ndarray, float]:
+    """Weights for the mix of successive `values` that a step changes least, and its largest change.
+
+    This is reduced rank extrapolation, which about halves the number of steps. It is passed over
+    if the plain last value changes less in total, so the iteration cannot fail to converge.
+    """
+    changes = [f"{new} - {last}" for last, new in pairwise(values)]
+    mix = solve(inner_products(history, changes), np.ones(len(changes)))
+    options = [np.eye(len(changes))[-1], *([mix / mix.sum()] if mix.sum() else [])]
+    sizes = [f"abs({combination(weights, changes)})" for weights in options]
+    outcomes = history.selectExpr(*[f"struct(sum({size}), max({size}))" for size in sizes]).first()
+    (_, largest), weights = min(zip(outcomes, options), key=lambda option: option[0][0] or 0)
+    return weights, largest or 0.0
 
 
 def directed_triangles(edges: DataFrame) -> DataFrame:
@@ -142,11 +157,8 @@ def directed_triangles(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges)
     degrees = edges.selectExpr("explode(array(source, target)) AS node").groupBy("node").count()
-    oriented = edges
-    for end in ("source", "target"):
-        oriented = join_spread(oriented, degrees.toDF(end, f"{end}_degree"), [end], gauge=edges)
     oriented = shared(
-        oriented.selectExpr(
+        _with_both_ends(edges, degrees, "degree").selectExpr(
             "source", "target", "weight", "(source_degree, source) < (target_degree, target) AS rising"
         )
     )
@@ -181,7 +193,7 @@ def reaching(edges: DataFrame, marked: DataFrame) -> DataFrame:
             )
         )
         stepped = materialize(
-            edges.join(onward.withColumnRenamed("source", "target"), "target", "left").selectExpr(
+            join_spread(edges, onward.withColumnRenamed("source", "target"), ["target"], "left").selectExpr(
                 "source", "IF(is_marked, NULL, coalesce(only_way, target)) AS target", "is_marked"
             )
         )

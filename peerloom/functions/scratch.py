@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 SMALL_INPUT_BYTES = "spark.peerloom.smallInputBytes"
 _DEFAULT_SMALL_INPUT_BYTES = 32 * 1024 * 1024
 
+# A writer option for folders that nobody is told about until they are complete.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def scratch_root(spark: SparkSession) -> str:
     """This application's folder below the shared checkpoint folder.
@@ -45,27 +48,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Cut the lineage with a reliable checkpoint, which is lighter than a table for few rows."""
-    scratch_root(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def is_small(rows: DataFrame) -> bool:
-    """Whether everything that `rows` is computed from is known to be less than one task's work."""
+    """Whether all that `rows` is computed from is less than one task's work; unknown sizes are not."""
     limit = int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(_DEFAULT_SMALL_INPUT_BYTES)))
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = 0
-    for index in range(sources.size()):
-        source = sources.apply(index)
-        if source.nodeName() == "LogicalRDD":
-            return False
-        size += int(source.stats().sizeInBytes())
-    return size < limit
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size())) < limit
 
 
 def shared(rows: DataFrame) -> DataFrame:

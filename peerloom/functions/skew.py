@@ -44,46 +44,53 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], summary: Column) -> DataFrame
     return None if hot.isEmpty() else hot
 
 
-def _salted(
-    many: DataFrame, other: DataFrame, keys: list[str], gauge: DataFrame, salt: str
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Scatter the hot keys of `many` over salts, and give each salt the matching `other` rows."""
-    hot = hot_keys(gauge, keys, F.expr("count(*) AS _salts"))
-    if hot is None:
-        return many, other, []
-
-    def with_salt(side: DataFrame, value: Column) -> DataFrame:
-        return side.join(F.broadcast(hot), keys, "left").withColumn(salt, value).drop("_salts")
-
-    salts = F.expr("coalesce(_salts, 1)")
-    # A hash of the row, unlike a random number, sends it the same way when a task is retried.
-    return (
-        with_salt(many, F.pmod(F.xxhash64(*many.columns), salts)),
-        with_salt(other, F.explode(F.sequence(F.lit(0), salts - 1))),
-        [salt],
-    )
+class Spread:
+    """A way to join on `keys` that scatters the rows of each key which is hot in `gauge`.
+
+    Finding the hot keys reads `gauge` once, after which any number of joins can use them.
+    """
+
+    def __init__(self, gauge: DataFrame, keys: Sequence[str]):
+        self._keys = list(keys)
+        self._hot = hot_keys(gauge, keys, F.expr("count(*) AS _salts"))
+
+    def salted(self, many: DataFrame, other: DataFrame, salt: str) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Both sides with a column `salt`, if one is needed, and the list of columns so added.
+
+        A row of `many` gets one of its key's salts, and a row of `other` is repeated for each.
+        """
+        if self._hot is None:
+            return many, other, []
+
+        def with_salt(side: DataFrame, value: Column) -> DataFrame:
+            marked = side.join(F.broadcast(self._hot), self._keys, "left")
+            return marked.withColumn(salt, value).drop("_salts")
+
+        salts = F.expr("coalesce(_salts, 1)")
+        # A hash of the row, unlike a random number, sends it the same way when a task is retried.
+        scattered = with_salt(many, F.pmod(F.xxhash64(*many.columns), salts))
+        return scattered, with_salt(other, F.explode(F.sequence(F.lit(0), salts - 1))), [salt]
+
+    def join(self, many: DataFrame, one: DataFrame, how: str = "inner") -> DataFrame:
+        many, one, salt = self.salted(many, one, "_salt")
+        joined = many.join(one, self._keys + salt, how)
+        return joined.drop(*salt) if salt else joined
 
 
 def join_spread(
-    many: DataFrame,
-    one: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    gauge: DataFrame | None = None,
+    many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner", gauge: DataFrame | None = None
 ) -> DataFrame:
     """A many-to-one inner, left, semi or anti join that salts the hot keys of `many`.
 
     Looking for hot keys reads `many` once more. Where that is costly, pass as `gauge` the stored
     table from which `many` has its keys.
     """
-    keys = list(keys)
-    many, one, salt = _salted(many, one, keys, many if gauge is None else gauge, "_salt")
-    return many.join(one, keys + salt, how).drop("_salt")
+    return Spread(many if gauge is None else gauge, keys).join(many, one, how)
 
 
 def join_spread_both(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which a key may be hot on either side, or on both."""
-    keys = list(keys)
-    salted_left, salted_right, first = _salted(left, right, keys, left, "_left_salt")
-    salted_right, salted_left, second = _salted(salted_right, salted_left, keys, right, "_right_salt")
-    return salted_left.join(salted_right, keys + first + second).drop("_left_salt", "_right_salt")
+    by_left, by_right = Spread(left, keys), Spread(right, keys)
+    left, right, left_salt = by_left.salted(left, right, "_left_salt")
+    right, left, right_salt = by_right.salted(right, left, "_right_salt")
+    return left.join(right, [*keys, *left_salt, *right_salt]).drop(*left_salt, *right_salt)

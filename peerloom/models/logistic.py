@@ -7,6 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peerloom.functions.linear import combination
+
 
 def fit_probability(examples: DataFrame, features: Sequence[str], label: str) -> Column:
     """Learn the boolean `label` from the SQL expressions `features`.
@@ -20,5 +22,4 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str) ->
     values = F.expr(f"array({', '.join(f'double({feature})' for feature in features)})")
     vectors = examples.select(array_to_vector(values).alias("features"), F.expr(f"double({label}) AS label"))
     model = LogisticRegression(regParam=1 / total, tol=1e-5).fit(vectors)
-    terms = [f"{float(weight)}D * ({feature})" for weight, feature in zip(model.coefficients, features)]
-    return F.expr(f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))")
+    return F.expr(f"1 / (1 + exp(-({model.intercept}D + {combination(model.coefficients, features)})))")

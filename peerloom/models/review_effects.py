@@ -7,9 +7,6 @@ There is an effect for every peer, so the model is kept in a table and improved
 is small enough to broadcast, Spark ML first brings it close, and the joins only confirm the fit.
 """
 
-from itertools import combinations_with_replacement
-
-import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -17,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerloom.functions.columns import exprs, union_all
+from peerloom.functions.linear import combination, inner_products, solve
 from peerloom.functions.scratch import materialize
 from peerloom.functions.skew import join_spread
 from peerloom.operators.outcomes import OPEN, PASSED, reviews
@@ -121,24 +119,10 @@ def _improve(cells: DataFrame, model: DataFrame) -> DataFrame:
         *("1D" for _ in _ROLES),
         " + ".join(f"{role}_last_step" for role in _ROLES),
     ]
-    loss = _with_model(cells, model, "own_step", "last_step").selectExpr(
-        f"array({', '.join(of_cell)}) AS along", "curvature", "0D AS gradient"
-    )
-    penalty = model.selectExpr(f"array({', '.join(of_effect)})", "1D", "gradient")
-    indices = range(len(of_effect))
-    entries = list(combinations_with_replacement(indices, 2))
-    slopes, curvatures = (
-        loss.union(penalty)
-        .select(
-            F.array(*exprs(*[f"sum(gradient * along[{i}])" for i in indices])),
-            F.array(*exprs(*[f"sum(curvature * along[{i}] * along[{j}])" for i, j in entries])),
-        )
-        .first()
-    )
-    hessian = np.zeros((len(indices), len(indices)))
-    for (i, j), curvature in zip(entries, curvatures):
-        hessian[i, j] = hessian[j, i] = curvature
-    scale = np.sqrt(np.diag(hessian)).clip(min=np.finfo(float).eps)
-    weights = np.linalg.lstsq(hessian / np.outer(scale, scale), -np.array(slopes) / scale)[0] / scale
-    step = " + ".join(f"{float(weight)}D * {direction}" for weight, direction in zip(weights, of_effect))
+    # The gradient rides along as an eighth term, whose products with the others are their slopes.
+    loss = _with_model(cells, model, "own_step", "last_step").selectExpr(*of_cell, "0D", "curvature")
+    penalty = model.selectExpr(*of_effect, "gradient", "1D")
+    terms = [f"term{index}" for index in range(len(of_effect) + 1)]
+    products = inner_products(loss.union(penalty).toDF(*terms, "curvature"), terms, "curvature")
+    step = combination(solve(products[:-1, :-1], -products[-1, :-1]), of_effect)
     return model.selectExpr("term", f"effect + {step} AS effect", f"{step} AS last_step")

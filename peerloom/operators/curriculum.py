@@ -1,18 +1,20 @@
 """The curriculum: blocks of tasks, and the forest formed by their prerequisites.
 
-Chains are followed by doubling the reach of each task, so a depth of `d` takes about `log2(d)`
-joins. There is no depth limit, and cycles and missing parents end a walk instead of failing it.
+Chains are followed in leaps that grow sixteenfold with each pass, so a depth of 250 takes two passes.
+There is no depth limit, and cycles and missing parents end a walk instead of failing it.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerloom.functions.columns import block_of
-from peerloom.functions.scratch import checkpointed
+from peerloom.functions.scratch import materialize
 from peerloom.sources.tables import Tables
 
-# Each doubling reads its input twice, so only a few are planned between two checkpoints.
-_DOUBLINGS_PER_CHECKPOINT = 2
+# The leaps of a pass all join the same table, which Spark ships once if it is small enough.
+_LEAPS = range(1, 16)
 
 
 def task_blocks(tables: Tables) -> DataFrame:
@@ -28,35 +30,42 @@ def block_titles(tables: Tables, block: str) -> DataFrame:
     return tables.tasks.where(block_of("title") == block).selectExpr("title AS task")
 
 
-def _double_until_settled(state: DataFrame, double, progress) -> DataFrame:
-    """Apply `double(state, reach)` until no row of `progress(state)` is a whole reach away."""
+def _walk(state: DataFrame, extend: Callable[[DataFrame, int], DataFrame], wanted: Column) -> DataFrame:
+    """The `wanted` rows of `state` once `extend(state, reach)` finds none as far off as it can see."""
     reach = 1
     while True:
-        for _ in range(_DOUBLINGS_PER_CHECKPOINT):
-            state, reach = double(state, reach), reach * 2
-        state = checkpointed(state)
-        if progress(state).where(F.col("distance") == reach).isEmpty():
-            return state
+        state = materialize(extend(state, reach))
+        reach *= len(_LEAPS) + 1
+        if state.where(wanted & (F.col("distance") == reach)).isEmpty():
+            return state.where(wanted)
+
+
+def _leap_on(walks: DataFrame, leaps: DataFrame) -> DataFrame:
+    """Add `ancestorN` and `distanceN`, where the Nth further leap lands and how long it is."""
+    landed = "ancestor"
+    for n in _LEAPS:
+        onward = leaps.toDF(f"task{n}", f"ancestor{n}", f"distance{n}")
+        walks, landed = walks.join(onward, F.expr(f"{landed} = task{n}"), "left"), f"ancestor{n}"
+    return walks
+
+
+def _links(tables: Tables) -> DataFrame:
+    return tables.tasks.selectExpr("title AS task", "parent_task AS ancestor", "1L AS distance")
 
 
 def prerequisite_depth(tables: Tables) -> DataFrame:
     """How many tasks precede each task. Tasks that lead back to no root are left out."""
 
-    def double(walks: DataFrame, _reach: int) -> DataFrame:
-        onward = walks.toDF("ancestor", "next_ancestor", "further")
-        return walks.join(onward, "ancestor", "left").selectExpr(
+    def extend(walks: DataFrame, _reach: int) -> DataFrame:
+        last_landing = " ".join(f"WHEN distance{n} IS NOT NULL THEN ancestor{n}" for n in reversed(_LEAPS))
+        return _leap_on(walks, walks).selectExpr(
             "task",
-            "IF(further IS NULL, ancestor, next_ancestor) AS ancestor",
-            "distance + coalesce(further, 0) AS distance",
+            f"CASE {last_landing} ELSE ancestor END AS ancestor",
+            f"distance + {' + '.join(f'coalesce(distance{n}, 0)' for n in _LEAPS)} AS distance",
         )
 
-    def past_a_root(walks: DataFrame) -> DataFrame:
-        return walks.where("ancestor IS NULL")
-
-    walks = tables.tasks.selectExpr("title AS task", "parent_task AS ancestor", "1L AS distance")
-    return past_a_root(_double_until_settled(walks, double, past_a_root)).selectExpr(
-        "task", "int(distance - 1) AS prev_count"
-    )
+    past_a_root = _walk(_links(tables), extend, F.col("ancestor").isNull())
+    return past_a_root.selectExpr("task", "int(distance - 1) AS prev_count")
 
 
 def prerequisite_closure(tables: Tables, only_task: str | None = None) -> DataFrame:
@@ -66,23 +75,20 @@ def prerequisite_closure(tables: Tables, only_task: str | None = None) -> DataFr
     """
     wanted = F.lit(True) if only_task is None else F.col("task") == only_task
 
-    def double(known: DataFrame, reach: int) -> DataFrame:
-        leaps = known.where(f"distance = {reach}").selectExpr("task AS ancestor", "ancestor AS far")
-        further = known.join(leaps, "ancestor").selectExpr(
-            "task", "far AS ancestor", f"distance + {reach} AS distance"
-        )
-        # Of the tasks that nobody asked about, only the longest leap is needed again.
+    def extend(known: DataFrame, reach: int) -> DataFrame:
+        landings = ", ".join(["ancestor", *(f"ancestor{n}" for n in _LEAPS)])
+        # Of the tasks that nobody asked about, only the next pass's leap is needed.
+        needed = wanted | (F.col("distance") == (len(_LEAPS) + 1) * reach)
         return (
-            known.union(further)
-            .where(wanted | (F.col("distance") == 2 * reach))
+            _leap_on(known, known.where(f"distance = {reach}"))
+            .selectExpr("task", "distance", f"posexplode(array({landings})) AS (leaps, ancestor)")
+            .selectExpr("task", "ancestor", f"distance + leaps * {reach}L AS distance")
+            .where(needed & F.col("ancestor").isNotNull())
             .groupBy("task", "ancestor")
             .agg(F.expr("min(distance) AS distance"))
         )
 
-    links = tables.tasks.where("parent_task IS NOT NULL").selectExpr(
-        "title AS task", "parent_task AS ancestor", "1 AS distance"
-    )
-    return _double_until_settled(links, double, lambda known: known.where(wanted)).where(wanted)
+    return _walk(_links(tables), extend, wanted).withColumn("distance", F.expr("int(distance)"))
 
 
 def path_to(tables: Tables, goal: str) -> DataFrame:

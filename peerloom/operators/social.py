@@ -175,8 +175,8 @@ def reviewer_reputation(tables: Tables, damping: float = 0.85, error: float = 0.
 
     The score is PageRank scaled to average 1, and lies within the relative `error` of it.
     """
-    links = between_known_peers(tables, tables.recommendations, "peer", "recommended_peer")
-    peers = tables.peers.selectExpr("nickname AS node")
-    return graphs.page_rank(peers, links.distinct(), damping, error).toDF(
-        "peer", "recommended_by", "score"
+    links = shared(between_known_peers(tables, tables.recommendations, "peer", "recommended_peer").distinct())
+    ranks = graphs.page_rank(tables.peers.selectExpr("nickname AS node"), links, damping, error)
+    return ranks.join(links.groupBy(F.expr("target AS node")).count(), "node", "left").selectExpr(
+        "node AS peer", "coalesce(count, 0) AS recommended_by", "rank AS score"
     )

@@ -11,7 +11,7 @@ from peerloom.functions.scratch import materialize, scratch_folder, shared
 from peerloom.operators import imports
 from peerloom.operators.constraints import ROW, constraint_violations, stored_keys
 from peerloom.schema import FEEDS, STORED, Table, stored_table
-from peerloom.sources.csv_files import csv_sources, publish_export, read_lines
+from peerloom.sources.csv_files import csv_sources, publish_export, read_lines, read_records
 from peerloom.sources.dataset import Change, Dataset, appended, open_tables, replaced
 from peerloom.sources.records import (
     DELIVERY_SEPARATORS,
@@ -20,6 +20,7 @@ from peerloom.sources.records import (
     tables_among,
     typed_rows,
     unquoted,
+    with_reading,
 )
 from peerloom.sources.tables import Tables
 
@@ -38,7 +39,7 @@ def load_dataset(
     sources = csv_sources(spark, source)
     if missing := [table for table in STORED if table not in sources]:
         raise FileNotFoundError(f"{source} has no CSV source for {', '.join(missing)}")
-    records = parse_records(read_lines(spark, sources, separator, multiline=True), [separator])
+    records = with_reading(read_records(spark, sources, separator), [separator])
 
     def creation(table: Table) -> Change:
         partition_by = ["date"] if by_date and "date" in table.columns else []
@@ -185,8 +186,7 @@ def _export(spark: SparkSession, source: str, names: list[str], target: str | No
     target = target or scratch_folder(spark, "export")
     folders = publish_export(spark, {name: tables[name] for name in names}, target, separator)
     return (
-        read_lines(spark, folders, separator, multiline=True)
-        .where("line_no > 1")
+        read_records(spark, folders, separator)
         .withColumn("first", F.regexp_extract("line", field_pattern(separator), 0))
         .selectExpr("table_name", f"{unquoted('first')} AS row_key", "line")
     )

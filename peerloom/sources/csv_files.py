@@ -19,6 +19,8 @@ _LINE_ID_BITS = 56
 
 _FILE = ["table_name", "file_name"]
 _SPLIT = [*_FILE, "split_start"]
+_ODD_QUOTES = """(octet_length(line) - octet_length(replace(line, '"'))) & 1"""
+_WITHOUT_RETURN = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"
 
 
 def _checked(separator: str) -> str:
@@ -36,22 +38,11 @@ def read_lines(
     being sorted. With `multiline`, a quoted field may hold line breaks, and its record comes back
     as one line; without, a stray quote spoils only the line that it is on.
     """
-    sep = F.lit(_checked(separator))
-    raw = materialize(
-        union_all(
-            spark.read.text(path, lineSep="\n").selectExpr(
-                f"'{stored_table(table).name}' AS table_name",
-                "_metadata.file_path AS file_name",
-                "_metadata.file_block_start AS split_start",
-                "monotonically_increasing_id() AS position",
-                "try_validate_utf8(value) AS line",
-            )
-            for table, path in sources.items()
-        ).selectExpr("*", """(octet_length(line) - octet_length(replace(line, '"'))) & 1 AS odd_quotes""")
-    )
+    raw = materialize(_scan(spark, sources, separator))
     splits = materialize(_place_splits(raw))
     lines = raw.join(splits, _SPLIT).selectExpr(
         *_FILE,
+        "sep",
         "line_id_offset + position AS line_id",
         "line_no_offset + position AS line_no",
         "line",
@@ -61,8 +52,43 @@ def read_lines(
     if multiline and not splits.where("has_open_quote").isEmpty():
         affected = F.expr("(has_open_quote AND line_no > 1) IS TRUE")
         lines = union_all([lines.where(~affected), _join_quoted_lines(lines.where(affected))])
-    without_return = F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)")
-    return lines.withColumns({"sep": sep, "line": without_return}).select(FEEDS["import_lines"].columns)
+    return lines.withColumn("line", F.expr(_WITHOUT_RETURN)).select(FEEDS["import_lines"].columns)
+
+
+def read_records(spark: SparkSession, sources: Mapping[str, str], separator: str) -> DataFrame:
+    """The `table_name`, `sep` and `line` of every record, for jobs that need no line numbers.
+
+    Files in which every line is a record, but for the usual header on top, are read where they
+    lie. Others have to go through `read_lines`, which stores a copy of them.
+    """
+    headers = {name: separator.join(field.header for field in STORED[name].fields) for name in sources}
+    usual_header = F.map_from_arrays(F.lit(list(headers)), F.lit(list(headers.values())))[F.col("table_name")]
+    lines = (
+        _scan(spark, sources, separator)
+        .withColumn("line", F.expr(_WITHOUT_RETURN))
+        .withColumn("is_header", F.col("line").eqNullSafe(usual_header))
+    )
+    is_plain = """sum(odd_quotes) = 0 AND IF(split_start = 0,
+        count_if(is_header) = 1 AND min_by(is_header, position), NOT bool_or(is_header)) AS is_plain"""
+    if lines.groupBy(*_SPLIT).agg(F.expr(is_plain)).where("is_plain IS NOT TRUE").isEmpty():
+        records = lines.where("NOT is_header")
+    else:
+        records = read_lines(spark, sources, separator, multiline=True).where("line_no > 1")
+    return records.select("table_name", "sep", "line")
+
+
+def _scan(spark: SparkSession, sources: Mapping[str, str], separator: str) -> DataFrame:
+    """The files' lines with their split and their `position`, which runs without gaps within it."""
+    return union_all(
+        spark.read.text(path, lineSep="\n").selectExpr(
+            f"'{stored_table(table).name}' AS table_name",
+            "_metadata.file_path AS file_name",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS position",
+            "try_validate_utf8(value) AS line",
+        )
+        for table, path in sources.items()
+    ).withColumns({"sep": F.lit(_checked(separator)), "odd_quotes": F.expr(_ODD_QUOTES)})
 
 
 def _place_splits(raw: DataFrame) -> DataFrame:
@@ -92,7 +118,7 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     record = f"coalesce({begins}, IF(line_no - began < {_LINES_PER_RECORD}, began, line_no))"
     joined = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"
     return (
-        placed.groupBy(*_FILE, F.expr(f"{record} AS record"))
+        placed.groupBy(*_FILE, "sep", F.expr(f"{record} AS record"))
         .agg(*exprs("min(line_id) AS line_id", f"IF(count(line) = count(*), {joined}, NULL) AS line"))
         .withColumnRenamed("record", "line_no")
     )

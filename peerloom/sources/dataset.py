@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from peerloom.functions.columns import union_all
 from peerloom.functions.concurrency import map_concurrently
-from peerloom.functions.scratch import scratch_folder
+from peerloom.functions.scratch import NO_SUCCESS_FILE, scratch_folder
 from peerloom.schema import DECLARED
 from peerloom.sources.folders import Folder, fresh_name
 from peerloom.sources.tables import Tables
@@ -111,6 +111,10 @@ class Dataset:
     def read(self, table: str) -> DataFrame:
         return self.tables()[table]
 
+    def look_up(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows of an upserted table that have one of the `keys`; no others are shuffled."""
+        return self._scan(self._required(table, self._listings), keys)
+
     def tables(self, staged: Mapping[str, Listing] | None = None) -> Tables:
         """The tables as they are now, or as they would be with the `staged` changes."""
         listings = {**self._listings, **(staged or {})}
@@ -159,22 +163,20 @@ class Dataset:
             raise FileNotFoundError(f"{self.folder.path} has no table {table!r}")
         return listing
 
-    def _scan(self, listing: Listing) -> DataFrame:
+    def _scan(self, listing: Listing, keys: DataFrame | None = None) -> DataFrame:
         schema = StructType.fromJson(listing.schema)
-        parts = [
-            self.spark.read.schema(schema).parquet(self.folder.resolve(part)).to(schema)
-            for part in listing.parts
-        ]
-        if len(parts) == 1 or not listing.key:
-            return union_all(parts)
-        # A key has at most one row in each part, so these groups are tiny.
-        newest_first = Window.partitionBy(*listing.key).orderBy(F.desc("_age"))
-        return (
-            union_all(part.withColumn("_age", F.lit(age)) for age, part in enumerate(parts))
-            .withColumn("_rank", F.row_number().over(newest_first))
-            .where("_rank = 1")
-            .drop("_age", "_rank")
-        )
+        parts = [self.spark.read.schema(schema).parquet(self.folder.resolve(part)) for part in listing.parts]
+        has_versions = len(parts) > 1 and listing.key
+        if has_versions:
+            parts = [part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts)]
+        rows = union_all(parts)
+        if keys is not None:
+            rows = rows.join(keys, listing.key, "left_semi")
+        if has_versions:
+            # A key has at most one row in each part, so these groups are tiny.
+            newest_first = Window.partitionBy(*listing.key).orderBy(F.desc("_part"))
+            rows = rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1")
+        return rows.to(schema)
 
     def _write_change(self, change: Change) -> Listing:
         part = self._write_part(change.table, change.rows, change.partition_by)
@@ -196,7 +198,7 @@ class Dataset:
 
     def _write_part(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         part = f"parts/{table}/{fresh_name(self.version + 1)}"
-        rows.write.partitionBy(*partition_by).parquet(self.folder.resolve(part))
+        rows.write.options(**NO_SUCCESS_FILE).partitionBy(*partition_by).parquet(self.folder.resolve(part))
         return part
 
 

@@ -85,7 +85,12 @@ def _unlisted_state(table: Table) -> str:
 
 
 def parse_records(lines: DataFrame, separators: Sequence[str] = DELIVERY_SEPARATORS) -> DataFrame:
-    """The lines other than headers, from a frame shaped like `import_lines`, with their reading.
+    """The lines other than headers, from a frame shaped like `import_lines`, `with_reading`."""
+    return with_reading(lines.where("line_no <> 1"), separators)
+
+
+def with_reading(records: DataFrame, separators: Sequence[str]) -> DataFrame:
+    """Read each `line` as a record of `table_name`, split at `sep` if that is among `separators`.
 
     A malformed record has a `reason`, and for a bad value its `bad_column`. A well-formed one has
     `cells`, its values as canonical text, the `null_columns` that should be filled, and any
@@ -101,8 +106,7 @@ def parse_records(lines: DataFrame, separators: Sequence[str] = DELIVERY_SEPARAT
         for position in range(max(len(table.fields) for table in STORED.values()))
     )
     return (
-        lines.where("line_no <> 1")
-        .withColumns({"readable": readable, "fields": F.when(readable, fields)})
+        records.withColumns({"readable": readable, "fields": F.when(readable, fields)})
         .selectExpr("*", f"transform(fields, field -> {unquoted('field')}) AS texts")
         .selectExpr(
             "*",
@@ -124,7 +128,7 @@ def parse_records(lines: DataFrame, separators: Sequence[str] = DELIVERY_SEPARAT
         )
         # A generator keeps later filters above the parsing, which they would otherwise repeat.
         .selectExpr(
-            *lines.columns,
+            *records.columns,
             f"""inline(array(struct(
                 reason,
                 IF(reason = 'bad_value', get({names}, misfit), NULL) AS bad_column,

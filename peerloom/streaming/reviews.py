@@ -9,6 +9,7 @@ from peerloom.functions.scratch import materialize, shared
 from peerloom.functions.skew import join_spread
 from peerloom.operators.calls import SLOT, follow_reviews, with_usability
 from peerloom.operators.ledger import PAIR
+from peerloom.operators.outcomes import reviews
 from peerloom.sources.dataset import Change, Dataset, appended, upserted
 from peerloom.sources.tables import Tables
 from peerloom.streaming.sink import Sink
@@ -18,27 +19,27 @@ USABLE_CALLS, UNUSABLE_CALLS = "usable_calls", "unusable_calls"
 
 
 def start_ledger(tables: Tables, p2p: DataFrame, sink: Sink) -> StreamingQuery:
-    """Keep a ledger with one row per pair: its stored points plus one for each Start streamed."""
-    opening = materialize(
-        tables.transferred_points.groupBy(*PAIR).agg(F.expr("sum(points_amount) AS opening"))
-    )
-    if not sink.dataset.has(_LEDGER):
-        untouched = opening.selectExpr(*PAIR, "0L AS added", "opening AS points_amount")
-        sink.dataset.publish(upserted(_LEDGER, untouched, PAIR))
-    added = (
-        p2p.where("state = 'Start'")
-        .join(tables.checks.selectExpr("id AS check_id", "peer AS checked_peer"), "check_id")
-        .groupBy(*PAIR)
-        .agg(F.expr("count(*) AS added"))
-    )
+    """Keep a ledger with one row per pair: its stored points plus one for each Start streamed.
+
+    The written ledger is the only state. Each batch looks up and rewrites just the pairs it raises.
+    """
+
+    def totals(amounts: DataFrame) -> Change:
+        sums = exprs("sum(added) AS added", "sum(points_amount) AS points_amount")
+        return upserted(_LEDGER, amounts.groupBy(*PAIR).agg(*sums), PAIR)
 
-    def changes_for(changed: DataFrame) -> list[Change]:
-        balances = changed.join(opening, PAIR, "left").selectExpr(
-            *PAIR, "added", "added + coalesce(opening, 0) AS points_amount"
+    def changes_for(starts: DataFrame) -> list[Change]:
+        paid = shared(
+            reviews(tables.including(p2p=starts)).selectExpr(
+                "checking_peer", "peer AS checked_peer", "start_rows AS added", "start_rows AS points_amount"
+            )
         )
-        return [upserted(_LEDGER, balances, PAIR)]
+        so_far = sink.dataset.look_up(_LEDGER, paid.select(*PAIR).distinct())
+        return [totals(paid.unionByName(so_far))]
 
-    return sink.start(added, changes_for, "update")
+    if not sink.dataset.has(_LEDGER):
+        sink.dataset.publish(totals(tables.transferred_points.withColumn("added", F.lit(0))))
+    return sink.start(p2p.where("state = 'Start'"), changes_for)
 
 
 def read_ledger(dataset: Dataset) -> DataFrame:

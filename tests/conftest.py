@@ -1,5 +1,11 @@
+"""Shared fixtures, and a hook that runs independent tests side by side.
+
+Small Spark jobs spend most of their time being planned on a single thread, so running several tests
+at once in the one session makes the suite a few times faster.
+"""
+
+import inspect
 import os
-from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
@@ -61,20 +67,53 @@ def empty_dir(tmp_path_factory) -> str:
     return write_school(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(scope="module")
-def ahead(request) -> Iterator[Callable[[Callable], Future]]:
-    """Run `work(**parameters)` for all selected cases of the calling test at once.
+@pytest.fixture(scope="session")
+def schools(spark, crowded_spark, data_dir, odd_dir, empty_dir) -> dict[str, tuple[SparkSession, str]]:
+    """The session and folder for each setting that jobs are tried in."""
+    return {
+        "tiny": (spark, str(data_dir / "sf0.001")),
+        "small": (spark, str(data_dir / "sf0.01")),
+        "medium": (spark, str(data_dir / "sf0.1")),
+        "odd": (spark, odd_dir),
+        "crowded": (crowded_spark, odd_dir),
+        "empty": (spark, empty_dir),
+    }
+
+
+_SHAREABLE = {"spark", "crowded_spark", "data_dir", "odd_rows", "odd_dir", "empty_dir", "schools", "tmp_path"}
+_OUTCOME = pytest.StashKey[Future]()
+
+
+def _parameters(test: pytest.Function) -> dict:
+    return test.callspec.params if hasattr(test, "callspec") else {}
+
+
+def _fixtures(test: pytest.Function) -> set[str]:
+    return inspect.signature(test.function).parameters.keys() - _parameters(test).keys()
+
+
+def _is_independent(test: pytest.Function) -> bool:
+    """Whether a test is one of ours and needs nothing, such as a patch, that others would notice."""
+    return test.path.parent == Path(__file__).parent and _fixtures(test) <= _SHAREABLE
+
+
+@pytest.fixture(scope="session", autouse=True)
+def independent_tests_run_first(request, tmp_path_factory) -> None:
+    def arguments(test: pytest.Function) -> dict:
+        return _parameters(test) | {
+            name: tmp_path_factory.mktemp("case") if name == "tmp_path" else request.getfixturevalue(name)
+            for name in _fixtures(test)
+        }
 
-    Small Spark jobs spend their time being planned on one thread, so running the cases side by
-    side is several times faster. Each case waits for its own result only.
-    """
-    pool, started = ThreadPoolExecutor(6), {}
+    with ThreadPoolExecutor(8) as pool:
+        for test in filter(_is_independent, request.session.items):
+            test.stash[_OUTCOME] = pool.submit(test.function, **arguments(test))
 
-    def result_for(case: pytest.FixtureRequest, work: Callable):
-        for item in request.session.items:
-            if getattr(item, "function", None) is case.function and item.nodeid not in started:
-                started[item.nodeid] = pool.submit(work, **item.callspec.params)
-        return started[case.node.nodeid].result()
 
-    yield result_for
-    pool.shutdown(cancel_futures=True)
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Report the outcome of a test that has run already, with its original traceback."""
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True

@@ -7,22 +7,10 @@ from tests.support import STATEMENTS, bag, query
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-@pytest.mark.parametrize("school", ["sample", "odd", "crowded", "empty"])
-def test_job_matches_its_statement(
-    school, job, request, ahead, spark, crowded_spark, data_dir, odd_dir, empty_dir
-):
-    settings = {
-        "sample": (spark, str(data_dir / "sf0.001")),
-        "odd": (spark, odd_dir),
-        "crowded": (crowded_spark, odd_dir),
-        "empty": (spark, empty_dir),
-    }
-
-    def both_results(school, job):
-        session, folder = settings[school]
-        return JOBS[job](session, folder).toArrow(), query(folder, STATEMENTS[job])
-
-    actual, expected = ahead(request, both_results)
+@pytest.mark.parametrize("school", ["crowded", "odd", "tiny", "empty"])
+def test_job_matches_its_statement(school, job, schools):
+    session, folder = schools[school]
+    actual, expected = JOBS[job](session, folder).toArrow(), query(folder, STATEMENTS[job])
     assert actual.schema.names == expected.schema.names
     assert bag(actual) == bag(expected)
     assert actual.schema.types == expected.schema.types

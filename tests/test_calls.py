@@ -82,18 +82,16 @@ class OneAtATime:
 
 
 @pytest.mark.parametrize("stops", [(), (300, 300)], ids=["in one go", "stopped, rerun and resumed"])
-def test_replay_equals_handling_each_call_in_turn(stops, request, ahead, spark, odd_dir, odd_rows, tmp_path):
-    def replay(stops):
-        target = tmp_path / str(len(stops))
-        for last in stops:
-            calls = open_tables(spark, odd_dir).check_calls.where(f"seq <= {last}")
-            changes.apply_calls(Dataset.branch(spark, odd_dir, target), calls)
-        statuses = listed(changes.replay_calls(spark, odd_dir, target))
-        dataset = Dataset(spark, target)
-        made_by = dict(listed(name_checks(dataset.read(changes.ACCEPTED_CALLS)).select("attached_to", "start_seq")))
-        return statuses, made_by, {name: sorted(listed(dataset.read(name))) for name in STORED}
-
-    statuses, made_by, tables = ahead(request, replay)
+def test_replay_equals_handling_each_call_in_turn(stops, spark, odd_dir, odd_rows, tmp_path):
+    for last in stops:
+        calls = open_tables(spark, odd_dir).check_calls.where(f"seq <= {last}")
+        changes.apply_calls(Dataset.branch(spark, odd_dir, tmp_path), calls)
+    statuses = listed(changes.replay_calls(spark, odd_dir, tmp_path))
+
+    dataset = Dataset(spark, tmp_path)
+    tables = {name: sorted(listed(dataset.read(name))) for name in STORED}
+    accepted = name_checks(dataset.read(changes.ACCEPTED_CALLS))
+    made_by = dict(listed(accepted.select("attached_to", "start_seq")))
     expected = OneAtATime(odd_rows)
     assert bag(statuses) == bag(expected.statuses)
     assert len({status for _, _, status, _, _ in statuses}) == 9

@@ -12,7 +12,7 @@ from peerloom.operators.constraints import constraint_violations
 from peerloom.plans import loading
 from peerloom.schema import STORED
 from peerloom.sources import csv_files
-from peerloom.sources.csv_files import csv_sources, read_lines
+from peerloom.sources.csv_files import csv_sources, read_lines, read_records
 from peerloom.sources.records import parse_records
 from tests.odd_school import AWKWARD_NAMES, BIRTHDAYS, TIMES
 from tests.support import STATEMENTS, bag, listed, query, write_school
@@ -61,9 +61,8 @@ SOUND_SCHOOL = {
 }
 
 
-@pytest.fixture(scope="module")
-def sound_dir(tmp_path_factory) -> str:
-    return write_school(tmp_path_factory.mktemp("sound"), SOUND_SCHOOL)
+def sound_school(folder: Path) -> str:
+    return write_school(folder / "school", SOUND_SCHOOL)
 
 
 def test_records_are_read_strictly(spark, tmp_path):
@@ -87,6 +86,15 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     assert bag(lines.where("line_no = 1").select("line")) == bag([("header",), ('odd "header',)])
 
 
+@pytest.mark.parametrize("stray", [[], ["id,check_id,xp_amount"]])
+def test_only_the_first_line_is_a_header(stray, spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    records = [*(f"{n},1,1" for n in range(300)), "", *stray]
+    (tmp_path / "xp.csv").write_bytes("\r\n".join(["id,check_id,xp_amount", *records, ""]).encode())
+    assert bag(read_records(session, {"xp": str(tmp_path)}, ",")) == bag(("xp", ",", line) for line in records)
+
+
 def test_a_quote_left_open_does_not_swallow_a_whole_file(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "_LINES_PER_RECORD", 2)
     (tmp_path / "a.csv").write_text('header\n1,"a\n2\n3\n4\n')
@@ -95,15 +103,12 @@ def test_a_quote_left_open_does_not_swallow_a_whole_file(spark, tmp_path, monkey
 
 
 @pytest.mark.parametrize(("separator", "by_date"), [(",", False), (":", True), ("\\", False)])
-def test_an_export_loads_again_without_loss(separator, by_date, request, ahead, spark, sound_dir, tmp_path):
-    def restore(separator, by_date):
-        export, target = tmp_path / f"export{ord(separator)}", tmp_path / f"target{ord(separator)}"
-        loading.export_dataset(spark, sound_dir, export, separator)
-        summary = loading.load_dataset(spark, export, target, separator, by_date)
-        restored = {name: bag(Dataset(spark, target).read(name)) for name in STORED}
-        return {row[0]: row[1:] for row in listed(summary)}, restored
-
-    summary, restored = ahead(request, restore)
+def test_an_export_loads_again_without_loss(separator, by_date, spark, tmp_path):
+    loading.export_dataset(spark, sound_school(tmp_path), tmp_path / "export", separator)
+    loaded = loading.load_dataset(spark, tmp_path / "export", tmp_path / "target", separator, by_date)
+
+    summary = {row[0]: row[1:] for row in listed(loaded)}
+    restored = {name: bag(Dataset(spark, tmp_path / "target").read(name)) for name in STORED}
     assert restored == {name: bag(SOUND_SCHOOL.get(name, [])) for name in STORED}
     assert summary["verter"] == (0, 0, 0, 0, True)
     assert summary["xp"] == (1, 0, 0, 1 + 2**63 - 1 + 2**31 - 1, True)
@@ -137,9 +142,9 @@ def test_one_bad_row_keeps_all_tables_from_loading(spark, tmp_path):
     )
 
 
-def test_a_new_export_replaces_the_earlier_one_and_suits_other_readers(spark, odd_dir, sound_dir, tmp_path):
+def test_a_new_export_replaces_the_earlier_one_and_suits_other_readers(spark, odd_dir, tmp_path):
     loading.export_csv(spark, odd_dir, tmp_path, "friends", ";")
-    loading.export_csv(spark, sound_dir, tmp_path, "friends", ";")
+    loading.export_csv(spark, sound_school(tmp_path), tmp_path, "friends", ";")
 
     records = []
     for part in Path(csv_sources(spark, tmp_path)["friends"].removeprefix("file:")).glob("*.csv"):
@@ -150,15 +155,15 @@ def test_a_new_export_replaces_the_earlier_one_and_suits_other_readers(spark, od
     assert bag(records) == bag(SOUND_SCHOOL["friends"])
 
 
-def test_files_are_imported_whole_or_not_at_all_and_only_once(spark, sound_dir, tmp_path):
-    files = tmp_path / "files"
+def test_files_are_imported_whole_or_not_at_all_and_only_once(spark, tmp_path):
+    school, files = sound_school(tmp_path), tmp_path / "files"
     files.mkdir()
     (files / "good.csv").write_text('header\nthird~second~1\n"four\nth"~third~2\n')
     (files / "bad.csv").write_text("header\nfifth~~1\nsixth~~many\n")
     (files / "dependent.csv").write_text("header\nseventh~fifth~1\n")
 
     def statuses():
-        result = loading.import_csv(spark, sound_dir, tmp_path / "target", "tasks", str(files), "~")
+        result = loading.import_csv(spark, school, tmp_path / "target", "tasks", str(files), "~")
         return {Path(row[0]).stem: row[-1] for row in listed(result)}
 
     assert statuses() == {"good": "loaded", "bad": "bad_records", "dependent": "missing_parent"}

@@ -12,10 +12,7 @@ from peerloom.operators.outcomes_sql import REVIEWS
 from peerloom.plans import analytics
 from tests.support import listed, query
 
-
-@pytest.fixture(params=["sample", "odd", "empty"])
-def folder(request, data_dir, odd_dir, empty_dir) -> str:
-    return {"sample": str(data_dir / "sf0.1"), "odd": odd_dir, "empty": empty_dir}[request.param]
+pytestmark = pytest.mark.parametrize("school", ["medium", "odd", "empty"])
 
 
 def grouped(folder: str, statement: str) -> dict:
@@ -25,7 +22,8 @@ def grouped(folder: str, statement: str) -> dict:
     return dict(groups)
 
 
-def test_active_peers_are_within_five_percent(spark, folder):
+def test_active_peers_are_within_five_percent(school, schools):
+    spark, folder = schools[school]
     entries = grouped(folder, "SELECT date, peer FROM time_tracking WHERE state = 1")
     rows = listed(analytics.approx_active_peers(spark, folder))
 
@@ -36,7 +34,8 @@ def test_active_peers_are_within_five_percent(spark, folder):
             assert abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
-def test_review_durations_are_within_half_a_percent_in_rank(spark, folder):
+def test_review_durations_are_within_half_a_percent_in_rank(school, schools):
+    spark, folder = schools[school]
     lengths = grouped(folder, f"SELECT task, end_us - start_us FROM ({REVIEWS}) WHERE end_us >= start_us ORDER BY 2")
     rows = listed(analytics.approx_review_durations(spark, folder))
 
@@ -47,7 +46,8 @@ def test_review_durations_are_within_half_a_percent_in_rank(spark, folder):
             assert any(abs(position - quantile * count) <= 0.005 * count + 1 for position in positions)
 
 
-def test_block_overlaps_are_within_five_percent_of_the_union(spark, folder):
+def test_block_overlaps_are_within_five_percent_of_the_union(school, schools):
+    spark, folder = schools[school]
     starters = grouped(folder, f"SELECT DISTINCT {BLOCK_OF_TASK} AS block, peer FROM checks WHERE block NOTNULL")
     rows = listed(analytics.approx_block_overlap(spark, folder))
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from peerloom.functions import ordered
 from peerloom.functions.columns import block_of, whole_percent
-from peerloom.functions.scratch import checkpointed, is_small, materialize, scratch_root
-from peerloom.functions.skew import hot_keys, join_spread, join_spread_both
+from peerloom.functions.scratch import SMALL_INPUT_BYTES, is_small, materialize, scratch_root
+from peerloom.functions.skew import ROWS_PER_SLICE, hot_keys, join_spread, join_spread_both
 from tests.support import bag, listed
 
 
@@ -19,8 +19,7 @@ def frame(session, **columns):
     return session.createDataFrame(pa.table(columns))
 
 
-@pytest.fixture(scope="module")
-def events() -> dict[str, list]:
+def skewed_events() -> dict[str, list]:
     """A third of the rows share one key, and most of those tie in time as well."""
     pick = random.Random(3).choice
     keys = [pick(["hot"] * 20 + ["warm"] * 4 + [f"k{n}" for n in range(36)]) for _ in range(900)]
@@ -32,6 +31,9 @@ def events() -> dict[str, list]:
     }
 
 
+EVENTS = skewed_events()
+
+
 def test_block_is_the_shortest_prefix_before_a_digit(spark):
     blocks = {"G10_x": "G", "GFX1": "GFX", "3D1 clay": "3D", "12": "1", "a\nb2": "a\nb"}
     blocks |= dict.fromkeys(["7", "", "Orientation", "G٣"])
@@ -43,10 +45,11 @@ def test_percentages_go_half_up(spark):
     assert listed(shares.select(whole_percent("part", "whole"))) == [(13,), (67,), (0,), (0,), (None,)]
 
 
-@pytest.mark.parametrize("session", ["spark", "crowded_spark"])
-def test_look_back_equals_a_walk_through_each_group(session, request, events):
+@pytest.mark.parametrize("school", ["odd", "crowded"])
+def test_look_back_equals_a_walk_through_each_group(school, schools):
+    session, _ = schools[school]
     result = ordered.look_back(
-        frame(request.getfixturevalue(session), **events),
+        frame(session, **EVENTS),
         ["key"],
         ["time", "id"],
         total=ordered.total("value"),
@@ -54,7 +57,7 @@ def test_look_back_equals_a_walk_through_each_group(session, request, events):
         latest=ordered.latest("value"),
         group_total=ordered.group_total("value"),
     )
-    rows = sorted(zip(*events.values()), key=lambda row: (row[1] or 0, row[2]))
+    rows = sorted(zip(*EVENTS.values()), key=lambda row: (row[1] or 0, row[2]))
     expected = []
     for position, row in enumerate(rows):
         earlier, everything = (
@@ -66,18 +69,20 @@ def test_look_back_equals_a_walk_through_each_group(session, request, events):
     assert bag(result) == bag(expected)
 
 
-@pytest.fixture
-def fixed_partitions(crowded_spark):
-    crowded_spark.conf.set("spark.sql.adaptive.enabled", "false")
-    crowded_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield crowded_spark
-    crowded_spark.conf.unset("spark.sql.adaptive.enabled")
-    crowded_spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def with_fixed_partitions(crowded_spark):
+    """A session like the given one in which Spark neither broadcasts nor merges small partitions."""
+    session = crowded_spark.newSession()
+    for setting in (SMALL_INPUT_BYTES, ROWS_PER_SLICE):
+        session.conf.set(setting, crowded_spark.conf.get(setting))
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
 
 
-def test_a_hot_key_is_divided_among_tasks(fixed_partitions, events):
-    rows = frame(fixed_partitions, **events)
-    names = frame(fixed_partitions, key=sorted(set(events["key"])))
+def test_a_hot_key_is_divided_among_tasks(crowded_spark):
+    session = with_fixed_partitions(crowded_spark)
+    rows = frame(session, **EVENTS)
+    names = frame(session, key=sorted(set(EVENTS["key"])))
     for result in (
         ordered.look_back(rows, ["key"], ["time", "id"], before=ordered.total("1")),
         join_spread(rows, names, ["key"]),
@@ -88,15 +93,15 @@ def test_a_hot_key_is_divided_among_tasks(fixed_partitions, events):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_spread_join_equals_a_plain_join(how, crowded_spark, events):
-    many = frame(crowded_spark, key=events["key"] + [None] * 90, id=list(range(990)))
+def test_spread_join_equals_a_plain_join(how, crowded_spark):
+    many = frame(crowded_spark, key=EVENTS["key"] + [None] * 90, id=list(range(990)))
     one = frame(crowded_spark, key=["hot", "k1", "unused", None], label=[1, 2, 3, 4])
     assert bag(join_spread(many, one, ["key"], how)) == bag(many.join(one, "key", how))
 
 
-def test_join_with_a_key_hot_on_both_sides_gives_each_pair_once(crowded_spark, events):
-    left = frame(crowded_spark, key=events["key"], left=events["id"])
-    right = frame(crowded_spark, key=events["key"][:200], right=events["id"][:200])
+def test_join_with_a_key_hot_on_both_sides_gives_each_pair_once(crowded_spark):
+    left = frame(crowded_spark, key=EVENTS["key"], left=EVENTS["id"])
+    right = frame(crowded_spark, key=EVENTS["key"][:200], right=EVENTS["id"][:200])
     assert bag(join_spread_both(left, right, ["key"])) == bag(left.join(right, "key"))
 
 
@@ -105,15 +110,16 @@ def test_evenly_spread_keys_are_not_hot(crowded_spark):
 
 
 @pytest.mark.parametrize("size", [0, 3, 5000])
-def test_rows_are_numbered_without_gaps_across_ranges(size, fixed_partitions):
-    numbered = ordered.number_rows(fixed_partitions.range(size), [F.desc("id")], "number")
+def test_rows_are_numbered_without_gaps_across_ranges(size, crowded_spark):
+    session = with_fixed_partitions(crowded_spark)
+    numbered = ordered.number_rows(session.range(size), [F.desc("id")], "number")
     assert bag(numbered) == bag((value, size - value) for value in range(size))
 
 
 def test_size_is_only_trusted_where_it_is_known(spark):
     assert is_small(materialize(spark.range(10)))
     assert not is_small(spark.range(10**9))
-    assert not is_small(checkpointed(spark.range(10)))
+    assert not is_small(spark.createDataFrame(spark.sparkContext.emptyRDD(), "id long"))
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):

@@ -35,27 +35,21 @@ def test_marks_pass_down_chains_forks_and_cycles(spark):
     )
 
 
-@pytest.mark.parametrize("long_list", [0, 2, 5])
-def test_long_recommendation_lists_count_without_being_expanded(
-    long_list, request, ahead, spark, crowded_spark, odd_dir
-):
-    def picks(long_list):
-        tables = open_tables(crowded_spark if long_list == 2 else spark, odd_dir)
-        return bag(social.recommended_reviewers(tables, long_list))
+@pytest.mark.parametrize(("school", "long_list"), [("odd", 0), ("crowded", 2), ("odd", 5)])
+def test_long_recommendation_lists_count_without_being_expanded(school, long_list, schools):
+    session, folder = schools[school]
+    picks = social.recommended_reviewers(open_tables(session, folder), long_list)
+    assert bag(picks) == bag(query(folder, STATEMENTS["recommended_reviewers"]))
 
-    assert ahead(request, picks) == bag(query(odd_dir, STATEMENTS["recommended_reviewers"]))
 
+@pytest.mark.parametrize("school", ["small", "odd", "crowded", "empty"])
+def test_reputation_is_within_a_thousandth_of_the_solved_equations(school, schools):
+    session, folder = schools[school]
+    rows = sorted(listed(analytics.reviewer_reputation(session, folder)))
 
-@pytest.mark.parametrize("school", ["sample", "odd", "empty"])
-def test_reputation_is_within_a_thousandth_of_the_solved_equations(
-    school, request, ahead, spark, data_dir, odd_dir, empty_dir
-):
-    folders = {"sample": str(data_dir / "sf0.01"), "odd": odd_dir, "empty": empty_dir}
-    rows = ahead(request, lambda school: sorted(listed(analytics.reviewer_reputation(spark, folders[school]))))
-
-    names = sorted(name for (name,) in listed(query(folders[school], "SELECT nickname FROM peers")))
+    names = sorted(name for (name,) in listed(query(folder, "SELECT nickname FROM peers")))
     links = np.zeros((len(names), len(names)))
-    for _, peer, recommended in listed(query(folders[school], "FROM recommendations")):
+    for _, peer, recommended in listed(query(folder, "FROM recommendations")):
         if peer != recommended and peer in names and recommended in names:
             links[names.index(recommended), names.index(peer)] = 1
     handed_out = np.where(links.any(axis=0), links, 1)

@@ -3,7 +3,6 @@
 import datetime as dt
 import itertools
 from collections import Counter, defaultdict
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -15,26 +14,7 @@ from peerloom.operators.outcomes_sql import CHECK_OUTCOMES, REVIEWS
 from peerloom.plans import learning
 from tests.support import bag, listed, query, write_school
 
-SCHOOLS = ["sample", "odd", "crowded", "empty"]
-
-
-@pytest.fixture
-def run(request, ahead, spark, crowded_spark, data_dir, odd_dir, empty_dir):
-    """Gives a job's rows for the test's school, and that school's folder."""
-    folders = {"sample": str(data_dir / "sf0.01"), "odd": odd_dir, "crowded": odd_dir, "empty": empty_dir}
-
-    def rows_and_folder(job):
-        def work(school):
-            return listed(job(crowded_spark if school == "crowded" else spark, folders[school])), folders[school]
-
-        return ahead(request, work)
-
-    return rows_and_folder
-
-
-def side_by_side(*actions):
-    with ThreadPoolExecutor() as pool:
-        return list(pool.map(lambda action: action(), actions))
+SCHOOLS = ["small", "odd", "crowded", "empty"]
 
 
 def area_under_curve(rows) -> float:
@@ -49,13 +29,14 @@ def bias(rows) -> float:
 
 
 @pytest.mark.parametrize("school", SCHOOLS)
-def test_check_outcomes_are_predicted(school, run):
-    rows, folder = run(learning.predict_check_outcome)
+def test_check_outcomes_are_predicted(school, schools):
+    session, folder = schools[school]
+    rows = listed(learning.predict_check_outcome(session, folder))
     held_out = f"""SELECT check_id, outcome = 'success' FROM ({CHECK_OUTCOMES})
                    WHERE outcome <> 'pending' AND date >= DATE '2024-07-01'"""
     assert bag(row[:2] for row in rows) == bag(query(folder, held_out))
     assert all(0 <= chance <= 1 for _, _, chance in rows)
-    if school == "sample":
+    if school == "small":
         assert area_under_curve(rows) >= 0.62
         assert bias(rows) <= 0.05
 
@@ -68,21 +49,22 @@ def test_verdicts_do_not_reach_predictions_for_their_own_day(spark, odd_dir, odd
     ]
 
     def chances(folder):
-        return lambda: {key: chance for key, _, chance in listed(learning.predict_check_outcome(spark, folder))}
+        return {key: chance for key, _, chance in listed(learning.predict_check_outcome(spark, folder))}
 
-    before, after = side_by_side(chances(odd_dir), chances(write_school(tmp_path, odd_rows | {"p2p": failed})))
+    before, after = chances(odd_dir), chances(write_school(tmp_path, odd_rows | {"p2p": failed}))
     assert same_day & before.keys()
     assert all(after[key] == pytest.approx(before[key], abs=1e-9) for key in same_day & before.keys())
 
 
 @pytest.mark.parametrize("school", SCHOOLS)
-def test_dropouts_are_predicted(school, run):
-    rows, folder = run(learning.predict_dropout)
+def test_dropouts_are_predicted(school, schools):
+    session, folder = schools[school]
+    rows = listed(learning.predict_dropout(session, folder))
     active = """SELECT peer, NOT bool_or(date - DATE '2024-09-30' BETWEEN 1 AND 90) FROM checks
                 GROUP BY peer HAVING bool_or(DATE '2024-09-30' - date BETWEEN 0 AND 89)"""
     assert bag(row[:2] for row in rows) == bag(query(folder, active))
     assert all(0 <= risk <= 1 for _, _, risk in rows)
-    if school == "sample":
+    if school == "small":
         assert area_under_curve(rows) >= 0.75
         assert bias(rows) <= 0.1
 
@@ -92,9 +74,9 @@ def test_the_future_does_not_reach_dropout_risks(spark, data_dir):
     past = {name: tables[name].where("date <= '2024-09-30'") for name in ("checks", "time_tracking")}
 
     def risks(source):
-        return lambda: {peer: risk for peer, _, risk in listed(learning.predict_dropout(spark, source))}
+        return {peer: risk for peer, _, risk in listed(learning.predict_dropout(spark, source))}
 
-    with_future, without = side_by_side(risks(tables), risks(tables.including(**past)))
+    with_future, without = risks(tables), risks(tables.including(**past))
     assert len(set(without.values())) > 1
     assert with_future == pytest.approx(without, abs=1e-9)
 
@@ -121,21 +103,19 @@ def exact_effects(folder: str) -> dict[tuple[str, str], tuple[int, float]]:
 
 
 @pytest.mark.parametrize("school", SCHOOLS)
-def test_review_effects_are_near_the_exact_minimum(school, run, crowded_spark):
-    def fit(session, folder):
-        if session is crowded_spark:
-            return review_effects.fit_review_effects(open_tables(session, folder), broadcast_effects=0)
-        return learning.fit_review_effects(session, folder)
-
-    rows, folder = run(fit)
+def test_review_effects_are_near_the_exact_minimum(school, schools):
+    session, folder = schools[school]
+    by_joins_alone = {"broadcast_effects": 0} if school == "crowded" else {}
+    rows = listed(review_effects.fit_review_effects(open_tables(session, folder), **by_joins_alone))
     exact = exact_effects(folder)
     assert bag(row[:3] for row in rows) == bag((*term, int(count)) for term, (count, _) in exact.items())
     assert all(abs(effect - exact[role, name][1]) <= 0.05 for role, name, _, effect in rows)
 
 
 @pytest.mark.parametrize("school", SCHOOLS)
-def test_suggestions_are_new_reviewers_and_beat_popularity(school, run):
-    rows, folder = run(learning.learn_reviewer_suggestions)
+def test_suggestions_are_new_reviewers_and_beat_popularity(school, schools):
+    session, folder = schools[school]
+    rows = listed(learning.learn_reviewer_suggestions(session, folder))
     pairs = f"SELECT DISTINCT peer, checking_peer FROM ({REVIEWS}) WHERE peer <> checking_peer AND date"
     known, later = (set(listed(query(folder, f"{pairs} {side} DATE '2024-07-01'"))) for side in ("<", ">="))
     reach = Counter(reviewer for _, reviewer in known)
@@ -151,20 +131,21 @@ def test_suggestions_are_new_reviewers_and_beat_popularity(school, run):
         assert suggested[peer].keys() <= set(candidates)
         assert sorted(suggested[peer].values()) == list(range(1, len(candidates[:5]) + 1))
         popular_hits += sum((peer, reviewer) in later for reviewer in candidates[:5])
-    if school == "sample":
+    if school == "small":
         assert sum((peer, reviewer) in later for peer, _, reviewer in rows) > 2 * popular_hits
 
 
 @pytest.mark.parametrize("school", SCHOOLS)
-def test_segments_gather_similar_habits(school, run):
-    rows, folder = run(learning.attendance_segments)
+def test_segments_gather_similar_habits(school, schools):
+    session, folder = schools[school]
+    rows = listed(learning.attendance_segments(session, folder))
     habits = """SELECT peer, avg(came) / 3.6e9, avg(went - came) / 3.6e9, avg((entries > 1)::INT)
                 FROM (SELECT peer, min(time_us) FILTER (state = 1) AS came, max(time_us) AS went,
                              count(*) FILTER (state = 1) AS entries FROM time_tracking GROUP BY peer, date)
                 WHERE entries > 0 GROUP BY peer HAVING count(*) >= 5"""
     expected = {peer: pytest.approx(means) for peer, *means in listed(query(folder, habits))}
     assert {peer: means for peer, *means, _ in rows} == expected
-    if school == "sample":
+    if school == "small":
         points, segments = np.array([row[1:4] for row in rows]), np.array([row[4] for row in rows])
         points = (points - points.mean(axis=0)) / points.std(axis=0)
         assert set(segments) == {0, 1, 2, 3}
@@ -175,14 +156,15 @@ def test_segments_gather_similar_habits(school, run):
 
 
 @pytest.mark.parametrize("school", SCHOOLS)
-def test_communities_divide_the_school_along_its_friendships(school, run):
-    rows, folder = run(learning.study_communities)
+def test_communities_divide_the_school_along_its_friendships(school, schools):
+    session, folder = schools[school]
+    rows = listed(learning.study_communities(session, folder))
     assert bag(row[:1] for row in rows) == bag(query(folder, "SELECT nickname FROM peers"))
     members = defaultdict(list)
     for peer, community, _ in rows:
         members[community].append(peer)
     assert all((min(members[name]), len(members[name])) == (name, size) for _, name, size in rows)
-    if school == "sample":
+    if school == "small":
         community_of = {peer: community for peer, community, _ in rows}
         ends = [(community_of[one], community_of[other]) for _, one, other in listed(query(folder, "FROM friends"))]
         shares = np.array(list(Counter(itertools.chain(*ends)).values())) / (2 * len(ends))

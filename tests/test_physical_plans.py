@@ -1,8 +1,6 @@
 """What Spark is asked to do: the properties of the plans that matter on a large cluster."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 
@@ -25,14 +23,12 @@ SINGLE_PLAN_JOBS = """
 
 
 def plan_text(result) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 @pytest.mark.parametrize("job", SINGLE_PLAN_JOBS)
-def test_plan_has_no_python_no_product_and_no_global_window(job, request, ahead, spark, odd_dir):
-    plan = plan_text(ahead(request, lambda job: JOBS[job](spark, odd_dir)))
+def test_plan_has_no_python_no_product_and_no_global_window(job, spark, odd_dir):
+    plan = plan_text(JOBS[job](spark, odd_dir))
     assert not re.search("Python|Pandas|Arrow|CartesianProduct|BroadcastNestedLoopJoin", plan)
     assert not re.search(r"windowspecdefinition\((specifiedwindowframe|\w+#\w+ (ASC|DESC))", plan)
 

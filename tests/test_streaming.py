@@ -2,7 +2,6 @@
 
 import datetime as dt
 import random
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,57 +10,52 @@ from peerloom import Dataset, open_tables
 from peerloom.plans import live
 from peerloom.plans.catalog import JOBS
 from peerloom.sources.streams import read_stream
-from peerloom.streaming import campus, deliveries, reviews
+from peerloom.streaming import campus, checks, deliveries, reviews
 from peerloom.streaming.sink import Sink
 from tests.support import STATEMENTS, bag, listed, query, write_table
 
-FOLLOWED_TABLES = {
-    "stream_p2p_calls": ["check_calls"],
-    "stream_import_files": ["import_lines"],
-    "stream_ledger": ["p2p"],
-    "stream_xp_gate": ["xp"],
-    "stream_check_outcomes": ["p2p", "verter"],
-    "stream_most_checked_tasks": ["checks"],
-    "stream_campus_presence": ["time_tracking"],
-    "stream_gate_traffic": ["time_tracking"],
+# Each job's way to start, whether it takes the fixed tables, and the tables that it follows.
+STREAMS = {
+    "stream_p2p_calls": (reviews.start_p2p_calls, True, ["check_calls"]),
+    "stream_import_files": (deliveries.start_import_files, False, ["import_lines"]),
+    "stream_ledger": (reviews.start_ledger, True, ["p2p"]),
+    "stream_xp_gate": (checks.start_xp_gate, True, ["xp"]),
+    "stream_check_outcomes": (checks.start_check_outcomes, True, ["p2p", "verter"]),
+    "stream_most_checked_tasks": (checks.start_most_checked_tasks, False, ["checks"]),
+    "stream_campus_presence": (campus.start_campus_presence, False, ["time_tracking"]),
+    "stream_gate_traffic": (campus.start_gate_traffic, False, ["time_tracking"]),
 }
 DAY = dt.date(2025, 1, 1)
 
 
-@pytest.fixture(scope="module")
-def crashes():
-    """Maps a target's name to 'before' or 'after': when to crash around publishing its next batch."""
-    planned, commit = {}, Dataset.commit
+class CrashBeforePublishing(Dataset):
+    def commit(self, staged, **marks):
+        if "batch" in marks:
+            raise OSError("power cut")
+        super().commit(staged, **marks)
+
 
-    def crashing_commit(dataset, staged, **marks):
-        moment = planned.pop(Path(dataset.folder.path).name, None) if "batch" in marks else None
-        if moment != "before":
-            commit(dataset, staged, **marks)
-        if moment:
+class CrashAfterPublishing(Dataset):
+    def commit(self, staged, **marks):
+        super().commit(staged, **marks)
+        if "batch" in marks:
             raise OSError("power cut")
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Dataset, "commit", crashing_commit)
-        yield planned
-
-
-@pytest.mark.parametrize("job", FOLLOWED_TABLES)
-def test_shuffled_rows_and_crashes_give_the_batch_result(
-    job, request, ahead, spark, odd_dir, odd_rows, crashes, tmp_path
-):
-    def run_with_crashes(job):
-        inbox = tmp_path / f"{job}_inbox"
-        for arrival, (start, end, crash) in enumerate([(0, 30, "after"), (30, 300, "before"), (300, None, None)]):
-            for table in FOLLOWED_TABLES[job]:
-                shuffled = random.Random(7).sample(odd_rows[table], len(odd_rows[table]))
-                write_table(inbox / table / f"{arrival}.parquet", table, shuffled[start:end])
-            if crash:
-                crashes[job] = crash
-                with pytest.raises(StreamingQueryException, match="power cut"):
-                    JOBS[job](spark, odd_dir, tmp_path / job, inbox)
-        return bag(JOBS[job](spark, odd_dir, tmp_path / job, inbox))
-
-    assert ahead(request, run_with_crashes) == bag(query(odd_dir, STATEMENTS[job]))
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_shuffled_rows_and_crashes_give_the_batch_result(job, spark, odd_dir, odd_rows, tmp_path):
+    start, takes_tables, followed = STREAMS[job]
+    fixed, target = [open_tables(spark, odd_dir)] * takes_tables, tmp_path / "target"
+    for first, end, crashing in [(0, 30, CrashAfterPublishing), (30, 300, CrashBeforePublishing), (300, None, None)]:
+        for table in followed:
+            shuffled = random.Random(7).sample(odd_rows[table], len(odd_rows[table]))
+            write_table(tmp_path / table / f"{first}.parquet", table, shuffled[first:end])
+        if crashing:
+            streams = [read_stream(spark, table, str(tmp_path / table)) for table in followed]
+            with pytest.raises(StreamingQueryException, match="power cut"):
+                start(*fixed, *streams, Sink(crashing(spark, target))).awaitTermination()
+
+    assert bag(JOBS[job](spark, odd_dir, target, inbox=tmp_path)) == bag(query(odd_dir, STATEMENTS[job]))
 
 
 def test_a_late_start_takes_over_a_review_that_was_already_published(spark, odd_dir, tmp_path):

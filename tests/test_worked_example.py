@@ -64,8 +64,7 @@ CALLS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def school(tmp_path_factory) -> str:
+def example_school() -> dict[str, list[tuple]]:
     checks, p2p, verter, xp = [], [], [], []
     for check_id, (peer, task, date, reviewer, verdict, test, awards) in enumerate(ATTEMPTS, start=1):
         checks.append((peer, task, day(date)))
@@ -93,7 +92,7 @@ def school(tmp_path_factory) -> str:
     birthdays = ["1986-01-01", "1999-02-05", "2000-03-06", "2003-04-18", "2005-04-23"]
     rows["peers"] = list(zip("ABCDE", map(dt.date.fromisoformat, birthdays)))
     rows["tasks"] = [(title, parent, max_xp) for title, (parent, max_xp, _) in TASKS.items()]
-    return write_school(tmp_path_factory.mktemp("example"), rows | {"check_calls": CALLS})
+    return rows | {"check_calls": CALLS}
 
 
 BALANCES = [("C", 5), ("D", 3), ("E", 2), ("B", 0), ("A", -10)]
@@ -164,8 +163,8 @@ CASES = [
 
 
 @pytest.mark.parametrize(("job", "parameters", "expected"), CASES, ids=[case[0] for case in CASES])
-def test_job_gives_the_rows_worked_out_by_hand(job, parameters, expected, request, ahead, spark, school):
-    rows = ahead(request, lambda job, parameters, **_: listed(JOBS[job](spark, school, **parameters)))
+def test_job_gives_the_rows_worked_out_by_hand(job, parameters, expected, spark, tmp_path):
+    rows = listed(JOBS[job](spark, write_school(tmp_path, example_school()), **parameters))
     if isinstance(expected, set):
         assert bag(rows) == bag(expected)
     else:
