@@ -24,7 +24,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, source, target, target, source) AS (source, target)").distinct()
 
 
-def _with_both_ends(edges: DataFrame, values: DataFrame, name: str) -> DataFrame:
+def with_both_ends(edges: DataFrame, values: DataFrame, name: str) -> DataFrame:
     """Add `source_NAME` and `target_NAME` to edges, from a frame of nodes and their values."""
     joined = edges
     for end in ("source", "target"):
@@ -42,10 +42,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, merges = materialize(both_ways(edges)), []
     while not merges or not edges.isEmpty():
         merges.append(_merge_neighbours(edges, seed=len(merges)))
-        contracted = _with_both_ends(edges.where("source < target"), merges[-1], "label").selectExpr(
+        contracted = with_both_ends(edges.where("source < target"), merges[-1], "label").selectExpr(
             "source_label AS source", "target_label AS target"
         )
-        edges = materialize(both_ways(contracted.where("source <> target")))
+        edges = materialize(both_ways(contracted.where("source <> target")), replacing=edges)
     labels = merges.pop()
     for merge in reversed(merges):
         labels = join_spread(merge, labels.toDF("label", "final"), ["label"], "left").selectExpr(
@@ -118,7 +118,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, error: float)
     by_source = Spread(shares, ["source"])
     values = [f"x{step}" for step in range(_RANK_STEPS_PER_TABLE + 1)]
 
-    ranks, change = nodes.selectExpr("node AS source", "1D AS x0"), float("inf")
+    ranks, history, change = nodes.selectExpr("node AS source", "1D AS x0"), None, float("inf")
     while change > error / (2 + error):
         for step, (last, new) in enumerate(pairwise(values), start=1):
             kept = [f"max(IF(share IS NULL, {value}, NULL)) AS {value}" for value in values[:step]]
@@ -128,7 +128,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, error: float)
                 .groupBy(F.expr("target AS source"))
                 .agg(*exprs(*kept, f"1 + coalesce(sum(share * {last}), 0) AS {new}"))
             )
-        history = materialize(ranks)
+        history = materialize(ranks, replacing=history)
         weights, change = _extrapolation(history, values)
         ranks = history.selectExpr("source", f"{combination(weights, values[1:])} AS x0")
     return ranks.select("source", F.col("x0") / ranks.agg(F.avg("x0")).scalar()).toDF("node", "rank")
@@ -158,7 +158,7 @@ def directed_triangles(edges: DataFrame) -> DataFrame:
     edges = materialize(edges)
     degrees = edges.selectExpr("explode(array(source, target)) AS node").groupBy("node").count()
     oriented = shared(
-        _with_both_ends(edges, degrees, "degree").selectExpr(
+        with_both_ends(edges, degrees, "degree").selectExpr(
             "source", "target", "weight", "(source_degree, source) < (target_degree, target) AS rising"
         )
     )
@@ -192,11 +192,9 @@ def reaching(edges: DataFrame, marked: DataFrame) -> DataFrame:
                 "IF(min(target) = max(target), min(target), NULL) AS only_way",
             )
         )
-        stepped = materialize(
-            join_spread(edges, onward.withColumnRenamed("source", "target"), ["target"], "left").selectExpr(
-                "source", "IF(is_marked, NULL, coalesce(only_way, target)) AS target", "is_marked"
-            )
-        )
-        edges = stepped.drop("is_marked")
-        if stepped.where("is_marked").isEmpty():
+        stepped = join_spread(
+            edges.select("source", "target"), onward.withColumnRenamed("source", "target"), ["target"], "left"
+        ).selectExpr("source", "IF(is_marked, NULL, coalesce(only_way, target)) AS target", "is_marked")
+        edges = materialize(stepped, replacing=edges)
+        if edges.where("is_marked").isEmpty():
             return edges.where("target IS NULL").selectExpr("source AS node").distinct()

@@ -1,13 +1,18 @@
 """Intermediate results that outlive the executors which computed them.
 
 Everything is kept below the shared folder named by `spark.checkpoint.dir`, so losing an executor
-costs only its running tasks, however long an iterative job has been going.
+costs only its running tasks, however long an iterative job has been going. The only things ever
+removed are tables that `materialize` made in this process.
 """
 
 import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +22,9 @@ _DEFAULT_SMALL_INPUT_BYTES = 32 * 1024 * 1024
 # A writer option for folders that nobody is told about until they are complete.
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_folder_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_tables_in_scope: ContextVar[list[DataFrame]] = ContextVar("tables_in_scope")
+
 
 def scratch_root(spark: SparkSession) -> str:
     """This application's folder below the shared checkpoint folder.
@@ -40,16 +48,41 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` as a scratch table and read it back.
+def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+    """Write `rows` as a scratch table and read it back, then drop the scratch table it is `replacing`.
 
     Besides cutting the lineage, this tells Spark the true size of the result, so the next join
-    broadcasts it exactly when it is small enough.
+    broadcasts it only if it is small enough.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     rows.write.options(**NO_SUCCESS_FILE).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of_table[table] = folder
+    _tables_in_scope.get([]).append(table)
+    if replacing is not None:
+        _drop(replacing)
+    return table
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Drop, on leaving the block, the scratch tables that this thread has made within it."""
+    tables = []
+    token = _tables_in_scope.set(tables)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        for table in tables:
+            _drop(table)
+
+
+def _drop(table: DataFrame) -> None:
+    if folder := _folder_of_table.pop(table, None):
+        spark = table.sparkSession
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -45,17 +45,17 @@ def fit_review_effects(
     model = cells.selectExpr(_EACH_TERM, "0D AS effect").distinct()
     if 0 < (size := model.count()) <= broadcast_effects:
         model = _fit_by_broadcast(cells, size)
-    model = model.withColumn("last_step", F.lit(0.0))
+    model, assessed = model.withColumn("last_step", F.lit(0.0)), None
     for _ in range(_MAX_STEPS):
-        model = materialize(_with_gradients(cells, model))
-        if model.where(F.abs("gradient") > tolerance).isEmpty():
-            return model.selectExpr(
+        assessed = materialize(_with_gradients(cells, model), replacing=assessed)
+        if assessed.where(F.abs("gradient") > tolerance).isEmpty():
+            return assessed.selectExpr(
                 "substring_index(term, ':', 1) AS role",
                 "substr(term, instr(term, ':') + 1) AS name",
                 "reviews",
                 "effect",
             )
-        model = _improve(cells, model)
+        model = _improve(cells, assessed)
     raise ArithmeticError(f"The effects did not settle within {_MAX_STEPS} steps")
 
 

@@ -7,24 +7,25 @@ from peerloom.functions.columns import DAY_US, block_of, exprs, union_all, whole
 from peerloom.functions.ordered import look_back, total
 from peerloom.functions.scratch import shared
 from peerloom.functions.skew import join_spread
-from peerloom.operators.outcomes import check_facts
+from peerloom.operators.outcomes import check_facts, only_checks
 from peerloom.sources.tables import Tables
 
 # An award of at least 80% of the task's maximum, compared in whole numbers.
 HIGH_SCORE = "5L * xp_amount >= 4L * max_xp"
 
 
-def daily_leaders(counts: DataFrame) -> DataFrame:
-    """The rows of `counts`, one per `day` and task, that have their day's highest `amount`."""
-    # Spark drops the rows that cannot lead before it shuffles for this window.
-    busiest_first = Window.partitionBy("day").orderBy(F.desc("amount"))
-    return counts.withColumn("rank", F.rank().over(busiest_first)).where("rank = 1").drop("rank")
-
-
 def most_checked_tasks(tables: Tables) -> DataFrame:
     """Each day's most often checked task, or all of them in a tie."""
-    counts = tables.checks.groupBy(F.expr("date AS day"), "task").agg(F.expr("count(*) AS amount"))
-    return daily_leaders(counts).orderBy("day", "task")
+    # Spark drops the rows that cannot lead before it shuffles for this window.
+    rank = F.rank().over(Window.partitionBy("day").orderBy(F.desc("amount")))
+    return (
+        tables.checks.groupBy(F.expr("date AS day"), "task")
+        .agg(F.expr("count(*) AS amount"))
+        .withColumn("rank", rank)
+        .where("rank = 1")
+        .drop("rank")
+        .orderBy("day", "task")
+    )
 
 
 def lucky_days(tables: Tables, min_run: int) -> DataFrame:
@@ -55,18 +56,19 @@ def lucky_days(tables: Tables, min_run: int) -> DataFrame:
     )
 
 
-def on_birthdays(tables: Tables, checks: DataFrame) -> DataFrame:
-    """The rows of `checks` dated on the month and day on which their peer was born."""
+def on_birthdays(tables: Tables) -> Tables:
+    """The tables with just the checks dated on the month and day on which their peer was born."""
     birthdays = tables.peers.selectExpr("nickname AS peer", "birthday")
-    return join_spread(checks, birthdays, ["peer"], gauge=tables.checks).where(
-        "month(date) = month(birthday) AND day(date) = day(birthday)"
+    is_birthday = "month(date) = month(birthday) AND day(date) = day(birthday)"
+    return only_checks(
+        tables, lambda checks: join_spread(checks, birthdays, ["peer"]).where(is_birthday).drop("birthday")
     )
 
 
 def birthday_checks(tables: Tables) -> DataFrame:
     """How many peers ever passed, and ever failed, a check on their birthday."""
     return (
-        on_birthdays(tables, check_facts(tables).select("check_id", "peer", "date", "outcome"))
+        check_facts(on_birthdays(tables))
         .select("peer", "outcome")
         .distinct()
         .selectExpr(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from peerloom.functions.columns import exprs, union_all
 from peerloom.functions.ordered import greatest, latest, look_back
-from peerloom.functions.scratch import is_small, materialize, shared
+from peerloom.functions.scratch import shared
 from peerloom.functions.skew import join_spread
 from peerloom.operators.outcomes import (
     LEVEL_OF_STATE,
@@ -25,6 +25,7 @@ from peerloom.operators.outcomes import (
     OUTCOME_OF_LEVELS,
     check_facts,
     checks_by_id,
+    only_checks,
     reviews,
 )
 from peerloom.schema import CHECK_STATES
@@ -40,17 +41,10 @@ _IS_EVENT = f"time_us IS NOT NULL AND state IN {CHECK_STATES}"
 
 
 def _history_of(tables: Tables, named: DataFrame) -> Tables:
-    """Narrow the checks and their logs to those that match a row of `named`.
-
-    A batch touches few of all checks. Once these are stored, Spark can see whether they fit in a
-    broadcast, and if so filters the long logs as it scans them instead of shuffling them.
-    """
-    if is_small(tables.p2p):
-        return tables
-    checks = materialize(join_spread(tables.checks, materialize(named.distinct()), named.columns, "left_semi"))
-    ids = checks.selectExpr("id AS check_id")
-    logs = {log: join_spread(tables[log], ids, ["check_id"], "left_semi") for log in ("p2p", "verter")}
-    return tables.including(checks=checks, **logs)
+    """The tables with just the checks that match a row of `named`: the few that a batch touches."""
+    return only_checks(
+        tables, lambda checks: join_spread(checks, shared(named.distinct()), named.columns, "left_semi")
+    )
 
 
 def _decided(columns: Sequence[str], judged: DataFrame, invalid: DataFrame) -> DataFrame:
@@ -219,7 +213,7 @@ def decide_award_calls(
     """
     is_valid = F.expr("check_id IS NOT NULL AND xp_amount IS NOT NULL")
     valid = calls.where(is_valid)
-    timeline = [valid, award_limits(_history_of(tables, valid.selectExpr("check_id AS id")))]
+    timeline = [valid, award_limits(_history_of(tables, valid.select("check_id")))]
     if event_calls is not None:
         timeline.append(
             event_calls.where("status = 'accepted'").selectExpr(

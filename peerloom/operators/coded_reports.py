@@ -110,11 +110,12 @@ def birthday_checks_coded(tables: Tables) -> DataFrame:
 
     Automated tests do not matter. There is no row if no birthday check was reviewed.
     """
-    verdicts = tables.p2p.groupBy("check_id").agg(
+    birthdays = on_birthdays(tables)
+    verdicts = birthdays.p2p.groupBy("check_id").agg(
         *exprs("bool_or(state = 'Success') AS passed", "bool_or(state = 'Failure') AS failed")
     )
     return (
-        on_birthdays(tables, checks_by_id(tables))
+        checks_by_id(birthdays)
         .join(verdicts, "check_id")
         .groupBy("peer")
         .agg(*exprs("bool_or(passed) AS passed", "bool_or(failed) AS failed"))

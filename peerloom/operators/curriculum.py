@@ -34,7 +34,7 @@ def _walk(state: DataFrame, extend: Callable[[DataFrame, int], DataFrame], wante
     """The `wanted` rows of `state` once `extend(state, reach)` finds none as far off as it can see."""
     reach = 1
     while True:
-        state = materialize(extend(state, reach))
+        state = materialize(extend(state, reach), replacing=state)
         reach *= len(_LEAPS) + 1
         if state.where(wanted & (F.col("distance") == reach)).isEmpty():
             return state.where(wanted)

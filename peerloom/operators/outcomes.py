@@ -4,11 +4,13 @@ A check has a peer review stage (`p2p`) and may have an automated test stage (`v
 may repeat or contradict themselves, so each is reduced to one level per check before any join.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerloom.functions.columns import exprs, union_all
-from peerloom.functions.scratch import materialize
+from peerloom.functions.scratch import is_small, materialize
 from peerloom.functions.skew import join_spread
 from peerloom.sources.tables import Tables
 
@@ -67,6 +69,23 @@ def with_stored_facts(tables: Tables) -> Tables:
     return tables.including(check_facts=materialize(check_facts(tables, with_awards=True)))
 
 
+def only_checks(tables: Tables, choose: Callable[[DataFrame], DataFrame]) -> Tables:
+    """The tables with just the checks that `choose` keeps, given them with their key as `check_id`.
+
+    Where the logs are long and the chosen checks turn out few, the logs are narrowed as well. Spark
+    then broadcasts the few ids and drops other rows as it scans, instead of shuffling them.
+    """
+    if (stored := tables.at_hand("check_facts")) is not None:
+        tables = tables.including(check_facts=choose(stored))
+    chosen = choose(checks_by_id(tables))
+    if stored is None and not is_small(tables.p2p):
+        chosen = materialize(chosen)
+        if is_small(chosen):
+            logs = {log: join_spread(tables[log], chosen, ["check_id"], "left_semi") for log in ("p2p", "verter")}
+            tables = tables.including(**logs)
+    return tables.including(checks=chosen.withColumnRenamed("check_id", "id"))
+
+
 def check_outcomes(tables: Tables) -> DataFrame:
     """Each check with the result of both stages, its outcome and its highest award."""
     return check_facts(tables, with_awards=True).selectExpr(
@@ -89,10 +108,7 @@ def successful_checks(tables: Tables, with_awards: bool = False) -> DataFrame:
 def first_passes(tables: Tables, titles: DataFrame | None = None) -> DataFrame:
     """The date, `passed_on`, when each peer first passed each task, or each `task` in `titles`."""
     if titles is not None:
-        # Narrowing the checks first keeps the other tasks out of the join with the logs.
-        tables = tables.including(checks=tables.checks.join(titles, "task", "left_semi"))
-        if (stored := tables.at_hand("check_facts")) is not None:
-            tables = tables.including(check_facts=stored.join(titles, "task", "left_semi"))
+        tables = only_checks(tables, lambda checks: checks.join(titles, "task", "left_semi"))
     return successful_checks(tables).groupBy("peer", "task").agg(F.expr("min(date) AS passed_on"))
 
 

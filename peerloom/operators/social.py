@@ -101,33 +101,33 @@ def _votes_around_long_lists(
     )
 
 
+def _days_in_common(tables: Tables, stays: DataFrame) -> DataFrame:
+    """Each `date` on which two friends both came; the `guest` is the one with fewer visits."""
+    pairs = shared(
+        tables.friends.where("peer_1 <> peer_2")
+        .selectExpr("least(peer_1, peer_2) AS source", "greatest(peer_1, peer_2) AS target")
+        .distinct()
+    )
+    # The calendar bounds each peer's set of dates.
+    records = stays.groupBy("peer").agg(F.expr("struct(count(*) AS visits, collect_set(date) AS dates)"))
+    fewer = "source_record.visits <= target_record.visits"
+    return graphs.with_both_ends(pairs, records, "record").selectExpr(
+        f"IF({fewer}, source, target) AS guest",
+        f"IF({fewer}, target, source) AS host",
+        "explode(array_intersect(source_record.dates, target_record.dates)) AS date",
+    )
+
+
 def friends_time_together(tables: Tables) -> DataFrame:
     """For each pair of friends, on how many days and for how long both were on campus at once.
 
-    The friend with fewer visits is the guest, the other the host. A guest's visit overlaps the
-    host's by the host's time on campus up to its end, minus that up to its start. Both are running
-    totals over the host's day, so visits are never paired with each other.
+    A guest's visit overlaps the host's by the host's time on campus up to its end, minus that up to
+    its start. Both are running totals over the host's day, so visits are never paired.
     """
     stays = materialize(visits(tables))
-    pairs = (
-        tables.friends.where("peer_1 <> peer_2")
-        .selectExpr("least(peer_1, peer_2) AS peer1", "greatest(peer_1, peer_2) AS peer2")
-        .distinct()
-    )
-    pairs = stored_pairs = shared(pairs)
-    visit_counts = stays.groupBy("peer").count()
-    for side in "12":
-        counts = visit_counts.toDF(f"peer{side}", f"visits{side}")
-        pairs = join_spread(pairs, counts, [f"peer{side}"], gauge=stored_pairs)
-    guests = shared(
-        pairs.selectExpr(
-            "IF(visits1 <= visits2, peer1, peer2) AS guest",
-            "IF(visits1 <= visits2, peer2, peer1) AS host",
-        )
-    )
-    moments = join_spread_both(guests, stays.withColumnRenamed("peer", "guest"), ["guest"]).selectExpr(
-        "host", "date", "guest", "stack(2, in_us, -1, out_us, 1) AS (at_us, sign)"
-    )
+    moments = join_spread_both(
+        shared(_days_in_common(tables, stays)), stays.withColumnRenamed("peer", "guest"), ["guest", "date"]
+    ).selectExpr("host", "date", "guest", "stack(2, in_us, -1, out_us, 1) AS (at_us, sign)")
     hosting = stays.selectExpr("peer AS host", "date", "in_us AS at_us", "out_us")
     timeline = look_back(
         shared(union_all([moments, hosting])),

@@ -8,7 +8,9 @@ function in `peerloom.streaming` with a `Sink` that has an interval.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerloom.sources.dataset import Dataset
+from peerloom.functions.concurrency import map_concurrently
+from peerloom.functions.scratch import is_small
+from peerloom.sources.dataset import Dataset, open_tables
 from peerloom.sources.streams import read_stream, replay
 from peerloom.streaming import campus, checks, deliveries, reviews
 from peerloom.streaming.sink import Sink
@@ -16,89 +18,85 @@ from peerloom.streaming.sink import Sink
 _BACKFILL_BATCHES = 3
 
 
-class _Run:
-    """The fixed tables, streams and sink of one run."""
-
-    def __init__(self, spark: SparkSession, source: str, target: str | None, inbox: str | None):
-        self._source, self._inbox = Dataset(spark, source), inbox
-        self.tables = self._source.tables()
-        self.sink = Sink(Dataset.at(spark, target))
-
-    def stream(self, table: str) -> DataFrame:
-        if self._inbox:
-            return read_stream(self._source.spark, table, f"{self._inbox}/{table}")
-        workspace = self.sink.dataset.folder.resolve("backfill")
-        return replay(self._source, table, workspace, _BACKFILL_BATCHES)
+def _connect(
+    spark: SparkSession, source: str, target: str | None, inbox: str | None, *followed: str
+) -> tuple[list[DataFrame], Sink]:
+    """The streams of the `followed` tables, and the sink for their job."""
+    dataset = Dataset.at(spark, target)
+    if inbox:
+        return [read_stream(spark, table, f"{inbox}/{table}") for table in followed], Sink(dataset)
+    history, workspace = Dataset(spark, source), dataset.folder.resolve("backfill")
+    streams = map_concurrently(spark, lambda table: replay(history, table, workspace, _BACKFILL_BATCHES), followed)
+    return streams, Sink(dataset, small_state=all(is_small(history.read(table)) for table in followed))
 
 
 def stream_ledger(
     spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Keep the points ledger current as review rows arrive."""
-    run = _Run(spark, source, target, inbox)
-    reviews.start_ledger(run.tables, run.stream("p2p"), run.sink).awaitTermination()
-    return reviews.read_ledger(run.sink.dataset)
+    streams, sink = _connect(spark, source, target, inbox, "p2p")
+    reviews.start_ledger(open_tables(spark, source), *streams, sink).awaitTermination()
+    return reviews.read_ledger(sink.dataset)
 
 
 def stream_p2p_calls(
     spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Turn review calls, repeated and late ones too, into reviews and their verdicts."""
-    run = _Run(spark, source, target, inbox)
-    reviews.start_p2p_calls(run.tables, run.stream("check_calls"), run.sink).awaitTermination()
-    return reviews.read_p2p_calls(run.sink.dataset)
+    streams, sink = _connect(spark, source, target, inbox, "check_calls")
+    reviews.start_p2p_calls(open_tables(spark, source), *streams, sink).awaitTermination()
+    return reviews.read_p2p_calls(sink.dataset)
 
 
 def stream_xp_gate(
     spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Route arriving awards to accepted or rejected."""
-    run = _Run(spark, source, target, inbox)
-    checks.start_xp_gate(run.tables, run.stream("xp"), run.sink).awaitTermination()
-    return checks.read_xp_gate(run.sink.dataset)
+    streams, sink = _connect(spark, source, target, inbox, "xp")
+    checks.start_xp_gate(open_tables(spark, source), *streams, sink).awaitTermination()
+    return checks.read_xp_gate(sink.dataset)
 
 
 def stream_check_outcomes(
     spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Keep each check's outcome current as review and test rows arrive."""
-    run = _Run(spark, source, target, inbox)
-    p2p, verter = run.stream("p2p"), run.stream("verter")
-    checks.start_check_outcomes(run.tables, p2p, verter, run.sink).awaitTermination()
-    return checks.read_check_outcomes(run.sink.dataset)
+    streams, sink = _connect(spark, source, target, inbox, "p2p", "verter")
+    checks.start_check_outcomes(open_tables(spark, source), *streams, sink).awaitTermination()
+    return checks.read_check_outcomes(sink.dataset)
 
 
 def stream_most_checked_tasks(
     spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Keep each day's most often checked tasks current as checks arrive."""
-    run = _Run(spark, source, target, inbox)
-    checks.start_most_checked_tasks(run.stream("checks"), run.sink).awaitTermination()
-    return checks.read_most_checked_tasks(run.sink.dataset)
+    streams, sink = _connect(spark, source, target, inbox, "checks")
+    checks.start_most_checked_tasks(*streams, sink).awaitTermination()
+    return checks.read_most_checked_tasks(sink.dataset)
 
 
 def stream_campus_presence(
     spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Keep a list of who is on campus current as swipes arrive."""
-    run = _Run(spark, source, target, inbox)
-    campus.start_campus_presence(run.stream("time_tracking"), run.sink).awaitTermination()
-    return campus.read_campus_presence(run.sink.dataset)
+    streams, sink = _connect(spark, source, target, inbox, "time_tracking")
+    campus.start_campus_presence(*streams, sink).awaitTermination()
+    return campus.read_campus_presence(sink.dataset)
 
 
 def stream_gate_traffic(
     spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Count entries, exits and distinct arrivals per hour as swipes arrive."""
-    run = _Run(spark, source, target, inbox)
-    campus.start_gate_traffic(run.stream("time_tracking"), run.sink).awaitTermination()
-    return campus.read_gate_traffic(run.sink.dataset)
+    streams, sink = _connect(spark, source, target, inbox, "time_tracking")
+    campus.start_gate_traffic(*streams, sink).awaitTermination()
+    return campus.read_gate_traffic(sink.dataset)
 
 
 def stream_import_files(
     spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Land the records of arriving deliveries in typed staging tables."""
-    run = _Run(spark, source, target, inbox)
-    deliveries.start_import_files(run.stream("import_lines"), run.sink).awaitTermination()
-    return deliveries.read_import_files(run.sink.dataset)
+    streams, sink = _connect(spark, source, target, inbox, "import_lines")
+    deliveries.start_import_files(*streams, sink).awaitTermination()
+    return deliveries.read_import_files(sink.dataset)

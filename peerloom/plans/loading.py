@@ -11,7 +11,13 @@ from peerloom.functions.scratch import materialize, scratch_folder, shared
 from peerloom.operators import imports
 from peerloom.operators.constraints import ROW, constraint_violations, stored_keys
 from peerloom.schema import FEEDS, STORED, Table, stored_table
-from peerloom.sources.csv_files import csv_sources, publish_export, read_lines, read_records
+from peerloom.sources.csv_files import (
+    csv_sources,
+    fit_on_single_lines,
+    publish_export,
+    read_lines,
+    read_records,
+)
 from peerloom.sources.dataset import Change, Dataset, appended, open_tables, replaced
 from peerloom.sources.records import (
     DELIVERY_SEPARATORS,
@@ -27,26 +33,38 @@ from peerloom.sources.tables import Tables
 LOAD_VIOLATIONS, QUARANTINE, IMPORT_LOG = "load_violations", "quarantine", "import_log"
 
 
+class RefusedDataError(ValueError):
+    """A job run with `strict` met data that breaks a constraint."""
+
+
+def _creation(table: Table, rows: DataFrame, by_date: bool) -> Change:
+    if by_date and "date" in table.columns:
+        # Rebalancing gives each day few files, yet lets several tasks share a very busy day.
+        return replaced(table.name, rows.hint("rebalance", "date"), partition_by=["date"])
+    return replaced(table.name, rows)
+
+
 def load_dataset(
-    spark: SparkSession, source: str, target: str | None = None, separator: str = ",", by_date: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    separator: str = ",",
+    by_date: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Set up the ten tables from a folder of CSV sources, all of them or none.
 
     `source` holds an export, or a file or folder `NAME.csv` for each table. The result has a row
     per table with checksums and `loaded`. If any row breaks a constraint, no table is published
-    and the target's `load_violations` says why. `by_date` partitions the dated tables by day.
+    and the target's `load_violations` says why; `strict` then raises an error as well. `by_date`
+    partitions the dated tables by day.
     """
     sources = csv_sources(spark, source)
     if missing := [table for table in STORED if table not in sources]:
         raise FileNotFoundError(f"{source} has no CSV source for {', '.join(missing)}")
     records = with_reading(read_records(spark, sources, separator), [separator])
-
-    def creation(table: Table) -> Change:
-        partition_by = ["date"] if by_date and "date" in table.columns else []
-        return replaced(table.name, typed_rows(records, table), partition_by)
-
     dataset = Dataset.at(spark, target)
-    staged = dataset.stage(*map(creation, STORED.values()))
+    staged = dataset.stage(*(_creation(table, typed_rows(records, table), by_date) for table in STORED.values()))
     tables = dataset.tables(staged)
     violations = materialize(constraint_violations(tables))
     loaded = violations.isEmpty()
@@ -57,6 +75,8 @@ def load_dataset(
         staged = {}
         summary = summary.join(_count_bad_rows(tables, violations), "table_name", "left")
     dataset.commit(staged | dataset.stage(replaced(LOAD_VIOLATIONS, violations)))
+    if strict and not loaded:
+        raise RefusedDataError(f"Nothing was loaded; see {LOAD_VIOLATIONS} in {dataset.folder.path}")
     return summary.selectExpr(
         "table_name",
         "rows_read",
@@ -79,6 +99,16 @@ def _count_bad_rows(tables: Tables, violations: DataFrame) -> DataFrame:
     )
 
 
+def copy_dataset(spark: SparkSession, source: str, target: str | None = None, by_date: bool = False) -> DataFrame:
+    """Write the ten tables afresh, so that they share no files with any other data set.
+
+    With the source as the target, this merges each table's parts. The result lists checksums.
+    """
+    tables, dataset = open_tables(spark, source), Dataset.at(spark, target)
+    dataset.publish(*(_creation(table, tables[name], by_date) for name, table in STORED.items()))
+    return imports.table_checksums(dataset.tables())
+
+
 def _delivery(
     spark: SparkSession, source: str, table: str | None, path: str | None, separator: str, multiline: bool
 ) -> tuple[DataFrame, DataFrame]:
@@ -183,10 +213,10 @@ def append_rows(
 def _export(spark: SparkSession, source: str, names: list[str], target: str | None, separator: str) -> DataFrame:
     """Export tables, and read back each record's `table_name`, `row_key` and `line`."""
     tables = open_tables(spark, source)
-    target = target or scratch_folder(spark, "export")
-    folders = publish_export(spark, {name: tables[name] for name in names}, target, separator)
+    frames = {name: tables[name] for name in names}
+    folders = publish_export(spark, frames, target or scratch_folder(spark, "export"), separator)
     return (
-        read_records(spark, folders, separator)
+        read_records(spark, folders, separator, known_plain=fit_on_single_lines(frames))
         .withColumn("first", F.regexp_extract("line", field_pattern(separator), 0))
         .selectExpr("table_name", f"{unquoted('first')} AS row_key", "line")
     )

@@ -55,11 +55,14 @@ def read_lines(
     return lines.withColumn("line", F.expr(_WITHOUT_RETURN)).select(FEEDS["import_lines"].columns)
 
 
-def read_records(spark: SparkSession, sources: Mapping[str, str], separator: str) -> DataFrame:
+def read_records(
+    spark: SparkSession, sources: Mapping[str, str], separator: str, known_plain: bool = False
+) -> DataFrame:
     """The `table_name`, `sep` and `line` of every record, for jobs that need no line numbers.
 
-    Files in which every line is a record, but for the usual header on top, are read where they
-    lie. Others have to go through `read_lines`, which stores a copy of them.
+    *Plain* files, which have the usual header and then one record per line, are read where they
+    lie. Others have to go through `read_lines`, which stores a copy. Unless they are `known_plain`,
+    the files are scanned once to find out.
     """
     headers = {name: separator.join(field.header for field in STORED[name].fields) for name in sources}
     usual_header = F.map_from_arrays(F.lit(list(headers)), F.lit(list(headers.values())))[F.col("table_name")]
@@ -70,7 +73,7 @@ def read_records(spark: SparkSession, sources: Mapping[str, str], separator: str
     )
     is_plain = """sum(odd_quotes) = 0 AND IF(split_start = 0,
         count_if(is_header) = 1 AND min_by(is_header, position), NOT bool_or(is_header)) AS is_plain"""
-    if lines.groupBy(*_SPLIT).agg(F.expr(is_plain)).where("is_plain IS NOT TRUE").isEmpty():
+    if known_plain or lines.groupBy(*_SPLIT).agg(F.expr(is_plain)).where("is_plain IS NOT TRUE").isEmpty():
         records = lines.where("NOT is_header")
     else:
         records = read_lines(spark, sources, separator, multiline=True).where("line_no > 1")
@@ -132,6 +135,15 @@ def _clock_text(time: str) -> str:
     return f"{clock} || IF({time} % {SECOND_US} = 0, '', '.' || {digits})"
 
 
+def fit_on_single_lines(frames: Mapping[str, DataFrame]) -> bool:
+    """Whether no text in the tables holds a line feed. Parquet mostly answers from its dictionaries."""
+    with_line_feed = []
+    for name, rows in frames.items():
+        tests = [rf"contains({field.name}, '\n')" for field in STORED[name].fields if field.kind == "string"]
+        with_line_feed.append(rows.where(" OR ".join(tests) or "false").select())
+    return union_all(with_line_feed).count() == 0
+
+
 def write_csv(rows: DataFrame, table: Table, folder: str, separator: str) -> None:
     """Write a table to a new folder of CSV files, each with the header."""
     columns = [

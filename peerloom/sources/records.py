@@ -10,30 +10,30 @@ records are taken apart with built-in string functions, for all tables in one pa
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerloom.functions.columns import HOUR_US, MINUTE_US, SECOND_US
 from peerloom.schema import STORED, Field, Table
 
 DELIVERY_SEPARATORS = (",", ";", "|", "\t")
 
-_INTEGER = r"r'\A-?[0-9]+\z'"
-_DATE = r"r'\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z'"
-_TIME = r"r'\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?\z'"
+_POSITIONS = range(max(len(table.fields) for table in STORED.values()))
 
-# The one spelling of each value, such as 7 for 007, or null if `text` does not fit its `kind`.
-_CANONICAL = f"""
-    CASE WHEN kind = 'string' THEN text
-         WHEN kind = 'bigint' AND text RLIKE {_INTEGER} THEN string(try_cast(text AS BIGINT))
-         WHEN kind = 'int' AND text RLIKE {_INTEGER} THEN string(try_cast(text AS INT))
-         WHEN kind = 'date' AND text RLIKE {_DATE} AND try_cast(text AS DATE) IS NOT NULL THEN text
-         WHEN kind = 'time' AND text RLIKE {_TIME} THEN string(
-             bigint(substr(text, 1, 2)) * {HOUR_US} + bigint(substr(text, 4, 2)) * {MINUTE_US}
-             + bigint(substr(text, 7, 2)) * {SECOND_US} + bigint(rpad(substr(text, 10), 6, '0')))
-    END"""
+# For each kind of field other than text: the pattern that it must match, and SQL for the one
+# spelling of its value, such as 7 for 007, which is null if the value is out of range.
+_KINDS = {
+    "int": ("-?[0-9]+", "string(try_cast({text} AS INT))"),
+    "bigint": ("-?[0-9]+", "string(try_cast({text} AS BIGINT))"),
+    "date": ("(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", "IF(try_cast({text} AS DATE) IS NULL, NULL, {text})"),
+    "time": (
+        r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?",
+        """string(bigint(substr({text}, 1, 2)) * 3600000000 + bigint(substr({text}, 4, 2)) * 60000000
+                  + bigint(substr({text}, 7, 2) || rpad(substr({text}, 10), 6, '0')))""",
+    ),
+}
 
 
 def unquoted(field: str) -> str:
@@ -72,16 +72,44 @@ def by_field(expression: Callable[[int, Field], str | None]) -> str:
     return by_table(array)
 
 
-def _name_if_missing(position: int, field: Field) -> str | None:
-    return f"IF(cells[{position}] IS NULL, '{field.name}', NULL)" if field.required else None
+def _at(position: int, expression: Callable[[Field], str | None], otherwise: str) -> str:
+    """SQL for an expression of the field at `position`, stated once for all tables that share it."""
+    tables_by_case = defaultdict(list)
+    for name, table in STORED.items():
+        if position < len(table.fields) and (case := expression(table.fields[position])):
+            tables_by_case[case].append(f"'{name}'")
+    cases = " ".join(f"WHEN table_name IN ({', '.join(names)}) THEN {case}" for case, names in tables_by_case.items())
+    return f"CASE {cases} ELSE {otherwise} END" if cases else otherwise
 
 
-def _unlisted_state(table: Table) -> str:
-    for position, field in enumerate(table.fields):
-        if field.allowed:
-            listed = ", ".join(f"'{state}'" for state in field.allowed)
-            return f"IF(cells[{position}] NOT IN ({listed}), cells[{position}], NULL)"
-    return "NULL"
+def _cell(position: int) -> str:
+    """SQL for the value of a field as canonical text, or null if it does not fit its kind."""
+    text = f"text{position}"
+
+    def canonical(field: Field) -> str | None:
+        if field.kind not in _KINDS:
+            return None
+        pattern, value = _KINDS[field.kind]
+        return rf"IF({text} RLIKE r'\A{pattern}\z', {value.format(text=text)}, NULL)"
+
+    return _at(position, canonical, otherwise=text)
+
+
+def _misfit(position: int) -> str:
+    name = _at(position, lambda field: f"'{field.name}'", "NULL")
+    return f"IF(cell{position} IS NULL AND text{position} IS NOT NULL, {name}, NULL)"
+
+
+def _is_missing(position: int) -> str:
+    return _at(position, lambda field: f"cell{position} IS NULL" if field.required else None, "false")
+
+
+def _unlisted_state(position: int) -> str:
+    def unlisted(field: Field) -> str | None:
+        listed = tuple(map(str, field.allowed))
+        return f"IF(cell{position} NOT IN {listed}, cell{position}, NULL)" if listed else None
+
+    return _at(position, unlisted, "NULL")
 
 
 def parse_records(lines: DataFrame, separators: Sequence[str] = DELIVERY_SEPARATORS) -> DataFrame:
@@ -93,53 +121,51 @@ def with_reading(records: DataFrame, separators: Sequence[str]) -> DataFrame:
     """Read each `line` as a record of `table_name`, split at `sep` if that is among `separators`.
 
     A malformed record has a `reason`, and for a bad value its `bad_column`. A well-formed one has
-    `cells`, its values as canonical text, the `null_columns` that should be filled, and any
-    `unlisted_state`. `fault` sums this up as 'malformed', 'null_value', 'bad_state' or null.
+    `cells`, its values as canonical text padded with nulls, and any `unlisted_state`. `fault` is
+    'malformed', 'null_value', 'bad_state' or null.
     """
     readable = F.col("sep").isin(*separators) & F.expr(f"line IS NOT NULL AND table_name IN {tuple(STORED)}")
     fields = F.coalesce(*[F.when(F.col("sep") == each, _split(each)) for each in separators])
-    width = by_table(lambda table: str(len(table.fields)))
-    kinds = by_field(lambda _, field: f"'{field.kind}'")
-    names = by_field(lambda _, field: f"'{field.name}'")
-    first_misfit = " ".join(
-        f"WHEN get(cells, {position}) IS NULL AND get(texts, {position}) IS NOT NULL THEN {position}"
-        for position in range(max(len(table.fields) for table in STORED.values()))
+    shaped = _step(
+        records.withColumns({"readable": readable, "fields": F.when(readable, fields)}),
+        *records.columns,
+        f"""CASE WHEN readable IS NOT TRUE THEN 'unreadable'
+                 WHEN fields IS NULL THEN 'bad_quotes'
+                 WHEN size(fields) <> {by_table(lambda table: str(len(table.fields)))} THEN 'field_count'
+            END AS misshapen""",
+        *[f"{unquoted(f'get(fields, {n})')} AS text{n}" for n in _POSITIONS],
     )
-    return (
-        records.withColumns({"readable": readable, "fields": F.when(readable, fields)})
-        .selectExpr("*", f"transform(fields, field -> {unquoted('field')}) AS texts")
-        .selectExpr(
-            "*",
-            f"""IF(size(texts) = {width},
-                   zip_with(texts, {kinds}, (text, kind) -> {_CANONICAL}), NULL) AS cells""",
-        )
-        .selectExpr("*", f"CASE {first_misfit} END AS misfit")
-        .selectExpr(
-            "*",
-            """CASE WHEN readable IS NOT TRUE THEN 'unreadable'
-                    WHEN texts IS NULL THEN 'bad_quotes'
-                    WHEN cells IS NULL THEN 'field_count'
-                    WHEN misfit IS NOT NULL THEN 'bad_value' END AS reason""",
-        )
-        .selectExpr(
-            "*",
-            f"IF(reason IS NULL, array_compact({by_field(_name_if_missing)}), NULL) AS null_columns",
-            f"IF(reason IS NULL, {by_table(_unlisted_state)}, NULL) AS unlisted_state",
-        )
-        # A generator keeps later filters above the parsing, which they would otherwise repeat.
-        .selectExpr(
-            *records.columns,
-            f"""inline(array(struct(
-                reason,
-                IF(reason = 'bad_value', get({names}, misfit), NULL) AS bad_column,
-                IF(reason IS NULL, cells, NULL) AS cells,
-                null_columns,
-                unlisted_state,
-                CASE WHEN reason IS NOT NULL THEN 'malformed'
-                     WHEN size(null_columns) > 0 THEN 'null_value'
-                     WHEN unlisted_state IS NOT NULL THEN 'bad_state' END AS fault)))""",
-        )
+    read = _step(shaped, "*", *[f"{_cell(n)} AS cell{n}" for n in _POSITIONS])
+    checked = _step(
+        read,
+        *records.columns,
+        "misshapen",
+        f"array({', '.join(f'cell{n}' for n in _POSITIONS)}) AS cells",
+        f"IF(misshapen IS NULL, coalesce({', '.join(map(_misfit, _POSITIONS))}), NULL) AS bad_column",
+        f"{' OR '.join(map(_is_missing, _POSITIONS))} AS lacks_value",
+        f"coalesce({', '.join(map(_unlisted_state, _POSITIONS))}) AS unlisted",
     )
+    well_formed = "misshapen IS NULL AND bad_column IS NULL"
+    return _step(
+        checked,
+        *records.columns,
+        f"IF({well_formed}, NULL, coalesce(misshapen, 'bad_value')) AS reason",
+        "bad_column",
+        f"IF({well_formed}, cells, NULL) AS cells",
+        f"IF({well_formed}, unlisted, NULL) AS unlisted_state",
+        f"""CASE WHEN NOT ({well_formed}) THEN 'malformed'
+                 WHEN lacks_value THEN 'null_value'
+                 WHEN unlisted IS NOT NULL THEN 'bad_state' END AS fault""",
+    )
+
+
+def _step(rows: DataFrame, *columns: str) -> DataFrame:
+    """Select `columns` through a generator of one row, which makes the step a unit of its own.
+
+    Later filters then cannot be pushed into it, which would repeat the parsing, and it is compiled
+    to a method of its own. As one method the steps are too long for the JVM to optimise.
+    """
+    return rows.selectExpr(f"inline(array(struct({', '.join(columns)})))")
 
 
 def tables_among(records: DataFrame) -> list[Table]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from peerloom.functions.columns import exprs, union_all
+from peerloom.functions.columns import exprs
 from peerloom.functions.scratch import materialize, shared
 from peerloom.functions.skew import join_spread
 from peerloom.operators.calls import SLOT, follow_reviews, with_usability
@@ -55,19 +55,19 @@ def start_p2p_calls(tables: Tables, calls: DataFrame, sink: Sink) -> StreamingQu
     dataset = sink.dataset
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        marked = shared(with_usability(tables, materialize(batch)))
-        usable = marked.where("usable").select("seq", *SLOT, "state", "date", "time_us")
-        history = [usable]
+        marked = materialize(with_usability(tables, shared(batch.distinct())))
+        history = usable = marked.where("usable").select("seq", *SLOT, "state", "date", "time_us")
         if dataset.has(USABLE_CALLS):
             touched = usable.select(*SLOT).distinct()
-            history.append(join_spread(dataset.read(USABLE_CALLS), touched, SLOT, "left_semi"))
+            earlier = join_spread(dataset.read(USABLE_CALLS), touched, SLOT, "left_semi")
+            history = usable.unionByName(earlier).distinct()
         return [
+            upserted(_REVIEWS, _starts_with_verdicts(history), ["start_seq"]),
             appended(USABLE_CALLS, usable),
-            appended(UNUSABLE_CALLS, marked.where("NOT usable").drop("usable")),
-            upserted(_REVIEWS, _starts_with_verdicts(union_all(history)), ["start_seq"]),
+            upserted(UNUSABLE_CALLS, marked.where("NOT usable").drop("usable"), ["seq"]),
         ]
 
-    return sink.start(calls.where("kind = 'p2p'").dropDuplicates(["seq"]), changes_for)
+    return sink.start(calls.where("kind = 'p2p'"), changes_for)
 
 
 def _starts_with_verdicts(calls: DataFrame) -> DataFrame:

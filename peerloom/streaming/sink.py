@@ -1,24 +1,58 @@
 """Exactly-once writing of a stream's batches to a data set."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from peerloom.functions.scratch import temporary_tables
 from peerloom.sources.dataset import Change, Dataset
 
+# State is kept for a key's lifetime, so it goes to disk rather than to the executors' heaps.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# Every state partition is committed with every batch, which for little state is most of the work.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+_changing_settings = threading.Lock()
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    with _changing_settings:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
 
 @dataclass(frozen=True)
 class Sink:
     """A data set that belongs to one stream, and how often to update it.
 
     `every` is an interval such as "1 minute". Without it the stream stops once it has caught up.
-    The stream's checkpoint is kept in the same folder, so the two cannot get out of step.
+    State is kept in RocksDB with one partition per shuffle partition, unless `small_state` says
+    that it fits in a few in-memory stores. Spark fixes this choice when the stream first starts.
+    The stream's checkpoint is kept in the data set's folder, so the two cannot get out of step.
     """
 
     dataset: Dataset
     every: str | None = None
+    small_state: bool = False
 
     def start(
         self,
@@ -30,16 +64,19 @@ class Sink:
 
         def publish(batch: DataFrame, number: int) -> None:
             if number > self.dataset.marks.get("batch", -1):
-                self.dataset.publish(*changes_for(batch), batch=number)
+                with temporary_tables():
+                    self.dataset.publish(*changes_for(batch), batch=number)
             else:
                 # The stream stopped just after publishing this batch. Its state is still due.
                 batch.write.format("noop").mode("append").save()
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return (
+        writer = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", self.dataset.folder.resolve("_checkpoint"))
             .trigger(**trigger)
             .foreachBatch(publish)
-            .start()
         )
+        # A stream copies the session's settings as it starts.
+        with _settings(stream.sparkSession, _SMALL_STATE if self.small_state else _LARGE_STATE):
+            return writer.start()

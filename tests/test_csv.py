@@ -69,7 +69,8 @@ def test_records_are_read_strictly(spark, tmp_path):
     lines = [(n, "file", table, ",", n + 2, line) for n, (table, line, _) in enumerate(READINGS)]
     records = parse_records(open_tables(spark, write_school(tmp_path, {"import_lines": lines})).import_lines)
     read = listed(records.orderBy("line_id").select("cells", "reason", "bad_column"))
-    assert [cells or (reason, column) for cells, reason, column in read] == [row[2] for row in READINGS]
+    for (cells, *fault), (table, line, expected) in zip(read, READINGS, strict=True):
+        assert (cells[: len(STORED[table].fields)] if cells else tuple(fault)) == expected, line
 
 
 def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):

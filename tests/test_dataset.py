@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 
 from peerloom import Dataset
-from peerloom.plans import reports
+from peerloom.plans import loading, reports
+from peerloom.schema import STORED
 from peerloom.sources import dataset as dataset_module
 from peerloom.sources.dataset import appended, replaced, upserted
 from peerloom.sources.folders import ConcurrentPublishError, Folder
@@ -62,6 +63,16 @@ def test_a_branch_leaves_its_source_alone(spark, odd_dir, odd_rows, tmp_path):
     assert sorted(Path(odd_dir).rglob("*")) == before
 
 
+def test_a_full_copy_has_its_own_files_and_can_skip_days(spark, odd_dir, odd_rows, tmp_path):
+    loading.copy_dataset(spark, odd_dir, tmp_path, by_date=True)
+
+    copy = Dataset(spark, tmp_path)
+    for name in STORED:
+        assert bag(copy.read(name)) == bag(odd_rows[name])
+        assert all(str(tmp_path) in part for part in copy.parts(name))
+    assert any("/date=2023-10-10/" in file for file in copy.read("time_tracking").inputFiles())
+
+
 def test_small_parts_are_merged_without_changing_the_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(dataset_module, "_PARTS_PER_MERGE", 2)
     dataset = Dataset(spark, tmp_path)

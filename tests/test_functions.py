@@ -2,7 +2,9 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from peerloom.functions import ordered
 from peerloom.functions.columns import block_of, whole_percent
-from peerloom.functions.scratch import SMALL_INPUT_BYTES, is_small, materialize, scratch_root
+from peerloom.functions.scratch import SMALL_INPUT_BYTES, is_small, materialize, scratch_root, temporary_tables
 from peerloom.functions.skew import ROWS_PER_SLICE, hot_keys, join_spread, join_spread_both
 from tests.support import bag, listed
 
@@ -127,6 +129,20 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_scratch_tables_are_dropped_once_replaced_but_other_tables_never(spark, tmp_path):
+    def exists(table) -> bool:
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    kept = materialize(given, replacing=given)
+    with temporary_tables():
+        first = materialize(kept)
+        second = materialize(first, replacing=first)
+        assert (exists(first), exists(second)) == (False, True)
+    assert (exists(given), exists(kept), exists(second)) == (True, True, False)
+
+
 def session_on(master: str, settings: dict[str, str]) -> SimpleNamespace:
     folders = [None]
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)

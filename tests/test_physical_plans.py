@@ -22,8 +22,8 @@ SINGLE_PLAN_JOBS = """
 """.split()
 
 
-def plan_text(result) -> str:
-    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+def plan_text(result, mode: str = "formatted") -> str:
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
 
 
 @pytest.mark.parametrize("job", SINGLE_PLAN_JOBS)
@@ -50,3 +50,8 @@ def test_plan_has_no_python_no_product_and_no_global_window(job, spark, odd_dir)
 )
 def test_filters_columns_and_limits_are_pushed_down(job, expected, spark, odd_dir):
     assert expected in plan_text(JOBS[job](spark, odd_dir))
+
+
+def test_the_record_parser_stays_within_what_the_jvm_optimises(spark, odd_dir):
+    code = plan_text(JOBS["null_violations"](spark, odd_dir), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
