@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerloom.functions.scratch import materialize
+from peerloom.functions.scratch import materialize, shared
 from peerloom.functions.skew import hot_keys
 
 
@@ -63,20 +63,25 @@ def latest(value: str) -> Measure:
 
 
 def look_back(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], gauge: DataFrame | None = None, **measures: Measure
 ) -> DataFrame:
     """Add a column for each measure of the rows that precede a row within its group.
 
     `keys` must not be null. `order` is ascending with nulls first, and should end in a column
-    that tells rows apart, because rows that tie in it stay in one slice. Large input is read up to
-    three times, so wrap costly input in `shared`.
+    that tells rows apart, because rows that tie in it stay in one slice.
+
+    Large input is stored first, since it is sampled for cuts and then read twice. A `gauge` is a
+    stored table with much the same keys and order to sample instead. The rows are then stored only
+    if there is a hot group, and never if they are the gauge itself.
     """
     keys = list(keys)
-    cuts = hot_keys(rows, keys, F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+    if gauge is None:
+        rows = gauge = shared(rows)
+    cuts = hot_keys(gauge, keys, F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
     if cuts is None:
         return rows.withColumns({name: m.over(m.value, keys, order) for name, m in measures.items()})
 
-    sliced = _with_slices(rows, keys, order, cuts)
+    sliced = _with_slices(rows if rows is gauge else shared(rows), keys, order, cuts)
     slice_keys = [*keys, "_slice"]
     carried = (
         sliced.where("_is_cut")

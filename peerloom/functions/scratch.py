@@ -32,14 +32,14 @@ def scratch_root(spark: SparkSession) -> str:
     Only a local session, where the one machine is the whole cluster, may go without the setting.
     """
     context = spark.sparkContext
+    if configured := spark.conf.get("spark.checkpoint.dir", None):
+        return f"{configured.rstrip('/')}/{context.applicationId}"
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if context.master.split("[")[0] != "local":
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="peerloom-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        own_folder = tempfile.mkdtemp(prefix="peerloom-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

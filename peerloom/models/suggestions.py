@@ -73,7 +73,7 @@ def _community_rankings(known: DataFrame, peers: DataFrame, in_school: DataFrame
     scored = join_spread(
         join_spread(reached, sizes, ["label"]), in_school, ["reviewer"], gauge=reached
     ).selectExpr("label", "reviewer", f"-(score + count / (members + {_PRIOR_MEMBERS})) AS cost")
-    return look_back(shared(scored), ["label"], ["cost", "reviewer"], better=total("1")).selectExpr(
+    return look_back(scored, ["label"], ["cost", "reviewer"], better=total("1")).selectExpr(
         "label", "reviewer", "-cost AS score", "better + 1 AS rank"
     )
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from peerloom.functions.columns import DAY_US, block_of, exprs, union_all, whole_percent
 from peerloom.functions.ordered import look_back, total
-from peerloom.functions.scratch import shared
 from peerloom.functions.skew import join_spread
 from peerloom.operators.outcomes import check_facts, only_checks
 from peerloom.sources.tables import Tables
@@ -33,7 +32,7 @@ def lucky_days(tables: Tables, min_run: int) -> DataFrame:
 
     Checks are taken in the order in which their reviews began; pending ones are skipped.
     """
-    decided = shared(
+    decided = (
         check_facts(tables, with_awards=True)
         .where("outcome <> 'pending'")
         .join(tables.tasks.selectExpr("title AS task", "max_xp"), "task", "left")

@@ -30,6 +30,7 @@ def _with_previous(swipes: DataFrame) -> DataFrame:
         swipes,
         ["peer", "date"],
         ["time_us", "id"],
+        gauge=swipes,
         previous_id=latest("id"),
         previous_us=latest("time_us"),
         previous_state=latest("state"),
@@ -137,7 +138,7 @@ def daily_attendance(tables: Tables) -> DataFrame:
 def campus_occupancy(tables: Tables) -> DataFrame:
     """Each day's highest number of peers present at once, when it began, and the day's visitors."""
     stays = shared(visits(tables))
-    changes = shared(
+    changes = (
         stays.selectExpr("date", "stack(2, in_us, 1, out_us, -1) AS (at_us, change)")
         .groupBy("date", "at_us")
         .agg(F.expr("sum(change) AS change"))

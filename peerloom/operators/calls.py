@@ -80,11 +80,12 @@ def follow_reviews(calls: DataFrame, identity: str) -> DataFrame:
     Start that an accepted call is or closes. Whether accepted or not, a Start leaves its slot open
     and a verdict leaves it closed, so the call just before is all that a call depends on.
     """
-    judged = look_back(shared(calls), SLOT, ["seq"], was_open=latest("state = 'Start'")).selectExpr(
+    calls = shared(calls)
+    judged = look_back(calls, SLOT, ["seq"], gauge=calls, was_open=latest("state = 'Start'")).selectExpr(
         "*", "(state = 'Start') <> (was_open IS TRUE) AS accepted"
     )
     opens = f"IF(accepted AND state = 'Start', {identity}, NULL)"
-    return look_back(shared(judged), SLOT, ["seq"], review=latest(opens)).withColumn(
+    return look_back(judged, SLOT, ["seq"], gauge=calls, review=latest(opens)).withColumn(
         "review", F.expr(f"coalesce({opens}, review)")
     )
 
@@ -98,7 +99,7 @@ def decide_review_calls(tables: Tables, calls: DataFrame, coded: bool = False) -
     """
     marked = shared(with_usability(tables, calls))
     usable = marked.where("usable").selectExpr("*", "struct(new_check_id AS check_id, date) AS check")
-    history = _history_of(tables, usable.select(*ATTEMPT))
+    history = _history_of(tables, calls.select(*ATTEMPT))
     followed = _to_newest_check(history, usable) if coded else _to_open_review(history, usable)
     judged = followed.where("seq IS NOT NULL").selectExpr(
         *calls.columns, "status", "review.check_id AS attached_to", "review.date AS check_date"
@@ -130,7 +131,7 @@ def _to_newest_check(history: Tables, usable: DataFrame) -> DataFrame:
     )
     opens = "IF(state = 'Start', check, NULL)"
     return (
-        look_back(shared(union_all([usable, newest])), ATTEMPT, ["seq"], earlier=latest(opens))
+        look_back(union_all([usable, newest]), ATTEMPT, ["seq"], earlier=latest(opens))
         .selectExpr("*", f"coalesce({opens}, earlier) AS review")
         .selectExpr("*", "IF(review IS NULL, 'no_check', 'accepted') AS status")
     )
@@ -164,7 +165,7 @@ def decide_test_calls(
             .selectExpr(*ATTEMPT, "seq", f"{ranked_pass} AS pass")
         )
     judged = (
-        look_back(shared(union_all(timeline)), ATTEMPT, ["seq"], last_pass=greatest("pass"))
+        look_back(union_all(timeline), ATTEMPT, ["seq"], last_pass=greatest("pass"))
         .where("kind IS NOT NULL")
         .selectExpr(
             *calls.columns,
@@ -225,7 +226,7 @@ def decide_award_calls(
         )
     so_far = {name: greatest(name) for name in ("p2p_level", "verter_level", "max_xp")}
     judged = (
-        look_back(shared(union_all(timeline)), ["check_id"], ["seq"], **so_far)
+        look_back(union_all(timeline), ["check_id"], ["seq"], **so_far)
         .where("kind IS NOT NULL")
         .selectExpr(*calls.columns, _award_status(coded), "check_id AS attached_to")
     )

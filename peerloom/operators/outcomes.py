@@ -75,15 +75,20 @@ def only_checks(tables: Tables, choose: Callable[[DataFrame], DataFrame]) -> Tab
     Where the logs are long and the chosen checks turn out few, the logs are narrowed as well. Spark
     then broadcasts the few ids and drops other rows as it scans, instead of shuffling them.
     """
+    chosen, few = choose(checks_by_id(tables)), False
+    frames = {}
     if (stored := tables.at_hand("check_facts")) is not None:
-        tables = tables.including(check_facts=choose(stored))
-    chosen = choose(checks_by_id(tables))
-    if stored is None and not is_small(tables.p2p):
+        frames["check_facts"] = choose(stored)
+    elif not is_small(tables.p2p):
         chosen = materialize(chosen)
-        if is_small(chosen):
-            logs = {log: join_spread(tables[log], chosen, ["check_id"], "left_semi") for log in ("p2p", "verter")}
-            tables = tables.including(**logs)
-    return tables.including(checks=chosen.withColumnRenamed("check_id", "id"))
+        few = is_small(chosen)
+
+    def open_table(name: str) -> DataFrame:
+        if few and name in ("p2p", "verter", "xp"):
+            return join_spread(tables[name], chosen, ["check_id"], "left_semi")
+        return tables[name]
+
+    return Tables(frames | {"checks": chosen.withColumnRenamed("check_id", "id")}, open_table)
 
 
 def check_outcomes(tables: Tables) -> DataFrame:

@@ -7,7 +7,7 @@ from peerloom.functions.columns import block_of, exprs, union_all, whole_percent
 from peerloom.functions.ordered import look_back, total
 from peerloom.functions.scratch import materialize, shared
 from peerloom.operators.curriculum import block_titles, path_to
-from peerloom.operators.outcomes import check_facts, first_passes, successful_checks
+from peerloom.operators.outcomes import check_facts, checks_by_id, first_passes, successful_checks
 from peerloom.sources.tables import Tables
 
 
@@ -77,13 +77,10 @@ def passed_two_not_third(tables: Tables, task1: str, task2: str, task3: str) ->
 
 def peer_transcript(tables: Tables) -> DataFrame:
     """Each peer's record on each task they attempted: tries, first pass and best XP."""
-    attempts = shared(
-        check_facts(tables, with_awards=True).select(
-            "peer", "task", "date", "check_id", "outcome", "xp_amount"
-        )
-    )
+    keys, order = ["peer", "task"], ["date", "check_id"]
+    attempts = check_facts(tables, with_awards=True).select(*keys, *order, "outcome", "xp_amount")
     return (
-        look_back(attempts, ["peer", "task"], ["date", "check_id"], earlier=total("1"))
+        look_back(attempts, keys, order, gauge=checks_by_id(tables), earlier=total("1"))
         .groupBy("peer", "task")
         .agg(
             *exprs(

@@ -20,10 +20,8 @@ def reviewer_scorecard(tables: Tables) -> DataFrame:
         .distinct()
         .withColumn("test_failed", F.lit(True))
     )
-    given = shared(
-        reviews(tables.including(checks=tables.checks.join(failed_tests, "id", "left"))).select(
-            "checking_peer", "length_us", "check_id", "peer", "level", "test_failed"
-        )
+    given = reviews(tables.including(checks=tables.checks.join(failed_tests, "id", "left"))).select(
+        "checking_peer", "length_us", "check_id", "peer", "level", "test_failed"
     )
     is_timed = "int(length_us IS NOT NULL)"
     ranked = look_back(
@@ -60,6 +58,7 @@ def overlapping_reviews(tables: Tables) -> DataFrame:
         moments,
         ["checking_peer", "date"],
         ["at_us", "is_start", "check_id"],
+        gauge=moments,
         started=total("is_start"),
         ended=total("1 - is_start"),
     )
@@ -83,7 +82,7 @@ def off_campus_reviews(tables: Tables) -> DataFrame:
     stays = visits(tables).selectExpr("peer AS person", "date", "in_us AS start_us", "out_us")
     # A visit has no check id, and so precedes a review that starts at the very same time.
     answered = look_back(
-        shared(union_all([questions, stays])),
+        union_all([questions, stays]),
         ["person", "date"],
         ["start_us", "check_id", "checking_peer"],
         leaves_us=greatest("out_us"),

@@ -130,7 +130,7 @@ def friends_time_together(tables: Tables) -> DataFrame:
     ).selectExpr("host", "date", "guest", "stack(2, in_us, -1, out_us, 1) AS (at_us, sign)")
     hosting = stays.selectExpr("peer AS host", "date", "in_us AS at_us", "out_us")
     timeline = look_back(
-        shared(union_all([moments, hosting])),
+        union_all([moments, hosting]),
         ["host", "date"],
         ["at_us", "guest"],
         begun_us=total("out_us - at_us"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from peerloom.functions.columns import HOUR_US, MINUTE_US, SECOND_US, exprs, union_all
 from peerloom.functions.concurrency import map_concurrently
 from peerloom.functions.ordered import latest, look_back, total
-from peerloom.functions.scratch import materialize, shared
+from peerloom.functions.scratch import materialize
 from peerloom.schema import FEEDS, STORED, Table, stored_table
 from peerloom.sources.folders import Folder, fresh_name
 
@@ -115,9 +115,9 @@ def _place_splits(raw: DataFrame) -> DataFrame:
 
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Put each record's lines together. A record begins where all earlier quotes are closed."""
-    counted = look_back(shared(lines), _FILE, ["line_no"], quotes=total("odd_quotes"))
+    counted = look_back(lines, _FILE, ["line_no"], gauge=lines, quotes=total("odd_quotes"))
     begins = "IF(quotes & 1 = 0, line_no, NULL)"
-    placed = look_back(shared(counted), _FILE, ["line_no"], began=latest(begins))
+    placed = look_back(counted, _FILE, ["line_no"], gauge=lines, began=latest(begins))
     record = f"coalesce({begins}, IF(line_no - began < {_LINES_PER_RECORD}, began, line_no))"
     joined = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"
     return (

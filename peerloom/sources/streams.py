@@ -35,4 +35,4 @@ def replay(source: Dataset, table: str, workspace: str, batches: int) -> DataFra
             files = spark.read.schema(rows.schema).parquet(folder).inputFiles()
         history = {"folder": folder, "files": len(files)}
         notes.add_manifest(1, history)
-    return read_stream(spark, table, history["folder"], max(1, math.ceil(history["files"] / batches)))
+    return read_stream(spark, table, history["folder"], max(1, history["files"] // batches))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peerloom.functions.columns import exprs, union_all
-from peerloom.functions.scratch import materialize, shared
+from peerloom.functions.scratch import materialize
 from peerloom.operators.calls import award_limits, validate_xp
 from peerloom.operators.outcomes import LEVEL_OF_STATE, OUTCOME_OF_LEVELS, checks_by_id
 from peerloom.sources.dataset import Change, Dataset, appended, upserted
@@ -96,7 +96,9 @@ def start_xp_gate(tables: Tables, awards: DataFrame, sink: Sink) -> StreamingQue
     limits = materialize(award_limits(tables))
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        judged = shared(validate_xp(batch, limits))
+        # Narrowing first lets a small batch be broadcast, instead of all limits being shuffled.
+        needed = limits.join(batch.select("check_id").distinct(), "check_id", "left_semi")
+        judged = materialize(validate_xp(batch, needed))
         return [
             appended(ACCEPTED_XP, judged.where("status = 'accepted'").drop("status")),
             appended(REJECTED_XP, judged.where("status <> 'accepted'")),

@@ -145,11 +145,14 @@ def test_scratch_tables_are_dropped_once_replaced_but_other_tables_never(spark,
 
 def session_on(master: str, settings: dict[str, str]) -> SimpleNamespace:
     folders = [None]
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    context = SimpleNamespace(
+        master=master, applicationId="app", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
-def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
-    assert scratch_root(session_on("yarn", {"spark.checkpoint.dir": "hdfs:///scratch"})) == "hdfs:///scratch"
+def test_only_a_local_session_may_go_without_a_shared_folder():
+    assert scratch_root(session_on("yarn", {"spark.checkpoint.dir": "hdfs:///scratch/"})) == "hdfs:///scratch/app"
+    assert Path(scratch_root(session_on("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_root(session_on("yarn", {}))
