@@ -3,7 +3,8 @@
 A hub never ends up in one task: joins salt it, and aggregates combine its rows before they shuffle.
 """
 
-from itertools import count, pairwise
+import math
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,7 +17,9 @@ from peerloom.functions.skew import Spread, join_spread
 
 _POINTERS_FOLLOWED = 3
 _RANK_STEPS_PER_TABLE = 8
-_FRONTIERS_PER_TABLE = 32
+_MOST_NODES = 10**12
+_PLAIN_SEARCH_STEPS = 8
+_CHEAP_JOINED_PATHS = 3_000_000
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -81,35 +84,61 @@ def name_groups(members: DataFrame) -> DataFrame:
 def nearest_origin(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """For each `node` that can reach one of the `origins`: the lowest nearest `origin` and `hops`.
 
-    The search spreads from all origins at once and ignores direction. The neighbours of a frontier
-    then lie in it, in the one before or in the next, so older frontiers are never read again.
+    The search spreads from all origins at once and ignores direction, so it can only run back into
+    what its last two steps found. A few steps cover most of a social graph. What is left by then is
+    mostly thin chains, along which the stride is doubled for as long as that stays cheap.
     """
-    edges = materialize(both_ways(edges))
-    by_source = Spread(edges, ["source"])
-    frontier = materialize(origins.selectExpr("node", "node AS origin", "0 AS hops"))
-    previous, reached = frontier, [frontier]
-    for hops in count(1):
-        if frontier.isEmpty():
-            return union_all(reached)
-        neighbours = (
-            by_source.join(edges, frontier.withColumnRenamed("node", "source"))
+    paths = materialize(both_ways(edges).withColumn("length", F.lit(1)))
+    by_source = Spread(paths, ["source"])
+    found = [materialize(origins.selectExpr("node", "node AS origin", "0 AS hops"))]
+    depth, stride, cleared = 0, 1, 0
+    while not (frontier := found[-1].where(f"hops = {depth}")).isEmpty():
+        if len(found) > _PLAIN_SEARCH_STEPS:
+            settled = union_all(found[cleared:]).selectExpr("node AS target")
+            paths = materialize(join_spread(paths, settled, ["target"], "left_anti"), replacing=paths)
+            cleared = len(found)
+            if _count_joined_paths(paths) <= _CHEAP_JOINED_PATHS:
+                paths, stride = materialize(_with_joined_paths(paths), replacing=paths), 2 * stride
+        ahead = (
+            by_source.join(paths, frontier.withColumnRenamed("node", "source"))
             .groupBy(F.expr("target AS node"))
-            .agg(*exprs("min(origin) AS origin", f"{hops} AS hops"))
+            .agg(F.expr("min(struct(hops + length AS hops, origin)) AS best"))
+            .select("node", "best.origin", "best.hops")
         )
-        unseen = neighbours.join(frontier.union(previous), "node", "left_anti")
-        previous, frontier = frontier, materialize(unseen)
-        reached.append(frontier)
-        if len(reached) == _FRONTIERS_PER_TABLE:
-            reached = [materialize(union_all(reached))]
+        found.append(materialize(ahead.join(union_all(found[-2:]), "node", "left_anti")))
+        depth += stride
+    return union_all(found)
+
+
+def _count_joined_paths(paths: DataFrame) -> float:
+    """In how many ways one path can be continued by another, without forming the pairs."""
+    return (
+        paths.selectExpr("stack(2, target, 1D, 0D, source, 0D, 1D) AS (node, arriving, leaving)")
+        .groupBy("node")
+        .agg(F.expr("sum(arriving) * sum(leaving) AS ways"))
+        .selectExpr("coalesce(sum(ways), 0)")
+        .first()[0]
+    )
+
+
+def _with_joined_paths(paths: DataFrame) -> DataFrame:
+    joined = paths.join(paths.select("source", "target", "length").toDF("target", "end", "further"), "target")
+    return (
+        paths.unionByName(joined.selectExpr("source", "end AS target", "length + further AS length"))
+        .groupBy("source", "target")
+        .agg(F.expr("min(length) AS length"))
+    )
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, error: float) -> DataFrame:
     """Each `node` with a `rank` that averages 1 and is within a relative `error` of the exact one.
 
     Nodes without outgoing edges spread their rank evenly, which only rescales the solution of
-    `x = 1 + damping * received(x)`. If one more step changes no `x` by more than `d`, every `x` is
-    within a factor of `1 ± d` of that solution, so the stopping rule guarantees the error.
+    `x = 1 + damping * received(x)`. Let `L` bound the mean length of the walks that feed any `x`.
+    If a step changes no `x` by more than `d * (1 + x / L)`, all are within `2d` of that solution in
+    relative terms, and within `4d` after rescaling. The stopping rule thus guarantees the error.
     """
+    longest_mean_walk = math.log(_MOST_NODES / (1 - damping) ** 2, 1 / damping) + 2
     shares = join_spread(edges, edges.groupBy("source").count(), ["source"]).select(
         "source", "target", (damping / F.col("count")).alias("share")
     )
@@ -119,7 +148,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, error: float)
     values = [f"x{step}" for step in range(_RANK_STEPS_PER_TABLE + 1)]
 
     ranks, history, change = nodes.selectExpr("node AS source", "1D AS x0"), None, float("inf")
-    while change > error / (2 + error):
+    while change > error / (4 + 4 * error):
         for step, (last, new) in enumerate(pairwise(values), start=1):
             kept = [f"max(IF(share IS NULL, {value}, NULL)) AS {value}" for value in values[:step]]
             # Each step leaves the ranks partitioned for the next, which so needs a single shuffle.
@@ -129,22 +158,23 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, error: float)
                 .agg(*exprs(*kept, f"1 + coalesce(sum(share * {last}), 0) AS {new}"))
             )
         history = materialize(ranks, replacing=history)
-        weights, change = _extrapolation(history, values)
+        weights, change = _extrapolation(history, values, f"1 + abs({values[-1]}) / {longest_mean_walk}D")
         ranks = history.selectExpr("source", f"{combination(weights, values[1:])} AS x0")
     return ranks.select("source", F.col("x0") / ranks.agg(F.avg("x0")).scalar()).toDF("node", "rank")
 
 
-def _extrapolation(history: DataFrame, values: list[str]) -> tuple[np.ndarray, float]:
+def _extrapolation(history: DataFrame, values: list[str], scale: str) -> tuple[np.ndarray, float]:
     """Weights for the mix of successive `values` that a step changes least, and its largest change.
 
-    This is reduced rank extrapolation, which about halves the number of steps. It is passed over
-    if the plain last value changes less in total, so the iteration cannot fail to converge.
+    Changes are measured against each node's `scale`. This is reduced rank extrapolation, which
+    about halves the number of steps. It is passed over if the plain last value changes less in
+    total, so the iteration cannot fail to converge.
     """
     changes = [f"{new} - {last}" for last, new in pairwise(values)]
-    mix = solve(inner_products(history, changes), np.ones(len(changes)))
+    mix = solve(inner_products(history, changes, f"pow({scale}, -2)"), np.ones(len(changes)))
     options = [np.eye(len(changes))[-1], *([mix / mix.sum()] if mix.sum() else [])]
     sizes = [f"abs({combination(weights, changes)})" for weights in options]
-    outcomes = history.selectExpr(*[f"struct(sum({size}), max({size}))" for size in sizes]).first()
+    outcomes = history.selectExpr(*[f"struct(sum({size}), max({size} / ({scale})))" for size in sizes]).first()
     (_, largest), weights = min(zip(outcomes, options), key=lambda option: option[0][0] or 0)
     return weights, largest or 0.0
 

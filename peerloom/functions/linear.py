@@ -15,7 +15,11 @@ def combination(weights: Iterable[float], terms: Sequence[str]) -> str:
 def inner_products(rows: DataFrame, terms: Sequence[str], weight: str = "1") -> np.ndarray:
     """The matrix of the sums, over all rows, of `weight` times every two `terms`."""
     entries = list(combinations_with_replacement(range(len(terms)), 2))
-    sums = rows.selectExpr(*[f"sum({weight} * ({terms[i]}) * ({terms[j]}))" for i, j in entries]).first()
+    sums = (
+        rows.selectExpr(f"{weight} AS weight", *[f"{term} AS term{i}" for i, term in enumerate(terms)])
+        .selectExpr(*[f"sum(weight * term{i} * term{j})" for i, j in entries])
+        .first()
+    )
     matrix = np.zeros((len(terms), len(terms)))
     for (i, j), value in zip(entries, sums):
         matrix[i, j] = matrix[j, i] = value or 0.0

@@ -17,7 +17,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 SMALL_INPUT_BYTES = "spark.peerloom.smallInputBytes"
-_DEFAULT_SMALL_INPUT_BYTES = 32 * 1024 * 1024
+_DEFAULT_SMALL_INPUT_BYTES = 16 * 1024 * 1024
 
 # A writer option for folders that nobody is told about until they are complete.
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from peerloom.functions.scratch import is_small, materialize
 
 ROWS_PER_SLICE = "spark.peerloom.rowsPerSlice"
-_DEFAULT_ROWS_PER_SLICE = 500_000
+_DEFAULT_ROWS_PER_SLICE = 100_000
 
 # The most rows that a sample may have, and so the size bound of what is broadcast from it.
 _SAMPLE_BOUND = 100_000

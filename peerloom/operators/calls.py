@@ -47,8 +47,8 @@ def _history_of(tables: Tables, named: DataFrame) -> Tables:
     )
 
 
-def _decided(columns: Sequence[str], judged: DataFrame, invalid: DataFrame) -> DataFrame:
-    return union_all([judged, invalid]).selectExpr(
+def _decided(columns: Sequence[str], assessed: DataFrame, invalid: DataFrame) -> DataFrame:
+    return union_all([assessed, invalid]).selectExpr(
         *columns,
         "coalesce(status, 'invalid') AS status",
         "IF(status = 'accepted', attached_to, NULL) AS attached_to",
@@ -81,11 +81,11 @@ def follow_reviews(calls: DataFrame, identity: str) -> DataFrame:
     and a verdict leaves it closed, so the call just before is all that a call depends on.
     """
     calls = shared(calls)
-    judged = look_back(calls, SLOT, ["seq"], gauge=calls, was_open=latest("state = 'Start'")).selectExpr(
+    assessed = look_back(calls, SLOT, ["seq"], gauge=calls, was_open=latest("state = 'Start'")).selectExpr(
         "*", "(state = 'Start') <> (was_open IS TRUE) AS accepted"
     )
     opens = f"IF(accepted AND state = 'Start', {identity}, NULL)"
-    return look_back(judged, SLOT, ["seq"], gauge=calls, review=latest(opens)).withColumn(
+    return look_back(assessed, SLOT, ["seq"], gauge=calls, review=latest(opens)).withColumn(
         "review", F.expr(f"coalesce({opens}, review)")
     )
 
@@ -101,10 +101,10 @@ def decide_review_calls(tables: Tables, calls: DataFrame, coded: bool = False) -
     usable = marked.where("usable").selectExpr("*", "struct(new_check_id AS check_id, date) AS check")
     history = _history_of(tables, calls.select(*ATTEMPT))
     followed = _to_newest_check(history, usable) if coded else _to_open_review(history, usable)
-    judged = followed.where("seq IS NOT NULL").selectExpr(
+    assessed = followed.where("seq IS NOT NULL").selectExpr(
         *calls.columns, "status", "review.check_id AS attached_to", "review.date AS check_date"
     )
-    return _decided([*calls.columns, "check_date"], judged, marked.where("NOT usable"))
+    return _decided([*calls.columns, "check_date"], assessed, marked.where("NOT usable"))
 
 
 def _to_open_review(history: Tables, usable: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def decide_test_calls(
             .selectExpr(*ATTEMPT, "seq", "check_date AS date", "time_us", "attached_to AS check_id")
             .selectExpr(*ATTEMPT, "seq", f"{ranked_pass} AS pass")
         )
-    judged = (
+    assessed = (
         look_back(union_all(timeline), ATTEMPT, ["seq"], last_pass=greatest("pass"))
         .where("kind IS NOT NULL")
         .selectExpr(
@@ -173,11 +173,11 @@ def decide_test_calls(
             "last_pass.check_id AS attached_to",
         )
     )
-    return _decided(calls.columns, judged, calls.where(~is_valid))
+    return _decided(calls.columns, assessed, calls.where(~is_valid))
 
 
 def award_limits(tables: Tables) -> DataFrame:
-    """What awards are judged by: the stage levels and `max_xp` of each check on a known task."""
+    """What awards are measured against: the stage levels and `max_xp` of each check on a known task."""
     return (
         check_facts(tables)
         .join(tables.tasks.selectExpr("title AS task", "max_xp"), "task")
@@ -225,12 +225,12 @@ def decide_award_calls(
             )
         )
     so_far = {name: greatest(name) for name in ("p2p_level", "verter_level", "max_xp")}
-    judged = (
+    assessed = (
         look_back(union_all(timeline), ["check_id"], ["seq"], **so_far)
         .where("kind IS NOT NULL")
         .selectExpr(*calls.columns, _award_status(coded), "check_id AS attached_to")
     )
-    return _decided(calls.columns, judged, calls.where(~is_valid))
+    return _decided(calls.columns, assessed, calls.where(~is_valid))
 
 
 def name_checks(decided: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from peerloom.functions.graphs import reaching
 from peerloom.functions.ordered import number_rows
 from peerloom.functions.scratch import materialize
 from peerloom.functions.skew import join_spread
-from peerloom.operators.constraints import ROW, delivered_keys, delivered_links, stored_keys
+from peerloom.operators.constraints import ROW, delivered_keys, delivered_links, stored_among
 from peerloom.schema import STORED, Table
 from peerloom.sources.tables import Tables
 
@@ -37,9 +37,8 @@ def _dependencies(tables: Tables, records: DataFrame, unit: str) -> DataFrame:
             *exprs(f"min({owner}) AS first_line_id", f"min_by(unit, {owner}) AS needs")
         )
     )
-    stored = stored_keys(tables).join(named, ROW, "left_semi").withColumn("stored", F.lit(True))
     return materialize(
-        join_spread(mentions, named.join(stored, ROW, "left"), ROW)
+        join_spread(mentions, named.join(stored_among(tables, named), ROW, "left"), ROW)
         .where("IF(own, stored OR first_line_id < line_id, stored IS NULL)")
         .selectExpr("line_id", "unit", "own AS repeats_key", "IF(own, NULL, needs) AS needs")
     )

@@ -3,7 +3,8 @@
 The changed tables are published at `target` together with the calls that changed them. A rerun
 skips those calls, and a run that was stopped has published nothing, so each takes effect once.
 Pass the source as the target to change a data set in place. `call_log` names a Parquet file or
-folder of calls to use instead of the source's own.
+folder of calls to use instead of the source's own. With `strict`, one rejected call raises an error
+and nothing is published.
 """
 
 from collections.abc import Mapping, Sequence
@@ -164,9 +165,10 @@ def add_p2p_events(
     target: str | None = None,
     call_log: str | None = None,
     coded: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Record review starts and verdicts: create checks, add review rows and pay the reviewers."""
-    decided = _apply_log(spark, source, target, call_log, kind="p2p", coded=coded)
+    decided = _apply_log(spark, source, target, call_log, kind="p2p", coded=coded, strict=strict)
     return rules.name_checks(decided).select("seq", "status", "stored_check_id", "start_seq")
 
 
@@ -176,9 +178,10 @@ def add_verter_events(
     target: str | None = None,
     call_log: str | None = None,
     coded: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Record automated test events, each on the check whose review passed last."""
-    decided = _apply_log(spark, source, target, call_log, kind="verter", coded=coded)
+    decided = _apply_log(spark, source, target, call_log, kind="verter", coded=coded, strict=strict)
     return decided.selectExpr("seq", "status", "attached_to AS check_id")
 
 
@@ -188,9 +191,10 @@ def add_xp_awards(
     target: str | None = None,
     call_log: str | None = None,
     coded: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Store the awards that are within their task's maximum and on a successful check."""
-    decided = _apply_log(spark, source, target, call_log, kind="xp", coded=coded)
+    decided = _apply_log(spark, source, target, call_log, kind="xp", coded=coded, strict=strict)
     return decided.select("seq", "check_id", "xp_amount", "status")
 
 

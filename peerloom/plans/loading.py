@@ -133,15 +133,19 @@ def import_csv(
     table: str | None = None,
     path: str | None = None,
     separator: str = ",",
+    strict: bool = False,
 ) -> DataFrame:
     """Append CSV files to the stored tables, each file whole or not at all; one row per file.
 
     The files are those at `path`, all for `table`, or else the deliveries in `import_lines`.
-    Importing a file again adds nothing, because its keys are stored by then.
+    Importing a file again adds nothing, because its keys are stored by then. With `strict`, one
+    refused file raises an error and nothing is published.
     """
     dataset = Dataset.branch(spark, source, target)
     lines, records = _delivery(spark, source, table, path, separator, multiline=True)
     files = materialize(imports.screen_files(dataset.tables(), lines, records))
+    if strict and (refused := files.where("status <> 'loaded'").first()):
+        raise RefusedDataError(f"{refused.file_name} was refused for {refused.status}")
     loaded = files.where("status = 'loaded'")
     dataset.publish(*_appends(shared(records.join(loaded, imports.FILE, "left_semi"))))
     return files
@@ -166,7 +170,8 @@ def import_csv_quarantine(
     records = records.withColumn("digest", F.xxhash64("line"))
     if dataset.has(IMPORT_LOG):
         records = materialize(records.join(dataset.read(IMPORT_LOG), identity, "left_anti"))
-    screened = materialize(imports.screen_records(dataset.tables(), records))
+    # Keeping each table's records together lets its append skip those of the others.
+    screened = materialize(imports.screen_records(dataset.tables(), records).sortWithinPartitions("table_name"))
     rejected = screened.where("status <> 'accepted'").select(
         *FEEDS["import_lines"].columns, "status", "reason", "bad_column"
     )

@@ -98,10 +98,10 @@ def start_xp_gate(tables: Tables, awards: DataFrame, sink: Sink) -> StreamingQue
     def changes_for(batch: DataFrame) -> list[Change]:
         # Narrowing first lets a small batch be broadcast, instead of all limits being shuffled.
         needed = limits.join(batch.select("check_id").distinct(), "check_id", "left_semi")
-        judged = materialize(validate_xp(batch, needed))
+        assessed = materialize(validate_xp(batch, needed))
         return [
-            appended(ACCEPTED_XP, judged.where("status = 'accepted'").drop("status")),
-            appended(REJECTED_XP, judged.where("status <> 'accepted'")),
+            appended(ACCEPTED_XP, assessed.where("status = 'accepted'").drop("status")),
+            appended(REJECTED_XP, assessed.where("status <> 'accepted'")),
         ]
 
     return sink.start(awards, changes_for)

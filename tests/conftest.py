@@ -6,6 +6,7 @@ at once in the one session makes the suite a few times faster.
 
 import inspect
 import os
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
@@ -97,22 +98,29 @@ def _is_independent(test: pytest.Function) -> bool:
     return test.path.parent == Path(__file__).parent and _fixtures(test) <= _SHAREABLE
 
 
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    """Put the other tests last, when the independent ones have all finished."""
+    items.sort(key=lambda test: not _is_independent(test))
+
+
 @pytest.fixture(scope="session", autouse=True)
-def independent_tests_run_first(request, tmp_path_factory) -> None:
+def start_independent_tests(request, tmp_path_factory) -> Iterator[None]:
     def arguments(test: pytest.Function) -> dict:
         return _parameters(test) | {
             name: tmp_path_factory.mktemp("case") if name == "tmp_path" else request.getfixturevalue(name)
             for name in _fixtures(test)
         }
 
-    with ThreadPoolExecutor(8) as pool:
-        for test in filter(_is_independent, request.session.items):
-            test.stash[_OUTCOME] = pool.submit(test.function, **arguments(test))
+    pool = ThreadPoolExecutor(8)
+    for test in filter(_is_independent, request.session.items):
+        test.stash[_OUTCOME] = pool.submit(test.function, **arguments(test))
+    yield
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.hookimpl(tryfirst=True)
 def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
-    """Report the outcome of a test that has run already, with its original traceback."""
+    """Wait for a test that was started in the background and report it with its original traceback."""
     if _OUTCOME not in pyfuncitem.stash:
         return None
     pyfuncitem.stash[_OUTCOME].result()

@@ -174,6 +174,12 @@ def test_files_are_imported_whole_or_not_at_all_and_only_once(spark, tmp_path):
     )
 
 
+def test_a_strict_import_with_a_refused_file_publishes_nothing(spark, odd_dir, tmp_path):
+    with pytest.raises(loading.RefusedDataError):
+        loading.import_csv(spark, odd_dir, tmp_path, "peers", strict=True)
+    assert Dataset(spark, tmp_path).version == 0
+
+
 def test_quarantine_import_breaks_no_constraint_and_a_rerun_adds_nothing(spark, odd_dir, odd_rows, tmp_path):
     statuses = listed(loading.import_csv_quarantine(spark, odd_dir, tmp_path))
     assert loading.import_csv_quarantine(spark, odd_dir, tmp_path).isEmpty()

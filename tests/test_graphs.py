@@ -26,6 +26,26 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     )
 
 
+def test_the_nearest_origin_is_found_along_a_long_ladder(spark):
+    rails = [(node, node + 2) for node in range(400)]
+    rungs = [(node, node + 1) for node in range(0, 400, 30)]
+    pairs, origins = [*rails, *rungs, (-1, -2)], [0, 1, 400]
+
+    expected, frontier = {}, {origin: (origin, 0) for origin in origins}
+    while frontier:
+        expected |= frontier
+        offers = [
+            (there, (frontier[here][0], frontier[here][1] + 1))
+            for pair in pairs
+            for here, there in (pair, pair[::-1])
+            if here in frontier and there not in expected
+        ]
+        frontier = dict(sorted(offers, reverse=True))
+
+    found = graphs.nearest_origin(edges_of(spark, pairs), spark.createDataFrame(pa.table({"node": origins})))
+    assert bag(found) == bag((node, *nearest) for node, nearest in expected.items())
+
+
 def test_marks_pass_down_chains_forks_and_cycles(spark):
     doomed = [*itertools.pairwise(range(200)), (500, 3), (500, 700), (501, 502), (502, 501), (502, 500)]
     safe = [(600, 601), (601, 600), (602, 602), (603, 700), (199, 604)]
