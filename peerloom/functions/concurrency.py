@@ -13,6 +13,9 @@ def map_concurrently[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Apply `action` to each item within the caller's job group; results keep the items' order."""
+    items = list(items)
+    if len(items) == 1:
+        return [action(items[0])]
     with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]

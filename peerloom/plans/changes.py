@@ -18,7 +18,7 @@ from peerloom.functions.scratch import materialize
 from peerloom.operators import calls as rules
 from peerloom.operators import ledger
 from peerloom.schema import CHECK_STATES, FEEDS, STORED
-from peerloom.sources.dataset import Change, Dataset, appended, open_tables, replaced
+from peerloom.sources.dataset import Change, Dataset, appended, open_tables, replaced, upserted
 from peerloom.sources.tables import Tables
 
 ACCEPTED_CALLS, REJECTED_CALLS, PAID_CALLS = "accepted_calls", "rejected_calls", "paid_calls"
@@ -96,8 +96,8 @@ def _payments(dataset: Dataset, events: DataFrame, new_id: str, coded: bool) ->
     """The ledger after the review events not paid for yet, and the changes that record it."""
     events = _unseen(events, _journals(dataset, PAID_CALLS)).withColumn("new_id", F.expr(new_id))
     merged = ledger.apply_point_transfers(dataset.read(_LEDGER), events, coded)
-    rows = merged.select(STORED[_LEDGER].columns)
-    return merged, [replaced(_LEDGER, rows), appended(PAID_CALLS, events.select("seq"))]
+    changed = merged.where("action <> 'unchanged'").select(STORED[_LEDGER].columns)
+    return merged, [upserted(_LEDGER, changed, ["id"]), appended(PAID_CALLS, events.select("seq"))]
 
 
 def apply_calls(

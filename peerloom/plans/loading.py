@@ -30,7 +30,10 @@ from peerloom.sources.records import (
 )
 from peerloom.sources.tables import Tables
 
-LOAD_VIOLATIONS, QUARANTINE, IMPORT_LOG = "load_violations", "quarantine", "import_log"
+LOAD_VIOLATIONS, QUARANTINE = "load_violations", "quarantine"
+# The lines that each job has dealt with, and what tells a line from all others.
+IMPORT_LOG, APPEND_LOG = "import_log", "append_log"
+_LINE = [*imports.FILE, "line_no", "digest"]
 
 
 class RefusedDataError(ValueError):
@@ -126,6 +129,20 @@ def _appends(accepted: DataFrame) -> list[Change]:
     return [appended(table.name, typed_rows(accepted, table)) for table in tables_among(accepted)]
 
 
+def _not_in_log(dataset: Dataset, log: str, records: DataFrame) -> DataFrame:
+    records = records.withColumn("digest", F.xxhash64("line"))
+    return materialize(records.join(dataset.read(log), _LINE, "left_anti")) if dataset.has(log) else records
+
+
+def _bookkeeping(log: str, screened: DataFrame) -> list[Change]:
+    """Note the screened records in a job's log, and put the rejected lines into quarantine."""
+    rejected = screened.where("status <> 'accepted'")
+    return [
+        appended(QUARANTINE, rejected.select(*FEEDS["import_lines"].columns, "status", "reason", "bad_column")),
+        appended(log, screened.select(*_LINE, "status")),
+    ]
+
+
 def import_csv(
     spark: SparkSession,
     source: str,
@@ -166,41 +183,13 @@ def import_csv_quarantine(
     """
     dataset = Dataset.branch(spark, source, target)
     _, records = _delivery(spark, source, table, path, separator, multiline=False)
-    identity = [*imports.FILE, "line_no", "digest"]
-    records = records.withColumn("digest", F.xxhash64("line"))
-    if dataset.has(IMPORT_LOG):
-        records = materialize(records.join(dataset.read(IMPORT_LOG), identity, "left_anti"))
+    records = _not_in_log(dataset, IMPORT_LOG, records)
     # Keeping each table's records together lets its append skip those of the others.
     screened = materialize(imports.screen_records(dataset.tables(), records).sortWithinPartitions("table_name"))
-    rejected = screened.where("status <> 'accepted'").select(
-        *FEEDS["import_lines"].columns, "status", "reason", "bad_column"
-    )
-    dataset.publish(
-        *_appends(screened.where("status = 'accepted'")),
-        appended(QUARANTINE, rejected),
-        appended(IMPORT_LOG, screened.select(*identity, "status")),
-    )
+    dataset.publish(*_appends(screened.where("status = 'accepted'")), *_bookkeeping(IMPORT_LOG, screened))
     return screened.select("line_id", "table_name", "status")
 
 
-def append_batch(dataset: Dataset, table: str, rows: DataFrame, order: str) -> DataFrame:
-    """Append the sound `rows` under consecutive new ids in `order`, and return them.
-
-    `order` names a unique column of `rows`. The other rows go to `rejected_NAME` with their status.
-    """
-    declared, tables = stored_table(table), dataset.tables()
-    if declared.key != "id":
-        raise ValueError(f"The rows of {table} are not numbered; import them with their keys")
-    screened = shared(imports.screen_rows(tables, declared, rows))
-    sound = screened.where("status = 'accepted'").drop("status")
-    numbered = imports.with_next_ids(tables[table], sound, order)
-    dataset.publish(
-        appended(table, numbered.to(declared.schema)),
-        appended(f"rejected_{table}", screened.where("status <> 'accepted'")),
-    )
-    return numbered.select("id", order, *declared.columns[1:])
-
-
 def append_rows(
     spark: SparkSession,
     source: str,
@@ -209,10 +198,26 @@ def append_rows(
     path: str | None = None,
     separator: str = ",",
 ) -> DataFrame:
-    """Append a table's well-formed delivered records under new ids, ignoring their own."""
+    """Append a table's sound records under consecutive new ids, ignoring their own, and list them.
+
+    The files are chosen as for `import_csv`. The other lines go to the `quarantine` table, and
+    `append_log` remembers every line, so a rerun does not append it again.
+    """
+    declared = stored_table(table)
+    if declared.key != "id":
+        raise ValueError(f"The rows of {table} are not numbered; import them with their keys")
+    dataset = Dataset.branch(spark, source, target)
     _, records = _delivery(spark, source, table, path, separator, multiline=False)
-    rows = typed_rows(records.where("reason IS NULL"), stored_table(table), "line_id")
-    return append_batch(Dataset.branch(spark, source, target), table, rows, "line_id")
+    records = _not_in_log(dataset, APPEND_LOG, records)
+    screened = shared(
+        imports.screen_rows(dataset.tables(), declared, typed_rows(records, declared, *records.columns)).withColumn(
+            "status", F.expr("IF(reason IS NULL, status, 'malformed')")
+        )
+    )
+    sound = screened.where("status = 'accepted'").select("line_id", *declared.columns)
+    numbered = imports.with_next_ids(dataset.read(table), sound, "line_id")
+    dataset.publish(appended(table, numbered.select(declared.columns)), *_bookkeeping(APPEND_LOG, screened))
+    return numbered.select("id", "line_id", *declared.columns[1:])
 
 
 def _export(spark: SparkSession, source: str, names: list[str], target: str | None, separator: str) -> DataFrame:

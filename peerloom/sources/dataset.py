@@ -165,17 +165,11 @@ class Dataset:
 
     def _scan(self, listing: Listing, keys: DataFrame | None = None) -> DataFrame:
         schema = StructType.fromJson(listing.schema)
-        parts = [self.spark.read.schema(schema).parquet(self.folder.resolve(part)) for part in listing.parts]
-        has_versions = len(parts) > 1 and listing.key
-        if has_versions:
-            parts = [part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts)]
-        rows = union_all(parts)
-        if keys is not None:
-            rows = rows.join(keys, listing.key, "left_semi")
-        if has_versions:
-            # A key has at most one row in each part, so these groups are tiny.
-            newest_first = Window.partitionBy(*listing.key).orderBy(F.desc("_part"))
-            rows = rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1")
+        first, *later = (self.spark.read.schema(schema).parquet(self.folder.resolve(part)) for part in listing.parts)
+        if listing.key and later:
+            rows = _newest_versions(first, later, listing.key, keys)
+        else:
+            rows = _having(union_all([first, *later]), keys)
         return rows.to(schema)
 
     def _write_change(self, change: Change) -> Listing:
@@ -184,7 +178,7 @@ class Dataset:
         if earlier is None:
             schema = change.rows.schema.toNullable().jsonValue()
             return Listing(schema, {part: 0}, list(change.key))
-        listing = Listing(earlier.schema, earlier.parts | {part: 1}, list(change.key))
+        listing = Listing(earlier.schema, earlier.parts | {part: 1}, list(change.key or earlier.key))
         return self._merge_small_parts(change.table, listing)
 
     def _merge_small_parts(self, table: str, listing: Listing) -> Listing:
@@ -202,6 +196,21 @@ class Dataset:
         return part
 
 
+def _having(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
+
+
+def _newest_versions(first: DataFrame, later: list[DataFrame], key: list[str], keys: DataFrame | None) -> DataFrame:
+    """Each key's row from the last part that has it. The first, usually the largest, is only filtered."""
+    changed = _having(union_all(part.withColumn("_part", F.lit(n)) for n, part in enumerate(later)), keys)
+    unchanged = _having(first, keys).join(changed, key, "left_anti")
+    if len(later) > 1:
+        # A key has at most one row in each part, so these groups are tiny.
+        newest_first = Window.partitionBy(*key).orderBy(F.desc("_part"))
+        changed = changed.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1")
+    return union_all([unchanged, changed])
+
+
 def open_tables(spark: SparkSession, source: Source) -> Tables:
     """The tables of the data set in the folder `source`. Tables already open pass through."""
     return source if isinstance(source, Tables) else Dataset(spark, source).tables()

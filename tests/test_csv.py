@@ -197,10 +197,14 @@ def test_quarantine_import_breaks_no_constraint_and_a_rerun_adds_nothing(spark,
     )
 
 
-def test_appended_rows_join_the_stored_ones(spark, odd_dir, odd_rows, tmp_path):
+def test_appended_rows_join_the_stored_ones_once(spark, odd_dir, odd_rows, tmp_path):
     loading.append_rows(spark, odd_dir, tmp_path)
+    assert loading.append_rows(spark, odd_dir, tmp_path).isEmpty()
 
     target = Dataset(spark, tmp_path)
     new_rows = [(key, *rest) for key, _, *rest in listed(query(odd_dir, STATEMENTS["append_rows"]))]
     assert new_rows and bag(target.read("time_tracking")) == bag(odd_rows["time_tracking"] + new_rows)
-    assert ("missing_parent",) in listed(target.read("rejected_time_tracking").select("status"))
+    set_aside = listed(target.read(loading.QUARANTINE).select("status"))
+    assert {("missing_parent",), ("malformed",)} <= set(set_aside)
+    records = [line for line in odd_rows["import_lines"] if line[2] == "time_tracking" and line[4] != 1]
+    assert len(set_aside) + len(new_rows) == len(records)

@@ -85,6 +85,19 @@ def test_small_parts_are_merged_without_changing_the_rows(spark, tmp_path, monke
     assert bag(dataset.read("log")) == bag((step + offset, step) for step in range(6) for offset in (0, 1))
 
 
+def test_upserts_stay_in_force_after_an_append(spark, tmp_path):
+    def rows(first, end, label):
+        return spark.range(first, end).selectExpr("id", f"'{label}' AS label")
+
+    dataset = Dataset(spark, tmp_path)
+    dataset.publish(replaced("table", rows(0, 2, "old")))
+    dataset.publish(upserted("table", rows(1, 3, "new"), ["id"]))
+    dataset.publish(appended("table", rows(3, 4, "added")))
+
+    assert bag(dataset.read("table")) == [(0, "old"), (1, "new"), (2, "new"), (3, "added")]
+    assert bag(dataset.look_up("table", spark.range(2))) == [(0, "old"), (1, "new")]
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table 'peers'"):
         Dataset(spark, tmp_path).read("peers")
