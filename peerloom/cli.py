@@ -2,6 +2,7 @@
 
 import argparse
 import datetime as dt
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -44,6 +45,8 @@ def parse_arguments(argv: Sequence[str] | None) -> dict:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = parse_arguments(argv)
     job, output, rows = JOBS[arguments.pop("job")], arguments.pop("output"), arguments.pop("rows")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("peerloom").setLevel(logging.INFO)
     result = job(build_session(), **arguments)
     if output:
         result.write.parquet(output)

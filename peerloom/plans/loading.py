@@ -65,9 +65,14 @@ def load_dataset(
     sources = csv_sources(spark, source)
     if missing := [table for table in STORED if table not in sources]:
         raise FileNotFoundError(f"{source} has no CSV source for {', '.join(missing)}")
-    records = with_reading(read_records(spark, sources, separator), [separator])
+    records = read_records(spark, sources, separator)
+
+    def typed(table: Table) -> DataFrame:
+        own = records.where(f"table_name = '{table.name}'")
+        return typed_rows(with_reading(own, [table], [separator]), table)
+
     dataset = Dataset.at(spark, target)
-    staged = dataset.stage(*(_creation(table, typed_rows(records, table), by_date) for table in STORED.values()))
+    staged = dataset.stage(*(_creation(table, typed(table), by_date) for table in STORED.values()))
     tables = dataset.tables(staged)
     violations = materialize(constraint_violations(tables))
     loaded = violations.isEmpty()

@@ -1,5 +1,6 @@
 """CSV files on disk: reading them as numbered lines, and writing tables in the record format."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +23,8 @@ _SPLIT = [*_FILE, "split_start"]
 _ODD_QUOTES = """(octet_length(line) - octet_length(replace(line, '"'))) & 1"""
 _WITHOUT_RETURN = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"
 
+_log = logging.getLogger(__name__)
+
 
 def _checked(separator: str) -> str:
     if len(separator) != 1 or separator in '"\r\n':
@@ -181,6 +184,7 @@ def publish_export(
 
     map_concurrently(spark, write, frames)
     folder.add_manifest(version + 1, {"csv": written, "separator": separator})
+    _log.info("The current export is in %s", folder.resolve(export))
     return {table: folder.resolve(path) for table, path in written.items()}
 
 

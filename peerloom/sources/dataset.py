@@ -72,6 +72,8 @@ class Dataset:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.version, manifest = self.folder.newest_manifest()
+        if self.version and "tables" not in manifest:
+            raise ValueError(f"{self.folder.path} holds something other than a data set, such as an export")
         self.marks: dict = manifest.get("marks", {})
         self._plain_folder: str = manifest.get("plain_folder", ".")
         self._listings = {

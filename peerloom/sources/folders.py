@@ -6,11 +6,13 @@ overwritten or deleted: what a stopped job wrote is simply never pointed at.
 """
 
 import json
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
 _MANIFESTS = "_manifests"
+_log = logging.getLogger(__name__)
 
 
 class ConcurrentPublishError(RuntimeError):
@@ -68,6 +70,7 @@ class Folder:
         name = _manifest_name(version)
         if self.has(name) or not self._files.rename(draft, self._hadoop_path(self.path, name)):
             raise ConcurrentPublishError(f"Version {version} of {self.path} exists already")
+        _log.info("Published version %d of %s", version, self.path)
 
 
 def _manifest_name(version: int) -> str:

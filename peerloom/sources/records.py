@@ -11,7 +11,7 @@ records are taken apart with built-in string functions, for all tables in one pa
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,6 @@ from peerloom.schema import STORED, Field, Table
 
 DELIVERY_SEPARATORS = (",", ";", "|", "\t")
 
-_POSITIONS = range(max(len(table.fields) for table in STORED.values()))
-
 # For each kind of field other than text: the pattern that it must match, and SQL for the one
 # spelling of its value, such as 7 for 007, which is null if the value is out of range.
 _KINDS = {
@@ -56,101 +54,100 @@ def _split(separator: str) -> Column:
     )
 
 
-def by_table(expression: Callable[[Table], str]) -> str:
-    """SQL that picks an expression by each row's `table_name`; null for an unknown table."""
-    cases = " ".join(f"WHEN '{name}' THEN {expression(table)}" for name, table in STORED.items())
-    return f"CASE table_name {cases} END"
-
-
 def by_field(expression: Callable[[int, Field], str | None]) -> str:
     """SQL for an array with an expression for each field of the row's table that yields one."""
-
-    def array(table: Table) -> str:
+    cases = []
+    for name, table in STORED.items():
         items = (expression(position, field) for position, field in enumerate(table.fields))
-        return f"array({', '.join(filter(None, items))})"
-
-    return by_table(array)
+        cases.append(f"WHEN '{name}' THEN array({', '.join(filter(None, items))})")
+    return f"CASE table_name {' '.join(cases)} END"
 
 
-def _at(position: int, expression: Callable[[Field], str | None], otherwise: str) -> str:
-    """SQL for an expression of the field at `position`, stated once for all tables that share it."""
-    tables_by_case = defaultdict(list)
-    for name, table in STORED.items():
-        if position < len(table.fields) and (case := expression(table.fields[position])):
-            tables_by_case[case].append(f"'{name}'")
-    cases = " ".join(f"WHEN table_name IN ({', '.join(names)}) THEN {case}" for case, names in tables_by_case.items())
-    return f"CASE {cases} ELSE {otherwise} END" if cases else otherwise
+class _Position:
+    """SQL about the Nth field of a record, whose meaning depends on the record's table."""
 
+    def __init__(self, number: int, tables: Sequence[Table]):
+        self.raw, self.text, self.cell = f"get(fields, {number})", f"text{number}", f"cell{number}"
+        self._fields = {table.name: table.fields[number] for table in tables if number < len(table.fields)}
 
-def _cell(position: int) -> str:
-    """SQL for the value of a field as canonical text, or null if it does not fit its kind."""
-    text = f"text{position}"
+    def canonical(self) -> str:
+        """The value as canonical text, or null if it does not fit its kind."""
 
-    def canonical(field: Field) -> str | None:
-        if field.kind not in _KINDS:
-            return None
-        pattern, value = _KINDS[field.kind]
-        return rf"IF({text} RLIKE r'\A{pattern}\z', {value.format(text=text)}, NULL)"
+        def of_kind(field: Field) -> str:
+            if field.kind not in _KINDS:
+                return self.text
+            pattern, value = _KINDS[field.kind]
+            return rf"IF({self.text} RLIKE r'\A{pattern}\z', {value.format(text=self.text)}, NULL)"
 
-    return _at(position, canonical, otherwise=text)
+        return self._per_table(of_kind)
 
+    def name_if_misfit(self) -> str:
+        name = self._per_table(lambda field: f"'{field.name}'")
+        return f"IF({self.cell} IS NULL AND {self.text} IS NOT NULL, {name}, NULL)"
 
-def _misfit(position: int) -> str:
-    name = _at(position, lambda field: f"'{field.name}'", "NULL")
-    return f"IF(cell{position} IS NULL AND text{position} IS NOT NULL, {name}, NULL)"
+    def is_missing(self) -> str:
+        return self._per_table(lambda field: f"{self.cell} IS NULL" if field.required else "false")
 
+    def state_if_unlisted(self) -> str:
+        def unlisted(field: Field) -> str:
+            listed = tuple(map(str, field.allowed))
+            return f"IF({self.cell} NOT IN {listed}, {self.cell}, NULL)" if listed else "string(NULL)"
 
-def _is_missing(position: int) -> str:
-    return _at(position, lambda field: f"cell{position} IS NULL" if field.required else None, "false")
+        return self._per_table(unlisted)
 
+    def _per_table(self, expression: Callable[[Field], str]) -> str:
+        return _by_table_name({name: expression(field) for name, field in self._fields.items()})
 
-def _unlisted_state(position: int) -> str:
-    def unlisted(field: Field) -> str | None:
-        listed = tuple(map(str, field.allowed))
-        return f"IF(cell{position} NOT IN {listed}, cell{position}, NULL)" if listed else None
 
-    return _at(position, unlisted, "NULL")
+def _by_table_name(expressions: Mapping[str, str]) -> str:
+    """SQL that picks an expression by `table_name`, stating it once for all tables that share it."""
+    tables_of = defaultdict(list)
+    for name, expression in expressions.items():
+        tables_of[expression].append(f"'{name}'")
+    cases = (f"WHEN table_name IN ({', '.join(names)}) THEN {case}" for case, names in tables_of.items())
+    return f"CASE {' '.join(cases)} END"
 
 
 def parse_records(lines: DataFrame, separators: Sequence[str] = DELIVERY_SEPARATORS) -> DataFrame:
     """The lines other than headers, from a frame shaped like `import_lines`, `with_reading`."""
-    return with_reading(lines.where("line_no <> 1"), separators)
+    return with_reading(lines.where("line_no <> 1"), list(STORED.values()), separators)
 
 
-def with_reading(records: DataFrame, separators: Sequence[str]) -> DataFrame:
-    """Read each `line` as a record of `table_name`, split at `sep` if that is among `separators`.
+def with_reading(records: DataFrame, tables: Sequence[Table], separators: Sequence[str]) -> DataFrame:
+    """Read each `line` whose `table_name` is among `tables` and whose `sep` is among `separators`.
 
     A malformed record has a `reason`, and for a bad value its `bad_column`. A well-formed one has
     `cells`, its values as canonical text padded with nulls, and any `unlisted_state`. `fault` is
     'malformed', 'null_value', 'bad_state' or null.
     """
-    readable = F.col("sep").isin(*separators) & F.expr(f"line IS NOT NULL AND table_name IN {tuple(STORED)}")
+    positions = [_Position(number, tables) for number in range(max(len(table.fields) for table in tables))]
+    width = _by_table_name({table.name: str(len(table.fields)) for table in tables})
+    readable = F.col("sep").isin(*separators) & F.expr(f"line IS NOT NULL AND {width} IS NOT NULL")
     fields = F.coalesce(*[F.when(F.col("sep") == each, _split(each)) for each in separators])
     shaped = _step(
-        records.withColumns({"readable": readable, "fields": F.when(readable, fields)}),
+        records.withColumns({"readable": readable, "fields": fields}),
         *records.columns,
         f"""CASE WHEN readable IS NOT TRUE THEN 'unreadable'
                  WHEN fields IS NULL THEN 'bad_quotes'
-                 WHEN size(fields) <> {by_table(lambda table: str(len(table.fields)))} THEN 'field_count'
-            END AS misshapen""",
-        *[f"{unquoted(f'get(fields, {n})')} AS text{n}" for n in _POSITIONS],
+                 WHEN size(fields) <> {width} THEN 'field_count' END AS misshapen""",
+        *[f"{unquoted(position.raw)} AS {position.text}" for position in positions],
     )
-    read = _step(shaped, "*", *[f"{_cell(n)} AS cell{n}" for n in _POSITIONS])
+    read = _step(shaped, "*", *[f"{position.canonical()} AS {position.cell}" for position in positions])
     checked = _step(
         read,
         *records.columns,
         "misshapen",
-        f"array({', '.join(f'cell{n}' for n in _POSITIONS)}) AS cells",
-        f"IF(misshapen IS NULL, coalesce({', '.join(map(_misfit, _POSITIONS))}), NULL) AS bad_column",
-        f"{' OR '.join(map(_is_missing, _POSITIONS))} AS lacks_value",
-        f"coalesce({', '.join(map(_unlisted_state, _POSITIONS))}) AS unlisted",
+        f"array({', '.join(position.cell for position in positions)}) AS cells",
+        f"coalesce({', '.join(position.name_if_misfit() for position in positions)}) AS misfit",
+        f"{' OR '.join(position.is_missing() for position in positions)} AS lacks_value",
+        f"coalesce({', '.join(position.state_if_unlisted() for position in positions)}) AS unlisted",
     )
-    well_formed = "misshapen IS NULL AND bad_column IS NULL"
+    well_formed = "misshapen IS NULL AND misfit IS NULL"
     return _step(
         checked,
         *records.columns,
         f"IF({well_formed}, NULL, coalesce(misshapen, 'bad_value')) AS reason",
-        "bad_column",
+        "IF(misshapen IS NULL, misfit, NULL) AS bad_column",
         f"IF({well_formed}, cells, NULL) AS cells",
         f"IF({well_formed}, unlisted, NULL) AS unlisted_state",
         f"""CASE WHEN NOT ({well_formed}) THEN 'malformed'

@@ -21,6 +21,7 @@ _LARGE_STATE = {
 # Every state partition is committed with every batch, which for little state is most of the work.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
+_CHECKPOINT = "_checkpoint"
 _changing_settings = threading.Lock()
 
 
@@ -61,6 +62,8 @@ class Sink:
         output_mode: str = "append",
     ) -> StreamingQuery:
         """Publish the changes for each batch together with its number, so none is applied twice."""
+        if "batch" in self.dataset.marks and not self.dataset.folder.has(_CHECKPOINT):
+            raise FileNotFoundError(f"{self.dataset.folder.path} has lost its checkpoint; start a new target")
 
         def publish(batch: DataFrame, number: int) -> None:
             if number > self.dataset.marks.get("batch", -1):
@@ -73,7 +76,7 @@ class Sink:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = (
             stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", self.dataset.folder.resolve("_checkpoint"))
+            .option("checkpointLocation", self.dataset.folder.resolve(_CHECKPOINT))
             .trigger(**trigger)
             .foreachBatch(publish)
         )

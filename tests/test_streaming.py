@@ -91,6 +91,12 @@ def test_a_table_of_many_files_is_backfilled_in_batches_where_it_lies(spark, tmp
     assert not list((tmp_path / "target" / "backfill").rglob("*.parquet"))
 
 
+def test_a_stream_without_its_checkpoint_is_not_resumed(spark, odd_dir, tmp_path):
+    Dataset(spark, tmp_path).publish(batch=4)
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        live.stream_campus_presence(spark, odd_dir, tmp_path)
+
+
 def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
     sink = Sink(Dataset(spark, tmp_path / "target"), every="100 milliseconds")
     (tmp_path / "gate").mkdir()
