@@ -62,9 +62,12 @@ class Spread:
         if self._hot is None:
             return many, other, []
 
+        # Null is looked up like any key: it matches nothing, but an outer join still shuffles it.
+        hot = self._hot.withColumnsRenamed({key: f"_hot_{key}" for key in self._keys})
+        is_hot = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in self._keys))
+
         def with_salt(side: DataFrame, value: Column) -> DataFrame:
-            marked = side.join(F.broadcast(self._hot), self._keys, "left")
-            return marked.withColumn(salt, value).drop("_salts")
+            return side.join(F.broadcast(hot), is_hot, "left").select(*side.columns, value.alias(salt))
 
         salts = F.expr("coalesce(_salts, 1)")
         # A hash of the row, unlike a random number, sends it the same way when a task is retried.

@@ -82,22 +82,12 @@ def _votes_around_long_lists(
     other_friends = shared(friends.join(longest, ["peer", "friend"], "left_anti"))
     ballots = join_spread_both(other_friends, lists, ["friend"])
     picks = longest.selectExpr("peer", "pick AS recommended_peer")
-    candidates = join_spread(
-        _count_votes(union_all([ballots, picks])), longest, ["peer"], "left", gauge=friends
-    )
-    # The list of a peer without a long one stands in for the join key, and is never counted.
     candidates = shared(
-        candidates.selectExpr(
-            "peer",
-            "recommended_peer",
-            "votes",
-            "friend IS NOT NULL AS has_long_list",
-            "coalesce(friend, peer) AS friend",
-        )
+        join_spread(_count_votes(union_all([ballots, picks])), longest, ["peer"], "left", gauge=friends)
     )
-    listed = lists.withColumn("listed", F.lit(True))
+    listed = lists.withColumn("listed", F.lit(1))
     return join_spread(candidates, listed, ["friend", "recommended_peer"], "left").selectExpr(
-        "peer", "recommended_peer", "votes + IF(has_long_list AND listed, 1, 0) AS votes"
+        "peer", "recommended_peer", "votes + coalesce(listed, 0) AS votes"
     )
 
 

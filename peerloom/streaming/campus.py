@@ -1,12 +1,11 @@
 """Live views of the campus gate, from a stream of `time_tracking` rows."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peerloom.functions.columns import HOUR_US, exprs, union_all
 from peerloom.schema import ENTRY, EXIT
-from peerloom.sources.dataset import Dataset, upserted
+from peerloom.sources.dataset import Change, Dataset, upserted
 from peerloom.streaming.sink import Sink
 
 _PRESENCE, _TRAFFIC = "campus_presence", "gate_traffic"
@@ -37,24 +36,44 @@ def read_campus_presence(dataset: Dataset) -> DataFrame:
 def start_gate_traffic(swipes: DataFrame, sink: Sink) -> StreamingQuery:
     """Count entries, exits and distinct arriving peers per hour.
 
-    Each peer's first entry in an hour is picked out by a de-duplication keyed on the peer too, so
-    no hour ever holds a set of its visitors.
+    The state has a row for each hour, under a null peer, and one for each peer who entered in it. No
+    hour ever holds a set of its visitors, and a shared badge's swipes are combined before they shuffle.
     """
     hour = ["date", "hour"]
-    hourly = swipes.where(_IS_SWIPE).withColumn("hour", F.expr(f"int(time_us div {HOUR_US})"))
-    arrivals = hourly.where(f"state = {ENTRY}").select(*hour, "peer").dropDuplicates()
-    traffic = (
-        union_all([hourly.select(*hour, "state"), arrivals])
-        .groupBy(*hour)
+    counts = (
+        swipes.where(_IS_SWIPE)
+        .selectExpr(
+            "date",
+            f"int(time_us div {HOUR_US}) AS hour",
+            "state",
+            f"explode(IF(state = {ENTRY}, array(NULL, peer), array(NULL))) AS peer",
+            "current_timestamp() AS batch_time",
+        )
+        .groupBy(*hour, "peer")
         .agg(
             *exprs(
                 f"count_if(state = {ENTRY}) AS entries",
                 f"count_if(state = {EXIT}) AS exits",
-                "count(peer) AS peers_in",
+                "min(batch_time) = max(batch_time) AS is_new",
             )
         )
     )
-    return sink.start(traffic, lambda changed: [upserted(_TRAFFIC, changed, hour)], "update")
+
+    def changes_for(changed: DataFrame) -> list[Change]:
+        rows = changed.selectExpr(
+            *hour,
+            "IF(peer IS NULL, entries, NULL) AS entries",
+            "IF(peer IS NULL, exits, NULL) AS exits",
+            "bigint(peer IS NOT NULL AND is_new) AS peers_in",
+        )
+        if sink.dataset.has(_TRAFFIC):
+            rows = union_all([rows, read_gate_traffic(sink.dataset).select(*hour, "peers_in")])
+        traffic = rows.groupBy(*hour).agg(
+            *exprs("sum(entries) AS entries", "sum(exits) AS exits", "sum(peers_in) AS peers_in")
+        )
+        return [upserted(_TRAFFIC, traffic.where("entries IS NOT NULL"), hour)]
+
+    return sink.start(counts, changes_for, "update")
 
 
 def read_gate_traffic(dataset: Dataset) -> DataFrame:

@@ -81,17 +81,21 @@ def with_fixed_partitions(crowded_spark):
     return session
 
 
+def largest_share_of_a_task(result, key) -> float:
+    tasks = Counter(row[-1] for row in listed(result.select("*", F.spark_partition_id())) if row[0] == key)
+    return max(tasks.values()) / tasks.total()
+
+
 def test_a_hot_key_is_divided_among_tasks(crowded_spark):
     session = with_fixed_partitions(crowded_spark)
-    rows = frame(session, **EVENTS)
-    names = frame(session, key=sorted(set(EVENTS["key"])))
+    rows, names = frame(session, **EVENTS), frame(session, key=["hot", "warm"], label=[1, 2])
     for result in (
         ordered.look_back(rows, ["key"], ["time", "id"], before=ordered.total("1")),
         join_spread(rows, names, ["key"]),
         join_spread_both(names, rows, ["key"]),
     ):
-        tasks = Counter(row[-1] for row in listed(result.select("*", F.spark_partition_id())) if row[0] == "hot")
-        assert max(tasks.values()) < 0.4 * tasks.total()
+        assert largest_share_of_a_task(result, "hot") < 0.4
+    assert largest_share_of_a_task(join_spread(rows.replace("hot", None), names, ["key"], "left"), None) < 0.4
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
