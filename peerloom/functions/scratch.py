@@ -2,7 +2,7 @@
 
 Everything is kept below the shared folder named by `spark.checkpoint.dir`, so losing an executor
 costs only its running tasks, however long an iterative job has been going. The only things ever
-removed are tables that `materialize` made in this process.
+removed are the tables that `materialize` made in this process, at the latest when it ends.
 """
 
 import atexit
@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SMALL_INPUT_BYTES = "spark.peerloom.smallInputBytes"
@@ -58,6 +59,8 @@ def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFram
     folder = scratch_folder(spark, "table")
     rows.write.options(**NO_SUCCESS_FILE).parquet(folder)
     table = spark.read.schema(rows.schema).parquet(folder)
+    files, path = _locate(spark, folder)
+    files.deleteOnExit(path)
     _folder_of_table[table] = folder
     _tables_in_scope.get([]).append(table)
     if replacing is not None:
@@ -80,9 +83,14 @@ def temporary_tables() -> Iterator[None]:
 
 def _drop(table: DataFrame) -> None:
     if folder := _folder_of_table.pop(table, None):
-        spark = table.sparkSession
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        files, path = _locate(table.sparkSession, folder)
+        files.delete(path, True)
+        files.cancelDeleteOnExit(path)
+
+
+def _locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def is_small(rows: DataFrame) -> bool:

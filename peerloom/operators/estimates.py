@@ -54,14 +54,8 @@ def approx_block_overlap(tables: Tables) -> DataFrame:
     The checks are reduced to one sketch per block before blocks are paired, so the pairing costs
     one row per row of the result and does not depend on the number of peers.
     """
-    per_task = tables.checks.groupBy("task").agg(_peer_sketch())
-    blocks = number_rows(
-        per_task.groupBy(block_of("task").alias("block"))
-        .agg(F.expr("hll_union_agg(sketch) AS sketch"))
-        .where("block IS NOT NULL"),
-        ["block"],
-        "position",
-    )
+    sketches = tables.checks.groupBy(block_of("task").alias("block")).agg(_peer_sketch())
+    blocks = number_rows(sketches.where("block IS NOT NULL"), ["block"], "position")
     later = blocks.where("position > 1").selectExpr(
         "block AS block2", "sketch AS sketch2", "explode(sequence(1, position - 1)) AS position"
     )

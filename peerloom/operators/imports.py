@@ -13,6 +13,7 @@ from peerloom.functions.scratch import materialize
 from peerloom.functions.skew import join_spread
 from peerloom.operators.constraints import ROW, delivered_keys, delivered_links, stored_among
 from peerloom.schema import STORED, Table
+from peerloom.sources.records import typed_rows
 from peerloom.sources.tables import Tables
 
 FILE = ["file_name", "table_name"]
@@ -96,10 +97,14 @@ def screen_files(tables: Tables, lines: DataFrame, records: DataFrame) -> DataFr
     )
 
 
-def screen_rows(tables: Tables, table: Table, rows: DataFrame) -> DataFrame:
-    """Give typed rows for a table a `status` against the stored parents. Their key is ignored."""
-    fields = table.fields[1:]
-    cases = [f"WHEN {field.name} IS NULL THEN 'null_value'" for field in fields if field.required]
+def screen_for_append(tables: Tables, table: Table, records: DataFrame) -> DataFrame:
+    """A table's records with its typed columns and a `status`, for rows that are to get new keys.
+
+    The delivered key is ignored, and parents have to be stored already.
+    """
+    rows, fields = typed_rows(records, table, *records.columns), table.fields[1:]
+    cases = ["WHEN reason IS NOT NULL THEN 'malformed'"]
+    cases += [f"WHEN {field.name} IS NULL THEN 'null_value'" for field in fields if field.required]
     cases += [f"WHEN {field.name} NOT IN {field.allowed} THEN 'bad_state'" for field in fields if field.allowed]
     screened = rows
     for field in fields:

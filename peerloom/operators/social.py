@@ -9,7 +9,7 @@ from peerloom.functions.ordered import greatest, look_back, total
 from peerloom.functions.scratch import materialize, shared
 from peerloom.functions.skew import join_spread, join_spread_both
 from peerloom.operators.attendance import visits
-from peerloom.operators.outcomes import successful_checks
+from peerloom.operators.outcomes import only_checks, successful_checks
 from peerloom.sources.tables import Tables
 
 # A list of recommendations longer than this is looked into rather than handed to every friend.
@@ -152,7 +152,8 @@ def friend_circles(tables: Tables) -> DataFrame:
 def nearest_helper(tables: Tables, task: str) -> DataFrame:
     """For each peer, who has passed `task` and is the fewest friendships away, if anyone."""
     peers = tables.peers.selectExpr("nickname AS node")
-    passed = successful_checks(tables).where(F.col("task") == task).selectExpr("peer AS node")
+    attempts = only_checks(tables, lambda checks: checks.where(F.col("task") == task))
+    passed = successful_checks(attempts).selectExpr("peer AS node")
     nearest = graphs.nearest_origin(
         between_known_peers(tables, tables.friends, "peer_1", "peer_2"),
         origins=peers.join(passed.distinct(), "node", "left_semi"),

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerloom.functions.scratch import materialize, scratch_folder, shared
+from peerloom.functions.skew import join_spread
 from peerloom.operators import imports
-from peerloom.operators.constraints import ROW, constraint_violations, stored_keys
+from peerloom.operators.constraints import constraint_violations, count_bad_rows
 from peerloom.schema import FEEDS, STORED, Table, stored_table
 from peerloom.sources.csv_files import (
     csv_sources,
@@ -28,7 +29,6 @@ from peerloom.sources.records import (
     unquoted,
     with_reading,
 )
-from peerloom.sources.tables import Tables
 
 LOAD_VIOLATIONS, QUARANTINE = "load_violations", "quarantine"
 # The lines that each job has dealt with, and what tells a line from all others.
@@ -81,7 +81,7 @@ def load_dataset(
         summary = summary.withColumn("bad_rows", F.lit(0))
     else:
         staged = {}
-        summary = summary.join(_count_bad_rows(tables, violations), "table_name", "left")
+        summary = summary.join(count_bad_rows(tables, violations), "table_name", "left")
     dataset.commit(staged | dataset.stage(replaced(LOAD_VIOLATIONS, violations)))
     if strict and not loaded:
         raise RefusedDataError(f"Nothing was loaded; see {LOAD_VIOLATIONS} in {dataset.folder.path}")
@@ -95,18 +95,6 @@ def load_dataset(
     )
 
 
-def _count_bad_rows(tables: Tables, violations: DataFrame) -> DataFrame:
-    # Inside a struct, the null keys of malformed records match each other.
-    row = f"struct({', '.join(ROW)}) AS row"
-    return (
-        stored_keys(tables)
-        .selectExpr(row)
-        .join(materialize(violations.selectExpr(row).distinct()), "row", "left_semi")
-        .groupBy("row.table_name")
-        .agg(F.expr("count(*) AS bad_rows"))
-    )
-
-
 def copy_dataset(spark: SparkSession, source: str, target: str | None = None, by_date: bool = False) -> DataFrame:
     """Write the ten tables afresh, so that they share no files with any other data set.
 
@@ -169,7 +157,7 @@ def import_csv(
     if strict and (refused := files.where("status <> 'loaded'").first()):
         raise RefusedDataError(f"{refused.file_name} was refused for {refused.status}")
     loaded = files.where("status = 'loaded'")
-    dataset.publish(*_appends(shared(records.join(loaded, imports.FILE, "left_semi"))))
+    dataset.publish(*_appends(shared(join_spread(records, loaded, imports.FILE, "left_semi"))))
     return files
 
 
@@ -214,11 +202,7 @@ def append_rows(
     dataset = Dataset.branch(spark, source, target)
     _, records = _delivery(spark, source, table, path, separator, multiline=False)
     records = _not_in_log(dataset, APPEND_LOG, records)
-    screened = shared(
-        imports.screen_rows(dataset.tables(), declared, typed_rows(records, declared, *records.columns)).withColumn(
-            "status", F.expr("IF(reason IS NULL, status, 'malformed')")
-        )
-    )
+    screened = shared(imports.screen_for_append(dataset.tables(), declared, records))
     sound = screened.where("status = 'accepted'").select("line_id", *declared.columns)
     numbered = imports.with_next_ids(dataset.read(table), sound, "line_id")
     dataset.publish(appended(table, numbered.select(declared.columns)), *_bookkeeping(APPEND_LOG, screened))

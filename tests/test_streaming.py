@@ -71,6 +71,7 @@ def test_a_late_start_takes_over_a_review_that_was_already_published(spark, odd_
 
 
 def test_deliveries_land_typed_or_apart_with_their_reason(spark, empty_dir, tmp_path):
+    # Made up for the test: a sound record, an unlisted state and a record cut short.
     texts = ["header", "1;p00;2025-01-01;00:00:01.5;1", "2;p00;2025-01-01;00:00:01;9", "3;p00"]
     lines = [(n, "file", "time_tracking", ";", n, text) for n, text in enumerate(texts, start=1)]
     write_table(tmp_path / "import_lines" / "0.parquet", "import_lines", lines)
