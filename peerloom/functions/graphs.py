@@ -74,9 +74,9 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return materialize(walks.selectExpr("node", "least(previous, label) AS label"))
 
 
-def name_groups(members: DataFrame) -> DataFrame:
-    """For each `node` with a `label`: the node, the lowest node with that label, and their number."""
-    members = materialize(members)
+def name_groups(nodes: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each `node`, the lowest node that shares its `label`, and how many do. One without is alone."""
+    members = materialize(nodes.join(labels, "node", "left").selectExpr("node", "coalesce(label, node) AS label"))
     groups = members.groupBy("label").agg(*exprs("min(node) AS name", "count(*) AS size"))
     return join_spread(members, groups, ["label"]).select("node", "name", "size")
 

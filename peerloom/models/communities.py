@@ -102,9 +102,6 @@ def study_communities(tables: Tables, min_gain: float = 0.01) -> DataFrame:
         .agg(F.expr("log1p(greatest(sum(points_amount), 0)) AS weight"))
         .where("weight > 0")
     )
-    members = (
-        tables.peers.selectExpr("nickname AS node")
-        .join(find_communities(friends.union(reviews), min_gain), "node", "left")
-        .selectExpr("node", "coalesce(label, node) AS label")
-    )
-    return name_groups(members).toDF("peer", "community", "community_size")
+    labels = find_communities(friends.union(reviews), min_gain)
+    communities = name_groups(tables.peers.selectExpr("nickname AS node"), labels)
+    return communities.toDF("peer", "community", "community_size")

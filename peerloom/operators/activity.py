@@ -65,7 +65,10 @@ def on_birthdays(tables: Tables) -> Tables:
 
 
 def birthday_checks(tables: Tables) -> DataFrame:
-    """How many peers ever passed, and ever failed, a check on their birthday."""
+    """How many peers ever passed, and ever failed, a check on their birthday.
+
+    A peer can count in both, and the percentages are of all peers. 29 February matches only itself.
+    """
     return (
         check_facts(on_birthdays(tables))
         .select("peer", "outcome")
@@ -121,7 +124,10 @@ def check_activity_totals(tables: Tables) -> DataFrame:
 
 
 def cohort_retention(tables: Tables) -> DataFrame:
-    """For the peers first active in each month, how many were active in each later month."""
+    """For the peers first active in each month, how many were active in each later month.
+
+    A peer is active in a month with any check or swipe, and may come back after a gap.
+    """
     active_months = union_all(
         log.selectExpr("peer", "trunc(date, 'month') AS month")
         for log in (tables.checks, tables.time_tracking)

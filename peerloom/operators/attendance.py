@@ -63,7 +63,10 @@ def campus_breaks(tables: Tables) -> DataFrame:
 
 
 def stayed_on_campus(tables: Tables, day: dt.date) -> DataFrame:
-    """The peers who came on `day` and took no break."""
+    """The peers who came on `day` and took no break.
+
+    Going home is no break, and a peer who never swiped out is listed too.
+    """
     return (
         _with_previous(tables.time_tracking.where(F.col("date") == day))
         .where(f"state = {ENTRY}")
@@ -86,7 +89,10 @@ def frequent_leavers(tables: Tables, days: int, more_than: int, today: dt.date)
 
 
 def early_arrivals(tables: Tables, before: dt.time, at_least: int) -> DataFrame:
-    """The peers who entered before a time of day at least `at_least` times."""
+    """The peers who entered before a time of day at least `at_least` times.
+
+    Every entry counts, including a second one on the same morning.
+    """
     return (
         entries(tables)
         .where(F.col("time_us") < microseconds(before))
@@ -119,7 +125,11 @@ def early_entry_share(tables: Tables) -> DataFrame:
 
 
 def daily_attendance(tables: Tables) -> DataFrame:
-    """The attendance sheet: arrival, departure, visits and time present per peer and day."""
+    """The attendance sheet: arrival, departure, visits and time present per peer and day.
+
+    `unpaired` counts the swipes that belong to no visit, such as doubled ones or half of an overnight
+    stay.
+    """
     return (
         _with_previous(tables.time_tracking)
         .groupBy("peer", "date")

@@ -83,7 +83,10 @@ def _several_open_reviews(tables: Tables) -> DataFrame:
 
 
 def prerequisite_violations(tables: Tables) -> DataFrame:
-    """The attempts dated before their peer had passed the task's direct prerequisite."""
+    """The attempts dated before their peer had passed the task's direct prerequisite.
+
+    A pass on the same day is in time. `passed_on` is when the prerequisite was passed later, if ever.
+    """
     prerequisites = tables.tasks.where("parent_task IS NOT NULL").selectExpr(
         "title AS task", "parent_task"
     )
@@ -97,7 +100,10 @@ def prerequisite_violations(tables: Tables) -> DataFrame:
 
 
 def attendance_violations(tables: Tables) -> DataFrame:
-    """The days on which a peer's entries and exits differ in number."""
+    """The days on which a peer's entries and exits differ in number.
+
+    This finds lost and doubled swipes. An overnight stay shows up on both of its days.
+    """
     return (
         tables.time_tracking.groupBy("peer", "date")
         .agg(*exprs(f"count_if(state = {ENTRY}) AS entries", f"count_if(state = {EXIT}) AS exits"))
@@ -106,7 +112,10 @@ def attendance_violations(tables: Tables) -> DataFrame:
 
 
 def ledger_reconciliation(tables: Tables) -> DataFrame:
-    """The pairs whose points in the ledger differ from the reviews that the log shows begun."""
+    """The pairs whose points in the ledger differ from the reviews that the log shows begun.
+
+    Every Start row is worth a point, repeated ones too, as it is when the ledger is kept current.
+    """
     logged = reviews(tables.including(p2p=tables.p2p.where("state = 'Start'"))).selectExpr(
         "checking_peer", "peer AS checked_peer", "start_rows"
     )

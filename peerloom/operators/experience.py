@@ -11,7 +11,10 @@ from peerloom.sources.tables import Tables
 
 
 def earned_xp(tables: Tables) -> DataFrame:
-    """Each successful check that has an award, with the highest amount awarded on it."""
+    """Each successful check that has an award, with the highest amount awarded on it.
+
+    A task that was passed again has a row for each pass. Amounts are as stored, even if out of range.
+    """
     return (
         successful_checks(tables, with_awards=True)
         .where("xp_amount IS NOT NULL")
@@ -21,7 +24,10 @@ def earned_xp(tables: Tables) -> DataFrame:
 
 
 def xp_totals(tables: Tables) -> DataFrame:
-    """The sum of all awards on each peer's checks, for the peers who have any."""
+    """The sum of all awards on each peer's checks, for the peers who have any.
+
+    Retakes, repeated and negative awards, and awards on unsuccessful checks all count.
+    """
     per_check = tables.xp.groupBy("check_id").agg(F.expr("sum(xp_amount) AS xp"))
     return (
         checks_by_id(tables).join(per_check, "check_id").groupBy("peer").agg(F.expr("sum(xp) AS xp"))

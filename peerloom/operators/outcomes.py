@@ -92,7 +92,11 @@ def only_checks(tables: Tables, choose: Callable[[DataFrame], DataFrame]) -> Tab
 
 
 def check_outcomes(tables: Tables) -> DataFrame:
-    """Each check with the result of both stages, its outcome and its highest award."""
+    """Each check with the result of both stages, its outcome and its highest award.
+
+    A stage is 'failure' if any of its rows is, else 'success' if any is, else 'open' if it has rows,
+    else 'none'. Repeating a row therefore changes nothing. Rows of unknown checks are ignored.
+    """
     return check_facts(tables, with_awards=True).selectExpr(
         "check_id",
         "peer",

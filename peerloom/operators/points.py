@@ -21,7 +21,11 @@ def _by_unordered_pair(ledger: DataFrame):
 
 
 def net_transfers(tables: Tables) -> DataFrame:
-    """One net amount per pair of peers, facing the way of the pair's oldest ledger row."""
+    """One net amount per pair of peers, facing the way of the pair's oldest ledger row.
+
+    The amount is what `peer1` earned from `peer2` minus what they paid them, over all rows of the pair.
+    A peer's reviews of themselves net to 0.
+    """
     return (
         _by_unordered_pair(tables.transferred_points)
         .agg(*exprs("min_by(upward, id) AS upward", "sum(IF(upward, points, -points)) AS net"))

@@ -12,7 +12,10 @@ from peerloom.sources.tables import Tables
 
 
 def finished_block(tables: Tables, block: str) -> DataFrame:
-    """The peers who passed every task of a block and the day they completed it, newest first."""
+    """The peers who passed every task of a block and the day they completed it, newest first.
+
+    That day is the latest of their first passes, so retakes do not move it. Prerequisites play no part.
+    """
     titles = block_titles(tables, block)
     return (
         first_passes(tables, titles)
@@ -47,7 +50,11 @@ def block_starters(tables: Tables, block1: str, block2: str) -> DataFrame:
 
 
 def block_participation(tables: Tables, block1: str, block2: str) -> DataFrame:
-    """The percentages of peers who began only the first block, only the second, both or neither."""
+    """The percentages of peers who began only the first block, only the second, both or neither.
+
+    Any check begins a block, whatever its outcome. Each share is of all peers and made whole on its
+    own, so the four need not add up to exactly 100.
+    """
     return block_starters(tables, block1, block2).select(
         whole_percent("only1", "peers").alias("block1_pct"),
         whole_percent("only2", "peers").alias("block2_pct"),
@@ -76,7 +83,11 @@ def passed_two_not_third(tables: Tables, task1: str, task2: str, task3: str) ->
 
 
 def peer_transcript(tables: Tables) -> DataFrame:
-    """Each peer's record on each task they attempted: tries, first pass and best XP."""
+    """Each peer's record on each task they attempted: tries, first pass and best XP.
+
+    `attempts_to_pass` counts the checks up to the first successful one, by date and then id. Only
+    awards on successful checks count towards `best_xp`.
+    """
     keys, order = ["peer", "task"], ["date", "check_id"]
     attempts = check_facts(tables, with_awards=True).select(*keys, *order, "outcome", "xp_amount")
     return (
@@ -112,7 +123,10 @@ def _task_records(tables: Tables) -> DataFrame:
 
 
 def unlocked_tasks(tables: Tables) -> DataFrame:
-    """For each peer, the tasks not yet passed whose prerequisite is passed or that have none."""
+    """For each peer, the tasks not yet passed whose prerequisite is passed or that have none.
+
+    Only the direct prerequisite matters. `unlocked_on` is the day it was first passed, null for a root.
+    """
     records = shared(_task_records(tables).select("peer", "task", "attempts", "passed_on"))
     peers = tables.peers.selectExpr("nickname AS peer")
     # Enrolling counts as passing the null task, which is the prerequisite of every root.
@@ -129,7 +143,11 @@ def unlocked_tasks(tables: Tables) -> DataFrame:
 
 
 def task_difficulty(tables: Tables) -> DataFrame:
-    """For each task: who tried, who passed, who did at once, and how many days passing took."""
+    """For each task: who tried, who passed, who did at once, and how many days passing took.
+
+    The days run from a peer's first check to their first pass. `p90_days` is the smallest such number
+    that 90% of those who passed did not exceed.
+    """
     # A histogram over days, whose size the calendar bounds, gives the exact percentile.
     by_task = Window.partitionBy("task")
     histogram = (

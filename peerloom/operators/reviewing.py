@@ -13,7 +13,11 @@ from peerloom.sources.tables import Tables
 
 
 def reviewer_scorecard(tables: Tables) -> DataFrame:
-    """Each reviewer's workload, verdicts, passes overruled by the test, and exact median length."""
+    """Each reviewer's workload, verdicts, passes overruled by the test, and exact median length.
+
+    The median is picked by rank, because Spark's own would hold all of a busy reviewer's lengths in one
+    task.
+    """
     failed_tests = (
         tables.verter.where("state = 'Failure'")
         .selectExpr("check_id AS id")
@@ -100,7 +104,10 @@ def off_campus_reviews(tables: Tables) -> DataFrame:
 
 
 def friend_review_bias(tables: Tables) -> DataFrame:
-    """How often each reviewer passes friends and other peers, for those who reviewed both."""
+    """How often each reviewer passes friends and other peers, for those who reviewed both.
+
+    Unfinished reviews and self-reviews are left out. A review with both verdicts counts as failed.
+    """
     friends = friendships(tables).selectExpr("peer AS checking_peer", "friend AS peer", "true AS close")
     return (
         reviews(tables)

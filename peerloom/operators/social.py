@@ -138,15 +138,9 @@ def friends_time_together(tables: Tables) -> DataFrame:
 
 def friend_circles(tables: Tables) -> DataFrame:
     """Each peer's circle, all whom chains of friendship reach, named after its lowest nickname."""
-    components = graphs.connected_components(
-        between_known_peers(tables, tables.friends, "peer_1", "peer_2")
-    )
-    members = (
-        tables.peers.selectExpr("nickname AS node")
-        .join(components, "node", "left")
-        .selectExpr("node", "coalesce(label, node) AS label")
-    )
-    return graphs.name_groups(members).toDF("peer", "circle", "circle_size")
+    components = graphs.connected_components(between_known_peers(tables, tables.friends, "peer_1", "peer_2"))
+    circles = graphs.name_groups(tables.peers.selectExpr("nickname AS node"), components)
+    return circles.toDF("peer", "circle", "circle_size")
 
 
 def nearest_helper(tables: Tables, task: str) -> DataFrame:

@@ -50,7 +50,7 @@ def start_p2p_calls(tables: Tables, calls: DataFrame, sink: Sink) -> StreamingQu
     """Turn review calls, which may be repeated or late, into reviews with their verdicts.
 
     A late call can change what every later call of its peer, task and reviewer did. The calls are
-    therefore kept in a table, and the slots that a batch touches are worked out anew from it.
+    therefore kept in a table, and those that a batch can affect are worked out anew.
     """
     dataset = sink.dataset
 
@@ -58,9 +58,7 @@ def start_p2p_calls(tables: Tables, calls: DataFrame, sink: Sink) -> StreamingQu
         marked = materialize(with_usability(tables, shared(batch.distinct())))
         history = usable = marked.where("usable").select("seq", *SLOT, "state", "date", "time_us")
         if dataset.has(USABLE_CALLS):
-            touched = usable.select(*SLOT).distinct()
-            earlier = join_spread(dataset.read(USABLE_CALLS), touched, SLOT, "left_semi")
-            history = usable.unionByName(earlier).distinct()
+            history = usable.unionByName(_affected_by(usable, dataset.read(USABLE_CALLS))).distinct()
         return [
             upserted(_REVIEWS, _starts_with_verdicts(history), ["start_seq"]),
             appended(USABLE_CALLS, usable),
@@ -70,6 +68,17 @@ def start_p2p_calls(tables: Tables, calls: DataFrame, sink: Sink) -> StreamingQu
     return sink.start(calls.where("kind = 'p2p'"), changes_for)
 
 
+def _affected_by(arrivals: DataFrame, log: DataFrame) -> DataFrame:
+    """The logged calls of each slot that follow its last verdict before the earliest arrival.
+
+    A verdict always leaves its slot closed, so nothing up to that one matters or can change.
+    """
+    earliest = arrivals.groupBy(*SLOT).agg(F.expr("min(seq) AS earliest"))
+    touched = shared(join_spread(log, earliest, SLOT))
+    closed = touched.where("state <> 'Start' AND seq < earliest").groupBy(*SLOT).agg(F.expr("max(seq) AS closed"))
+    return join_spread(touched, closed, SLOT, "left").where("closed IS NULL OR seq > closed").select(log.columns)
+
+
 def _starts_with_verdicts(calls: DataFrame) -> DataFrame:
     """A row for every Start. One that is not `opened` withdraws a review published earlier."""
     return (

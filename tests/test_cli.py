@@ -1,14 +1,21 @@
 """The command line."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
 from peerloom import Dataset
 from peerloom.cli import main, parse_arguments
+from peerloom.plans.catalog import JOBS, purpose
 from tests.support import STATEMENTS, bag, query
 
 
+def test_every_job_is_documented_with_its_purpose():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name, job in JOBS.items() if f"| `{name}` | {purpose(job)} |" not in guide] == []
+
+
 def test_options_follow_the_parameters_of_the_job():
     arguments = parse_arguments(["frequent_leavers", "school", "--today", "2025-01-31", "--more-than", "5"])
     assert (arguments["today"], arguments["more_than"], arguments["days"]) == (dt.date(2025, 1, 31), 5, 360)

@@ -20,10 +20,10 @@ def edges_of(session, pairs):
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain, star = list(itertools.pairwise(range(300))), [(1000, 1001 + n) for n in range(50)]
-    named = graphs.name_groups(graphs.connected_components(edges_of(spark, [*chain, *star, (-1, -2)])))
-    assert bag(named) == bag(
-        (node, group[0], len(group)) for group in (range(300), range(1000, 1051), (-2, -1)) for node in group
-    )
+    groups = [range(300), range(1000, 1051), (-2, -1), (5000,)]
+    nodes = spark.createDataFrame(pa.table({"node": list(itertools.chain(*groups))}))
+    named = graphs.name_groups(nodes, graphs.connected_components(edges_of(spark, [*chain, *star, (-1, -2)])))
+    assert bag(named) == bag((node, group[0], len(group)) for group in groups for node in group)
 
 
 def test_the_nearest_origin_is_found_along_a_long_ladder(spark):
