@@ -1,14 +1,16 @@
 """Live views of the campus gate, from a stream of `time_tracking` rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peerloom.functions.columns import HOUR_US, exprs, union_all
+from peerloom.functions.scratch import materialize, shared
 from peerloom.schema import ENTRY, EXIT
-from peerloom.sources.dataset import Change, Dataset, upserted
+from peerloom.sources.dataset import Change, Dataset, appended, upserted
 from peerloom.streaming.sink import Sink
 
-_PRESENCE, _TRAFFIC = "campus_presence", "gate_traffic"
+_PRESENCE, _TRAFFIC, _ARRIVALS = "campus_presence", "gate_traffic", "hourly_arrivals"
 _IS_SWIPE = f"state IN ({ENTRY}, {EXIT})"
 
 
@@ -36,44 +38,34 @@ def read_campus_presence(dataset: Dataset) -> DataFrame:
 def start_gate_traffic(swipes: DataFrame, sink: Sink) -> StreamingQuery:
     """Count entries, exits and distinct arriving peers per hour.
 
-    The state has a row for each hour, under a null peer, and one for each peer who entered in it. No
+    Who has entered in which hour is kept as a table, of which a batch reads only its own dates. No
     hour ever holds a set of its visitors, and a shared badge's swipes are combined before they shuffle.
     """
-    hour = ["date", "hour"]
-    counts = (
-        swipes.where(_IS_SWIPE)
-        .selectExpr(
-            "date",
-            f"int(time_us div {HOUR_US}) AS hour",
-            "state",
-            f"explode(IF(state = {ENTRY}, array(NULL, peer), array(NULL))) AS peer",
-            "current_timestamp() AS batch_time",
-        )
-        .groupBy(*hour, "peer")
-        .agg(
-            *exprs(
-                f"count_if(state = {ENTRY}) AS entries",
-                f"count_if(state = {EXIT}) AS exits",
-                "min(batch_time) = max(batch_time) AS is_new",
-            )
-        )
-    )
+    dataset, hour = sink.dataset, ["date", "hour"]
 
-    def changes_for(changed: DataFrame) -> list[Change]:
-        rows = changed.selectExpr(
-            *hour,
-            "IF(peer IS NULL, entries, NULL) AS entries",
-            "IF(peer IS NULL, exits, NULL) AS exits",
-            "bigint(peer IS NOT NULL AND is_new) AS peers_in",
+    def changes_for(batch: DataFrame) -> list[Change]:
+        per_peer = materialize(
+            batch.groupBy(*hour, "peer").agg(
+                *exprs(f"count_if(state = {ENTRY}) AS entries", f"count_if(state = {EXIT}) AS exits")
+            )
         )
-        if sink.dataset.has(_TRAFFIC):
-            rows = union_all([rows, read_gate_traffic(sink.dataset).select(*hour, "peers_in")])
-        traffic = rows.groupBy(*hour).agg(
-            *exprs("sum(entries) AS entries", "sum(exits) AS exits", "sum(peers_in) AS peers_in")
+        counts, arrivals = [per_peer], per_peer.where("entries > 0").select(*hour, "peer")
+        if dataset.has(_TRAFFIC):
+            same_dates = F.col("date").between(*per_peer.selectExpr("min(date)", "max(date)").first())
+            arrivals = shared(arrivals.join(dataset.read(_ARRIVALS).where(same_dates), arrivals.columns, "left_anti"))
+            counts.append(dataset.read(_TRAFFIC).where(same_dates))
+        sums = [f"coalesce(sum({name}), 0) AS {name}" for name in ("entries", "exits", "peers_in")]
+        traffic = (
+            union_all([*counts, arrivals.withColumn("peers_in", F.lit(1))])
+            .groupBy(*hour)
+            .agg(*exprs(*sums, "count(peer) > 0 AS changed"))
+            .where("changed")
+            .drop("changed")
         )
-        return [upserted(_TRAFFIC, traffic.where("entries IS NOT NULL"), hour)]
+        return [upserted(_TRAFFIC, traffic, hour), appended(_ARRIVALS, arrivals)]
 
-    return sink.start(counts, changes_for, "update")
+    hourly = swipes.where(_IS_SWIPE).withColumn("hour", F.expr(f"int(time_us div {HOUR_US})"))
+    return sink.start(hourly, changes_for)
 
 
 def read_gate_traffic(dataset: Dataset) -> DataFrame:

@@ -17,6 +17,7 @@ _LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # Every state partition is committed with every batch, which for little state is most of the work.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
