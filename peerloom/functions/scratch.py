@@ -2,7 +2,7 @@
 
 Everything is kept below the shared folder named by `spark.checkpoint.dir`, so losing an executor
 costs only its running tasks, however long an iterative job has been going. The only things ever
-removed are the tables that `materialize` made in this process, at the latest when it ends.
+removed are the tables and files that this module made in this process, at the latest when it ends.
 """
 
 import atexit
@@ -49,6 +49,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Write a file that every executor can fetch until the application ends, and return its path."""
+    folder = scratch_folder(spark, "file")
+    files, path = _locate(spark, f"{folder}/{name}")
+    stream = files.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    files.deleteOnExit(path.getParent())
+    return files.makeQualified(path).toString()
+
+
 def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
     """Write `rows` as a scratch table and read it back, then drop the scratch table it is `replacing`.
 
