@@ -1,0 +1,23 @@
+"""Picking documents by key without moving their texts, where that is safe."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from peerloom.functions.scratch import materialize
+from peerloom.functions.skew import join_spread
+from peerloom.llm.batches import free_name
+
+# So many 64-bit keys make a hash table of about 130 MB.
+BROADCAST_KEYS = 4_000_000
+
+
+def having_key(rows: DataFrame, key: Column, keys: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """The rows whose 64-bit `key` is in the single column of `keys`.
+
+    The keys are counted. Up to `broadcast_keys` are sent to the rows; beyond that both are shuffled.
+    """
+    name = free_name(rows, "key")
+    keyed, keys = rows.withColumn(name, key), materialize(keys.toDF(name))
+    if keys.count() <= broadcast_keys:
+        return keyed.join(F.broadcast(keys), name, "left_semi").drop(name)
+    return join_spread(keyed, keys, [name], "left_semi").drop(name)
