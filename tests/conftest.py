@@ -95,7 +95,7 @@ def _fixtures(test: pytest.Function) -> set[str]:
 
 def _is_independent(test: pytest.Function) -> bool:
     """Whether a test is one of ours and needs nothing, such as a patch, that others would notice."""
-    return test.path.parent == Path(__file__).parent and _fixtures(test) <= _SHAREABLE
+    return test.path.is_relative_to(Path(__file__).parent) and _fixtures(test) <= _SHAREABLE
 
 
 def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
