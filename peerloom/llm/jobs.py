@@ -1,14 +1,117 @@
-"""The corpus operators with their standing parameters, applied to the tables in a folder."""
+"""The corpus operators with their standing parameters, applied to the tables in a folder.
 
-from pyspark.sql import DataFrame, SparkSession
+The folder holds `documents` (doc_id, text, lang, source, n_chars), `pages` (page_id, url, html),
+`labels` (doc_id, quality) and `benchmark` (item_id, text), each as `NAME.parquet`.
+"""
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from peerloom.llm.boilerplate import remove_boilerplate
+from peerloom.llm.decontamination import find_leaks, split_items
+from peerloom.llm.html_extraction import extract_main_text
 from peerloom.llm.near_duplicates import near_duplicate_groups
+from peerloom.llm.packing import cut_pieces, pack_pieces
+from peerloom.llm.personal_data import KINDS, find_personal_data
+from peerloom.llm.quality_classifier import score_documents, train_classifier
+from peerloom.llm.quality_rules import judge_quality
+from peerloom.llm.token_counts import count_section_tokens
+from peerloom.llm.tokenizing import tokenizer_path
+from peerloom.llm.url_filter import Rule, judge_urls
+
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+PACKING_TOKENIZER = "word_bpe_49k.json"
+COUNTING_TOKENIZER = "byte_bpe_50k.tiktoken"
+GOOD_FROM_SCORE = 0.3
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    pages = extract_main_text(read_table(spark, folder, "pages"))
+    return pages.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's counts and distances from ordinary text, and whether the quality rules keep it."""
+    return judge_quality(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "reason", "nearest_lang", "char_distance", "word_distance",
+    )
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    return packing_plan(read_table(spark, folder, "documents"))
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    pieces = cut_pieces(docs, tokenizer_path(PACKING_TOKENIZER, tokenizer_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def url_verdicts(pages: DataFrame, listed: DataFrame) -> DataFrame:
+    """Allow or block every page, by `URL_RULES` and else by the `listed` URLs."""
+    return judge_urls(pages.select("page_id", "url"), listed, URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "canonical_url", "possible_hit", "is_listed"
+    )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the counts and a digest of its plain identifiers, and all spans as kind:start:end."""
+
+    def listing(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = F.col("personal_data")
+    plain = F.filter(found, lambda span: ~span.disguised)
+    return find_personal_data(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listing(plain), 256).alias("base_sha256"),
+        listing(found).alias("spans"),
+        (F.size(found) - F.size(plain)).cast("long").alias("n_disguised"),
+    )
+
+
+def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that five or more sources have."""
+    cleaned = remove_boilerplate(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines")
+
+
+def section_token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The tokens of every document, divided among its first sentence and its lines."""
+    ranks_file = tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir)
+    return count_section_tokens(read_table(spark, folder, "documents"), ranks_file)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being good, learned without the labels of a held-out fifth."""
+    docs, held_out = read_table(spark, folder, "documents"), F.expr("crc32(string(doc_id)) % 5 = 0")
+    network = train_classifier(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= GOOD_FROM_SCORE).cast("int")
+    return score_documents(docs, network).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies: five-word shingles, Jaccard similarity 0.8 or more."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each document and benchmark item in it, with the evidence. Clean documents have none."""
+    items = split_items(read_table(spark, folder, "benchmark"))
+    return find_leaks(read_table(spark, folder, "documents"), items).select("doc_id", F.inline("leaks"))
