@@ -107,10 +107,13 @@ def _grouped_rows(docs: DataFrame, shingle_words: int, threshold: float, block_w
     labelled = materialize(
         join_spread(rows, labels, ["set_id"], "left").withColumn("label", F.coalesce("label", "set_id"))
     )
-    names = labelled.groupBy("label").agg(F.expr("min(doc_id) AS lowest"))
-    return join_spread(labelled, names, ["label"]).withColumn(
-        "component_id", F.expr("IF(n_shingles = 0, doc_id, lowest)")
+    names = materialize(
+        labelled.where("n_shingles > 0")
+        .groupBy("label")
+        .agg(*exprs("min(doc_id) AS lowest", "count(*) AS members"))
+        .where("members > 1")
     )
+    return join_spread(labelled, names, ["label"], "left").withColumn("component_id", F.coalesce("lowest", "doc_id"))
 
 
 def _with_sets(docs: DataFrame, shingle_words: int, pick: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -215,7 +218,9 @@ def _label_sets(sets: DataFrame, members: DataFrame, similarity: Fraction, block
     divided = materialize(
         members.where("blocks > 1").join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     )
-    further = materialize(_search(_tile_pairs(divided, block_weight * _BLOCKS_PER_TILE), sets, similarity))
+    tiles = materialize(_tile_pairs(divided, block_weight * _BLOCKS_PER_TILE), replacing=divided)
+    unsettled = having_key(sets, F.col("set_id"), tiles.select("set_id").distinct())
+    further = materialize(_search(tiles, unsettled, similarity), replacing=sets)
     if further.isEmpty():
         return labels
     merged = materialize(connected_components(further).toDF("label", "merged"))
