@@ -71,7 +71,7 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
         walks = by_label.join(walks, pointers.toDF("label", "next"), "left").selectExpr(
             "node", "label AS previous", "next AS label"
         )
-    return materialize(walks.selectExpr("node", "least(previous, label) AS label"))
+    return materialize(walks.selectExpr("node", "least(previous, label) AS label"), replacing=pointers)
 
 
 def name_groups(nodes: DataFrame, labels: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, error: float)
             kept = [f"max(IF(share IS NULL, {value}, NULL)) AS {value}" for value in values[:step]]
             # Each step leaves the ranks partitioned for the next, which so needs a single shuffle.
             ranks = (
-                by_source.join(shares, ranks.hint("shuffle_hash"))
+                by_source.join(shares, ranks)
                 .groupBy(F.expr("target AS source"))
                 .agg(*exprs(*kept, f"1 + coalesce(sum(share * {last}), 0) AS {new}"))
             )
@@ -212,7 +212,8 @@ def reaching(edges: DataFrame, marked: DataFrame) -> DataFrame:
     """Each `node` that is among the `marked` ones or has a path to one, however long.
 
     An edge to a marked node is kept with a null target. An edge to a node with a single way on is
-    extended along it, which halves every chain at each step and never adds edges.
+    extended along it, which halves every chain at each step and never adds edges. An edge to a node
+    with no way on is settled, and dropped.
     """
     edges = materialize(union_all([edges, marked.toDF("source")]).distinct())
     while True:
@@ -222,9 +223,11 @@ def reaching(edges: DataFrame, marked: DataFrame) -> DataFrame:
                 "IF(min(target) = max(target), min(target), NULL) AS only_way",
             )
         )
-        stepped = join_spread(
-            edges.select("source", "target"), onward.withColumnRenamed("source", "target"), ["target"], "left"
-        ).selectExpr("source", "IF(is_marked, NULL, coalesce(only_way, target)) AS target", "is_marked")
+        stepped = (
+            join_spread(edges.drop("is_marked"), onward.withColumnRenamed("source", "target"), ["target"], "left")
+            .where("target IS NULL OR is_marked IS NOT NULL")
+            .selectExpr("source", "IF(is_marked, NULL, coalesce(only_way, target)) AS target", "is_marked")
+        )
         edges = materialize(stepped, replacing=edges)
         if edges.where("is_marked").isEmpty():
             return edges.where("target IS NULL").selectExpr("source AS node").distinct()

@@ -74,14 +74,29 @@ def look_back(
     stored table with much the same keys and order to sample instead. The rows are then stored only
     if there is a hot group, and never if they are the gauge itself.
     """
-    keys = list(keys)
     if gauge is None:
         rows = gauge = shared(rows)
-    cuts = hot_keys(gauge, keys, F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-    if cuts is None:
-        return rows.withColumns({name: m.over(m.value, keys, order) for name, m in measures.items()})
+    return Slicing(gauge, keys, order).look_back(rows, **measures)
 
-    sliced = _with_slices(rows if rows is gauge else shared(rows), keys, order, cuts)
+
+class Slicing:
+    """The cuts through the hot groups of `gauge`, which is sampled once for any number of calculations."""
+
+    def __init__(self, gauge: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self._gauge, self._keys, self._order = gauge, list(keys), order
+        self._cuts = hot_keys(gauge, keys, F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+
+    def look_back(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+        keys, order = self._keys, self._order
+        if self._cuts is None:
+            return rows.withColumns({name: m.over(m.value, keys, order) for name, m in measures.items()})
+        return _look_across_cuts(rows if rows is self._gauge else shared(rows), keys, order, self._cuts, measures)
+
+
+def _look_across_cuts(
+    rows: DataFrame, keys: list[str], order: Sequence[str], cuts: DataFrame, measures: dict[str, Measure]
+) -> DataFrame:
+    sliced = _with_slices(rows, keys, order, cuts)
     slice_keys = [*keys, "_slice"]
     carried = (
         sliced.where("_is_cut")
@@ -132,7 +147,7 @@ POSITION_BITS = 33
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 without gaps, in an `order` that has no ties.
+    """Number all rows from 1 without gaps, in an `order` in which only equal rows tie.
 
     Ranges of the order are sorted and numbered in parallel; only one row count per range is
     collected, to find where each range begins.

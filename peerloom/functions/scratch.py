@@ -76,8 +76,7 @@ def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFram
     files.deleteOnExit(path)
     _folder_of_table[table] = folder
     _tables_in_scope.get([]).append(table)
-    if replacing is not None:
-        _drop(replacing)
+    drop_table(replacing)
     return table
 
 
@@ -91,11 +90,12 @@ def temporary_tables() -> Iterator[None]:
     finally:
         _tables_in_scope.reset(token)
         for table in tables:
-            _drop(table)
+            drop_table(table)
 
 
-def _drop(table: DataFrame) -> None:
-    if folder := _folder_of_table.pop(table, None):
+def drop_table(table: DataFrame | None) -> None:
+    """Remove a table that `materialize` returned. Anything else is left alone."""
+    if table is not None and (folder := _folder_of_table.pop(table, None)):
         files, path = _locate(table.sparkSession, folder)
         files.delete(path, True)
         files.cancelDeleteOnExit(path)

@@ -14,8 +14,8 @@ from peerloom.functions.scratch import is_small, materialize
 ROWS_PER_SLICE = "spark.peerloom.rowsPerSlice"
 _DEFAULT_ROWS_PER_SLICE = 100_000
 
-# The most rows that a sample may have, and so the size bound of what is broadcast from it.
-_SAMPLE_BOUND = 100_000
+# The size bound of what is broadcast. A sample with more draws of hot keys is taken again, thinner.
+_MOST_DRAWS = 1_000_000
 # A key drawn fewer times than this is no larger than an ordinary shuffle partition.
 _HOT_DRAWS = 3
 
@@ -28,20 +28,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], summary: Column) -> DataFrame
     """
     if is_small(rows):
         return None
-    slice_rows = int(rows.sparkSession.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
-    sample = (
-        rows.withColumn("_draw", F.rand(seed=1))
-        .where(F.col("_draw") < 1 / slice_rows)
-        .orderBy("_draw")
-        .limit(_SAMPLE_BOUND)
-    )
-    hot = materialize(
-        sample.groupBy(*keys)
-        .agg(summary, F.expr("count(*) AS _draws"))
-        .where(f"_draws >= {_HOT_DRAWS}")
-        .drop("_draws")
-    )
-    return None if hot.isEmpty() else hot
+    rate = 1 / int(rows.sparkSession.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
+    hot = None
+    while True:
+        sample = rows.where(F.rand(seed=1) < rate).groupBy(*keys).agg(summary, F.expr("count(*) AS _draws"))
+        hot = materialize(sample.where(f"_draws >= {_HOT_DRAWS}"), replacing=hot)
+        draws = hot.agg(F.sum("_draws")).first()[0]
+        if draws is None:
+            return None
+        if draws <= _MOST_DRAWS:
+            return hot.drop("_draws")
+        rate *= _MOST_DRAWS / (2 * draws)
 
 
 class Spread:

@@ -72,19 +72,18 @@ def with_stored_facts(tables: Tables) -> Tables:
 def only_checks(tables: Tables, choose: Callable[[DataFrame], DataFrame]) -> Tables:
     """The tables with just the checks that `choose` keeps, given them with their key as `check_id`.
 
-    Where the logs are long and the chosen checks turn out few, the logs are narrowed as well. Spark
-    then broadcasts the few ids and drops other rows as it scans, instead of shuffling them.
+    Long logs are narrowed as well, before anything is aggregated. Where the chosen checks are few,
+    Spark broadcasts their ids and drops other rows as it scans, instead of shuffling them.
     """
-    chosen, few = choose(checks_by_id(tables)), False
+    chosen, narrow_logs = choose(checks_by_id(tables)), False
     frames = {}
     if (stored := tables.at_hand("check_facts")) is not None:
         frames["check_facts"] = choose(stored)
     elif not is_small(tables.p2p):
-        chosen = materialize(chosen)
-        few = is_small(chosen)
+        chosen, narrow_logs = materialize(chosen), True
 
     def open_table(name: str) -> DataFrame:
-        if few and name in ("p2p", "verter", "xp"):
+        if narrow_logs and name in ("p2p", "verter", "xp"):
             return join_spread(tables[name], chosen, ["check_id"], "left_semi")
         return tables[name]
 

@@ -7,7 +7,7 @@ from peerloom.functions.columns import block_of, exprs, union_all, whole_percent
 from peerloom.functions.ordered import look_back, total
 from peerloom.functions.scratch import materialize, shared
 from peerloom.operators.curriculum import block_titles, path_to
-from peerloom.operators.outcomes import check_facts, checks_by_id, first_passes, successful_checks
+from peerloom.operators.outcomes import check_facts, checks_by_id, first_passes, only_checks, successful_checks
 from peerloom.sources.tables import Tables
 
 
@@ -79,7 +79,8 @@ def with_two_not_third(passes: DataFrame, task1: str, task2: str, task3: str) ->
 
 def passed_two_not_third(tables: Tables, task1: str, task2: str, task3: str) -> DataFrame:
     """The peers who passed the first two tasks and have not passed the third."""
-    return with_two_not_third(successful_checks(tables), task1, task2, task3)
+    on_these_tasks = only_checks(tables, lambda checks: checks.where(F.col("task").isin(task1, task2, task3)))
+    return with_two_not_third(successful_checks(on_these_tasks), task1, task2, task3)
 
 
 def peer_transcript(tables: Tables) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from peerloom.functions import ordered
+from peerloom.functions import ordered, skew
 from peerloom.functions.columns import block_of, whole_percent
 from peerloom.functions.scratch import SMALL_INPUT_BYTES, is_small, materialize, scratch_root, temporary_tables
 from peerloom.functions.skew import ROWS_PER_SLICE, hot_keys, join_spread, join_spread_both
@@ -111,6 +111,12 @@ def test_join_with_a_key_hot_on_both_sides_gives_each_pair_once(crowded_spark):
     assert bag(join_spread_both(left, right, ["key"])) == bag(left.join(right, "key"))
 
 
+def test_a_sample_that_would_be_too_large_to_broadcast_is_thinned(crowded_spark, monkeypatch):
+    monkeypatch.setattr(skew, "_MOST_DRAWS", 50)
+    hot = hot_keys(crowded_spark.range(6000).selectExpr("id % 2 AS key"), ["key"], F.count("*").alias("draws"))
+    assert 10 < sum(dict(listed(hot)).values()) <= 50
+
+
 def test_evenly_spread_keys_are_not_hot(crowded_spark):
     assert hot_keys(crowded_spark.range(2000), ["id"], F.count("*").alias("draws")) is None
 

@@ -27,8 +27,9 @@ def plan_text(result, mode: str = "formatted") -> str:
 
 
 @pytest.mark.parametrize("job", SINGLE_PLAN_JOBS)
-def test_plan_has_no_python_no_product_and_no_global_window(job, spark, odd_dir):
-    plan = plan_text(JOBS[job](spark, odd_dir))
+@pytest.mark.parametrize("school", ["odd", "crowded"])
+def test_plan_has_no_python_no_product_and_no_global_window(school, job, schools):
+    plan = plan_text(JOBS[job](*schools[school]))
     assert not re.search("Python|Pandas|Arrow|CartesianProduct|BroadcastNestedLoopJoin", plan)
     assert not re.search(r"windowspecdefinition\((specifiedwindowframe|\w+#\w+ (ASC|DESC))", plan)
 
@@ -52,6 +53,20 @@ def test_filters_columns_and_limits_are_pushed_down(job, expected, spark, odd_di
     assert expected in plan_text(JOBS[job](spark, odd_dir))
 
 
+@pytest.mark.parametrize(
+    "job", "lucky_days lucky_days_coded validate_xp xp_violations prerequisite_violations unlocked_tasks".split()
+)
+def test_the_curriculum_is_broadcast_so_that_no_popular_task_is_shuffled_to_one_place(job, spark, odd_dir):
+    plan = plan_text(JOBS[job](spark, odd_dir), "simple")
+    assert re.search(r"BroadcastExchange.*\n(.*(Project|Filter).*\n)*.*FileScan parquet \[title", plan)
+    assert not re.search(r"hashpartitioning\((coalesce\()?task#\d+, (\)|\d+\))", plan)
+
+
+def test_long_logs_are_narrowed_to_the_tasks_in_question_before_they_are_aggregated(crowded_spark, odd_dir):
+    plan = plan_text(JOBS["passed_two_not_third"](crowded_spark, odd_dir), "simple")
+    assert plan.partition("partial_max(p2p_level")[2].count("LeftSemi") == 2
+
+
 def test_the_record_parser_stays_within_what_the_jvm_optimises(spark, odd_dir):
     code = plan_text(JOBS["null_violations"](spark, odd_dir), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
