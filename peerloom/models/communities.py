@@ -6,84 +6,108 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerloom.functions.columns import exprs
-from peerloom.functions.graphs import name_groups
-from peerloom.functions.scratch import materialize
+from peerloom.functions.graphs import name_groups, with_both_ends
+from peerloom.functions.scratch import drop_table, materialize
 from peerloom.functions.skew import join_spread
 from peerloom.operators.social import between_known_peers
 from peerloom.sources.tables import Tables
 
-# If all nodes moved at once, neighbours would trade places for ever. This share, in 256ths, moves.
-_MOVERS = 192
+# If all nodes moved at once, neighbours would trade places for ever. The first share, in 256ths,
+# moves until that gains nothing, and then the next.
+_MOVERS = (192, 64)
 _FRIENDSHIP_WEIGHT = 2.0
+# A smaller difference between two sums of floating-point numbers is no gain.
+_ROUNDING = 1e-9
 
 
-def find_communities(edges: DataFrame, min_gain: float) -> DataFrame:
+def find_communities(edges: DataFrame, min_gain: float = 0.0, merge: bool = True) -> DataFrame:
     """Give each `node` of a graph with `source`, `target` and `weight` its community's `label`.
 
-    Nodes join the neighbouring community to which they are tied most strongly beyond what its size
-    would lead one to expect, as in the first phase of the Louvain method (Blondel et al., 2008).
-    That allowance keeps a hub from drawing everyone into one community. The search ends when a
-    step improves the modularity by less than `min_gain`.
+    This is the Louvain method (Blondel et al., 2008). Nodes join the neighbouring community to which
+    they are tied most strongly beyond what its size would lead one to expect, which keeps a hub from
+    drawing everyone in. With `merge`, communities then move as wholes in the same way, level by
+    level. Each search ends when no step raises the modularity by more than `min_gain`.
     """
     # A weightless loop makes a node's own community one of its options.
-    ties = materialize(
+    ties = _summed(
         edges.selectExpr(
             """stack(4, source, target, weight, target, source, weight,
                         source, source, 0D, target, target, 0D) AS (node, neighbour, weight)"""
         )
-        .groupBy("node", "neighbour")
-        .agg(F.expr("sum(weight) AS weight"))
     )
     total = ties.agg(F.sum("weight")).first()[0]
     if not total:
         return ties.selectExpr("node", "node AS label").distinct()
 
     # To begin with, each node follows its strongest tie, and two that choose each other agree.
-    members = best = materialize(
-        ties.groupBy("node").agg(
-            *exprs(
-                "least(node, max_by(neighbour, struct(weight, xxhash64(neighbour)))) AS label",
-                "sum(weight) AS strength",
-            )
-        )
-    )
-    best_modularity = -1.0
+    strongest = "least(node, max_by(neighbour, struct(weight, xxhash64(neighbour))))"
+    labels = level = _settle(ties, strongest, total, min_gain)[0]
+    while merge:
+        between = with_both_ends(ties.toDF("source", "target", "weight"), level, "label")
+        ties = _summed(between.selectExpr("source_label AS node", "target_label AS neighbour", "weight"), ties)
+        level, merge = _settle(ties, "any_value(node)", total, min_gain)
+        if merge:
+            merged = join_spread(labels, level.toDF("label", "merged"), ["label"])
+            labels = materialize(merged.selectExpr("node", "merged AS label"), replacing=labels)
+    return labels
+
+
+def _summed(ties: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+    return materialize(ties.groupBy("node", "neighbour").agg(F.expr("sum(weight) AS weight")), replacing)
+
+
+def _settle(ties: DataFrame, first_label: str, total: float, min_gain: float) -> tuple[DataFrame, bool]:
+    """Each `node` with its `label` once moves gain nothing more, and whether any did."""
+    trial = ties.groupBy("node").agg(*exprs(f"{first_label} AS label", "sum(weight) AS strength"))
+    best, best_modularity, gains, shares = None, -1.0, 0, list(_MOVERS)
     for step in count():
-        moved = materialize(_move(ties, members, total, step))
-        modularity = moved.agg(F.sum("fit_before")).first()[0] / total
-        gain = modularity - best_modularity
-        if gain > 0:
-            best, best_modularity = members, modularity
-        if gain < min_gain:
-            return best.select("node", "label")
-        members = moved.drop("fit_before")
-
-
-def _move(ties: DataFrame, members: DataFrame, total: float, step: int) -> DataFrame:
-    """The members after one step. `fit_before` sums to the modularity before it, times `total`."""
+        assessed = materialize(_assess(ties, trial, total))
+        modularity, restless = assessed.selectExpr(f"sum(fit) / {total}D", "count_if(wish <> label)").first()
+        if modularity > best_modularity + min_gain + _ROUNDING:
+            drop_table(best)
+            best, best_modularity, gains = assessed, modularity, gains + 1
+            shares = shares if restless else []
+        else:
+            drop_table(assessed)
+            del shares[0]
+        if not shares:
+            return best.select("node", "label"), gains > 1
+        moves = f"xxhash64(node, {step}) & 255 < {shares[0]}"
+        trial = best.selectExpr("node", f"IF({moves}, wish, label) AS label", "strength")
+
+
+def _assess(ties: DataFrame, members: DataFrame, total: float) -> DataFrame:
+    """Add each member's `wish`, the label that suits it best. `fit` sums to the modularity times `total`."""
     volumes = members.groupBy("label").agg(F.expr("sum(strength) AS volume"))
     placed = join_spread(members, volumes, ["label"]).selectExpr("node AS neighbour", "label", "volume")
     options = (
         join_spread(ties, placed, ["neighbour"])
         .groupBy("node", "label")
-        .agg(*exprs("sum(weight) AS pull", "max(volume) AS volume", "bool_or(node = neighbour) AS own"))
+        .agg(
+            *exprs(
+                "sum(weight) AS weight",
+                "sum(IF(node = neighbour, 0, weight)) AS pull",
+                "max(volume) AS volume",
+                "bool_or(node = neighbour) AS own",
+            )
+        )
     )
     appeal = f"pull - strength * (volume - IF(own, strength, 0)) / {total}D"
-    may_move = f"xxhash64(node, {step}) & 255 < {_MOVERS}"
     return (
-        join_spread(options.where(f"own OR {may_move}"), members.drop("label"), ["node"], gauge=ties)
+        join_spread(options, members.drop("label"), ["node"], gauge=ties)
         .groupBy("node")
         .agg(
             *exprs(
-                f"max_by(label, struct(float({appeal}), own, label)) AS label",
+                "max(IF(own, label, NULL)) AS label",
+                f"max_by(label, struct(float({appeal}), own, label)) AS wish",
                 "max(strength) AS strength",
-                f"sum(IF(own, pull - strength * volume / {total}D, 0)) AS fit_before",
+                f"sum(IF(own, weight - strength * volume / {total}D, 0)) AS fit",
             )
         )
     )
 
 
-def study_communities(tables: Tables, min_gain: float = 0.01) -> DataFrame:
+def study_communities(tables: Tables, min_gain: float = 0.0) -> DataFrame:
     """Each peer's study group, named after its lowest nickname, and the group's size.
 
     Two peers are tied by being friends and by reviewing each other, the latter with diminishing

@@ -3,13 +3,9 @@
 A review passes with the chance `1 / (1 + exp(-s))`, where `s` sums the effects of its peer, task
 and reviewer. The effects minimise the negative log-likelihood plus half the sum of their squares.
 
-There is an effect for every peer, so the model is kept in a table and improved by joins. Where it
-is small enough to broadcast, Spark ML first brings it close, and the joins only confirm the fit.
+There is an effect for every peer, so the model is kept in a table and improved by joins.
 """
 
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,15 +17,12 @@ from peerloom.operators.outcomes import OPEN, PASSED, reviews
 from peerloom.sources.tables import Tables
 
 _ROLES = ("peer", "task", "reviewer")
-_BROADCAST_EFFECTS = 500_000
 _MAX_STEPS = 500
 # Each effect is known by a term: its role, a colon and its name.
 _EACH_TERM = f"explode(array({', '.join(_ROLES)})) AS term"
 
 
-def fit_review_effects(
-    tables: Tables, tolerance: float = 0.02, broadcast_effects: int = _BROADCAST_EFFECTS
-) -> DataFrame:
+def fit_review_effects(tables: Tables, tolerance: float = 0.02) -> DataFrame:
     """The `effect` and number of `reviews` of each `role` and `name`.
 
     Fitting ends when no effect has a gradient above `tolerance`. As the penalty alone has a
@@ -42,10 +35,7 @@ def fit_review_effects(
         .groupBy(*exprs(*[f"'{role}:' || {role} AS {role}" for role in _ROLES]), "label")
         .agg(F.expr("count(*) AS reviews"))
     )
-    model = cells.selectExpr(_EACH_TERM, "0D AS effect").distinct()
-    if 0 < (size := model.count()) <= broadcast_effects:
-        model = _fit_by_broadcast(cells, size)
-    model, assessed = model.withColumn("last_step", F.lit(0.0)), None
+    model, assessed = cells.selectExpr(_EACH_TERM, "0D AS effect", "0D AS last_step").distinct(), None
     for _ in range(_MAX_STEPS):
         assessed = materialize(_with_gradients(cells, model), replacing=assessed)
         if assessed.where(F.abs("gradient") > tolerance).isEmpty():
@@ -59,21 +49,6 @@ def fit_review_effects(
     raise ArithmeticError(f"The effects did not settle within {_MAX_STEPS} steps")
 
 
-def _fit_by_broadcast(cells: DataFrame, size: int) -> DataFrame:
-    examples = cells.withColumn("terms", F.array(*_ROLES))
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=size).fit(examples)
-    fit = LogisticRegression(
-        weightCol="reviews",
-        regParam=1 / cells.agg(F.sum("reviews")).first()[0],
-        fitIntercept=False,
-        standardization=False,
-        tol=1e-9,
-        maxIter=_MAX_STEPS,
-    ).fit(encoder.transform(examples))
-    effects = pa.table({"term": encoder.vocabulary, "effect": fit.coefficients.toArray()})
-    return cells.sparkSession.createDataFrame(effects)
-
-
 def _with_model(cells: DataFrame, model: DataFrame, *columns: str) -> DataFrame:
     """The cells with `columns` of each role's effect, and the loss's `slope` and `curvature`."""
     joined = cells

@@ -1,5 +1,7 @@
 """Group peers by their campus habits."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,6 +13,8 @@ from peerloom.schema import ENTRY
 from peerloom.sources.tables import Tables
 
 HABITS = ("arrival_hour", "span_hours", "reentry_rate")
+_MAX_STEPS = 300
+_log = logging.getLogger(__name__)
 
 
 def campus_habits(tables: Tables, min_days: int) -> DataFrame:
@@ -50,7 +54,9 @@ def attendance_segments(tables: Tables, groups: int, min_days: int) -> DataFrame
         return habits.withColumn("segment", F.lit(0))
     standardised = [(F.col(name) - mean) / (spread or 1.0) for name, (mean, spread) in zip(HABITS, scales)]
     points = habits.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=groups, seed=1, maxIter=100, tol=1e-3).fit(points)
+    model = KMeans(k=groups, seed=1, maxIter=_MAX_STEPS, tol=1e-3).fit(points)
+    if model.summary.numIter >= _MAX_STEPS:
+        _log.warning("The segments were still moving after %d steps", _MAX_STEPS)
     arrivals = [centre[0] for centre in model.clusterCenters()]
     by_arrival = sorted(range(len(arrivals)), key=arrivals.__getitem__)
     segment = F.array_position(F.lit(by_arrival), F.col("prediction")) - 1

@@ -17,11 +17,9 @@ from peerloom.sources.tables import Tables
 _RETURN_WEIGHT = 0.1
 # A community's habits are discounted as if it had this many more members who share none of them.
 _PRIOR_MEMBERS = 10
-# Rough communities serve suggestions as well as polished ones.
-_MIN_MODULARITY_GAIN = 0.08
 
 
-def learn_reviewer_suggestions(tables: Tables, before: dt.date, per_peer: int) -> DataFrame:
+def learn_reviewer_suggestions(tables: Tables, before: dt.date, per_peer: int, min_gain: float = 0.0) -> DataFrame:
     """The best `per_peer` reviewers that each peer has not had, going by the checks `before` a day.
 
     A candidate's score adds three signals: the share of all peers whom they reviewed, the share of
@@ -35,7 +33,8 @@ def learn_reviewer_suggestions(tables: Tables, before: dt.date, per_peer: int) -
         .groupBy("peer", F.expr("checking_peer AS reviewer"))
         .agg(F.expr("double(count(*)) AS weight"))
     )
-    communities = find_communities(known.toDF("source", "target", "weight"), _MIN_MODULARITY_GAIN)
+    # Merged communities would be too large to say anything about one peer.
+    communities = find_communities(known.toDF("source", "target", "weight"), min_gain, merge=False)
     peers = materialize(
         known.groupBy("peer")
         .agg((F.count("*") + 1 + per_peer).alias("depth"))

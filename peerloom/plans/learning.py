@@ -27,10 +27,13 @@ def fit_review_effects(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def learn_reviewer_suggestions(
-    spark: SparkSession, source: Source, before: dt.date = HELD_OUT_FROM, per_peer: int = 5
+    spark: SparkSession, source: Source, before: dt.date = HELD_OUT_FROM, per_peer: int = 5, min_gain: float = 0.0
 ) -> DataFrame:
-    """The new reviewers who would suit each peer best."""
-    return suggestions.learn_reviewer_suggestions(open_tables(spark, source), before, per_peer)
+    """The new reviewers who would suit each peer best.
+
+    `min_gain` is the tolerance of the search for communities, as in `study_communities`.
+    """
+    return suggestions.learn_reviewer_suggestions(open_tables(spark, source), before, per_peer, min_gain)
 
 
 def attendance_segments(spark: SparkSession, source: Source, groups: int = 4, min_days: int = 5) -> DataFrame:
@@ -38,6 +41,10 @@ def attendance_segments(spark: SparkSession, source: Source, groups: int = 4, mi
     return segments.attendance_segments(open_tables(spark, source), groups, min_days)
 
 
-def study_communities(spark: SparkSession, source: Source) -> DataFrame:
-    """The school split into close-knit groups by friendships and reviews."""
-    return communities.study_communities(open_tables(spark, source))
+def study_communities(spark: SparkSession, source: Source, min_gain: float = 0.0) -> DataFrame:
+    """The school split into close-knit groups by friendships and reviews.
+
+    The search goes on while a step raises the modularity by more than `min_gain`. A value such as
+    0.01 gives rougher groups in a fraction of the steps.
+    """
+    return communities.study_communities(open_tables(spark, source), min_gain)

@@ -11,6 +11,7 @@ import pytest
 from peerloom import open_tables
 from peerloom.models import review_effects
 from peerloom.operators.outcomes_sql import CHECK_OUTCOMES, REVIEWS
+from peerloom.models.communities import find_communities
 from peerloom.plans import learning
 from tests.support import bag, listed, query, write_school
 
@@ -105,8 +106,7 @@ def exact_effects(folder: str) -> dict[tuple[str, str], tuple[int, float]]:
 @pytest.mark.parametrize("school", SCHOOLS)
 def test_review_effects_are_near_the_exact_minimum(school, schools):
     session, folder = schools[school]
-    by_joins_alone = {"broadcast_effects": 0} if school == "crowded" else {}
-    rows = listed(review_effects.fit_review_effects(open_tables(session, folder), **by_joins_alone))
+    rows = listed(review_effects.fit_review_effects(open_tables(session, folder)))
     exact = exact_effects(folder)
     assert bag(row[:3] for row in rows) == bag((*term, int(count)) for term, (count, _) in exact.items())
     assert all(abs(effect - exact[role, name][1]) <= 0.05 for role, name, _, effect in rows)
@@ -182,3 +182,13 @@ def test_a_hub_does_not_merge_planted_groups(spark, tmp_path):
     assert {peer: community for peer, community, _ in rows if peer != "hub"} == {
         peer: group[0] for group in [*groups, ["alone"]] for peer in group
     }
+
+
+def test_tight_pairs_are_merged_into_the_groups_that_they_form(spark):
+    within = [
+        (a, b, 5.0 if a // 2 == b // 2 else 1.0) for a, b in itertools.combinations(range(30), 2) if a // 6 == b // 6
+    ]
+    edges = spark.createDataFrame(within, "source long, target long, weight double")
+    for merge, size in [(False, 2), (True, 6)]:
+        labels = dict(listed(find_communities(edges, merge=merge)))
+        assert all((labels[a] == labels[b]) == (a // size == b // size) for a in range(30) for b in range(30))
