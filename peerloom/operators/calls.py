@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerloom.functions.columns import exprs, union_all
-from peerloom.functions.ordered import greatest, latest, look_back
+from peerloom.functions.ordered import Slicing, greatest, latest, look_back
 from peerloom.functions.scratch import shared
 from peerloom.functions.skew import join_spread
 from peerloom.operators.outcomes import (
@@ -81,11 +81,12 @@ def follow_reviews(calls: DataFrame, identity: str) -> DataFrame:
     and a verdict leaves it closed, so the call just before is all that a call depends on.
     """
     calls = shared(calls)
-    assessed = look_back(calls, SLOT, ["seq"], gauge=calls, was_open=latest("state = 'Start'")).selectExpr(
+    by_slot = Slicing(calls, SLOT, ["seq"])
+    assessed = by_slot.look_back(calls, was_open=latest("state = 'Start'")).selectExpr(
         "*", "(state = 'Start') <> (was_open IS TRUE) AS accepted"
     )
     opens = f"IF(accepted AND state = 'Start', {identity}, NULL)"
-    return look_back(assessed, SLOT, ["seq"], gauge=calls, review=latest(opens)).withColumn(
+    return by_slot.look_back(assessed, review=latest(opens)).withColumn(
         "review", F.expr(f"coalesce({opens}, review)")
     )
 
@@ -210,16 +211,20 @@ def decide_award_calls(
 ) -> DataFrame:
     """Decide `xp` calls as `validate_xp` does, by each check's outcome at the moment of the call.
 
-    That outcome comes from the stored rows and any earlier decided `event_calls`.
+    That outcome comes from the stored rows and any earlier decided `event_calls`. The checks which
+    those create are known from then on.
     """
     is_valid = F.expr("check_id IS NOT NULL AND xp_amount IS NOT NULL")
     valid = calls.where(is_valid)
     timeline = [valid, award_limits(_history_of(tables, valid.select("check_id")))]
     if event_calls is not None:
         timeline.append(
-            event_calls.where("status = 'accepted'").selectExpr(
+            event_calls.where("status = 'accepted'")
+            .join(tables.tasks.selectExpr("title AS task", "max_xp"), "task", "left")
+            .selectExpr(
                 "attached_to AS check_id",
                 "seq",
+                f"IF({STARTS_REVIEW}, max_xp, NULL) AS max_xp",
                 f"IF(kind = 'p2p', {LEVEL_OF_STATE}, NULL) AS p2p_level",
                 f"IF(kind = 'verter', {LEVEL_OF_STATE}, NULL) AS verter_level",
             )

@@ -10,6 +10,8 @@ from peerloom.operators.outcomes import reviews
 from peerloom.sources.tables import Tables
 
 PAIR = ["checking_peer", "checked_peer"]
+# A Start that was paid for, and whose place a late one has taken since.
+WITHDRAWN = "Withdrawn"
 
 
 def apply_point_transfers(ledger: DataFrame, events: DataFrame, coded: bool = False) -> DataFrame:
@@ -18,8 +20,9 @@ def apply_point_transfers(ledger: DataFrame, events: DataFrame, coded: bool = Fa
     `events` has `checking_peer`, `peer`, `state` and `new_id`, an unused ledger id that rises with
     time. Stored rows keep their `id`, also given as `stored_id`; `action` tells what happened to
     each row. With `coded`, a verdict that is the first to name a pair also opens it with a point.
+    An event in the state `WITHDRAWN` offsets one Start of its pair.
     """
-    starts = "count_if(state = 'Start')"
+    starts = f"count_if(state = 'Start') - count_if(state = '{WITHDRAWN}')"
     opening = f"{starts} + int(min_by(state <> 'Start', new_id))" if coded else starts
     transfers = shared(
         events.groupBy("checking_peer", F.expr("peer AS checked_peer"))

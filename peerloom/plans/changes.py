@@ -5,26 +5,28 @@ skips those calls, and a run that was stopped has published nothing, so each tak
 Pass the source as the target to change a data set in place. `call_log` names a Parquet file or
 folder of calls to use instead of the source's own. With `strict`, one rejected call raises an error
 and nothing is published.
+
+A call may arrive after calls with a higher `seq` were applied. Those of the same peer and task are
+then decided again together with it, and their rows are corrected. Rows that stay keep their ids.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerloom.functions.columns import union_all
 from peerloom.functions.ordered import number_rows
 from peerloom.functions.scratch import materialize
+from peerloom.functions.skew import join_spread
 from peerloom.operators import calls as rules
-from peerloom.operators import ledger
+from peerloom.operators import late_calls, ledger
 from peerloom.schema import CHECK_STATES, FEEDS, STORED
 from peerloom.sources.dataset import Change, Dataset, appended, open_tables, replaced, upserted
 from peerloom.sources.tables import Tables
 
 ACCEPTED_CALLS, REJECTED_CALLS, PAID_CALLS = "accepted_calls", "rejected_calls", "paid_calls"
-_LEDGER = "transferred_points"
-# New ids follow `seq` and have its gaps, unless it leaves more numbers than this unused per call.
-_WIDEST_AVERAGE_GAP = 1000
+_LEDGER, _DISTURBED = "transferred_points", "disturbed_attempts"
 
 
 class RejectedCallsError(ValueError):
@@ -39,65 +41,106 @@ def _unseen(calls: DataFrame, journals: list[DataFrame]) -> DataFrame:
     return calls.join(union_all(journals), "seq", "left_anti") if journals else calls
 
 
-def _id_sources(tables: Tables, kinds: Sequence[str]) -> dict[str, DataFrame]:
-    """For each table that these kinds of call add to, the ids that new ones must be above."""
-    sources = {kind: tables[kind].select("id") for kind in kinds}
-    if "p2p" in kinds:
-        # A new check must not adopt log rows that name a check which was never stored.
-        named = [tables[log].selectExpr("check_id AS id") for log in kinds]
-        sources["checks"] = union_all([tables.checks.select("id"), *named])
-        sources[_LEDGER] = tables.transferred_points.select("id")
-    return sources
-
-
-def _with_new_ids(batch: DataFrame, id_sources: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[str, str]]:
-    """Prepare a batch, and give SQL over it for an unused id of each table that rises with `seq`."""
-    bounds = (
-        union_all([batch.select("seq"), *(ids.toDF(table) for table, ids in id_sources.items())])
-        .selectExpr(
-            "count(seq) AS calls",
-            "coalesce(min(seq), 0) AS first",
-            "coalesce(max(seq), 0) AS last",
-            *[f"coalesce(max({table}), 0) AS {table}" for table in id_sources],
-        )
-        .first()
-    )
-    if bounds["last"] - bounds["first"] > _WIDEST_AVERAGE_GAP * bounds["calls"]:
-        batch = number_rows(batch, ["seq"], "step")
-    else:
-        batch = batch.withColumn("step", F.col("seq") - bounds["first"] + 1)
-    return batch, {table: f"{bounds[table]}L + step" for table in id_sources}
+def _highest_ids(dataset: Dataset, names: Collection[str]) -> dict[str, int]:
+    """For each table, the id that new ones must be above."""
+    ids = [dataset.read(name).selectExpr(f"id AS {name}") for name in names]
+    if "checks" in names:
+        # A new check must not adopt rows that name a check which was never stored.
+        ids += [log.selectExpr("check_id AS checks") for log in _journals(dataset, *rules.KINDS)]
+    return union_all(ids).selectExpr(*[f"coalesce(max({name}), 0) AS {name}" for name in names]).first().asDict()
+
+
+def _new_id(highest: int) -> Column:
+    """An unused id for a call with its `step`, its number in the batch."""
+    return F.col("step") + highest
+
 
+def _reopen(dataset: Dataset, unseen: DataFrame, wanted: Column) -> tuple[DataFrame | None, list[Change]]:
+    """The applied calls that late ones among the `unseen` can affect, if any, and the change that notes it."""
+    if not dataset.has(ACCEPTED_CALLS):
+        return None, []
+    tables, journal = dataset.tables(), union_all(_journals(dataset, ACCEPTED_CALLS, REJECTED_CALLS))
+    earlier = dataset.read(_DISTURBED) if dataset.has(_DISTURBED) else None
+    attempts = materialize(late_calls.disturbed_attempts(tables, unseen, journal, wanted, earlier))
+    if attempts.isEmpty():
+        return None, []
+    return materialize(late_calls.calls_to_reopen(tables, journal, attempts)), [appended(_DISTURBED, attempts)]
 
-def _decide(dataset: Dataset, batch: DataFrame, new_id: Mapping[str, str], coded: bool) -> DataFrame:
-    """Decide the kinds that have a `new_id` in turn; each sees the calls of the kinds before it."""
-    tables, decided = dataset.tables(), None
+
+def _decide(
+    tables: Tables, batch: DataFrame, highest: Mapping[str, int], unknowable: DataFrame | None, coded: bool
+) -> DataFrame:
+    """Decide the kinds that have a `highest` id in turn; each sees the calls of the kinds before it.
+
+    While deciding, the check of a reopened Start has a new id like any other, so that all rank by
+    `seq`. Afterwards it gets its earlier id back.
+    """
+    decided = renumbered = None
+    if "earlier_check" in batch.columns:
+        renumbered = batch.select("earlier_check", _new_id(highest["checks"])).dropna()
 
     def including(more: DataFrame) -> DataFrame:
         return materialize(more) if decided is None else union_all([decided, materialize(more)])
 
-    if "p2p" in new_id:
-        calls = batch.where("kind = 'p2p'").selectExpr("*", f"{new_id['checks']} AS new_check_id")
+    if "p2p" in highest:
+        calls = batch.where("kind = 'p2p'").withColumn("new_check_id", _new_id(highest["checks"]))
         decided = including(rules.decide_review_calls(tables, calls, coded))
-    if "verter" in new_id:
+    if "verter" in highest:
         decided = including(rules.decide_test_calls(tables, batch.where("kind = 'verter'"), decided, coded))
-    if "xp" in new_id:
-        if "p2p" in new_id and dataset.has(ACCEPTED_CALLS):
-            # Whoever wrote the log could not know the ids of the checks that it creates. An award
-            # must not hit one by chance just because the replay was resumed in between.
-            created = dataset.read(ACCEPTED_CALLS).where(rules.STARTS_REVIEW).selectExpr("attached_to AS id")
-            tables = tables.including(checks=tables.checks.join(created, "id", "left_anti"))
-        decided = including(rules.decide_award_calls(tables, batch.where("kind = 'xp'"), decided, coded))
+    if "xp" in highest:
+        calls = batch.where("kind = 'xp'").withColumn("named_check", F.col("check_id"))
+        if "p2p" in highest:
+            calls = _aim_awards(calls, highest["checks"], unknowable, renumbered)
+        awards = rules.decide_award_calls(tables, calls, decided, coded)
+        decided = including(awards.withColumn("check_id", F.col("named_check")))
+    if renumbered is not None:
+        restored = join_spread(decided, renumbered.toDF("kept_id", "attached_to"), ["attached_to"], "left")
+        decided = materialize(restored.withColumn("attached_to", F.coalesce("kept_id", "attached_to")))
     unknown = batch.where(f"kind NOT IN {rules.KINDS}").withColumn("status", F.lit("invalid"))
     return union_all([decided, unknown])
 
 
-def _payments(dataset: Dataset, events: DataFrame, new_id: str, coded: bool) -> tuple[DataFrame, list[Change]]:
-    """The ledger after the review events not paid for yet, and the changes that record it."""
-    events = _unseen(events, _journals(dataset, PAID_CALLS)).withColumn("new_id", F.expr(new_id))
-    merged = ledger.apply_point_transfers(dataset.read(_LEDGER), events, coded)
+def _aim_awards(
+    awards: DataFrame, highest: int, unknowable: DataFrame | None, renumbered: DataFrame | None
+) -> DataFrame:
+    """Set each award's `check_id` to the id under which it is to look for its check.
+
+    Whoever wrote a log could not know the ids of the checks that it creates: those above `highest`,
+    and the `unknowable` ones from an earlier run over the same log. An award that names one by chance
+    looks under its own new id, which no check has.
+    """
+    by_chance, check_id = F.col("check_id") > highest, F.col("check_id")
+    if unknowable is not None:
+        awards = join_spread(awards, unknowable.withColumn("unknowable", F.lit(True)), ["check_id"], "left")
+        by_chance |= F.col("unknowable") & F.col("arrived")
+    if renumbered is not None:
+        awards = join_spread(awards, renumbered.toDF("check_id", "for_now"), ["check_id"], "left")
+        check_id = F.coalesce("for_now", "check_id")
+    return awards.withColumn("check_id", F.when(by_chance, _new_id(highest)).otherwise(check_id))
+
+
+def _payments(
+    dataset: Dataset, events: DataFrame, highest: int, coded: bool, rejected: DataFrame | None = None
+) -> tuple[DataFrame, list[Change]]:
+    """The ledger after the review events not paid for yet, and the changes that record it.
+
+    What was paid for a Start that is now `rejected` counts towards the one that took its place.
+    """
+    due = events = _unseen(events, _journals(dataset, PAID_CALLS))
+    withdrawn = None
+    if rejected is not None:
+        displaced = rejected.where("earlier_check IS NOT NULL").withColumn("state", F.lit(ledger.WITHDRAWN))
+        events, withdrawn = due.unionByName(displaced), displaced.select("seq")
+    merged = ledger.apply_point_transfers(dataset.read(_LEDGER), events.withColumn("new_id", _new_id(highest)), coded)
     changed = merged.where("action <> 'unchanged'").select(STORED[_LEDGER].columns)
-    return merged, [upserted(_LEDGER, changed, ["id"]), appended(PAID_CALLS, events.select("seq"))]
+    return merged, [upserted(_LEDGER, changed, ["id"]), appended(PAID_CALLS, due.select("seq"), withdrawn)]
+
+
+def _without(tables: Tables, ids: Mapping[str, DataFrame]) -> Tables:
+    def remaining(name: str) -> DataFrame:
+        return tables[name].join(ids[name], "id", "left_anti") if name in ids else tables[name]
+
+    return Tables(open_table=remaining)
 
 
 def apply_calls(
@@ -106,33 +149,57 @@ def apply_calls(
     """Apply the calls that the data set has not seen, of one `kind` or of all, and publish it.
 
     Returns the data set's calls of that kind, from this run and earlier ones, with their `status`
-    and `attached_to`. With `strict`, one rejected call raises an error and nothing is published.
+    and `attached_to`. With `strict`, one rejected new call raises an error and nothing is published.
     """
-    kinds = [kind] if kind else rules.KINDS
+    kinds = {kind} if kind else set(rules.KINDS)
     wanted = F.col("kind") == kind if kind else F.lit(True)
-    each_once = calls.where(wanted).dropDuplicates(["seq"])
-    unseen = materialize(_unseen(each_once, _journals(dataset, ACCEPTED_CALLS, REJECTED_CALLS)))
-    batch, new_id = _with_new_ids(unseen, _id_sources(dataset.tables(), kinds))
-    decided = _decide(dataset, batch, new_id, coded)
-    accepted, rejected = decided.where("status = 'accepted'"), decided.where("status <> 'accepted'")
-    if strict and (first := rejected.orderBy("seq").select("seq", "status").first()):
+    each_once = calls.where(wanted).dropDuplicates(["seq"]).withColumn("arrived", F.lit(True))
+    batch = materialize(_unseen(each_once, _journals(dataset, ACCEPTED_CALLS, REJECTED_CALLS)))
+
+    # Test and award calls do not depend on others of their kind, so on their own none is ever late.
+    reopened, changes = _reopen(dataset, batch, wanted) if "p2p" in kinds else (None, [])
+    withdrawn, unknowable = {}, None
+    if reopened is not None:
+        kinds |= {row.kind for row in reopened.select("kind").distinct().collect()}
+        batch, withdrawn = union_all([batch, reopened]), late_calls.withdrawn_ids(reopened)
+    if kind is None and dataset.has(ACCEPTED_CALLS):
+        own_starts = dataset.read(ACCEPTED_CALLS).where(rules.STARTS_REVIEW).join(each_once, "seq", "left_semi")
+        unknowable = own_starts.selectExpr("attached_to AS check_id")
+
+    highest = _highest_ids(dataset, kinds | ({"checks", _LEDGER} if "p2p" in kinds else set()))
+    batch = number_rows(batch, ["seq"], "step")
+    decided = _decide(_without(dataset.tables(), withdrawn), batch, highest, unknowable, coded)
+    if strict and (first := decided.where("arrived AND status <> 'accepted'").orderBy("seq").first()):
         raise RejectedCallsError(f"Call {first.seq} was rejected as {first.status}")
+    dataset.publish(*_effects(dataset, decided, highest, reopened, coded), *changes)
+    return union_all(_journals(dataset, ACCEPTED_CALLS, REJECTED_CALLS)).where(wanted)
+
 
-    def new_rows(table: str, condition: str) -> Change:
-        ids = {"id": F.expr(new_id[table]), "check_id": F.col("attached_to")}
-        return appended(table, accepted.where(condition).withColumns(ids).select(STORED[table].columns))
+def _effects(
+    dataset: Dataset, decided: DataFrame, highest: Mapping[str, int], reopened: DataFrame | None, coded: bool
+) -> list[Change]:
+    """The rows, points and journal entries of the decided calls, in place of those of the `reopened` ones."""
+    kinds = [kind for kind in rules.KINDS if kind in highest]
+    row_id = F.coalesce(*[F.when(F.col("kind") == kind, _new_id(highest[kind])) for kind in kinds])
+    withdrawn = {}
+    if reopened is not None:
+        row_id = F.coalesce("earlier_row", row_id)
+        entries = dict.fromkeys([ACCEPTED_CALLS, REJECTED_CALLS], reopened.select("seq"))
+        withdrawn = late_calls.withdrawn_ids(reopened) | entries
+    decided = decided.withColumn("row_id", F.when(F.col("status") == "accepted", row_id))
+    accepted, rejected = decided.where("status = 'accepted'"), decided.where("status <> 'accepted'")
 
-    journal = [*FEEDS["check_calls"].columns, "status", "attached_to"]
-    changes = [
-        *(new_rows(table, f"kind = '{table}'") for table in kinds),
-        appended(ACCEPTED_CALLS, accepted.select(journal)),
-        appended(REJECTED_CALLS, rejected.select(journal)),
-    ]
+    journal = [*FEEDS["check_calls"].columns, "status", "attached_to", "row_id"]
+    logged = accepted.withColumns({"id": F.col("row_id"), "check_id": F.col("attached_to")})
+    added = {kind: logged.where(F.col("kind") == kind).select(STORED[kind].columns) for kind in kinds}
+    added |= {ACCEPTED_CALLS: accepted.select(journal), REJECTED_CALLS: rejected.select(journal)}
+    payments = []
     if "p2p" in kinds:
-        _, payments = _payments(dataset, accepted.where("kind = 'p2p'"), new_id[_LEDGER], coded)
-        changes = [*payments, new_rows("checks", rules.STARTS_REVIEW), *changes]
-    dataset.publish(*changes)
-    return union_all(_journals(dataset, ACCEPTED_CALLS, REJECTED_CALLS)).where(wanted)
+        starts = accepted.where(rules.STARTS_REVIEW).withColumn("id", F.col("attached_to"))
+        added["checks"] = starts.select(STORED["checks"].columns)
+        displaced = None if reopened is None else rejected
+        _, payments = _payments(dataset, accepted.where("kind = 'p2p'"), highest[_LEDGER], coded, displaced)
+    return [*payments, *(appended(table, rows, withdrawn.get(table)) for table, rows in added.items())]
 
 
 def _read_log(spark: SparkSession, source: str, call_log: str | None) -> DataFrame:
@@ -215,9 +282,8 @@ def apply_point_transfers(
         .select("seq", "checking_peer", "peer", "state")
         .dropDuplicates(["seq"])
     )
-    batch, new_id = _with_new_ids(materialize(calls), {_LEDGER: tables.transferred_points.select("id")})
-    events = rules.with_known_peers(tables, batch).where("peers_known")
-    merged, changes = _payments(dataset, events, new_id[_LEDGER], coded)
+    events = rules.with_known_peers(tables, number_rows(calls, ["seq"], "step")).where("peers_known")
+    merged, changes = _payments(dataset, events, _highest_ids(dataset, [_LEDGER])[_LEDGER], coded)
     dataset.publish(*changes)
     return merged.select(*ledger.PAIR, "stored_id", "points_amount", "action")
 

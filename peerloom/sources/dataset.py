@@ -35,6 +35,7 @@ class Change:
     keeps_rows: bool
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    withdrawing: DataFrame | None = None
 
 
 def replaced(table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Change:
@@ -42,9 +43,9 @@ def replaced(table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> C
     return Change(table, rows, keeps_rows=False, partition_by=partition_by)
 
 
-def appended(table: str, rows: DataFrame) -> Change:
-    """`rows` are added to the table."""
-    return Change(table, rows, keeps_rows=True)
+def appended(table: str, rows: DataFrame, withdrawing: DataFrame | None = None) -> Change:
+    """`rows` are added to the table, and earlier appended rows that match one of `withdrawing` go."""
+    return Change(table, rows, keeps_rows=True, withdrawing=withdrawing)
 
 
 def upserted(table: str, rows: DataFrame, key: Sequence[str]) -> Change:
@@ -97,6 +98,7 @@ class Dataset:
         if not copy.version and copy.folder.path != original.folder.path:
             resolve = original.folder.resolve
             copy._plain_folder = resolve(original._plain_folder)
+            copy.marks = original.marks
             copy._listings = {
                 name: replace(listing, parts={resolve(part): n for part, n in listing.parts.items()})
                 for name, listing in original._listings.items()
@@ -175,14 +177,26 @@ class Dataset:
         return rows.to(schema)
 
     def _write_change(self, change: Change) -> Listing:
-        part = self._write_part(change.table, change.rows, change.partition_by)
-        earlier = self._listing(change.table, self._listings) if change.keeps_rows else None
+        earlier, rows = self._listing(change.table, self._listings) if change.keeps_rows else None, change.rows
+        if earlier and change.withdrawing is not None:
+            earlier, rows = self._withdraw(earlier, change.withdrawing, rows)
+        part = self._write_part(change.table, rows, change.partition_by)
         if earlier is None:
             schema = change.rows.schema.toNullable().jsonValue()
             return Listing(schema, {part: 0}, list(change.key))
         listing = Listing(earlier.schema, earlier.parts | {part: 1}, list(change.key or earlier.key))
         return self._merge_small_parts(change.table, listing)
 
+    def _withdraw(self, listing: Listing, keys: DataFrame, rows: DataFrame) -> tuple[Listing, DataFrame]:
+        """The listing without the parts that hold one of the `keys`, and `rows` with those parts' other rows."""
+        stored = union_all(
+            self._scan(replace(listing, parts={part: 0})).withColumn("_part", F.lit(part)) for part in listing.parts
+        )
+        touched = [part for (part,) in _having(stored, keys).select("_part").distinct().collect()]
+        staying = stored.where(F.col("_part").isin(touched)).join(keys, keys.columns, "left_anti").drop("_part")
+        untouched = {part: changes for part, changes in listing.parts.items() if part not in touched}
+        return replace(listing, parts=untouched), rows.unionByName(staying)
+
     def _merge_small_parts(self, table: str, listing: Listing) -> Listing:
         parts = list(listing.parts.items())
         kept, newest = dict(parts[:-_PARTS_PER_MERGE]), dict(parts[-_PARTS_PER_MERGE:])

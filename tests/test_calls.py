@@ -1,5 +1,6 @@
 """Applying a log of calls equals handling them one at a time, however the log is divided."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -9,7 +10,18 @@ from peerloom import Dataset, open_tables
 from peerloom.operators.calls import name_checks
 from peerloom.plans import changes
 from peerloom.schema import CHECK_STATES, STORED
-from tests.support import STATEMENTS, bag, listed, query
+from tests.support import STATEMENTS, bag, listed, query, write_school, write_table
+
+DAY = dt.date(2025, 1, 1)
+SMALL_SCHOOL = {"peers": [("ann", DAY), ("bo", DAY)], "tasks": [("A1", None, 100)]}
+
+
+def review_call(seq: int, state: str) -> tuple:
+    return (seq, "p2p", DAY, "ann", "bo", "A1", state, 0, None, None)
+
+
+def award_call(seq: int, check_id: int) -> tuple:
+    return (seq, "xp", DAY, None, None, None, None, None, check_id, 50)
 
 
 class OneAtATime:
@@ -81,10 +93,14 @@ class OneAtATime:
         return "accepted", check
 
 
-@pytest.mark.parametrize("stops", [(), (300, 300)], ids=["in one go", "stopped, rerun and resumed"])
-def test_replay_equals_handling_each_call_in_turn(stops, spark, odd_dir, odd_rows, tmp_path):
-    for last in stops:
-        calls = open_tables(spark, odd_dir).check_calls.where(f"seq <= {last}")
+@pytest.mark.parametrize(
+    ("earlier_runs", "in_order"),
+    [([], True), (["seq <= 300", "seq <= 300"], True), (["seq % 4 = 1", "seq % 7 < 3 AND seq < 900"], False)],
+    ids=["in one go", "stopped, rerun and resumed", "with late calls"],
+)
+def test_replay_equals_handling_each_call_in_turn(earlier_runs, in_order, spark, odd_dir, odd_rows, tmp_path):
+    for run in range(len(earlier_runs)):
+        calls = open_tables(spark, odd_dir).check_calls.where(" OR ".join(earlier_runs[: run + 1]))
         changes.apply_calls(Dataset.branch(spark, odd_dir, tmp_path), calls)
     statuses = listed(changes.replay_calls(spark, odd_dir, tmp_path))
 
@@ -99,11 +115,13 @@ def test_replay_equals_handling_each_call_in_turn(stops, spark, odd_dir, odd_row
     def check_of(key):
         return (0, key) if made_by.get(key) is None else (1, made_by[key])
 
-    assert [(check_of(key), tuple(rest)) for key, *rest in tables["checks"]] == sorted(expected.checks.items())
+    # Ids rise with seq, except that a late call cannot get one below those given out before it came.
+    arranged = list if in_order else sorted
+    assert arranged((check_of(key), tuple(rest)) for key, *rest in tables["checks"]) == sorted(expected.checks.items())
     for log, rows in expected.logs.items():
         stored = len(odd_rows[log])
         assert tables[log][:stored] == sorted(odd_rows[log])
-        assert [(check_of(check), *rest) for _, check, *rest in tables[log][stored:]] == rows[stored:]
+        assert arranged((check_of(check), *rest) for _, check, *rest in tables[log][stored:]) == arranged(rows[stored:])
 
     raised = [(key, *pair, n + expected.points[tuple(pair)]) for key, *pair, n in odd_rows["transferred_points"]]
     new_pairs = expected.points.keys() - {row[1:3] for row in raised}
@@ -114,6 +132,31 @@ def test_replay_equals_handling_each_call_in_turn(stops, spark, odd_dir, odd_row
     assert all(len({row[0] for row in rows}) == len(rows) for rows in tables.values())
 
 
+def test_daily_logs_build_on_each_other_and_a_late_call_moves_no_id(spark, tmp_path):
+    school = write_school(tmp_path / "school", SMALL_SCHOOL)
+
+    def statuses_after(*calls):
+        write_table(log := tmp_path / f"{calls[0][0]}.parquet", "check_calls", calls)
+        decided = changes.replay_calls(spark, school, school, str(log))
+        return {seq: (status, start) for seq, _, status, _, start in listed(decided)}
+
+    found = statuses_after(review_call(10, "Start"), review_call(11, "Success"), award_call(12, 1))[12]
+    assert found == ("unknown_check", None)
+    assert statuses_after(award_call(20, 1), review_call(21, "Start"))[20] == ("accepted", 10)
+    statuses_after(review_call(1, "Start"), review_call(2, "Failure"))
+    assert statuses_after(review_call(30, "Failure")) == {
+        seq: ("accepted", start) for seq, start in [(1, 1), (2, 1), (10, 10), (11, 10), (20, 10), (21, 21), (30, 21)]
+    } | {12: ("unknown_check", None)}
+    assert listed(Dataset(spark, school).read("xp")) == [(1, 1, 50)]
+    assert listed(Dataset(spark, school).read("transferred_points")) == [(1, "bo", "ann", 3)]
+
+
+def test_a_new_check_adopts_no_orphan_rows(spark, tmp_path):
+    orphans = {"verter": [(1, 1, "Failure", 0)], "xp": [(1, 2, 99)], "check_calls": [review_call(10**15, "Start")]}
+    changes.add_p2p_events(spark, write_school(tmp_path, SMALL_SCHOOL | orphans), tmp_path)
+    assert listed(Dataset(spark, tmp_path).read("checks")) == [(3, "ann", "A1", DAY)]
+
+
 def test_ids_stay_in_range_when_seq_spans_all_64_bits(spark, odd_dir, tmp_path):
     dataset = Dataset.branch(spark, odd_dir, tmp_path)
     calls = dataset.read("check_calls").withColumn("seq", (F.col("seq") - 750) * 10**16)
