@@ -12,11 +12,12 @@ from peerloom.functions.ordered import number_rows
 from peerloom.functions.scratch import materialize
 from peerloom.functions.skew import join_spread
 from peerloom.operators.constraints import ROW, delivered_keys, delivered_links, stored_among
-from peerloom.schema import STORED, Table
-from peerloom.sources.records import typed_rows
+from peerloom.schema import STORED, Field, Table
+from peerloom.sources.records import by_field, typed_rows
 from peerloom.sources.tables import Tables
 
 FILE = ["file_name", "table_name"]
+_WHOLE_FILE = f"struct({', '.join(FILE)})"
 
 
 def _dependencies(tables: Tables, records: DataFrame, unit: str) -> DataFrame:
@@ -28,8 +29,8 @@ def _dependencies(tables: Tables, records: DataFrame, unit: str) -> DataFrame:
     records = records.selectExpr("line_id", "table_name", "cells", f"{unit} AS unit")
     mentions = (
         delivered_keys(records)
-        .selectExpr(*ROW, "line_id", "unit", "true AS own")
-        .union(delivered_links(records).selectExpr("parent", "value", "line_id", "unit", "false"))
+        .selectExpr(*ROW, "line_id", "unit", "true AS own", "NULL AS column_name")
+        .union(delivered_links(records).selectExpr("parent", "value", "line_id", "unit", "false", "column_name"))
     )
     # Only the first record with a key can be accepted, so only it can serve as a parent.
     owner = "IF(own, line_id, NULL)"
@@ -41,13 +42,12 @@ def _dependencies(tables: Tables, records: DataFrame, unit: str) -> DataFrame:
     return materialize(
         join_spread(mentions, named.join(stored_among(tables, named), ROW, "left"), ROW)
         .where("IF(own, stored OR first_line_id < line_id, stored IS NULL)")
-        .selectExpr("line_id", "unit", "own AS repeats_key", "IF(own, NULL, needs) AS needs")
+        .selectExpr("line_id", "unit", "column_name", "own AS repeats_key", "IF(own, NULL, needs) AS needs")
     )
 
 
-def _screen(tables: Tables, records: DataFrame, unit: str) -> tuple[DataFrame, DataFrame]:
+def _screen(records: DataFrame, dependencies: DataFrame, unit: str) -> tuple[DataFrame, DataFrame]:
     """The records with 'repeated_key' among their faults, and the units that cannot be accepted."""
-    dependencies = _dependencies(tables, records, unit)
     faulty = records.where("fault IS NOT NULL").selectExpr(f"{unit} AS node")
     hopeless = dependencies.where("needs IS NULL").select("unit")
     needs = dependencies.where("needs <> unit").selectExpr("unit AS source", "needs AS target")
@@ -63,7 +63,7 @@ def screen_records(tables: Tables, records: DataFrame) -> DataFrame:
 
     A parent may come later or in another file, and rejection passes to children at any depth.
     """
-    faulted, refused = _screen(tables, records, "line_id")
+    faulted, refused = _screen(records, _dependencies(tables, records, "line_id"), "line_id")
     return (
         faulted.join(refused.selectExpr("node AS line_id", "true AS refused"), "line_id", "left")
         .withColumn("status", F.expr("coalesce(fault, IF(refused, 'missing_parent', 'accepted'))"))
@@ -76,7 +76,7 @@ def screen_files(tables: Tables, lines: DataFrame, records: DataFrame) -> DataFr
 
     One bad record refuses its whole file, and with it every file that depends on that one.
     """
-    faulted, refused = _screen(tables, records, f"struct({', '.join(FILE)})")
+    faulted, refused = _screen(records, _dependencies(tables, records, _WHOLE_FILE), _WHOLE_FILE)
     evidence = [
         faulted.select(*FILE, "line_id", "fault"),
         lines.where("line_no = 1").select(*FILE),
@@ -97,6 +97,38 @@ def screen_files(tables: Tables, lines: DataFrame, records: DataFrame) -> DataFr
     )
 
 
+def first_faults(tables: Tables, records: DataFrame) -> DataFrame:
+    """For each file that `screen_files` refuses: the record at fault, the `reason` and the leftmost such column.
+
+    That is its first bad record, or without any the first whose parent is neither stored, nor in a
+    file that loads, nor in its own file.
+    """
+    dependencies = _dependencies(tables, records, _WHOLE_FILE)
+    faulted, refused = _screen(records, dependencies, _WHOLE_FILE)
+    unmet = (
+        join_spread(dependencies, refused.selectExpr("node AS needs", "true AS refused"), ["needs"], "left")
+        .where("NOT repeats_key AND (needs IS NULL OR (refused AND needs <> unit))")
+        .groupBy("line_id")
+        .agg(F.expr("collect_set(column_name) AS unmet"))
+    )
+
+    def name_if_at_fault(position: int, field: Field) -> str:
+        tests = [f"fault IS NULL AND array_contains(unmet, '{field.name}')"]
+        tests += [f"fault = 'null_value' AND cells[{position}] IS NULL"] * field.required
+        tests += ["fault = 'bad_state'"] * bool(field.allowed) + ["fault = 'repeated_key'"] * (position == 0)
+        return f"IF({' OR '.join(tests)}, '{field.name}', NULL)"
+
+    finding = f"""struct(line_id, line_no, coalesce(reason, fault, 'missing_parent') AS reason,
+        coalesce(bad_column, get(array_compact({by_field(name_if_at_fault)}), 0)) AS column_name, line)"""
+    return (
+        faulted.join(unmet, "line_id", "left")
+        .where("fault IS NOT NULL OR unmet IS NOT NULL")
+        .groupBy(*FILE)
+        .agg(F.expr(f"min_by({finding}, struct(fault IS NULL, line_no, line_id)) AS first"))
+        .select(*FILE, "first.*")
+    )
+
+
 def screen_for_append(tables: Tables, table: Table, records: DataFrame) -> DataFrame:
     """A table's records with its typed columns and a `status`, for rows that are to get new keys.
 

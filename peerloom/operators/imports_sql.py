@@ -34,14 +34,39 @@ SELECT line_id, table_name,
 FROM screened
 """
 
-IMPORT_CSV = f"""
-WITH RECURSIVE {_SCREENED},
+_REFUSED_FILES = f"""{_SCREENED},
 refused(file_name, table_name) AS (
     FROM (SELECT file_name, table_name FROM needs WHERE parent_line IS NULL
           UNION SELECT file_name, table_name FROM screened WHERE fault IS NOT NULL)
     UNION SELECT n.file_name, n.table_name FROM needs n
           JOIN refused r ON r.file_name = parent_file AND r.table_name = parent
+)"""
+
+LOCATE_LOAD_ERRORS = f"""
+WITH RECURSIVE {_REFUSED_FILES},
+faults AS (
+    SELECT line_id, 0 AS rank, coalesce(reason, fault) AS why, coalesce(misfit, (
+        SELECT arg_min(column_name, place) FROM cells c WHERE c.line_id = screened.line_id AND CASE fault
+            WHEN 'null_value' THEN required AND value IS NULL WHEN 'bad_state' THEN len(allowed) > 0 ELSE place = 1 END
+    )) AS column_name
+    FROM screened JOIN records USING (line_id) WHERE fault IS NOT NULL
+    UNION ALL
+    SELECT line_id, 1, 'missing_parent', arg_min(column_name, place) FROM cells c
+    WHERE parent IS NOT NULL AND value IS NOT NULL
+      AND NOT EXISTS (FROM stored_keys s WHERE s.table_name = c.parent AND s.value = c.value)
+      AND NOT EXISTS (
+          FROM new_keys k LEFT JOIN (SELECT *, true AS is_refused FROM refused) USING (file_name, table_name)
+          WHERE k.table_name = c.parent AND k.value = c.value
+            AND (is_refused IS NULL OR (k.file_name = c.file_name AND k.table_name = c.table_name)))
+    GROUP BY line_id
 )
+SELECT file_name, table_name, line_id, line_no, why AS reason, column_name, line
+FROM faults JOIN import_lines USING (line_id)
+QUALIFY row_number() OVER (PARTITION BY file_name, table_name ORDER BY rank, line_no, line_id) = 1
+"""
+
+IMPORT_CSV = f"""
+WITH RECURSIVE {_REFUSED_FILES}
 SELECT file_name, table_name, count(line_id) AS records, count(fault) AS bad_records,
        CASE WHEN count(fault) > 0 THEN 'bad_records' WHEN bool_or(is_refused) THEN 'missing_parent'
             ELSE 'loaded' END AS status

@@ -7,6 +7,7 @@ publishes all its tables in one step, so a stopped run leaves the target as it w
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerloom.functions.columns import union_all
 from peerloom.functions.scratch import materialize, scratch_folder, shared
 from peerloom.functions.skew import join_spread
 from peerloom.operators import imports
@@ -29,6 +30,7 @@ from peerloom.sources.records import (
     unquoted,
     with_reading,
 )
+from peerloom.sources.tables import Tables
 
 LOAD_VIOLATIONS, QUARANTINE = "load_violations", "quarantine"
 # The lines that each job has dealt with, and what tells a line from all others.
@@ -59,8 +61,8 @@ def load_dataset(
 
     `source` holds an export, or a file or folder `NAME.csv` for each table. The result has a row
     per table with checksums and `loaded`. If any row breaks a constraint, no table is published
-    and the target's `load_violations` says why; `strict` then raises an error as well. `by_date`
-    partitions the dated tables by day.
+    and the target's `load_violations` says why, for a malformed line with its file and line number;
+    `strict` then raises an error as well. `by_date` partitions the dated tables by day.
     """
     sources = csv_sources(spark, source)
     if missing := [table for table in STORED if table not in sources]:
@@ -69,7 +71,7 @@ def load_dataset(
 
     def typed(table: Table) -> DataFrame:
         own = records.where(f"table_name = '{table.name}'")
-        return typed_rows(with_reading(own, [table], [separator]), table)
+        return typed_rows(with_reading(own, [table.at_stored_width()], [separator]), table)
 
     dataset = Dataset.at(spark, target)
     staged = dataset.stage(*(_creation(table, typed(table), by_date) for table in STORED.values()))
@@ -82,7 +84,12 @@ def load_dataset(
     else:
         staged = {}
         summary = summary.join(count_bad_rows(tables, violations), "table_name", "left")
-    dataset.commit(staged | dataset.stage(replaced(LOAD_VIOLATIONS, violations)))
+        # A malformed line was staged as a row of nulls, so only tables with a null key can have one.
+        suspects = violations.where("row_key IS NULL").select("table_name").distinct().collect()
+        if suspects:
+            violations = _violations_by_line(spark, tables, {name: sources[name] for (name,) in suspects}, separator)
+    places = spark.sql("SELECT string(NULL) AS file_name, bigint(NULL) AS line_no LIMIT 0")
+    dataset.commit(staged | dataset.stage(replaced(LOAD_VIOLATIONS, union_all([violations, places]))))
     if strict and not loaded:
         raise RefusedDataError(f"Nothing was loaded; see {LOAD_VIOLATIONS} in {dataset.folder.path}")
     return summary.selectExpr(
@@ -95,6 +102,17 @@ def load_dataset(
     )
 
 
+def _violations_by_line(spark: SparkSession, tables: Tables, sources: dict[str, str], separator: str) -> DataFrame:
+    """The malformed lines of `sources`, and the violations that remain in the tables without them."""
+    lines = read_lines(spark, sources, separator, multiline=True).where("line_no > 1")
+    records = materialize(with_reading(lines, [STORED[name].at_stored_width() for name in sources], [separator]))
+    well_formed = {name: typed_rows(records.where("reason IS NULL"), STORED[name]) for name in sources}
+    malformed = records.where("reason IS NOT NULL").selectExpr(
+        "table_name", "bad_column AS column_name", "reason AS rule", "line AS value", "file_name", "line_no"
+    )
+    return union_all([constraint_violations(tables.including(**well_formed)), malformed])
+
+
 def copy_dataset(spark: SparkSession, source: str, target: str | None = None, by_date: bool = False) -> DataFrame:
     """Write the ten tables afresh, so that they share no files with any other data set.
 
@@ -114,7 +132,9 @@ def _delivery(
         if table is not None:
             lines = lines.where(F.col("table_name") == stored_table(table).name)
     else:
-        lines, separators = read_lines(spark, {table: path}, separator, multiline), [separator]
+        if not (sources := {table: str(path)} if table else csv_sources(spark, path)):
+            raise FileNotFoundError(f"{path} has no source NAME.csv; say which table its files are for")
+        lines, separators = read_lines(spark, sources, separator, multiline), [separator]
     return lines, materialize(parse_records(lines, separators))
 
 
@@ -144,23 +164,49 @@ def import_csv(
     path: str | None = None,
     separator: str = ",",
     strict: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
     """Append CSV files to the stored tables, each file whole or not at all; one row per file.
 
-    The files are those at `path`, all for `table`, or else the deliveries in `import_lines`.
+    The files are those at `path`, all for `table` or without it named `NAME.csv` after theirs, or else
+    the deliveries in `import_lines`. Each line is a record, unless `multiline` allows quoted line breaks.
     Importing a file again adds nothing, because its keys are stored by then. With `strict`, one
     refused file raises an error and nothing is published.
     """
     dataset = Dataset.branch(spark, source, target)
-    lines, records = _delivery(spark, source, table, path, separator, multiline=True)
+    lines, records = _delivery(spark, source, table, path, separator, multiline)
     files = materialize(imports.screen_files(dataset.tables(), lines, records))
     if strict and (refused := files.where("status <> 'loaded'").first()):
         raise RefusedDataError(f"{refused.file_name} was refused for {refused.status}")
     loaded = files.where("status = 'loaded'")
-    dataset.publish(*_appends(shared(join_spread(records, loaded, imports.FILE, "left_semi"))))
+    accepted = join_spread(records, loaded, imports.FILE, "left_semi").select("table_name", "cells")
+    # Keeping each table's records together lets its append skip those of the others.
+    dataset.publish(*_appends(materialize(accepted.sortWithinPartitions("table_name"))))
     return files
 
 
+def locate_load_errors(
+    spark: SparkSession,
+    source: str,
+    table: str | None = None,
+    path: str | None = None,
+    separator: str = ",",
+    multiline: bool = False,
+) -> DataFrame:
+    """For each file that `import_csv` would refuse, the line, reason and column of its first fault.
+
+    The files are chosen as for `import_csv`. Nothing is changed, and a table that the data set lacks
+    counts as empty.
+    """
+    dataset = Dataset(spark, source)
+
+    def stored(name: str) -> DataFrame:
+        return dataset.read(name) if dataset.has(name) else spark.createDataFrame([], STORED[name].schema).limit(0)
+
+    _, records = _delivery(spark, source, table, path, separator, multiline)
+    return imports.first_faults(Tables(open_table=stored), records)
+
+
 def import_csv_quarantine(
     spark: SparkSession,
     source: str,
@@ -177,7 +223,6 @@ def import_csv_quarantine(
     dataset = Dataset.branch(spark, source, target)
     _, records = _delivery(spark, source, table, path, separator, multiline=False)
     records = _not_in_log(dataset, IMPORT_LOG, records)
-    # Keeping each table's records together lets its append skip those of the others.
     screened = materialize(imports.screen_records(dataset.tables(), records).sortWithinPartitions("table_name"))
     dataset.publish(*_appends(screened.where("status = 'accepted'")), *_bookkeeping(IMPORT_LOG, screened))
     return screened.select("line_id", "table_name", "status")
@@ -209,11 +254,11 @@ def append_rows(
     return numbered.select("id", "line_id", *declared.columns[1:])
 
 
-def _export(spark: SparkSession, source: str, names: list[str], target: str | None, separator: str) -> DataFrame:
-    """Export tables, and read back each record's `table_name`, `row_key` and `line`."""
+def _export(spark: SparkSession, source: str, table: str | None, target: str | None, separator: str) -> DataFrame:
+    """Export one table or all, and read back each record's `table_name`, `row_key` and `line`."""
     tables = open_tables(spark, source)
-    frames = {name: tables[name] for name in names}
-    folders = publish_export(spark, frames, target or scratch_folder(spark, "export"), separator)
+    frames = {name: tables[name] for name in ([table] if table else STORED)}
+    folders = publish_export(spark, frames, target or scratch_folder(spark, "export"), separator, flat=bool(table))
     return (
         read_records(spark, folders, separator, known_plain=fit_on_single_lines(frames))
         .withColumn("first", F.regexp_extract("line", field_pattern(separator), 0))
@@ -230,7 +275,7 @@ def export_csv(
 ) -> DataFrame:
     """Export one table as CSV in place of the target's earlier export; one row per record."""
     key = stored_table(table).fields[0]
-    return _export(spark, source, [table], target, separator).select(
+    return _export(spark, source, table, target, separator).select(
         F.col("row_key").cast(key.data_type).alias(key.name), "line"
     )
 
@@ -239,4 +284,4 @@ def export_dataset(
     spark: SparkSession, source: str, target: str | None = None, separator: str = ","
 ) -> DataFrame:
     """Export all ten tables as a backup that `load_dataset` restores without loss."""
-    return _export(spark, source, list(STORED), target, separator)
+    return _export(spark, source, None, target, separator)

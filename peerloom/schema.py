@@ -1,9 +1,9 @@
-"""The school's ten stored tables and two feeds: columns, keys, foreign keys and allowed states.
+"""The school's ten stored tables and three feeds: columns, keys, foreign keys and allowed states.
 
 Readers, the CSV format and the constraint checks are all derived from these declarations.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -62,6 +62,10 @@ class Table:
     def schema(self) -> StructType:
         return StructType([StructField(field.name, field.data_type) for field in self.fields])
 
+    def at_stored_width(self) -> "Table":
+        """The table as a backup holds it, where a value may be as wide as the column it came from."""
+        return replace(self, fields=tuple(replace(field, kind=field.widened_to or field.kind) for field in self.fields))
+
 
 def _declare(**tables: list[Field]) -> dict[str, Table]:
     return {name: Table(name, tuple(fields)) for name, fields in tables.items()}
@@ -102,6 +106,19 @@ STORED = _declare(
     time_tracking=[_ID, _peer("peer"), _DATE, _TIME, Field("state", "int", allowed=(ENTRY, EXIT))],
 )
 
+# A dump of all ten tables has each column name once. This one would clash with a text column.
+DUMP_COLUMN = {("time_tracking", "state"): "gate_state"}
+
+
+def _dumped_fields() -> list[Field]:
+    fields = {
+        DUMP_COLUMN.get((name, field.name), field.name): field
+        for name, table in STORED.items()
+        for field in table.fields
+    }
+    return [Field(name, field.kind, required=False, widened_to=field.widened_to) for name, field in fields.items()]
+
+
 FEEDS = _declare(
     check_calls=[
         Field("seq", "bigint"),
@@ -123,6 +140,7 @@ FEEDS = _declare(
         Field("line_no", "bigint"),
         Field("line", "string", required=False),
     ],
+    legacy_rows=[Field("row_id", "bigint"), Field("table_name", "string"), *_dumped_fields()],
 )
 
 DECLARED = STORED | FEEDS

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from peerloom.functions.columns import HOUR_US, MINUTE_US, SECOND_US, exprs, union_all
 from peerloom.functions.concurrency import map_concurrently
-from peerloom.functions.ordered import latest, look_back, total
+from peerloom.functions.ordered import Slicing, latest, total
 from peerloom.functions.scratch import materialize
+from peerloom.functions.skew import join_spread
 from peerloom.schema import FEEDS, STORED, Table, stored_table
 from peerloom.sources.folders import Folder, fresh_name
+from peerloom.sources.records import record_pattern
 
-# A quote left open for more lines than this is an error, not a field with that many line breaks.
-_LINES_PER_RECORD = 100_000
+# Readers of a folder pass over entries whose names begin with an underscore.
+_DRAFTS, _EARLIER = "_drafts", "_earlier"
 # Each table's lines are numbered in a range of this many bits.
 _LINE_ID_BITS = 56
 
@@ -54,7 +56,7 @@ def read_lines(
     )
     if multiline and not splits.where("has_open_quote").isEmpty():
         affected = F.expr("(has_open_quote AND line_no > 1) IS TRUE")
-        lines = union_all([lines.where(~affected), _join_quoted_lines(lines.where(affected))])
+        lines = union_all([lines.where(~affected), _join_quoted_lines(lines.where(affected), separator)])
     return lines.withColumn("line", F.expr(_WITHOUT_RETURN)).select(FEEDS["import_lines"].columns)
 
 
@@ -64,8 +66,8 @@ def read_records(
     """The `table_name`, `sep` and `line` of every record, for jobs that need no line numbers.
 
     *Plain* files, which have the usual header and then one record per line, are read where they
-    lie. Others have to go through `read_lines`, which stores a copy. Unless they are `known_plain`,
-    the files are scanned once to find out.
+    lie. A table with any other file has to go through `read_lines`, which stores a copy. Unless they
+    are `known_plain`, the files are scanned once to find out.
     """
     headers = {name: separator.join(field.header for field in STORED[name].fields) for name in sources}
     usual_header = F.map_from_arrays(F.lit(list(headers)), F.lit(list(headers.values())))[F.col("table_name")]
@@ -76,11 +78,15 @@ def read_records(
     )
     is_plain = """sum(odd_quotes) = 0 AND IF(split_start = 0,
         count_if(is_header) = 1 AND min_by(is_header, position), NOT bool_or(is_header)) AS is_plain"""
-    if known_plain or lines.groupBy(*_SPLIT).agg(F.expr(is_plain)).where("is_plain IS NOT TRUE").isEmpty():
-        records = lines.where("NOT is_header")
-    else:
-        records = read_lines(spark, sources, separator, multiline=True).where("line_no > 1")
-    return records.select("table_name", "sep", "line")
+    unusual = []
+    if not known_plain:
+        odd_splits = lines.groupBy(*_SPLIT).agg(F.expr(is_plain)).where("is_plain IS NOT TRUE")
+        unusual = [name for (name,) in odd_splits.select("table_name").distinct().collect()]
+    records = [lines.where(~F.col("is_header") & ~F.col("table_name").isin(unusual))]
+    if unusual:
+        copied = read_lines(spark, {name: sources[name] for name in unusual}, separator, multiline=True)
+        records.append(copied.where(F.col("table_name").isin(unusual) & (F.col("line_no") > 1)))
+    return union_all(rows.select("table_name", "sep", "line") for rows in records)
 
 
 def _scan(spark: SparkSession, sources: Mapping[str, str], separator: str) -> DataFrame:
@@ -116,15 +122,26 @@ def _place_splits(raw: DataFrame) -> DataFrame:
     )
 
 
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Put each record's lines together. A record begins where all earlier quotes are closed."""
-    counted = look_back(lines, _FILE, ["line_no"], gauge=lines, quotes=total("odd_quotes"))
+def _join_quoted_lines(lines: DataFrame, separator: str) -> DataFrame:
+    """Put each record's lines together, however many. A record begins where all earlier quotes are closed.
+
+    From a file's first record with a misplaced or unclosed quote on, its lines stay apart. That record
+    then shows as malformed, instead of swallowing the lines up to the next stray quote.
+    """
+    by_file = Slicing(lines, _FILE, ["line_no"])
     begins = "IF(quotes & 1 = 0, line_no, NULL)"
-    placed = look_back(counted, _FILE, ["line_no"], gauge=lines, began=latest(begins))
-    record = f"coalesce({begins}, IF(line_no - began < {_LINES_PER_RECORD}, began, line_no))"
+    placed = by_file.look_back(by_file.look_back(lines, quotes=total("odd_quotes")), began=latest(begins))
+    completed = f"""repeat('"', int(quotes & 1)) || {_WITHOUT_RETURN} || repeat('"', int((quotes + odd_quotes) & 1))"""
+    fits = F.expr(completed).rlike(record_pattern(separator))
+    placed = materialize(placed.withColumns({"began": F.expr(f"coalesce({begins}, began)"), "fits": fits}))
+    spoilt = placed.groupBy(*_FILE).agg(
+        F.expr("least(min(IF(fits, NULL, began)), IF(sum(odd_quotes) & 1 = 1, max(began), NULL)) AS spoilt_from")
+    )
+    record = "IF(line_no >= spoilt_from, line_no, began)"
     joined = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"
     return (
-        placed.groupBy(*_FILE, "sep", F.expr(f"{record} AS record"))
+        join_spread(placed, spoilt, _FILE)
+        .groupBy(*_FILE, "sep", F.expr(f"{record} AS record"))
         .agg(*exprs("min(line_id) AS line_id", f"IF(count(line) = count(*), {joined}, NULL) AS line"))
         .withColumnRenamed("record", "line_no")
     )
@@ -166,30 +183,60 @@ def write_csv(rows: DataFrame, table: Table, folder: str, separator: str) -> Non
 
 
 def publish_export(
-    spark: SparkSession, frames: Mapping[str, DataFrame], target: str, separator: str
+    spark: SparkSession, frames: Mapping[str, DataFrame], target: str, separator: str, flat: bool = False
 ) -> dict[str, str]:
-    """Export tables below `target` in place of its earlier export, and return their folders.
+    """Export tables to the folders `target/NAME.csv`, or with `flat` one to `target`, and return the folders.
 
-    The earlier export stays the current one until every table of the new one is written.
+    All is first written aside. Only then does the earlier export move to `target/_earlier` and the new
+    one into its place; a rerun finishes moves that were cut short. Nothing else in `target` is touched.
     """
     folder = Folder(spark, target)
     version, earlier = folder.newest_manifest()
     if version and "csv" not in earlier:
         raise ValueError(f"{target} holds a data set; export to a folder of its own")
-    export = fresh_name(version + 1)
-    written = {table: f"{export}/{stored_table(table).name}.csv" for table in frames}
+    if version:
+        _move_into_place(folder, earlier)
+    name = fresh_name(version + 1)
+    places = {table: "." if flat else f"{stored_table(table).name}.csv" for table in frames}
+    foreign = {entry for entry in _visible(folder, ".") if flat or entry in places.values()}
+    if foreign := foreign - set(earlier.get("entries", [])):
+        raise FileExistsError(f"{target} holds {min(foreign)}, which is not from an export")
 
     def write(table: str) -> None:
-        write_csv(frames[table], STORED[table], folder.resolve(written[table]), separator)
+        write_csv(frames[table], STORED[table], folder.resolve(f"{_DRAFTS}/{name}/{places[table]}"), separator)
 
     map_concurrently(spark, write, frames)
-    folder.add_manifest(version + 1, {"csv": written, "separator": separator})
-    _log.info("The current export is in %s", folder.resolve(export))
-    return {table: folder.resolve(path) for table, path in written.items()}
+    export = {"csv": places, "separator": separator, "name": name, "entries": _visible(folder, f"{_DRAFTS}/{name}")}
+    export["replaces"] = {entry: f"{_EARLIER}/{earlier['name']}/{entry}" for entry in earlier.get("entries", [])}
+    folder.add_manifest(version + 1, export)
+    _move_into_place(folder, export)
+    _log.info("Exported %s to %s", ", ".join(frames), folder.path)
+    return {table: folder.resolve(place) for table, place in places.items()}
+
+
+def _visible(folder: Folder, subfolder: str) -> list[str]:
+    return [entry for entry in folder.entries(subfolder) if not entry.startswith(("_", "."))]
+
+
+def _waiting(folder: Folder, export: dict) -> list[str]:
+    """The entries of a published export that are not in their place yet."""
+    return _visible(folder, f"{_DRAFTS}/{export.get('name')}")
+
+
+def _move_into_place(folder: Folder, export: dict) -> None:
+    if waiting := _waiting(folder, export):
+        for entry in _visible(folder, "."):
+            if (shelf := export["replaces"].get(entry)) and not folder.has(shelf):
+                folder.move(entry, shelf)
+        for entry in waiting:
+            folder.move(f"{_DRAFTS}/{export['name']}/{entry}", entry)
 
 
 def csv_sources(spark: SparkSession, path: str) -> dict[str, str]:
     """Each table's CSV source in a folder: its current export, or else its entries `NAME.csv`."""
     folder = Folder(spark, path)
-    entries = folder.newest_manifest()[1].get("csv") or {table: f"{table}.csv" for table in STORED}
+    export = folder.newest_manifest()[1]
+    if _waiting(folder, export):
+        raise FileNotFoundError(f"The export to {path} was stopped before it was in place; run it again")
+    entries = export.get("csv") or {table: f"{table}.csv" for table in STORED}
     return {table: folder.resolve(entry) for table, entry in entries.items() if folder.has(entry)}

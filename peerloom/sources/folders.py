@@ -42,6 +42,17 @@ class Folder:
         listing = self._files.listStatus(self._hadoop_path(self.path, subfolder))
         return sorted(entry.getPath().getName() for entry in listing)
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another place within the folder, which must be free."""
+        destination = self._hadoop_path(self.path, new_name)
+        self._files.mkdirs(destination.getParent())
+        if self.has(new_name) or not self._files.rename(self._hadoop_path(self.path, name), destination):
+            raise FileExistsError(f"Cannot move {name} to {new_name} in {self.path}")
+
     def newest_manifest(self) -> tuple[int, dict]:
         """The number and content of the newest manifest, or (0, {}) if nothing is published."""
         # Numbers have no gaps, so a search finds the last without listing a long history.

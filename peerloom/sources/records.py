@@ -45,11 +45,16 @@ def field_pattern(separator: str) -> str:
     return f'(?:"[^"]*+(?:""[^"]*+)*+"|[^"{re.escape(separator)}]*+)'
 
 
+def record_pattern(separator: str) -> str:
+    """A pattern for a whole record whose quotes are right."""
+    return rf"\A{field_pattern(separator)}(?:{re.escape(separator)}{field_pattern(separator)})*+\z"
+
+
 def _split(separator: str) -> Column:
     """The raw fields of `line`, or null if its quotes are wrong."""
     field, between, line = field_pattern(separator), re.escape(separator), F.col("line")
     return F.when(~line.contains('"'), F.split(line, between)).when(
-        line.rlike(rf"\A{field}(?:{between}{field})*+\z"),
+        line.rlike(record_pattern(separator)),
         F.regexp_extract_all(F.expr("line || sep"), F.lit(f"({field}){between}")),
     )
 

@@ -11,8 +11,8 @@ from peerloom import Dataset, open_tables
 from peerloom.operators.constraints import constraint_violations
 from peerloom.plans import loading
 from peerloom.schema import STORED
-from peerloom.sources import csv_files
 from peerloom.sources.csv_files import csv_sources, read_lines, read_records
+from peerloom.sources.folders import Folder
 from peerloom.sources.records import parse_records
 from tests.odd_school import AWKWARD_NAMES, BIRTHDAYS, TIMES
 from tests.support import STATEMENTS, bag, listed, query, write_school
@@ -55,7 +55,7 @@ SOUND_SCHOOL = {
     "checks": [(2**63 - 1 - n, name, "", DAY) for n, name in enumerate(AWKWARD_NAMES)],
     "p2p": [(-(2**63) + n, 2**63 - 1, '"', "Start", time) for n, time in enumerate(TIMES)],
     "xp": [(1, 2**63 - 1, 2**31 - 1)],
-    "transferred_points": [(1, "", "#hash", -5)],
+    "transferred_points": [(1, "", "#hash", -5), (2, "", "", 2**31)],
     "friends": [(n, name, name) for n, name in enumerate(AWKWARD_NAMES)],
     "time_tracking": [(5, "", DAY, 10, 1)],
 }
@@ -96,11 +96,20 @@ def test_only_the_first_line_is_a_header(stray, spark, tmp_path):
     assert bag(read_records(session, {"xp": str(tmp_path)}, ",")) == bag(("xp", ",", line) for line in records)
 
 
-def test_a_quote_left_open_does_not_swallow_a_whole_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "_LINES_PER_RECORD", 2)
-    (tmp_path / "a.csv").write_text('header\n1,"a\n2\n3\n4\n')
+@pytest.mark.parametrize("rest", [['1,"a', "2", "3"], ['1,"a', "2", '3,"b', "4"], ['1,a"b', '2,c"d']])
+def test_a_stray_quote_swallows_no_other_line(rest, spark, tmp_path):
+    records = ["header", '0,"two\nlines",x', *rest]
+    (tmp_path / "a.csv").write_text("\n".join(records))
     lines = read_lines(spark, {"friends": str(tmp_path)}, ",", multiline=True)
-    assert listed(lines.orderBy("line_no").select("line")) == [("header",), ('1,"a\n2',), ("3",), ("4",)]
+    assert listed(lines.orderBy("line_no").select("line")) == [(record,) for record in records]
+
+
+def test_a_field_with_very_many_line_feeds_survives_export_and_load(spark, tmp_path):
+    peers = [("a" + "\n" * 100_005 + "z", DAY)]
+    school = write_school(tmp_path / "school", {"peers": peers})
+    assert loading.export_dataset(spark, school, tmp_path / "export").count() == 1
+    loading.load_dataset(spark, tmp_path / "export", tmp_path / "target", strict=True)
+    assert listed(Dataset(spark, tmp_path / "target").read("peers")) == peers
 
 
 @pytest.mark.parametrize(("separator", "by_date"), [(",", False), (":", True), ("\\", False)])
@@ -122,23 +131,26 @@ def test_one_bad_row_keeps_all_tables_from_loading(spark, tmp_path):
         "peers": ["ann,2000-01-01", "bo,2000-01-01", "bo,2001-01-01"],
         "friends": ["1,ann,nobody", "2,ann,bo", "3,,nobody"],
         "time_tracking": ["1,ann,2024-01-01,10:00:00,3", "not a record"],
+        "tasks": ["A1,,many"],
     }
     for name in STORED:
         (tmp_path / f"{name}.csv").write_text("\n".join(["header", *sources.get(name, [])]))
 
     summary = loading.load_dataset(spark, tmp_path, tmp_path / "target")
     assert bag(summary.where("rows_read > 0 OR loaded").select("table_name", "rows_read", "bad_rows")) == bag(
-        [("peers", 3, 2), ("friends", 3, 2), ("time_tracking", 2, 2)]
+        [("peers", 3, 2), ("friends", 3, 2), ("time_tracking", 2, 2), ("tasks", 1, 1)]
     )
     target = Dataset(spark, tmp_path / "target")
     assert not any(map(target.has, STORED))
-    assert bag(target.read(loading.LOAD_VIOLATIONS).where("row_key IS NOT NULL")) == bag(
+    assert bag(target.read(loading.LOAD_VIOLATIONS)) == bag(
         [
-            ("peers", "bo", "repeated_key", "nickname"),
-            ("friends", "1", "missing_parent", "peer_2"),
-            ("friends", "3", "missing_parent", "peer_2"),
-            ("friends", "3", "null_value", "peer_1"),
-            ("time_tracking", "1", "bad_state", "state"),
+            *[("peers", "bo", "nickname", "repeated_key", "bo", None, None)] * 2,
+            ("friends", "1", "peer_2", "missing_parent", "nobody", None, None),
+            ("friends", "3", "peer_2", "missing_parent", "nobody", None, None),
+            ("friends", "3", "peer_1", "null_value", None, None, None),
+            ("time_tracking", "1", "state", "bad_state", "3", None, None),
+            ("time_tracking", None, None, "field_count", "not a record", f"file:{tmp_path}/time_tracking.csv", 3),
+            ("tasks", None, "max_xp", "bad_value", "A1,,many", f"file:{tmp_path}/tasks.csv", 2),
         ]
     )
 
@@ -148,12 +160,64 @@ def test_a_new_export_replaces_the_earlier_one_and_suits_other_readers(spark, od
     loading.export_csv(spark, sound_school(tmp_path), tmp_path, "friends", ";")
 
     records = []
-    for part in Path(csv_sources(spark, tmp_path)["friends"].removeprefix("file:")).glob("*.csv"):
+    for part in tmp_path.glob("*.csv"):
         with part.open(newline="", encoding="utf-8") as file:
             header, *rows = csv.reader(file, delimiter=";")
         assert header == ["id", "peer_1", "peer_2"]
         records += [(int(key), *names) for key, *names in rows]
     assert bag(records) == bag(SOUND_SCHOOL["friends"])
+    reader = spark.read.options(
+        sep=";", header=True, multiLine=True, lineSep="\n", escape='"', recursiveFileLookup=True
+    )
+    assert reader.csv(str(tmp_path)).count() == len(records)
+
+
+@pytest.mark.parametrize("moves", [3, 14])
+def test_an_export_that_was_stopped_is_completed_by_a_rerun(moves, spark, empty_dir, tmp_path, monkeypatch):
+    school, export, move = write_school(tmp_path / "school", {"xp": [(1, 2, 3)]}), tmp_path / "export", Folder.move
+    loading.export_dataset(spark, empty_dir, export)
+    allowed = iter(range(moves))
+
+    def failing_move(folder, *names):
+        if next(allowed, None) is None:
+            raise OSError("power cut")
+        move(folder, *names)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Folder, "move", failing_move)
+        loading.export_dataset(spark, school, export)
+    with pytest.raises(FileNotFoundError, match="stopped"):
+        csv_sources(spark, export)
+    assert listed(loading.export_dataset(spark, school, export)) == [("xp", "1", "1,2,3")]
+    assert sorted(path.stem for path in export.glob("*.csv")) == sorted(STORED)
+
+
+def test_an_export_leaves_foreign_files_alone(spark, empty_dir, tmp_path):
+    (tmp_path / "xp.csv").write_text("mine")
+    with pytest.raises(FileExistsError, match="xp.csv"):
+        loading.export_dataset(spark, empty_dir, tmp_path)
+    assert (tmp_path / "xp.csv").read_text() == "mine"
+
+
+def test_files_are_judged_like_the_same_lines_in_the_feed(spark, tmp_path):
+    files = {
+        "a": ["h", '"ann,2000-01-01', "bo,2000-01-01", 'cy",2000-01-01', "di,2000-01-01"], "b": ["h", "bo,2000-01-01"]
+    }
+    lines = [(name, "peers", ",", n, line) for name, own in files.items() for n, line in enumerate(own, start=1)]
+    school = write_school(tmp_path / "school", {"import_lines": [(n, *line) for n, line in enumerate(lines)]})
+    (tmp_path / "peers.csv").mkdir()
+    for name, own in files.items():
+        (tmp_path / "peers.csv" / name).write_text("\n".join(own))
+
+    def by_name(result):
+        return bag((Path(file).name, *rest) for file, _, *rest in listed(result))
+
+    for path in (None, tmp_path / "peers.csv"):
+        found = by_name(loading.import_csv(spark, school, None, "peers", path))
+        assert found == [("a", 4, 2, "bad_records"), ("b", 1, 1, "bad_records")]
+    faults = loading.locate_load_errors(spark, tmp_path / "no school yet", path=tmp_path).drop("line_id")
+    found = by_name(faults)
+    assert found == [("a", 2, "bad_quotes", None, files["a"][1]), ("b", 2, "repeated_key", "nickname", files["b"][1])]
 
 
 def test_files_are_imported_whole_or_not_at_all_and_only_once(spark, tmp_path):
@@ -164,7 +228,7 @@ def test_files_are_imported_whole_or_not_at_all_and_only_once(spark, tmp_path):
     (files / "dependent.csv").write_text("header\nseventh~fifth~1\n")
 
     def statuses():
-        result = loading.import_csv(spark, school, tmp_path / "target", "tasks", str(files), "~")
+        result = loading.import_csv(spark, school, tmp_path / "target", "tasks", str(files), "~", multiline=True)
         return {Path(row[0]).stem: row[-1] for row in listed(result)}
 
     assert statuses() == {"good": "loaded", "bad": "bad_records", "dependent": "missing_parent"}
