@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peerloom.functions.columns import union_all
 from peerloom.operators import audits, calls, constraints
-from peerloom.sources.dataset import Source, open_tables
+from peerloom.operators.merging import dumped_tables
+from peerloom.sources.dataset import Dataset, Source, open_tables
 from peerloom.sources.records import parse_records
 
 
@@ -35,9 +37,17 @@ def domain_violations(spark: SparkSession, source: Source) -> DataFrame:
     return constraints.domain_violations(tables, parse_records(tables.import_lines))
 
 
-def constraint_violations(spark: SparkSession, source: Source) -> DataFrame:
-    """Every null, unlisted state, repeated key and missing parent within the stored tables."""
-    return constraints.constraint_violations(open_tables(spark, source))
+def constraint_violations(spark: SparkSession, source: str) -> DataFrame:
+    """Every null, unlisted state, repeated key and missing parent within a data set's ten tables.
+
+    Its own tables are the `data_set` 'stored'. A `legacy_rows` dump beside them is audited on its own,
+    as 'legacy', with each row's `row_id` as its `row_key`.
+    """
+    dataset = Dataset(spark, source)
+    found = {"stored": constraints.constraint_violations(dataset.tables())}
+    if dataset.has("legacy_rows"):
+        found["legacy"] = constraints.constraint_violations(dumped_tables(dataset.read("legacy_rows")), "row_id")
+    return union_all(rows.selectExpr(f"'{name}' AS data_set", "*") for name, rows in found.items())
 
 
 def validate_xp(spark: SparkSession, source: Source, coded: bool = False) -> DataFrame:
