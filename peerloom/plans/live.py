@@ -1,33 +1,39 @@
 """Run a streaming job until it has caught up, and return the table that it keeps current.
 
-With an `inbox`, a job streams the Parquet files in `inbox/NAME` for each table NAME that it
-follows; run it again with the same target to take in the files that have arrived since. Without
-one, it backfills from the history in the source. For a job that keeps running, call its `start_*`
-function in `peerloom.streaming` with a `Sink` that has an interval.
+Without an `inbox`, a job backfills from the history in the source. With one, it streams the Parquet
+files in `inbox/NAME` for each table NAME that it follows. Runs on one target add up: backfill once,
+then run with the inbox to take in whatever has arrived since. For a job that keeps running, call its
+`start_*` function in `peerloom.streaming` with a `Sink` that has an interval.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from peerloom.functions.concurrency import map_concurrently
-from peerloom.functions.scratch import is_small
-from peerloom.sources.dataset import Dataset, open_tables
-from peerloom.sources.streams import read_stream, replay
-from peerloom.streaming import campus, checks, deliveries, reviews
+from peerloom.sources.dataset import Dataset, Source, open_tables
+from peerloom.sources.streams import follow
+from peerloom.streaming import campus, checks, deliveries, reviews, school
 from peerloom.streaming.sink import Sink
 
-_BACKFILL_BATCHES = 3
-
 
 def _connect(
     spark: SparkSession, source: str, target: str | None, inbox: str | None, *followed: str
 ) -> tuple[list[DataFrame], Sink]:
     """The streams of the `followed` tables, and the sink for their job."""
-    dataset = Dataset.at(spark, target)
-    if inbox:
-        return [read_stream(spark, table, f"{inbox}/{table}") for table in followed], Sink(dataset)
-    history, workspace = Dataset(spark, source), dataset.folder.resolve("backfill")
-    streams = map_concurrently(spark, lambda table: replay(history, table, workspace, _BACKFILL_BATCHES), followed)
-    return streams, Sink(dataset, small_state=all(is_small(history.read(table)) for table in followed))
+    history, dataset = Dataset(spark, source), Dataset.at(spark, target)
+    workspace = dataset.folder.resolve("backfill")
+    return map_concurrently(spark, lambda table: follow(history, table, workspace, inbox), followed), Sink(dataset)
+
+
+def go_live(spark: SparkSession, source: Source, target: str | None = None, inbox: str | None = None) -> DataFrame:
+    """Store the history and its ledger, keep them current as rows arrive, and give each peer's standing.
+
+    The first run on a target writes the history. Every run then takes in the new checks, reviews, tests
+    and awards in the inbox, by default the target's folder `inbox`.
+    """
+    sink = Sink(Dataset.at(spark, target))
+    arrivals = school.read_arrivals(spark, inbox or sink.dataset.folder.resolve("inbox"))
+    school.start_school(open_tables(spark, source), arrivals, sink).awaitTermination()
+    return school.read_standings(sink.dataset)
 
 
 def stream_ledger(

@@ -1,38 +1,69 @@
-"""Streams of a declared table's rows: from a folder that files arrive in, or from its history."""
+"""Streams of a declared table's rows: from a folder that files arrive in, and from its history."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from peerloom.schema import DECLARED
 from peerloom.sources.dataset import Dataset
 from peerloom.sources.folders import Folder, fresh_name
 
+BATCH_BYTES = "spark.peerloom.streamBatchBytes"
+_DEFAULT_BATCH_BYTES = 64 << 30
+# However small a history is, a stop in the middle of its backfill does not lose all progress.
+_LEAST_BACKFILL_BATCHES = 3
+# By default Spark skips a file dated a week before the newest one seen, as a moved or restored one may be.
+_ANY_AGE = "365000d"
 
-def read_stream(spark: SparkSession, table: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The rows of the Parquet files that are in `folder` or arrive there later."""
-    reader = spark.readStream.schema(DECLARED[table].schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
+def read_files(spark: SparkSession, schema: StructType, path: str, batch_bytes: int | None = None) -> DataFrame:
+    """The rows of the Parquet files that are at `path` or arrive there, whatever their dates, oldest first.
 
-def replay(source: Dataset, table: str, workspace: str, batches: int) -> DataFrame:
-    """A stored table's rows, unchanged, as a stream of about `batches` batches, for a backfill.
+    A batch takes whole files up to the configured number of bytes, or `batch_bytes` if that is less.
+    """
+    limit = int(spark.conf.get(BATCH_BYTES, str(_DEFAULT_BATCH_BYTES)))
+    options = {"maxBytesPerTrigger": min(limit, batch_bytes or limit), "maxFileAge": _ANY_AGE}
+    return spark.readStream.schema(schema).options(**options).parquet(path)
+
+
+def read_stream(spark: SparkSession, table: str, folder: str, batch_bytes: int | None = None) -> DataFrame:
+    """A table's rows from the files in `folder`, which need not exist yet."""
+    if not Folder(spark, folder).has("."):
+        # Spark waits for a path to appear only if it is a pattern.
+        parent, name = str(folder).rsplit("/", 1)
+        folder = f"{parent}/{{{name}}}"
+    return read_files(spark, DECLARED[table].schema, folder, batch_bytes).select(DECLARED[table].columns)
+
+
+def follow(source: Dataset, table: str, workspace: str, inbox: str | None) -> DataFrame:
+    """A table's rows from `inbox/NAME`, or without an inbox its history in `source`, for a backfill.
+
+    The stream always consists of both parts, so one checkpoint serves a backfill and the arrivals
+    after it. A part that no run has asked for is empty; notes below `workspace` remember the others.
+    """
+    spark, notes = source.spark, Folder(source.spark, f"{workspace}/{table}")
+    version, known = notes.newest_manifest()
+    if inbox:
+        wanted = {"inbox": Folder(spark, inbox).resolve(table)}
+        if known.get("inbox", wanted["inbox"]) != wanted["inbox"]:
+            raise ValueError(f"This target follows {known['inbox']}; start a new one for another inbox")
+    else:
+        wanted = {} if "folder" in known else _history(source, table, notes)
+    if known | wanted != known:
+        notes.add_manifest(version + 1, known := known | wanted)
+    history = read_stream(spark, table, known.get("folder", notes.resolve("no-history")), known.get("batch_bytes"))
+    return history.union(read_stream(spark, table, known.get("inbox", notes.resolve("no-inbox"))))
+
+
+def _history(source: Dataset, table: str, notes: Folder) -> dict:
+    """The `folder` to stream a stored table from, and its `batch_bytes`.
 
-    A table that is one flat folder of enough files is streamed where it lies. Any other is first
-    copied into that form below `workspace`, once, so that a resumed stream finds the same files.
+    A table that is one folder of enough files, partitioned or not, is streamed where it lies. Any
+    other is first copied into that form, once, so that a resumed stream finds the same files.
     """
-    spark, rows = source.spark, source.read(table)
-    notes = Folder(spark, f"{workspace}/{table}")
-    version, history = notes.newest_manifest()
-    if not version:
-        parts, files = source.parts(table), rows.inputFiles()
-        folder_names = {file.split("/")[-2] for file in files}
-        if len(parts) == 1 and len(files) >= batches and folder_names == {parts[0].split("/")[-1]}:
-            folder = parts[0]
-        else:
-            folder = notes.resolve(fresh_name(1))
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-            files = spark.read.schema(rows.schema).parquet(folder).inputFiles()
-        history = {"folder": folder, "files": len(files)}
-        notes.add_manifest(1, history)
-    return read_stream(spark, table, history["folder"], max(1, history["files"] // batches))
+    rows, (folder, *other_parts) = source.read(table), source.parts(table)
+    if other_parts or len(rows.inputFiles()) < _LEAST_BACKFILL_BATCHES:
+        folder = notes.resolve(fresh_name(1))
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / _LEAST_BACKFILL_BATCHES)).parquet(folder)
+    return {"folder": folder, "batch_bytes": math.ceil(Folder(source.spark, folder).size() / _LEAST_BACKFILL_BATCHES)}

@@ -10,6 +10,7 @@ from peerloom.operators.calls import award_limits, validate_xp
 from peerloom.operators.outcomes import LEVEL_OF_STATE, OUTCOME_OF_LEVELS, checks_by_id
 from peerloom.sources.dataset import Change, Dataset, appended, upserted
 from peerloom.sources.tables import Tables
+from peerloom.streaming.narrowing import around_checks
 from peerloom.streaming.sink import Sink
 
 _OUTCOMES, _LEADERS = "check_outcomes", "daily_leaders"
@@ -40,7 +41,8 @@ def start_check_outcomes(tables: Tables, p2p: DataFrame, verter: DataFrame, sink
     )
 
     def changes_for(changed: DataFrame) -> list[Change]:
-        outcomes = changed.join(checks_by_id(tables), "check_id").selectExpr(
+        changed = materialize(changed)
+        outcomes = changed.join(checks_by_id(around_checks(tables, changed)), "check_id").selectExpr(
             "check_id", "peer", "task", "p2p_rows", "verter_rows", f"{OUTCOME_OF_LEVELS} AS outcome"
         )
         return [upserted(_OUTCOMES, outcomes, ["check_id"])]
@@ -93,18 +95,24 @@ def read_most_checked_tasks(dataset: Dataset) -> DataFrame:
 
 def start_xp_gate(tables: Tables, awards: DataFrame, sink: Sink) -> StreamingQuery:
     """Route arriving awards to `accepted_xp`, or with the reason to `rejected_xp`."""
-    limits = materialize(award_limits(tables))
-
-    def changes_for(batch: DataFrame) -> list[Change]:
-        # Narrowing first lets a small batch be broadcast, instead of all limits being shuffled.
-        needed = limits.join(batch.select("check_id").distinct(), "check_id", "left_semi")
-        assessed = materialize(validate_xp(batch, needed))
-        return [
-            appended(ACCEPTED_XP, assessed.where("status = 'accepted'").drop("status")),
-            appended(REJECTED_XP, assessed.where("status <> 'accepted'")),
-        ]
-
-    return sink.start(awards, changes_for)
+
+    def opening() -> list[Change]:
+        no_awards = awards.sparkSession.createDataFrame([], awards.schema).limit(0)
+        return _routed(no_awards.withColumn("status", F.lit("")), ACCEPTED_XP)
+
+    return sink.start(awards, lambda batch: assess_awards(tables, batch, ACCEPTED_XP), opening=opening)
+
+
+def assess_awards(tables: Tables, batch: DataFrame, accepted_table: str) -> list[Change]:
+    """Append each award of a batch to `accepted_table` or to `rejected_xp`."""
+    return _routed(materialize(validate_xp(batch, award_limits(around_checks(tables, batch)))), accepted_table)
+
+
+def _routed(assessed: DataFrame, accepted_table: str) -> list[Change]:
+    return [
+        appended(accepted_table, assessed.where("status = 'accepted'").drop("status")),
+        appended(REJECTED_XP, assessed.where("status <> 'accepted'")),
+    ]
 
 
 def read_xp_gate(dataset: Dataset) -> DataFrame:

@@ -12,6 +12,7 @@ from peerloom.operators.ledger import PAIR
 from peerloom.operators.outcomes import reviews
 from peerloom.sources.dataset import Change, Dataset, appended, upserted
 from peerloom.sources.tables import Tables
+from peerloom.streaming.narrowing import BUCKET, around_checks, bucketed, in_buckets_of
 from peerloom.streaming.sink import Sink
 
 _LEDGER, _REVIEWS = "ledger", "reviews"
@@ -26,24 +27,25 @@ def start_ledger(tables: Tables, p2p: DataFrame, sink: Sink) -> StreamingQuery:
 
     def totals(amounts: DataFrame) -> Change:
         sums = exprs("sum(added) AS added", "sum(points_amount) AS points_amount")
-        return upserted(_LEDGER, amounts.groupBy(*PAIR).agg(*sums), PAIR)
+        return upserted(_LEDGER, bucketed(amounts.groupBy(*PAIR).agg(*sums), PAIR), [BUCKET, *PAIR])
 
     def changes_for(starts: DataFrame) -> list[Change]:
-        paid = shared(
-            reviews(tables.including(p2p=starts)).selectExpr(
+        paid = materialize(
+            reviews(around_checks(tables, starts).including(p2p=starts)).selectExpr(
                 "checking_peer", "peer AS checked_peer", "start_rows AS added", "start_rows AS points_amount"
             )
         )
-        so_far = sink.dataset.look_up(_LEDGER, paid.select(*PAIR).distinct())
-        return [totals(paid.unionByName(so_far))]
+        so_far = sink.dataset.look_up(_LEDGER, paid.select(*PAIR).distinct()).where(in_buckets_of(paid, PAIR))
+        return [totals(paid.unionByName(so_far.drop(BUCKET)))]
 
-    if not sink.dataset.has(_LEDGER):
-        sink.dataset.publish(totals(tables.transferred_points.withColumn("added", F.lit(0))))
-    return sink.start(p2p.where("state = 'Start'"), changes_for)
+    def opening() -> list[Change]:
+        return [totals(tables.transferred_points.withColumn("added", F.lit(0)))]
+
+    return sink.start(p2p.where("state = 'Start'"), changes_for, opening=opening)
 
 
 def read_ledger(dataset: Dataset) -> DataFrame:
-    return dataset.read(_LEDGER)
+    return dataset.read(_LEDGER).drop(BUCKET)
 
 
 def start_p2p_calls(tables: Tables, calls: DataFrame, sink: Sink) -> StreamingQuery:
@@ -58,10 +60,11 @@ def start_p2p_calls(tables: Tables, calls: DataFrame, sink: Sink) -> StreamingQu
         marked = materialize(with_usability(tables, shared(batch.distinct())))
         history = usable = marked.where("usable").select("seq", *SLOT, "state", "date", "time_us")
         if dataset.has(USABLE_CALLS):
-            history = usable.unionByName(_affected_by(usable, dataset.read(USABLE_CALLS))).distinct()
+            nearby = dataset.read(USABLE_CALLS).where(in_buckets_of(usable, SLOT)).drop(BUCKET)
+            history = usable.unionByName(_affected_by(usable, nearby)).distinct()
         return [
             upserted(_REVIEWS, _starts_with_verdicts(history), ["start_seq"]),
-            appended(USABLE_CALLS, usable),
+            appended(USABLE_CALLS, bucketed(usable, SLOT)),
             upserted(UNUSABLE_CALLS, marked.where("NOT usable").drop("usable"), ["seq"]),
         ]
 

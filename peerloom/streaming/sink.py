@@ -6,21 +6,20 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peerloom.functions.scratch import temporary_tables
 from peerloom.sources.dataset import Change, Dataset
 
 # State is kept for a key's lifetime, so it goes to disk rather than to the executors' heaps.
-_LARGE_STATE = {
+_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# Every state partition is committed with every batch, which for little state is most of the work.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 _CHECKPOINT = "_checkpoint"
 _changing_settings = threading.Lock()
@@ -47,24 +46,33 @@ class Sink:
     """A data set that belongs to one stream, and how often to update it.
 
     `every` is an interval such as "1 minute". Without it the stream stops once it has caught up.
-    State is kept in RocksDB with one partition per shuffle partition, unless `small_state` says
-    that it fits in a few in-memory stores. Spark fixes this choice when the stream first starts.
+    State is kept in RocksDB, in as many partitions as the session shuffles to when the stream first starts.
     The stream's checkpoint is kept in the data set's folder, so the two cannot get out of step.
     """
 
     dataset: Dataset
     every: str | None = None
-    small_state: bool = False
 
     def start(
         self,
         stream: DataFrame,
         changes_for: Callable[[DataFrame], Sequence[Change]],
         output_mode: str = "append",
+        opening: Callable[[], Sequence[Change]] | None = None,
     ) -> StreamingQuery:
-        """Publish the changes for each batch together with its number, so none is applied twice."""
+        """Publish the changes for each batch together with its number, so none is applied twice.
+
+        Before the first batch, the `opening` changes are published, by default those for an empty
+        batch, so the tables can be read although nothing has arrived.
+        """
         if "batch" in self.dataset.marks and not self.dataset.folder.has(_CHECKPOINT):
             raise FileNotFoundError(f"{self.dataset.folder.path} has lost its checkpoint; start a new target")
+        if not self.dataset.marks.keys() & {"opened", "batch"}:
+            no_rows = stream.sparkSession.range(0).select(
+                *[F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema]
+            )
+            with temporary_tables():
+                self.dataset.publish(*(opening() if opening else changes_for(no_rows.limit(0))), opened=True)
 
         def publish(batch: DataFrame, number: int) -> None:
             if number > self.dataset.marks.get("batch", -1):
@@ -82,5 +90,5 @@ class Sink:
             .foreachBatch(publish)
         )
         # A stream copies the session's settings as it starts.
-        with _settings(stream.sparkSession, _SMALL_STATE if self.small_state else _LARGE_STATE):
+        with _settings(stream.sparkSession, _STATE_SETTINGS):
             return writer.start()

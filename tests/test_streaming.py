@@ -1,7 +1,9 @@
 """Arrival order, batch sizes and crashes do not change what a streaming job ends up with."""
 
 import datetime as dt
+import os
 import random
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 from peerloom import Dataset, open_tables
 from peerloom.plans import live
 from peerloom.plans.catalog import JOBS
-from peerloom.sources.streams import read_stream
-from peerloom.streaming import campus, checks, deliveries, reviews
+from peerloom.sources.streams import BATCH_BYTES, follow, read_stream
+from peerloom.streaming import campus, checks, deliveries, reviews, school
+from peerloom.streaming.narrowing import around_checks, in_buckets_of
 from peerloom.streaming.sink import Sink
-from tests.support import STATEMENTS, bag, listed, query, write_table
+from tests.support import STATEMENTS, bag, listed, query, write_school, write_table
 
 # Each job's way to start, whether it takes the fixed tables, and the tables that it follows.
 STREAMS = {
@@ -51,13 +54,91 @@ def test_shuffled_rows_and_crashes_give_the_batch_result(job, spark, odd_dir, od
             shuffled = random.Random(7).sample(odd_rows[table], len(odd_rows[table]))
             write_table(tmp_path / table / f"{first}.parquet", table, shuffled[first:end])
         if crashing:
-            streams = [read_stream(spark, table, str(tmp_path / table)) for table in followed]
+            streams = [follow(Dataset(spark, odd_dir), table, target / "backfill", tmp_path) for table in followed]
             with pytest.raises(StreamingQueryException, match="power cut"):
                 start(*fixed, *streams, Sink(crashing(spark, target))).awaitTermination()
 
     assert bag(JOBS[job](spark, odd_dir, target, inbox=tmp_path)) == bag(query(odd_dir, STATEMENTS[job]))
 
 
+@pytest.mark.parametrize("job", STREAMS)
+def test_an_empty_inbox_a_backfill_and_old_files_on_one_target_give_the_batch_result(
+    job, spark, odd_dir, odd_rows, tmp_path
+):
+    followed, target, inbox = STREAMS[job][2], tmp_path / "target", tmp_path / "inbox"
+    source = write_school(tmp_path / "source", odd_rows | {table: odd_rows[table][100:] for table in followed})
+    assert JOBS[job](spark, source, target, inbox).isEmpty() == (job != "stream_ledger")
+    JOBS[job](spark, source, target)
+    for first, days_old in [(0, 0), (50, 30)]:
+        for table in followed:
+            write_table(file := inbox / table / f"{first}.parquet", table, odd_rows[table][first : first + 50])
+            os.utime(file, (time.time(), time.time() - days_old * 86_400))
+        result = JOBS[job](spark, source, target, inbox)
+    assert bag(result) == bag(query(odd_dir, STATEMENTS[job]))
+
+
+def test_a_partitioned_table_is_backfilled_in_place_by_bytes_and_then_followed(spark, tmp_path):
+    session, target = spark.newSession(), tmp_path / "target"
+    session.conf.set(BATCH_BYTES, "1")
+    history = session.range(5, numPartitions=5).selectExpr("id", "'p' AS peer", "'a' AS task", f"DATE '{DAY}' AS date")
+    history.write.partitionBy("date").parquet(str(tmp_path / "checks.parquet"))
+    live.stream_most_checked_tasks(session, tmp_path, target)
+    assert Dataset(spark, target).marks["batch"] == 4 and not list((target / "backfill").rglob("*.parquet"))
+    write_table(tmp_path / "inbox" / "checks" / "0.parquet", "checks", [(9, "p", "a", DAY)])
+    assert listed(live.stream_most_checked_tasks(session, tmp_path, target, tmp_path / "inbox")) == [(DAY, "a", 6, 6)]
+    with pytest.raises(ValueError, match="another inbox"):
+        live.stream_most_checked_tasks(session, tmp_path, target, tmp_path / "elsewhere")
+
+
+def test_going_live_worked_by_hand(spark, tmp_path):
+    history = {
+        "tasks": [("A1", None, 10)],
+        "checks": [(1, "ann", "A1", DAY)],
+        "p2p": [(1, 1, "bo", "Start", 0), (2, 1, "bo", "Start", 0), (3, 1, "bo", "Success", 1)],
+        "xp": [(1, 1, 99)],
+    }
+    arrivals = {
+        "checks": [(2, "bo", "A1", DAY), (3, "ann", "A1", DAY)],
+        "p2p": [
+            *[(4, 2, "cy", "Start", 0), (5, 2, "cy", "Start", 0), (6, 2, "cy", "Success", 1)],
+            *[(7, 3, "bo", "Start", 0), (8, 9, "di", "Start", 0)],
+        ],
+        "verter": [(1, 2, "Failure", 2)],
+        "xp": [(2, 1, 10), (3, 1, 11), (4, 2, 1), (5, 3, 1), (6, 9, 1)],
+    }
+    source, target, inbox = write_school(tmp_path / "source", history), tmp_path / "target", tmp_path / "inbox"
+    assert bag(live.go_live(spark, source, target, inbox)) == [("ann", 1, 99, 0, -1), ("bo", 0, 0, 0, 1)]
+    for second, (table, rows) in enumerate(arrivals.items(), start=1):
+        write_table(inbox / table / "0.parquet", table, rows)
+        os.utime(inbox / table / "0.parquet", (second, second))
+    for crashing in (CrashAfterPublishing, CrashAfterPublishing, CrashBeforePublishing):
+        file_by_file = school.read_arrivals(spark, inbox, batch_bytes=1)
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            sink = Sink(crashing(spark, target))
+            school.start_school(open_tables(spark, source), file_by_file, sink).awaitTermination()
+
+    found = bag(live.go_live(spark, source, target, inbox))
+    assert found == [("ann", 2, 109, 2, -2), ("bo", 1, 0, 1, 0), ("cy", 0, 0, 0, 2)]
+    tables = open_tables(spark, target)
+    assert bag(tables.p2p) == history["p2p"] + arrivals["p2p"]
+    assert bag(tables.transferred_points) == [(1, "bo", "ann", 2), (4, "cy", "bo", 2)]
+    found = [row[-1] for row in bag(tables["rejected_xp"])]
+    assert found == ["above_max", "check_failed", "check_pending", "unknown_check"]
+
+
+def test_what_a_batch_touches_is_pushed_into_the_scans(spark, odd_dir, tmp_path):
+    def pushed_filters(rows) -> list[str]:
+        plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        return [scan for scan in plan.split("\n\n")[1:] if "Scan parquet" in scan]
+
+    nearby = around_checks(open_tables(spark, odd_dir), spark.range(3, 8).toDF("check_id"))
+    assert "LessThanOrEqual(id,7)" in pushed_filters(nearby.checks)[0]
+    assert "GreaterThanOrEqual(check_id,3)" in pushed_filters(nearby.p2p)[0]
+    pair = live.stream_ledger(spark, odd_dir, tmp_path).select("checking_peer", "checked_peer").limit(1)
+    scans = pushed_filters(Dataset(spark, tmp_path).read("ledger").where(in_buckets_of(pair, pair.columns)))
+    assert len(scans) > 2 and all("EqualTo(bucket," in scan for scan in scans)
+
+
 def test_a_late_start_takes_over_a_review_that_was_already_published(spark, odd_dir, tmp_path):
     def reviews_after(*calls):
         rows = [(seq, "p2p", DAY, "p00", "p01", "GFX1", state, seq, None, None) for seq, state in calls]
@@ -88,7 +169,7 @@ def test_a_table_of_many_files_is_backfilled_in_batches_where_it_lies(spark, tmp
     for n in range(6):
         write_table(tmp_path / "checks.parquet" / f"{n}.parquet", "checks", [(n, "p00", "ab"[n > 1], DAY)])
     assert listed(live.stream_most_checked_tasks(spark, tmp_path, tmp_path / "target")) == [(DAY, "b", 4, 6)]
-    assert Dataset(spark, tmp_path / "target").marks == {"batch": 2}
+    assert Dataset(spark, tmp_path / "target").marks["batch"] == 2
     assert not list((tmp_path / "target" / "backfill").rglob("*.parquet"))
 
 
