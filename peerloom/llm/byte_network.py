@@ -33,7 +33,8 @@ def chunks_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     last_start = np.maximum(lengths - CHUNK_BYTES, 0)
     counts = -(-last_start // _STRIDE) + 1
     within = np.minimum(_STRIDE * ranges(np.zeros_like(counts), counts), np.repeat(last_start, counts))
-    chunks = sliding_window_view(np.pad(content, (0, CHUNK_BYTES)), CHUNK_BYTES)[np.repeat(offsets[:-1], counts) + within]
+    windows = sliding_window_view(np.pad(content, (0, CHUNK_BYTES)), CHUNK_BYTES)
+    chunks = windows[np.repeat(offsets[:-1], counts) + within]
     chunks[np.arange(CHUNK_BYTES) >= np.repeat(lengths, counts)[:, None]] = _PADDING
     return chunks, counts
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from peerloom.llm.batches import offsets_of, utf8_bytes, with_computed
 from peerloom.llm.byte_network import CHUNK_BYTES, ByteNetwork, chunks_of
+from peerloom.llm.selection import bounded_sample
 
 
 def train_classifier(
@@ -29,14 +30,13 @@ def train_classifier(
     with one id, one is used. A null text is empty.
     """
     values = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
-    chosen = (
+    labelled = (
         values.groupBy("doc_id")
         .agg(F.expr("avg(label) AS label"))
         .where("label IN (0, 1)")
         .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id", F.lit(seed)))
-        .limit(max_examples)
     )
+    chosen = bounded_sample(labelled, F.xxhash64("doc_id", F.lit(seed)), max_examples)
 
     def spread_chunks(texts: pa.Array) -> dict:
         chunks, counts = chunks_of(texts)

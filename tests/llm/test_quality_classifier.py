@@ -50,7 +50,9 @@ def test_scores_come_from_the_whole_text_and_nothing_else(spark):
     labels = [*((n, int(n < 40)) for n in range(80)), (None, 1), (3, None), (4, 0), (5, 1), (999, 0)]
     network = train_classifier(documents(spark, clean + junk), spark.createDataFrame(labels, LABELS), steps=100)
     texts = [" ".join(clean * 150), " ".join(clean + junk * 20), clean[0], clean[0], *ODD_TEXTS]
-    scores = [row.score for row in in_order(score_documents(documents(spark, texts).withColumn("score", F.lit("x")), network))]
+    scores = [
+        row.score for row in in_order(score_documents(documents(spark, texts).withColumn("score", F.lit("x")), network))
+    ]
     assert scores[0] > 0.9 > 0.1 > scores[1]
     assert scores[2] == scores[3] and scores[4] == scores[5] and all(0 <= score <= 1 for score in scores)
 
