@@ -34,7 +34,7 @@ class BoostedTrees:
         """
         rng = np.random.default_rng(seed)
         edges = np.array([_bin_edges(column) for column in rows.T])
-        binned = np.column_stack([np.searchsorted(cuts, column) for cuts, column in zip(edges, rows.T)]).astype(np.uint8)
+        binned = np.column_stack(list(map(np.searchsorted, edges, rows.T))).astype(np.uint8)
         logits, grown = np.zeros(len(rows)), []
         for _ in range(trees):
             probabilities = (1 + np.tanh(logits / 2)) / 2
@@ -42,7 +42,8 @@ class BoostedTrees:
             need = np.abs(slopes) + 0.3 * np.abs(slopes).mean() + 1e-12
             chances = np.minimum(1, rows_per_tree * need / need.sum())
             drawn = np.flatnonzero(rng.random(len(rows)) < chances)
-            features, bins, leaves = _grow(binned[drawn], (slopes / chances)[drawn], (curvatures / chances)[drawn], depth)
+            weighted = [(values / chances)[drawn] for values in (slopes, curvatures)]
+            features, bins, leaves = _grow(binned[drawn], *weighted, depth)
             grown.append((features, edges[features, bins], learning_rate * leaves))
             logits += cls(*(part[None] for part in grown[-1]))._sum_of_leaves(rows)
         return cls(*map(np.array, zip(*grown)))

@@ -29,17 +29,26 @@ KINDS = {
 # Tags, and words in a class, id or role, that hint at a part of a page. Each group is one bit of `hints`.
 HINTS = {
     "content": "article main content post entry story body text prose",
-    "navigation": "nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager toolbar links skip tags toc",
+    "navigation": """nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager toolbar
+        links skip tags toc""",
     "header": "header masthead topbar logo brand tagline",
     "footer": "footer foot contentinfo copyright legal colophon imprint",
     "sidebar": "aside sidebar side complementary widget rail related recommended popular trending teaser",
     "advert": "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion banner",
-    "notice": "dialog notice cookie cookies consent gdpr privacy popup modal overlay alert disclaimer paywall share social",
+    "notice": """dialog notice cookie cookies consent gdpr privacy popup modal overlay alert disclaimer paywall
+        share social""",
     "form": "form newsletter subscribe signup login search",
-    "comments": "comments comment commentlist reply replies respond responses discussion disqus feedback thread reviews",
+    "comments": """comments comment commentlist reply replies respond responses discussion disqus feedback
+        thread reviews""",
 }
 RUN, PAGE = 0, len(KINDS) - 1
-CONTENT_HINT = 1
+CONTENT_HINT, COMMENTS_HINT = (1 << list(HINTS).index(name) for name in ("content", "comments"))
+# Phrases that are far more common in the short texts around an article than in the article.
+STOCK_PHRASES = [
+    "©", "copyright", "cookie", "privacy", "terms of", "subscribe", "newsletter", "sign up", "log in", "advertisement",
+    "sponsored", "share this", "read more", "related", "comment", "reply", "wrote:", "says:", "posted by", "powered by",
+]
+_SHORT_TEXT = 300
 
 _KIND_OF_TAG = {tag: kind for kind, tags in enumerate(KINDS.values()) for tag in tags.split()}
 _HINT_OF_WORD = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for word in words.split()}
@@ -65,6 +74,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A class such as "has-sidebar" or "category-social" does not say what the element is.
+_STATE_CLASS = re.compile(r"(?<!\S)(?:(?:has|no|with|is|category|tag)[-_]\S*|\S*[-_](?:open|closed)(?!\S))")
+_STOCK_PHRASE = re.compile("|".join(STOCK_PHRASES))
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A number too long to be a code point, which Python would refuse to convert.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -75,7 +87,8 @@ class Forest:
     """The nodes of several pages in document order. A page's root has the parent -1.
 
     Text is in leaves of the kind `RUN`. `link_chars` and `noise_chars` count a run's characters
-    within links and within inline elements with a hint other than content.
+    within links and within inline elements with a hint other than content, `stops` its periods and
+    commas, and `stock` marks a short one with a stock phrase. `controls` counts an element's inputs.
     """
 
     parent: np.ndarray
@@ -85,6 +98,7 @@ class Forest:
     link_chars: np.ndarray
     noise_chars: np.ndarray
     stops: np.ndarray
+    stock: np.ndarray
     controls: np.ndarray
     end: np.ndarray
     texts: dict[int, str]
@@ -97,7 +111,7 @@ class Forest:
         return cls(*np.array(nodes, np.int64).reshape(-1, _END + 1).T.copy(), texts)
 
 
-_CONTROLS, _END = 7, 8
+_CONTROLS, _END = 8, 9
 
 
 class _Open(NamedTuple):
@@ -116,7 +130,8 @@ def _hints_and_hiding(tag: str, attributes: str) -> tuple[int, bool]:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join([tag, *(values.get(name, "") for name in ["class", "id", "role", "itemprop", "aria-label"])])
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
-    return sum({_HINT_OF_WORD.get(word.lower(), 0) for word in _WORD.findall(names)}), tag in _NEVER_TEXT or bool(hidden)
+    hints = {_HINT_OF_WORD.get(word.lower(), 0) for word in _WORD.findall(_STATE_CLASS.sub("", names))}
+    return sum(hints), tag in _NEVER_TEXT or bool(hidden)
 
 
 class _PageReader:
@@ -128,6 +143,7 @@ class _PageReader:
         self._places: dict[str, list[int]] = defaultdict(lambda: [0])
         self._pieces: list[str] = []
         self._link_chars = self._noise_chars = 0
+        self._after_break = False
 
     def read(self, html: str) -> None:
         done = 0
@@ -152,10 +168,11 @@ class _PageReader:
             top = self._stack[-1]
         elif tag in ("input", "button", "select"):
             self._nodes[top.node][_CONTROLS] += 1
+        elif tag == "hr" or (tag == "br" and self._after_break):
+            self._end_run()
         elif tag == "br":
             self._add_text(" ")
-        elif tag == "hr":
-            self._end_run()
+            self._after_break = not top.hidden
         if tag in _WITHOUT_CONTENT or (not kind and attributes.endswith("/") and tag != "a"):
             return
         hints, hidden = _hints_and_hiding(tag, attributes)
@@ -200,6 +217,7 @@ class _PageReader:
         if "&" in text:
             text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
         self._pieces.append(text)
+        self._after_break &= text.isspace()
         if top.in_link:
             self._link_chars += len(text.strip())
         if top.in_noise:
@@ -211,10 +229,11 @@ class _PageReader:
         if text := " ".join("".join(self._pieces).split()):
             node = len(self._nodes)
             measures = [len(text), self._link_chars, self._noise_chars, text.count(".") + text.count(",")]
-            self._nodes.append([self._stack[-1].node, RUN, 0, *measures, 0, node + 1])
+            is_stock = len(text) < _SHORT_TEXT and _STOCK_PHRASE.search(text.lower()) is not None
+            self._nodes.append([self._stack[-1].node, RUN, 0, *measures, is_stock, 0, node + 1])
             self._texts[node] = text
         self._pieces, self._link_chars, self._noise_chars = [], 0, 0
 
     def _add_node(self, parent: int, kind: int, hints: int = 0) -> int:
-        self._nodes.append([parent, kind, hints, 0, 0, 0, 0, 0, 0])
+        self._nodes.append([parent, kind, hints, 0, 0, 0, 0, 0, 0, 0])
         return len(self._nodes) - 1

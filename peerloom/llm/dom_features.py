@@ -7,7 +7,7 @@ ancestors are differences of running totals.
 import numpy as np
 
 from peerloom.llm.batches import offsets_of
-from peerloom.llm.dom import CONTENT_HINT, HINTS, KINDS, RUN, Forest
+from peerloom.llm.dom import COMMENTS_HINT, CONTENT_HINT, HINTS, KINDS, RUN, Forest
 
 _LONG_RUN = 80
 
@@ -33,10 +33,12 @@ def node_features(forest: Forest) -> np.ndarray:
         _ratio(tree.below(forest.noise_chars), chars),
         _ratio(tree.below(is_a["paragraph"]), runs),
         _ratio(tree.below(forest.controls), runs),
+        _ratio(tree.below(forest.stock), runs),
     ]
 
-    # A wrapper such as "page with-sidebar" has the hint of what it holds beside the article.
-    holds_article = tree.below(is_a["title"] | is_a["main"]) > 0
+    # A wrapper such as "content-sidebar-wrap" has the hint of what it holds beside the article.
+    holds_most = (prose_share > 0.6) & (tree.below(is_content & ~is_noise) > 0) & (forest.hints & COMMENTS_HINT == 0)
+    holds_article = holds_most | (tree.below(is_a["title"] | is_a["main"]) > 0)
     nearest_noise, nearest_content = tree.nearest(is_noise), tree.nearest(is_content & ~is_noise)
     in_noise = tree.above(is_noise & ~holds_article)
     clean = tree.below(own_prose * (in_noise == 0))
@@ -46,6 +48,7 @@ def node_features(forest: Forest) -> np.ndarray:
         is_content, is_noise, in_noise, holds_article, clean[root],
         tree.above(is_noise), tree.above(content_marks), tree.below(content_marks), tree.below(content_marks)[root],
         tree.above(is_a["article"]), tree.below(is_a["article"] & (in_noise == 0))[root],
+        tree.above(is_a["main"]), tree.below(is_a["main"])[root], runs[nearest_noise],
         np.sign(nearest_noise - nearest_content),
         prose_share[nearest_noise], prose_share[nearest_content], titles[nearest_content],
         _ratio(clean, prose), _ratio(clean, clean[root]),
@@ -64,6 +67,7 @@ def node_features(forest: Forest) -> np.ndarray:
         tree.before(is_a["title"]), tree.before(is_core), _ratio(tree.before(own_prose), prose[root]),
         _ratio(prose[root] - prose - tree.before(own_prose), prose[root]),
         link_density[container], prose_share[container], _ratio(chars, runs)[container],
+        _ratio(tree.below(forest.stock), runs)[container],
     ]
 
     family = np.bincount(parent, minlength=len(kind))[parent]
@@ -74,7 +78,8 @@ def node_features(forest: Forest) -> np.ndarray:
     siblings = [
         family, _ratio(np.bincount(alike)[alike], family), _ratio(chars * family, chars[parent]),
         kind[parent], link_density[parent], prose_share[parent],
-        *(np.where(other == tree.nodes, -1, values[other]) for other in (preceding, following) for values in (kind, chars)),
+        *(np.where(preceding == tree.nodes, -1, values[preceding]) for values in (kind, chars)),
+        *(np.where(following == tree.nodes, -1, values[following]) for values in (kind, chars)),
     ]
     return np.ascontiguousarray(np.array([*subtree, *attributes, *position, *siblings], np.float32).T)
 

@@ -18,16 +18,18 @@ from peerloom.llm.boosting import BoostedTrees
 from peerloom.llm.dom import RUN, Forest
 from peerloom.llm.dom_features import node_features
 from peerloom.llm.page_layouts import made_up_page
+from peerloom.llm.selection import bounded_sample
 
 _BLOCK_SEPARATOR = "\n\n"
-_MADE_UP_PAGES = 1200
+_MADE_UP_PAGES = 1500
 
 
 def extract_main_text(pages: DataFrame, extractor: BoostedTrees | None = None) -> DataFrame:
     """Add to each row `text`, the article in its `html` without menus, adverts, comments and the like.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined in page order by two line feeds. Scripts, styles, controls and hidden elements are never text.
+    joined in page order by two line feeds. One `<br>` is a space and two end a block. Scripts, styles,
+    controls and hidden elements are never text.
 
     Null HTML, and a page without main text, give empty text. Broken markup is read as far as it goes,
     at any length or depth. Rows are read one by one, without a shuffle. A column `text` is replaced.
@@ -45,8 +47,8 @@ def train_extractor(examples: DataFrame, max_pages: int = 2_000) -> BoostedTrees
 
     A sample of at most `max_pages` distinct pages, chosen by hash, is collected and used.
     """
-    sample = examples.select("html", "text").dropna().distinct().orderBy(F.xxhash64("html", "text")).limit(max_pages)
-    return _fit(sample.collect())
+    distinct = examples.select("html", "text").dropna().distinct()
+    return _fit(bounded_sample(distinct, F.xxhash64("html", "text"), max_pages).collect())
 
 
 @cache
@@ -57,7 +59,8 @@ def default_extractor() -> BoostedTrees:
 
 def main_texts(pages: Iterable[str], extractor: BoostedTrees) -> list[str]:
     forest = Forest.parse(pages)
-    kept = decode(forest.parent.tolist(), (forest.kind == RUN).tolist(), extractor.logits(node_features(forest)).tolist())
+    logits = extractor.logits(node_features(forest))
+    kept = decode(forest.parent.tolist(), (forest.kind == RUN).tolist(), logits.tolist())
     return [
         _BLOCK_SEPARATOR.join(forest.texts[node] for node in range(root, end) if kept[node] and node in forest.texts)
         for root, end in zip(np.flatnonzero(forest.parent < 0), forest.end[forest.parent < 0])

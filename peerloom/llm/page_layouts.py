@@ -5,14 +5,16 @@ names or not at all, so that the model must learn from structure as well as from
 """
 
 import random
+from collections.abc import Callable
 from itertools import batched
 
-from peerloom.llm.dom import HINTS
+from peerloom.llm.dom import HINTS, STOCK_PHRASES
 
 _ELEMENT_FOR = {
-    "content": "article", "navigation": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form",
+    "content": "article", "navigation": "nav", "header": "header",
+    "footer": "footer", "sidebar": "aside", "form": "form",
 }
-_WRAPPERS = ["wrap", "container", "row", "site-content", "main", "page has-sidebar", "layout with-ads", "menu-closed"]
+_WRAPPERS = ["wrap", "container", "row", "site-content", "main", "content-sidebar-wrap", "layout-ads", "menu-push"]
 _WORDS = ["lo", "ren", "ipsu", "dolor", "sitame", "consect", "adipisci", "a", "elitsedtem"]
 
 
@@ -46,7 +48,7 @@ class _PageWriter:
         return f"<html><body>{self._wrapped(top + self._wrapped(''.join(columns)) + bottom)}</body></html>"
 
     def _article(self) -> str:
-        title_tag = self._rng.choice(["h1"] * 7 + ["h2", "", ""])
+        title_tag = self._rng.choice(["h1"] * 6 + ["h2", "", "", ""])
         title = title_tag and self._main(title_tag, self._rng.randint(1, 12))
         is_named = self._chance(max(self._elements, self._classes) * 0.85)
         if title and is_named and self._chance(0.2):
@@ -63,7 +65,7 @@ class _PageWriter:
         whole = title + body + (self._some((0.15, self._footer), (0.2, self._comments)) if self._classes == 1 else "")
         if is_named:
             return self._part("content", whole, self._rng.choice(["article", "article", "main"]))
-        return f"<div>{whole}</div>" if self._chance(0.75) else whole
+        return f"<div>{whole}</div>" if self._chance(0.65) else whole
 
     def _article_block(self) -> str:
         rng = self._rng
@@ -75,7 +77,9 @@ class _PageWriter:
             case "quotation":
                 return f"<blockquote>{self._several(1, 2, self._paragraph)}</blockquote>"
             case "table":
-                rows = self._several(1, 4, lambda: f"<tr>{self._main('td', 2)}{self._main('td', rng.randint(1, 9))}</tr>")
+                rows = self._several(
+                    1, 4, lambda: f"<tr>{self._main('td', 2)}{self._main('td', rng.randint(1, 9))}</tr>"
+                )
                 return f"<table>{rows}</table>"
             case "other":
                 return self._main(rng.choice(["pre", "blockquote", "figcaption", "span"]), rng.randint(3, 40)) + "<hr>"
@@ -85,7 +89,7 @@ class _PageWriter:
         return self._main(self._paragraph_tag, 1 + int(self._rng.expovariate(1 / self._paragraph_words)))
 
     def _main(self, tag: str, length: int) -> str:
-        self.main_blocks.append(self._text(length, length))
+        self.main_blocks.append(self._text(length, length) + self._stock(0.02))
         words = self.main_blocks[-1].split()
         if length > 4 and self._chance(0.2):
             linked = self._rng.randint(1, min(length // 2, 12))
@@ -93,9 +97,10 @@ class _PageWriter:
         return f"<{tag}>{' '.join(words)}</{tag}>"
 
     def _header(self) -> str:
-        tag = self._rng.choice(["h1", "h2", "div", "div", "p", "span"])
+        tag = self._rng.choice(["h1", "h1", "h2", "div", "p", "span"])
         name = f"<{tag}>{self._link(1, 3) if self._chance(0.5) else self._text(1, 4)}</{tag}>"
-        return self._part("header", name + self._some((0.4, lambda: self._blurb(12)), (0.6, self._menu), (0.2, self._form)))
+        extras = self._some((0.4, lambda: self._blurb(12)), (0.6, self._menu), (0.2, self._form))
+        return self._part("header", name + extras)
 
     def _menu(self) -> str:
         return self._part("navigation", self._links(3))
@@ -125,7 +130,7 @@ class _PageWriter:
         name, is_signed = " class=comment" * self._chance(self._classes * 0.7), self._chance(1 - self._classes * 0.3)
 
         def comment() -> str:
-            author = f"<div>{self._link(1, 2) if self._chance(0.5) else self._text(1, 5)}</div>" if is_signed else ""
+            author = f"<div>{self._link(1, 2) if self._chance(0.5) else self._blurb(4)}</div>" if is_signed else ""
             return f"<{tag}{name}>{author}{self._several(1, 2, lambda: f'<p>{self._text(2, longest)}</p>')}</{tag}>"
 
         thread = self._several(1, 7, comment)
@@ -145,7 +150,7 @@ class _PageWriter:
 
     def _wrapped(self, inner: str) -> str:
         for _ in range(self._rng.choice([0, 0, 1, 1, 2])):
-            name = self._rng.choices(_WRAPPERS, [6, 6, 6, 4, 4, 1, 1, 1])[0] if self._chance(self._classes) else "x"
+            name = self._rng.choices(_WRAPPERS, [6, 6, 6, 4, 4, 2, 1, 1])[0] if self._chance(self._classes) else "x"
             inner = f'<div class="{name}">{inner}</div>'
         return inner
 
@@ -158,10 +163,10 @@ class _PageWriter:
         return f"<a href=/>{self._text(shortest, longest)}</a>"
 
     def _heading(self) -> str:
-        return f"<h3>{self._text(1, 4)}</h3>"
+        return f"<h3>{self._text(1, 4)}{self._stock(0.4)}</h3>"
 
     def _blurb(self, longest: int = 30) -> str:
-        text = self._text(2, longest) + self._some((0.3, lambda: f" {self._link(1, 3)}"))
+        text = self._text(2, longest) + self._stock(0.4) + self._some((0.3, lambda: f" {self._link(1, 3)}"))
         return f"<p>{text}</p>" if self._chance(0.5) else text
 
     def _text(self, shortest: int, longest: int) -> str:
@@ -170,10 +175,13 @@ class _PageWriter:
         words = self._rng.choices(_WORDS, k=self._rng.randint(shortest, longest))
         return str(self._blocks_written) + " ".join(word + "." * self._chance(self._stop_share) for word in words)
 
-    def _some(self, *parts: tuple) -> str:
+    def _stock(self, chance: float) -> str:
+        return f" {self._rng.choice(STOCK_PHRASES)}" if self._chance(chance) else ""
+
+    def _some(self, *parts: tuple[float, Callable[[], str]]) -> str:
         return "".join(write() for chance, write in parts if self._chance(chance))
 
-    def _several(self, fewest: int, most: int, write) -> str:
+    def _several(self, fewest: int, most: int, write: Callable[[], str]) -> str:
         return "".join(write() for _ in range(self._rng.randint(fewest, most)))
 
     def _chance(self, share: float) -> bool:

@@ -26,11 +26,16 @@ LAYOUTS = {
         <aside><p>{OTHER}</p></aside></main><footer><p>{OTHER}</p></footer>""",
     "classes": f"""<div id="top-menu">{MENU}</div><div class="cookieBar">{OTHER}</div><div class="page has-sidebar">
         <div class="post">{ARTICLE}</div><div class="sidebar">{OTHER}</div></div><div id=footer>Imprint</div>""",
-    "unnamed": f"<div class=a1>{MENU}</div><div class=b2>{ARTICLE}</div><div class=c3>{MENU}<p>All rights reserved.</div>",
+    "unnamed": f"<div class=a1>{MENU}</div><div class=b2>{ARTICLE}</div><div>{MENU}<p>All rights reserved.</div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<tr><td colspan=2>Copyright 2020, <a href=/>Daily</a></table>",
-    "long comments": f"<article>{ARTICLE}</article><section id=comments>{f'<div><b>Ann</b><p>{OTHER}</p></div>' * 30}</section>",
+    "long comments": f"""<article>{ARTICLE}</article>
+        <section id=comments>{f"<div><b>Ann</b><p>{OTHER}</p></div>" * 30}</section>""",
     "inserts": f"""<article><header><h1>{TITLE}</h1></header><p>{FIRST}<div class="ad-slot"><p>{OTHER}</div><p>{SECOND}
         <form><p>Sign up today<input></form><p>{THIRD}<div class=comments><p>{OTHER}</div></article>""",
+    "line breaks": f"<div class=nav>{MENU}</div><div><h1>{TITLE}</h1>{FIRST}<br><br>{SECOND}<br> <br>{THIRD}</div>",
+    "flat": f"{MENU}{ARTICLE}<div>&copy; 2020 Daily</div>",
+    "misleading classes": f"""<header><h1>Daily</h1></header><div class=content-sidebar-wrap>
+        <article class="post category-social comments-open">{ARTICLE.replace("h1", "h2")}</article></div>""",
     "form around all": f"<form><nav>{MENU}</nav><div id=content>{ARTICLE}</div><footer>{OTHER}</footer></form>",
 }
 
@@ -107,7 +112,9 @@ def test_an_extractor_learns_a_site_from_labelled_pages(spark):
 
 def test_the_sample_pages_give_their_articles(spark, data_dir):
     folder = str(data_dir / "sf0.01")
-    pages, found = (in_order(rows, "page_id") for rows in (jobs.read_table(spark, folder, "pages"), jobs.page_texts(spark, folder)))
+    pages, found = (
+        in_order(rows, "page_id") for rows in (jobs.read_table(spark, folder, "pages"), jobs.page_texts(spark, folder))
+    )
     for page, row in zip(pages, found, strict=True):
         blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page.html)[1])
         text = "\n\n".join(" ".join(unescape(block).split()) for block in blocks if block.strip())
