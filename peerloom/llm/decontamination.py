@@ -181,5 +181,8 @@ class _LeakFinder:
         else:
             return None
         return {
-            "item_id": self._item_ids[item], "kind": kind, "question_overlap": overlaps[0], "answer_overlap": overlaps[1]
+            "item_id": self._item_ids[item],
+            "kind": kind,
+            "question_overlap": overlaps[0],
+            "answer_overlap": overlaps[1],
         }

@@ -103,7 +103,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_table(spark, folder, "documents"), F.expr("crc32(string(doc_id)) % 5 = 0")
     network = train_classifier(docs, read_table(spark, folder, "labels").where(~held_out))
     predicted = (F.col("score") >= GOOD_FROM_SCORE).cast("int")
-    return score_documents(docs, network).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return score_documents(docs, network).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from peerloom.functions.scratch import materialize
 from peerloom.llm.batches import free_name, ship_package, with_computed
-from peerloom.llm.tokenizing import ID_TYPE, encoder_for
+from peerloom.llm.tokenizing import encoder_for
 
 CAPACITY = 2048
 _PIECES_PER_SHARD = 20_000

@@ -26,7 +26,8 @@ from peerloom.llm.words import Words
 CHARACTER_CLASSES = ("lower", "upper", "digit", "space", "punctuation", "symbol", "other")
 # Unicode general categories, or their first letters, and the class of each.
 _CLASS_OF_CATEGORY = {
-    "Lu": "upper", "L": "lower", "M": "lower", "N": "digit", "Z": "space", "P": "punctuation", "S": "symbol", "C": "other",
+    "Lu": "upper", "L": "lower", "M": "lower", "N": "digit",
+    "Z": "space", "P": "punctuation", "S": "symbol", "C": "other",
 }
 # Characters that Unicode files as punctuation although running text has few of them.
 _SYMBOL_LIKE = "!#%&*@\\_"

@@ -42,14 +42,17 @@ def test_removal_equals_exact_counting_even_with_coarse_sketches(min_sites, sket
     for own, (_, _, site) in zip(lines, rows):
         for line in own:
             sites[line].add(site)
-    found = in_order(remove_boilerplate(crowded_spark.createDataFrame(rows, SCHEMA), min_sites, sketch_bits=sketch_bits))
+    found = in_order(
+        remove_boilerplate(crowded_spark.createDataFrame(rows, SCHEMA), min_sites, sketch_bits=sketch_bits)
+    )
     assert [row.text for row in found] == ["\n".join(x for x in own if len(sites[x]) < min_sites) for own in lines]
 
 
 def test_only_lines_near_the_threshold_are_counted_exactly(spark):
     rows = [(n, "\n".join(f"on {sites}" for sites in (1, 4, 5, 30) if n < sites), str(n)) for n in range(30)]
     lines = widespread_lines(spark.createDataFrame(rows, SCHEMA))
-    assert [(row.estimated_sites, row.exact_sites) for row in in_order(lines, "estimated_sites")] == [(5, 5), (30, None)]
+    found = [(row.estimated_sites, row.exact_sites) for row in in_order(lines, "estimated_sites")]
+    assert found == [(5, 5), (30, None)]
 
 
 def test_a_very_long_text_and_an_empty_table(spark):

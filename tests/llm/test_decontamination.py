@@ -56,17 +56,23 @@ def test_leaks_are_found_wherever_and_however_they_are_written(terms_per_index,
         *((f"{'x ' * n}{' '.join(words[10])} {'y ' * 200}", [(10, "question_and_answer")]) for n in range(140)),
     ]
     docs = documents(spark, [text for text, _ in cases])
-    found = in_order(find_leaks(docs, spark.createDataFrame(items, ITEMS), terms_per_index=terms_per_index).drop("text"))
+    found = in_order(
+        find_leaks(docs, spark.createDataFrame(items, ITEMS), terms_per_index=terms_per_index).drop("text")
+    )
     assert [[(leak.item_id, leak.kind) for leak in row.leaks] for row in found] == [leaks for _, leaks in cases]
     assert [row.contaminated for row in found] == [bool(leaks) for _, leaks in cases]
     assert {row.leaks[0].score for row in found[-140:]} == {1.0}
 
 
 def test_odd_items_repeated_rows_and_clashing_columns(spark):
-    items = [(1, "one two three", None), (1, "one two three", None), (None, None, "do re mi"), (2, "hi", ""), (3, None, None)]
+    items = [
+        (1, "one two three", None), (1, "one two three", None), (None, None, "do re mi"), (2, "hi", ""), (3, None, None)
+    ]
     docs = documents(spark, ["hi, one two three: do re mi"]).withColumn("leaks", F.lit(1))
     marked = find_leaks(docs.union(docs), spark.createDataFrame(items, ITEMS))
-    found = [[(leak.item_id, leak.question_overlap, leak.answer_overlap) for leak in row.leaks] for row in marked.collect()]
+    found = [
+        [(leak.item_id, leak.question_overlap, leak.answer_overlap) for leak in row.leaks] for row in marked.collect()
+    ]
     assert found == [[(None, None, 1.0), (1, 1.0, None)]] * 2
     assert "Exchange" not in physical_plan(marked)
 

@@ -44,7 +44,9 @@ def plain_spans(text):
         ("card", r"[0-9]([ -]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
     ]
-    return [(kind, *m.span()) for kind, pattern, valid in rules for m in re.finditer(pattern, text or "") if valid(m[0])]
+    return [
+        (kind, *m.span()) for kind, pattern, valid in rules for m in re.finditer(pattern, text or "") if valid(m[0])
+    ]
 
 
 @pytest.mark.parametrize(("kind", "written"), DISGUISED)
@@ -54,14 +56,18 @@ def test_a_disguised_identifier_is_mapped_back_to_its_characters(kind, written):
 
 
 def test_ordinary_text_has_no_disguised_identifiers():
-    texts = ["look at example.org", "at the dot com fair", "call +1 555 555 0123 one day", prose(random.Random(1), 5000)]
+    texts = [
+        "look at example.org", "at the dot com fair", "call +1 555 555 0123 one day", prose(random.Random(1), 5000)
+    ]
     assert not any(span.disguised for text in texts for span in spans_of(text))
 
 
 def test_spans_equal_a_plain_search_and_no_text_is_skipped_wrongly(spark):
     rng = random.Random(2)
-    pieces = [*"a@@..+- (0149", "255", "256", "0007", "b.c", "4111 1111", "1.2.3", " dot ", " at ", "one ", "ı", "ſix ", "\u0430"]
-    texts = [*ODD_TEXTS, *(written for _, written in DISGUISED), *("".join(rng.choices(pieces, k=n % 40)) for n in range(6000))]
+    pieces = [*"a@@..+- (0149", "255", "256", "0007", "b.c", "4111 1111", "1.2.3"]
+    pieces += [" dot ", " at ", "one ", "ı", "ſix ", "\u0430"]
+    texts = [*ODD_TEXTS, *(written for _, written in DISGUISED)]
+    texts += ["".join(rng.choices(pieces, k=n % 40)) for n in range(6000)]
     found = [row.personal_data for row in in_order(find_personal_data(documents(spark, texts)))]
     assert [[span[:3] for span in spans if not span.disguised] for spans in found] == list(map(plain_spans, texts))
     assert [list(map(tuple, spans)) for spans in found] == [spans_of(text or "") for text in texts]
@@ -83,7 +89,8 @@ def test_masking_keeps_nulls_repeated_rows_and_other_columns(spark):
 
 def test_digests_of_the_sample_corpus(spark, data_dir):
     folder = str(data_dir / "sf0.01")
-    for doc, row in zip(in_order(jobs.read_table(spark, folder, "documents")), in_order(jobs.personal_data_spans(spark, folder))):
+    docs = in_order(jobs.read_table(spark, folder, "documents"))
+    for doc, row in zip(docs, in_order(jobs.personal_data_spans(spark, folder)), strict=True):
         spans = plain_spans(doc.text)
         listing = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in ["email", "ip", "card", "phone"]]

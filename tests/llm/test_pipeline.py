@@ -10,14 +10,17 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def write_benchmark(spark, folder, *texts):
-    spark.createDataFrame(list(enumerate(texts)), "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    items.write.parquet(f"{folder}/benchmark.parquet")
 
 
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     rng = random.Random(1)
     item, story, clean = prose(rng, 30), prose(rng, 200), [prose(rng, 200) for _ in range(20)]
     texts = dict(enumerate(f"{text}\nShare this page" for text in clean))
-    texts |= {20: None, 21: prose(rng, 200).upper(), 30: clean[3], 31: clean[4] + " again", 32: f"{prose(rng, 90)} {item}"}
+    texts |= {
+        20: None, 21: prose(rng, 200).upper(), 30: clean[3], 31: clean[4] + " again", 32: f"{prose(rng, 90)} {item}"
+    }
     texts |= dict.fromkeys(range(40, 46), story)
     rows = [(n, text, "en", f"site{n}", text and len(text)) for n, text in texts.items()]
     docs = spark.createDataFrame(rows, SCHEMA).withColumns({name: F.lit("mine") for name in ["kept", "row", "leaks"]})

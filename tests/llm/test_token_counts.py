@@ -54,12 +54,15 @@ def test_a_token_across_two_fields_goes_to_the_one_with_more_of_it(spark):
     rows = spark.createDataFrame([(None, "the", None, "world")] * 2, "id long, title string, note string, body string")
     joined = join_fields(rows, ["title", "note", "body"], " ")
     found = count_section_tokens(joined, tokenizer_file(RANKS), "sections", keys=["id"]).collect()
-    assert [(row.name, row.n_tokens, row.n_crossing) for row in found] == [("title", 2, 0), ("note", 0, 1), ("body", 1, 1)] * 2
+    found = [(row.name, row.n_tokens, row.n_crossing) for row in found]
+    assert found == [("title", 2, 0), ("note", 0, 1), ("body", 1, 1)] * 2
 
 
 def test_missing_and_stray_sections_and_an_empty_table(spark):
     rows = [(0, "a b", None), (1, "a b", [("wide", -5, 99), ("backwards", 2, 1), None])]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, s array<struct<name: string, start: long, end: long>>")
+    docs = spark.createDataFrame(
+        rows, "doc_id long, text string, s array<struct<name: string, start: long, end: long>>"
+    )
     found = count_section_tokens(docs, tokenizer_file(RANKS), "s").orderBy("doc_id", "section").collect()
     assert [row[2:6] for row in found] == [(None, 0, 3, 2), ("wide", 0, 3, 2), ("backwards", 2, 2, 0), (None, 0, 3, 2)]
     assert count_section_tokens(documents(spark, []), tokenizer_file(RANKS)).collect() == []

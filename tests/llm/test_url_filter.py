@@ -54,6 +54,7 @@ def test_the_exact_join_removes_every_false_hit(filter_bytes, false_hits, crowde
 def test_clashing_columns_and_empty_tables(spark):
     own = {name: F.lit("mine") for name in ["host", "is_listed", "verdict", "possible_hit", "words", "_digest0"]}
     one, none = pages(spark, ["http://example.org/"]).withColumns(own), pages(spark, [])
-    assert judge_urls(one, none).select("host", "verdict", "words", "_digest0").first()[:] == ("example.org", "allow", "mine", "mine")
+    found = judge_urls(one, none).select("host", "verdict", "words", "_digest0").first()[:]
+    assert found == ("example.org", "allow", "mine", "mine")
     assert judge_urls(one, one).first().verdict == "block"
     assert judge_urls(none, one).collect() == []
