@@ -63,12 +63,13 @@ def with_computed(rows: DataFrame, column: str, compute: Callable[[pa.Array], di
     added = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(added)
 
-    def compute_batch(texts: pa.Array) -> pa.Array:
-        parts = [pa.record_batch(compute(part), schema=arrow_schema) for part in text_slices(texts)]
-        return pa.concat_batches(parts).to_struct_array()
+    def compute_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in text_slices(texts):
+                yield pa.record_batch(compute(part), schema=arrow_schema).to_struct_array()
 
     # Unless marked so, the function would be run once more for a filter on its result.
-    function = F.arrow_udf(compute_batch, added).asNondeterministic()
+    function = F.arrow_udf(compute_slices, added).asNondeterministic()
     result = free_name(rows, "computed")
     return (
         rows.withColumn(result, function(F.col(column).cast("string")))

@@ -6,6 +6,7 @@ from itertools import batched, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from peerloom.llm.batches import offsets_of, utf8_bytes
@@ -17,8 +18,11 @@ _REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 500
 # A word that is put between others in order to encode many in one call.
 _DIVIDER = "\x01"
-# If this gives the same ids whole as word by word, the tokenizer takes no notice of white space.
-_PROBE = " It's  two\twords,\n\nor\x0b3\x0cof the\r\nsame . "
+# A plain word consists of these letters, and perhaps these marks after them.
+_LETTERS = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.isalpha())
+_MARKS = ".,;:!?#$%&*"
+# A tokenizer that gives this the same ids whole as in simplified words can be asked word by word.
+_PROBE = " It's  Two\twords,\n\nÖR\x0b3\x0cof!! the$%&\r\nsAme. . "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -29,8 +33,8 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Gives the ids that the tokenizer gives for each whole text, without added special tokens.
 
-    Where the tokenizer drops white space, a text's ids are those of its words in a row, and only
-    words that were not seen lately are passed to it. That is about ten times faster.
+    Where the tokenizer drops white space, ignores case and splits off punctuation, a text's ids are
+    those of its words in a row. Only words not seen lately are then passed to it, about one in fifteen.
     """
 
     def __init__(self, definition: str):
@@ -39,17 +43,22 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
         self._divider = self._ids(_DIVIDER)
-        by_words = np.concatenate([self._ids(word) for word in _PROBE.split()])
-        self._goes_by_words = len(self._divider) == 1 and np.array_equal(by_words, self._ids(_PROBE))
+        self._goes_by_words = (
+            len(self._divider) == 1 and self._by_words(pa.array([_PROBE]))[0].as_py() == self._ids(_PROBE).tobytes()
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which the texts begin and the last ends."""
         if not self._goes_by_words:
             encoded = [self._ids(text) for text in texts.to_pylist()]
             return np.concatenate([np.empty(0, ID_TYPE), *encoded]), offsets_of([len(ids) for ids in encoded])
+        content, offsets = utf8_bytes(self._by_words(texts))
+        return content.view(ID_TYPE), offsets // ID_TYPE.itemsize
+
+    def _by_words(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
-        content, offsets = utf8_bytes(self._look_up(words.vocabulary).take(words.ids))
-        return content.view(ID_TYPE), offsets[words.offsets] // ID_TYPE.itemsize
+        parts = Words.of(_simplified(words.vocabulary))
+        return _concatenated(words, _concatenated(parts, self._look_up(parts.vocabulary)))
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
@@ -71,7 +80,22 @@ class TextEncoder:
         if len(dividers) != len(words) - 1:
             return [self._ids(word).tobytes() for word in words]
         content, width = ids.tobytes(), ID_TYPE.itemsize
-        return [content[width * (start + 1) : width * end] for start, end in pairwise([-1, *dividers.tolist(), len(ids)])]
+        bounds = [-1, *dividers.tolist(), len(ids)]
+        return [content[width * (start + 1) : width * end] for start, end in pairwise(bounds)]
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Plain words in lower case and with a space before their marks, so that they recur more often."""
+    stems, marks = pc.ascii_lower(pc.ascii_rtrim(words, _MARKS)), pc.utf8_ltrim(words, _LETTERS)
+    is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$")
+    return pc.if_else(is_plain, pc.binary_join_element_wise(stems, marks, " "), words)
+
+
+def _concatenated(words: Words, ids_of_word: pa.Array) -> pa.Array:
+    """The ids of each text as bytes, from those of each word in the vocabulary."""
+    content, offsets = utf8_bytes(ids_of_word.take(words.ids))
+    buffers = [offsets[words.offsets].astype(np.int32), content]
+    return pa.Array.from_buffers(pa.binary(), len(words.counts), [None, *map(pa.py_buffer, buffers)])
 
 
 @lru_cache(maxsize=1)

@@ -30,7 +30,8 @@ def filled_bins(placed, capacity):
 @pytest.mark.parametrize("name", [WORD_BPE, "byte_bpe_50k.json"])
 def test_ids_are_those_of_the_whole_text(name):
     rng, tokenizer = random.Random(1), Tokenizer.from_file(tokenizer_file(name))
-    pieces = [*"aSΣİ1.\x01\x1c\x85\xa0 \n\x0b", "'s", "e\u0301", "\u0301", "漢", "<|endoftext|>", " the "]
+    pieces = [*"aSΣİÉß1.!$J\u030c\x01\x1c\x85\xa0 \n\x0b", "'s", "e\u0301", "\u0301", "漢", " the "]
+    pieces += ["<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = [*ODD_TEXTS[1:], "x" * 30_000, *("".join(rng.choices(pieces, k=n % 60)) for n in range(900))]
     encoder = TextEncoder(tokenizer.to_str())
     for batch in [texts, texts[::-1], [prose(rng, 3000)], [""], []]:
