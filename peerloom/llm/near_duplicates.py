@@ -24,12 +24,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from peerloom.functions.columns import exprs
+from peerloom.functions.columns import exprs, union_all
 from peerloom.functions.graphs import connected_components
 from peerloom.functions.scratch import materialize
 from peerloom.functions.skew import join_spread
 from peerloom.llm.batches import as_lists, offsets_of, with_computed
-from peerloom.llm.joins import having_key
+from peerloom.llm.selection import having_key, lacking_key
 from peerloom.llm.signature_tree import SignatureSearch
 from peerloom.llm.words import Words
 
@@ -40,6 +40,10 @@ _BLOCK_WEIGHT = 250_000
 _BLOCKS_PER_TILE = 6
 # One set in so many also joins a second block, which ties the blocks of a dense group together.
 _BRIDGE_EVERY = 8
+_HUBS = 4
+# Of the sets that meet somewhere: the sizes that a link can involve, and whether one set can be in a link.
+_SIZE_RANGE = ("min(n_shingles) AS least", "max(largest_partner) AS most")
+_FITS_RANGE = "least <= largest_partner AND n_shingles <= most"
 
 
 def near_duplicate_groups(
@@ -62,19 +66,20 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Of each of the `near_duplicate_groups`, the document with the lowest id, with all its columns.
 
-    Should several rows of a group have that id, one of them stays.
+    Should several rows of a group have that id, one of them stays. All rows without words stay.
     """
-    firsts = materialize(
+    grouped = materialize(
         _grouped_rows(docs, shingle_words, threshold, _BLOCK_WEIGHT)
-        .where("doc_id <=> component_id")
-        .groupBy("doc_id", "label")
-        .agg(F.expr("min(row_key) AS row_key"), F.expr("count(*) > 1 AS is_tied"))
+        .where("members > 1")
+        .groupBy("label", "row_key", F.expr("doc_id <=> component_id AS is_lowest"))
+        .agg(F.expr("count(*) AS copies"))
     )
-    kept = having_key(docs, _row_key(), firsts.where("NOT is_tied").select("row_key"))
-    tied = firsts.where("is_tied").select("row_key")
-    if tied.isEmpty():
+    firsts = grouped.where("is_lowest").groupBy("label").agg(F.expr("min(struct(row_key, copies)) AS first"))
+    single, repeated = (firsts.where(test).select("first.row_key") for test in ("first.copies = 1", "first.copies > 1"))
+    kept = lacking_key(docs, _row_key(), grouped.select("row_key").subtract(single))
+    if repeated.isEmpty():
         return kept
-    return kept.union(having_key(docs, _row_key(), tied).dropDuplicates(["doc_id", "text"]))
+    return kept.union(having_key(docs, _row_key(), repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -140,18 +145,28 @@ def _highest_counted(similarity: Fraction) -> int:
     return int(min(1, (1 - similarity) * Fraction(3, 2)) * (2**64 - 1)) - 2**63
 
 
-def _linkable_sets(docs: DataFrame, rows: DataFrame, shingle_words: int, similarity: Fraction) -> DataFrame:
-    """The distinct sets, with their `shingles`, that share enough with the rest of the corpus to have a link."""
-    highest = _highest_counted(similarity)
-    private = (
-        _with_sets(docs, shingle_words, lambda shingles: shingles[shingles <= highest])
-        .selectExpr("set_id", "explode(shingles) AS shingle")
+def _private_counts(sets: DataFrame) -> DataFrame:
+    """How many of its `shingles` each `set_id` has all to itself, if any, as `private`."""
+    return (
+        sets.selectExpr("set_id", "explode(shingles) AS shingle")
         .groupBy("shingle")
         .agg(*exprs("min(set_id) AS set_id", "max(set_id) AS last_holder"))
         .where("set_id = last_holder")
         .groupBy("set_id")
         .agg(F.expr("count(*) AS private"))
     )
+
+
+def _largest_partner(overlap: str, similarity: Fraction) -> str:
+    """SQL for the size of the largest set that one of `n_shingles` can link with by that overlap."""
+    part, whole = similarity.as_integer_ratio()
+    return f"({overlap}) * {whole + part} DIV {part} - n_shingles AS largest_partner"
+
+
+def _linkable_sets(docs: DataFrame, rows: DataFrame, shingle_words: int, similarity: Fraction) -> DataFrame:
+    """The distinct sets, with their `shingles`, that share enough with the rest of the corpus to have a link."""
+    highest = _highest_counted(similarity)
+    private = _private_counts(_with_sets(docs, shingle_words, lambda shingles: shingles[shingles <= highest]))
     linkable = (
         rows.where("n_shingles > 0")
         .groupBy("set_id")
@@ -164,7 +179,7 @@ def _linkable_sets(docs: DataFrame, rows: DataFrame, shingle_words: int, similar
 
 
 def _neighbourhoods(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """Rows of `hood`, `set_id` and `weight`, such that any two linked sets have a `hood` in common."""
+    """Each `set_id`, with its size and `weight`, under each `hood`. Any two linked sets have one in common."""
     part, whole = similarity.as_integer_ratio()
     is_counted = f"shingle <= {_highest_counted(similarity)}"
     # In any one order of all shingles, the first that two linked sets share is within so many of each.
@@ -174,27 +189,31 @@ def _neighbourhoods(sets: DataFrame, similarity: Fraction) -> DataFrame:
         "n_shingles",
         f"explode(slice(shingles, 1, greatest({leading}, size(filter(shingles, shingle -> {is_counted}))))) AS shingle",
     )
-    holders = postings.groupBy("shingle").agg(F.expr("count(*) AS holders")).where("holders > 1")
+    holders = materialize(postings.groupBy("shingle").agg(F.expr("count(*) AS holders")).where("holders > 1"))
     rarest_first = Window.partitionBy("set_id").orderBy(
         F.expr(f"IF({is_counted}, coalesce(holders, 1), NULL)").asc_nulls_last(), "shingle"
     )
     # If this is the first shingle that a partner shares, the rest of the set limits the partner's size.
-    largest_partner = f"(n_shingles - place + 1) * {whole + part} DIV {part} - n_shingles AS largest_partner"
+    largest_partner = _largest_partner("n_shingles - place + 1", similarity)
     rare = materialize(
         join_spread(postings, holders, ["shingle"], "left")
-        .withColumn("place", F.row_number().over(rarest_first))
+        .select(
+            "*",
+            F.row_number().over(rarest_first).alias("place"),
+            F.first(F.expr("coalesce(holders, 1)")).over(rarest_first).alias("fewest_holders"),
+        )
         .where(f"place <= {leading} AND holders IS NOT NULL")
-        .selectExpr("shingle", "set_id", "n_shingles", largest_partner)
+        .selectExpr("shingle", "set_id", "n_shingles", "fewest_holders", largest_partner)
     )
-    meetings = (
+    meetings = materialize(
         rare.groupBy("shingle")
-        .agg(*exprs("min(set_id) AS hood", "min(n_shingles) AS least", "max(largest_partner) AS most", "count(*) AS n"))
+        .agg(*exprs("min(set_id) AS hood", *_SIZE_RANGE, "count(*) AS n"))
         .where("n > 1 AND least <= most")
     )
     return materialize(
         join_spread(rare, meetings, ["shingle"])
-        .where("least <= largest_partner AND n_shingles <= most")
-        .selectExpr("hood", "set_id", f"n_shingles + {_SET_WEIGHT} AS weight")
+        .where(_FITS_RANGE)
+        .selectExpr("hood", "set_id", "n_shingles", "fewest_holders", f"n_shingles + {_SET_WEIGHT} AS weight")
         .distinct(),
         replacing=rare,
     )
@@ -202,25 +221,19 @@ def _neighbourhoods(sets: DataFrame, similarity: Fraction) -> DataFrame:
 
 def _label_sets(sets: DataFrame, members: DataFrame, similarity: Fraction, block_weight: int) -> DataFrame:
     """Each linked `set_id` with a `label`, the id of one set that stands for its component."""
-    sizes = (
+    sizes = materialize(
         members.groupBy("hood")
         .agg(*exprs(f"least(count(*), ceil(sum(weight) / {block_weight})) AS blocks", "count(*) AS n"))
         .where("n > 1")
     )
-    members = materialize(join_spread(members, sizes.drop("n"), ["hood"]), replacing=members)
-    home = "pmod(xxhash64(hood, set_id), blocks)"
-    visited = f"IF(pmod(set_id, {_BRIDGE_EVERY}) = 0, pmod(xxhash64(set_id, hood), blocks), {home})"
-    blocks = members.selectExpr(
-        "hood", "set_id", "set_id AS label", f"explode(array_distinct(array({home}, {visited}))) AS tile"
-    ).selectExpr("*", "tile AS low", "tile AS high")
+    members = materialize(join_spread(members, sizes, ["hood"]), replacing=members)
+    divided = _within_reach(members.where("blocks > 1"), sets, similarity)
+    blocks = _blocks(members.where("blocks = 1"), divided)
     labels = materialize(connected_components(_search(blocks, sets, similarity)).toDF("set_id", "label"))
 
-    divided = materialize(
-        members.where("blocks > 1").join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
-    )
-    tiles = materialize(_tile_pairs(divided, block_weight * _BLOCKS_PER_TILE), replacing=divided)
-    unsettled = having_key(sets, F.col("set_id"), tiles.select("set_id").distinct())
-    further = materialize(_search(tiles, unsettled, similarity), replacing=sets)
+    divided = materialize(divided.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id")))
+    tiles = _tile_pairs(divided, block_weight * _BLOCKS_PER_TILE)
+    further = materialize(_search(tiles, sets, similarity), replacing=sets)
     if further.isEmpty():
         return labels
     merged = materialize(connected_components(further).toDF("label", "merged"))
@@ -228,13 +241,50 @@ def _label_sets(sets: DataFrame, members: DataFrame, similarity: Fraction, block
     return relabelled.union(merged).distinct()
 
 
+def _sets_of(members: DataFrame, sets: DataFrame) -> DataFrame:
+    return having_key(sets.select("set_id", "shingles"), F.col("set_id"), members.select("set_id").distinct())
+
+
+def _within_reach(members: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """The members that can still link once all their `private` shingles are counted, not only a part.
+
+    This removes the many documents that share one long passage and too little else.
+    """
+    bounded = materialize(
+        members.join(_private_counts(_sets_of(members, sets)), "set_id", "left")
+        .fillna({"private": 0})
+        .selectExpr("*", _largest_partner("n_shingles - private", similarity))
+    )
+    ranges = materialize(bounded.groupBy("hood").agg(*exprs(*_SIZE_RANGE)))
+    return materialize(join_spread(bounded, ranges, ["hood"]).where(_FITS_RANGE), replacing=bounded)
+
+
+def _blocks(whole: DataFrame, divided: DataFrame) -> DataFrame:
+    """The sets of each block, as a `tile` paired with itself.
+
+    Every block of a divided neighbourhood also gets its *hubs*, the sets with the least that is
+    unusual. Edited copies that link with their original, but not with each other, meet it that way.
+    """
+    home = "pmod(xxhash64(hood, set_id), blocks)"
+    visited = f"IF(pmod(set_id, {_BRIDGE_EVERY}) = 0, pmod(xxhash64(set_id, hood), blocks), {home})"
+    hubs = divided.groupBy("hood", "blocks", F.expr(f"pmod(set_id, {_HUBS}) AS share")).agg(
+        F.expr("min_by(set_id, struct(private, -fewest_holders, set_id)) AS set_id")
+    )
+    placed = [
+        whole.selectExpr("hood", "set_id", "0L AS tile"),
+        divided.selectExpr("hood", "set_id", f"explode(array({home}, {visited})) AS tile"),
+        hubs.selectExpr("hood", "set_id", "explode(sequence(0, blocks - 1)) AS tile"),
+    ]
+    return union_all(placed).distinct().selectExpr("*", "set_id AS label", "tile AS low", "tile AS high")
+
+
 def _tile_pairs(members: DataFrame, tile_weight: int) -> DataFrame:
     """Deal each neighbourhood into tiles, and repeat a set for each pair (`low`, `high`) that its `tile` is in.
 
     The neighbourhood's largest component fills tiles of its own, numbered last, which are not
     paired with each other.
     """
-    layouts = (
+    layouts = materialize(
         members.groupBy("hood", "label")
         .agg(F.expr("sum(weight) AS weight"))
         .groupBy("hood")
@@ -269,8 +319,9 @@ def _search(placed: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFra
         targets = labels[[search.group_of(member) for member in members.tolist()]]
         return pa.table({"source": sources[sources != targets], "target": targets[sources != targets]})
 
+    placed = materialize(placed)
     return (
-        placed.join(sets.select("set_id", "shingles"), "set_id")
+        join_spread(placed, _sets_of(placed, sets), ["set_id"])
         .groupBy("hood", "low", "high")
         .applyInArrow(traverse, "source long, target long")
     )

@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from peerloom.llm.joins import having_key
+from peerloom.llm import near_duplicates
 from peerloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from peerloom.llm.selection import bounded_sample, having_key, lacking_key
 from peerloom.llm.signature_tree import SignatureSearch
 from tests.llm.support import ODD_TEXTS, WORD, documents, in_order, prose
 
@@ -72,6 +73,26 @@ def test_salting_hot_keys_changes_no_group(crowded_spark):
     assert [row.component_id for row in found] == components([shingles(text) for text in texts])
 
 
+@pytest.mark.parametrize("shape", ["one long passage", "copies that link only with their original"])
+def test_a_large_family_is_not_paired_across_blocks(shape, spark, monkeypatch):
+    rng, searched_rows, search = random.Random(7), [], near_duplicates._search
+    words = prose(rng, 200).split()
+    if shape == "one long passage":
+        texts, groups = [" ".join([*words, prose(rng, 45)]) for _ in range(3000)], 3000
+    else:
+        changed = [[], *(rng.sample(range(200), 4) for _ in range(3000))]
+        copies = [[f"new{n}" if at in own else word for at, word in enumerate(words)] for n, own in enumerate(changed)]
+        texts, groups = list(map(" ".join, copies)), 1
+
+    def counting_search(placed, *rest):
+        searched_rows.append(placed.count())
+        return search(placed, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_search", counting_search)
+    assert near_duplicate_groups(documents(spark, texts)).select("component_id").distinct().count() == groups
+    assert searched_rows[0] < 4 * len(texts) and searched_rows[1] == 0
+
+
 def test_exactly_the_threshold_links_and_long_texts_count_in_full(spark):
     words = [f"w{number}" for number in range(150_000)]
     short = [f"s{number}" for number in range(104)]
@@ -100,8 +121,14 @@ def test_an_empty_table_has_no_groups(spark):
 
 @pytest.mark.parametrize("bound", [0, 10])
 def test_rows_are_picked_alike_with_and_without_a_broadcast(bound, spark):
-    picked = having_key(documents(spark, list("abcd")), F.col("doc_id") * 2, spark.range(3), bound)
-    assert [tuple(row) for row in in_order(picked)] == [(0, "a"), (1, "b")]
+    for pick, expected in [(having_key, [(0, "a"), (1, "b")]), (lacking_key, [(2, "c"), (3, "d")])]:
+        picked = pick(documents(spark, list("abcd")), F.col("doc_id") * 2, spark.range(3), bound)
+        assert [tuple(row) for row in in_order(picked)] == expected
+
+
+def test_thinning_does_not_change_a_bounded_sample(spark):
+    rows, key = spark.range(100_000), F.xxhash64("id")
+    assert bounded_sample(rows, key, 50).collect() == rows.orderBy(key).limit(50).collect()
 
 
 def searched(sets, **options):
