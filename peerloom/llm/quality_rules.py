@@ -55,14 +55,15 @@ class Limits:
 
     A histogram of few observations strays from its source by chance. So no distance counts below
     `min_words` words, and above that its limit is widened by `chance_factor` times the divergence
-    that sampling alone is expected to cause.
+    that sampling so many words is expected to cause. Words are the sample for characters too: one long
+    number is a single event, however many digits it has.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     char_distance: float = 0.18
     word_distance: float = 0.22
-    chance_factor: float = 2.5
+    chance_factor: float = 2.0
 
     def exceeded(self, distances: np.ndarray, limit: float, bins: int, observations: np.ndarray) -> np.ndarray:
         by_chance = (bins - 1) / (8 * math.log(2) * np.maximum(observations, 1))
@@ -82,7 +83,7 @@ def judge_quality(
     Any other is kept unless its characters, or its words, fit none of the `references`, which by
     default are fitted to `docs`. `char_distance` and `word_distance` are the least distances, and
     `nearest_lang` has the latter; ties go to the earlier reference. A document whose `lang` is given
-    but has no reference is not judged by distance.
+    but has no reference is not judged by distance, whatever `odd_characters` and `odd_words` say.
 
     A null text is an empty one, and so too short. Rows are judged one by one, repeated ones too.
     Columns named like the added ones are replaced.
@@ -245,7 +246,7 @@ def _distances(texts: pa.Array, words: Words, references: Sequence[Reference], l
         by_characters.append(jensen_shannon_distance(classes, np.array(reference.class_shares)))
         odd_words = odd_words & limits.exceeded(by_words[-1], limits.word_distance, len(shares), words.counts)
     char_distance = np.min(by_characters, axis=0)
-    is_far = limits.exceeded(char_distance, limits.char_distance, len(CHARACTER_CLASSES), classes.sum(axis=1))
+    is_far = limits.exceeded(char_distance, limits.char_distance, len(CHARACTER_CLASSES), words.counts)
     return {
         "nearest_lang": [references[nearest].lang for nearest in np.argmin(by_words, axis=0)],
         "char_distance": char_distance,

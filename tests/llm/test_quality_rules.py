@@ -51,6 +51,7 @@ def test_junk_is_rejected_for_its_reason_and_clean_text_is_kept(spark):
         (" ".join(words[:30] * 3), "en", "repetitive"),
         ("$$$ ".join(words[:49]), "en", "too_short"),
         (None, None, "too_short"),
+        (f"{prose(rng, 60)} 0123456789012345678901234567890123456789 9876543210987654", "en", None),
         (prose(rng, 300, "de"), "en", None),
         (prose(rng, 300, "de"), None, None),
         (" ".join(word for word in words if len(word) > 5), "fi", None),
