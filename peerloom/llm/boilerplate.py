@@ -106,4 +106,6 @@ def _widespread(occurrences: DataFrame, by_line: Spread, min_sites: int, sketch_
         .groupBy("line_hash")
         .agg(F.expr("count(DISTINCT site) AS exact_sites"))
     )
-    return estimates.join(exact, "line_hash", "left").where(F.coalesce("exact_sites", "estimated_sites") >= min_sites)
+    counted = estimates.join(exact, "line_hash", "left")
+    # Stored, the result has a known size and no partitioning, so a join with it can split a hot line.
+    return materialize(counted.where(F.coalesce("exact_sites", "estimated_sites") >= min_sites), replacing=estimates)
