@@ -156,11 +156,12 @@ def test_one_bad_row_keeps_all_tables_from_loading(spark, tmp_path):
 
 
 def test_a_new_export_replaces_the_earlier_one_and_suits_other_readers(spark, odd_dir, tmp_path):
-    loading.export_csv(spark, odd_dir, tmp_path, "friends", ";")
-    loading.export_csv(spark, sound_school(tmp_path), tmp_path, "friends", ";")
+    export = tmp_path / "export"
+    loading.export_csv(spark, odd_dir, export, "friends", ";")
+    loading.export_csv(spark, sound_school(tmp_path), export, "friends", ";")
 
     records = []
-    for part in tmp_path.glob("*.csv"):
+    for part in export.glob("*.csv"):
         with part.open(newline="", encoding="utf-8") as file:
             header, *rows = csv.reader(file, delimiter=";")
         assert header == ["id", "peer_1", "peer_2"]
@@ -169,7 +170,7 @@ def test_a_new_export_replaces_the_earlier_one_and_suits_other_readers(spark, od
     reader = spark.read.options(
         sep=";", header=True, multiLine=True, lineSep="\n", escape='"', recursiveFileLookup=True
     )
-    assert reader.csv(str(tmp_path)).count() == len(records)
+    assert reader.csv(str(export)).count() == len(records)
 
 
 @pytest.mark.parametrize("moves", [3, 14])
