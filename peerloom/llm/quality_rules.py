@@ -55,8 +55,8 @@ class Limits:
 
     A histogram of few observations strays from its source by chance. So no distance counts below
     `min_words` words, and above that its limit is widened by `chance_factor` times the divergence
-    that sampling so many words is expected to cause. Words are the sample for characters too: one long
-    number is a single event, however many digits it has.
+    that sampling so many words is expected to cause. Words are the sample for characters too, since
+    those of one word are not independent.
     """
 
     min_words: int = 50
@@ -216,9 +216,15 @@ def _histograms(rows: np.ndarray, bins: np.ndarray, shape: tuple[int, int]) -> n
 
 
 def _class_counts(texts: pa.Array) -> np.ndarray:
+    """The characters of each text by class. A run of digits counts once, so a few long numbers do no harm."""
     code_points = np.frombuffer(str(utf8_bytes(texts)[0], "utf-8").encode("utf-32-le"), np.uint32)
     text_of = np.repeat(np.arange(len(texts), dtype=np.int32), pc.utf8_length(texts).to_numpy())
-    return _histograms(text_of, _class_of_code_point()[code_points], (len(texts), len(CHARACTER_CLASSES)))
+    classes, digit = _class_of_code_point()[code_points], CHARACTER_CLASSES.index("digit")
+    counts = _histograms(text_of, classes, (len(texts), len(CHARACTER_CLASSES)))
+    digits = np.flatnonzero(classes == digit)
+    continuing = digits[1:][(np.diff(digits) == 1) & (np.diff(text_of[digits]) == 0)]
+    counts[:, digit] -= np.bincount(text_of[continuing], minlength=len(texts))
+    return counts
 
 
 def _plain_spellings(words: Words) -> pa.Array:

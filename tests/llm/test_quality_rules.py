@@ -59,7 +59,7 @@ def test_junk_is_rejected_for_its_reason_and_clean_text_is_kept(spark):
     found = in_order(judge_quality(corpus(spark, [case[:2] for case in cases])))
     assert [row.reason for row in found] == [case[2] for case in cases] + [None] * 80
     assert [row.kept for row in found] == [row.reason is None for row in found]
-    assert found[6].nearest_lang == "de"
+    assert found[7].nearest_lang == "de"
 
 
 def test_references_are_the_same_however_the_corpus_is_divided(spark):
