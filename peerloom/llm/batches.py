@@ -67,6 +67,8 @@ def with_computed(rows: DataFrame, column: str, compute: Callable[[pa.Array], di
         for texts in batches:
             for part in text_slices(texts):
                 yield pa.record_batch(compute(part), schema=arrow_schema).to_struct_array()
+            # Workers outlive their tasks, and Arrow would keep its largest allocation in each.
+            pa.default_memory_pool().release_unused()
 
     # Unless marked so, the function would be run once more for a filter on its result.
     function = F.arrow_udf(compute_slices, added).asNondeterministic()

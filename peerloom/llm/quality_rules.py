@@ -11,6 +11,7 @@ import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,7 @@ _CLASS_OF_CATEGORY = {
 _SYMBOL_LIKE = "!#%&*@\\_"
 _COUNTED_SYMBOLS = b"#*$%&|<>"
 _SHARE_STEPS = 1000
+_SLICES_PER_TALLY = 4
 # Each document gives its language's words this many votes in all, so that long ones do not dominate.
 _VOTES = 1_000_000
 
@@ -128,9 +130,11 @@ def fit_references(
             langs = batch["lang"].dictionary_encode(null_encoding="encode")
             for number, lang in enumerate(langs.dictionary):
                 texts = batch["text"].filter(pc.equal(langs.indices, number))
-                tallies = pa.concat_tables([_tallies(part, limits) for part in text_slices(texts)])
-                summed = tallies.group_by(["word", "class", "step"], use_threads=False).aggregate([("n", "sum")])
-                yield from summed.append_column("lang", pa.repeat(lang, len(summed))).to_batches()
+                for parts in batched(text_slices(texts), _SLICES_PER_TALLY):
+                    tallies = pa.concat_tables([_tallies(part, limits) for part in parts])
+                    summed = tallies.group_by(["word", "class", "step"], use_threads=False).aggregate([("n", "sum")])
+                    yield from summed.append_column("lang", pa.repeat(lang, len(summed))).to_batches()
+                    pa.default_memory_pool().release_unused()
 
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
     with temporary_tables():
