@@ -13,6 +13,7 @@ _JOBS = (
     jobs.personal_data_spans,
     jobs.texts_without_boilerplate,
     jobs.near_duplicates,
+    jobs.similar_pairs,
     jobs.benchmark_leaks,
     jobs.section_token_counts,
     jobs.packed_pieces,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from peerloom.llm.boilerplate import remove_boilerplate
 from peerloom.llm.decontamination import find_leaks, split_items
 from peerloom.llm.html_extraction import extract_main_text
-from peerloom.llm.near_duplicates import near_duplicate_groups
+from peerloom.llm.near_duplicates import near_duplicate_groups, near_duplicate_links
 from peerloom.llm.packing import cut_pieces, pack_pieces
 from peerloom.llm.personal_data import KINDS, find_personal_data
 from peerloom.llm.quality_classifier import score_documents, train_classifier
@@ -113,6 +113,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, folder, "documents"))
 
 
+def similar_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The links within the groups of near copies, each with its Jaccard similarity."""
+    return near_duplicate_links(read_table(spark, folder, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each document and benchmark item in it, with the evidence. Clean documents have none."""
     items = split_items(read_table(spark, folder, "benchmark"))

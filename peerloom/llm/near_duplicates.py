@@ -20,8 +20,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from peerloom.functions.columns import exprs, union_all
@@ -30,7 +32,7 @@ from peerloom.functions.scratch import materialize
 from peerloom.functions.skew import join_spread
 from peerloom.llm.batches import as_lists, offsets_of, with_computed
 from peerloom.llm.selection import having_key, lacking_key
-from peerloom.llm.signature_tree import SignatureSearch
+from peerloom.llm.signature_tree import Node, SignatureSearch
 from peerloom.llm.words import Words
 
 # A set weighs its shingles plus this much, which bounds the sets in a block as well as their size.
@@ -63,6 +65,37 @@ def near_duplicate_groups(
     return _grouped_rows(docs, shingle_words, threshold, block_weight).select("doc_id", "n_shingles", "component_id")
 
 
+def near_duplicate_links(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_weight: int = _BLOCK_WEIGHT
+) -> DataFrame:
+    """The links behind `near_duplicate_groups`: `doc_id`, a higher `other_id`, `n_shared` shingles and `similarity`.
+
+    Documents with equal sets are represented by the lowest id among them. Each of the others has one
+    row, of similarity 1, with its representative. Every link between different sets has one row,
+    between their representatives. A group of near copies can have as many links as pairs, so ask for
+    the groups where those are enough.
+
+    Null ids and null or blank texts have no links, and repeated rows add none. An id with several
+    texts links by each, possibly with itself. Columns other than `doc_id` and `text` are ignored.
+    """
+    similarity = _checked_similarity(shingle_words, threshold)
+    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    rows = _described_rows(docs, shingle_words).where("n_shingles > 0")
+    sets = _linkable_sets(docs, rows, shingle_words, similarity)
+    members = _within_reach(_neighbourhoods(sets, similarity), sets, similarity)
+    tiles = _tile_pairs(members.withColumn("label", F.col("set_id")), block_weight * _BLOCKS_PER_TILE)
+    links = materialize(_list_links(tiles, sets, similarity).distinct(), replacing=sets)
+
+    lowest = materialize(rows.groupBy("set_id").agg(F.expr("min(doc_id) AS lowest")))
+    between = links
+    for end in ("source", "target"):
+        between = join_spread(between, lowest.toDF(end, f"{end}_id"), [end], gauge=links)
+    copies = join_spread(rows, lowest, ["set_id"]).where("lowest < doc_id").dropDuplicates(["set_id", "doc_id"])
+    return between.selectExpr(
+        "least(source_id, target_id) AS doc_id", "greatest(source_id, target_id) AS other_id", "n_shared", "similarity"
+    ).union(copies.selectExpr("lowest", "doc_id", "n_shingles", "1D"))
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Of each of the `near_duplicate_groups`, the document with the lowest id, with all its columns.
 
@@ -97,16 +130,21 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _grouped_rows(docs: DataFrame, shingle_words: int, threshold: float, block_weight: int) -> DataFrame:
+def _checked_similarity(shingle_words: int, threshold: float) -> Fraction:
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must lie in (0, 1] and shingle_words must be positive")
-    similarity = Fraction(threshold).limit_denominator(10_000)
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def _described_rows(docs: DataFrame, shingle_words: int) -> DataFrame:
+    described = _with_sets(docs, shingle_words, lambda shingles: shingles[:0])
+    return materialize(described.select("doc_id", "set_id", "n_shingles", _row_key().alias("row_key")))
+
+
+def _grouped_rows(docs: DataFrame, shingle_words: int, threshold: float, block_weight: int) -> DataFrame:
+    similarity = _checked_similarity(shingle_words, threshold)
     docs = docs.select("doc_id", "text")
-    rows = materialize(
-        _with_sets(docs, shingle_words, lambda shingles: shingles[:0]).select(
-            "doc_id", "set_id", "n_shingles", _row_key().alias("row_key")
-        )
-    )
+    rows = _described_rows(docs, shingle_words)
     sets = _linkable_sets(docs, rows, shingle_words, similarity)
     labels = _label_sets(sets, _neighbourhoods(sets, similarity), similarity, block_weight)
     labelled = materialize(
@@ -308,20 +346,44 @@ def _search(placed: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFra
     """Edges between the labels that links connect; fewer edges than sets for each pair of tiles."""
 
     def traverse(tiles: pa.Table) -> pa.Table:
-        shingles, labels = tiles["shingles"].combine_chunks(), tiles["label"].to_numpy()
-        search = SignatureSearch(
-            shingles.flatten().to_numpy(), shingles.value_lengths().to_numpy(), labels.tolist(), similarity
-        )
-        low, high = tiles["low"][0].as_py(), tiles["high"][0].as_py()
-        trees = {tile: search.tree(np.flatnonzero(tiles["tile"].to_numpy() == tile).tolist()) for tile in {low, high}}
-        search.connect(trees[low], trees[high])
+        search, *trees = _trees_of(tiles, similarity)
+        search.connect(*trees)
+        labels = tiles["label"].to_numpy()
         sources, members = np.unique(labels, return_index=True)
         targets = labels[[search.group_of(member) for member in members.tolist()]]
         return pa.table({"source": sources[sources != targets], "target": targets[sources != targets]})
 
+    return _by_tile_pair(placed, sets).applyInArrow(traverse, "source long, target long")
+
+
+def _list_links(placed: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Every link, from the lower set to the higher, once for each neighbourhood in which the two meet."""
+    schema = StructType.fromDDL("source long, target long, n_shared long, similarity double")
+    row_type = pa.struct(to_arrow_schema(schema))
+
+    def traverse(tiles: pa.Table) -> pa.Table:
+        search, *trees = _trees_of(tiles, similarity)
+        ids, sizes = tiles["set_id"].to_pylist(), pc.list_value_length(tiles["shingles"]).to_pylist()
+        found = (
+            (*sorted([ids[one], ids[other]]), overlap, overlap / (sizes[one] + sizes[other] - overlap))
+            for one, other, overlap in search.links(*trees)
+        )
+        return pa.table(pa.RecordBatch.from_struct_array(pa.array(found, row_type)))
+
+    return _by_tile_pair(placed, sets).applyInArrow(traverse, schema)
+
+
+def _by_tile_pair(placed: DataFrame, sets: DataFrame) -> GroupedData:
     placed = materialize(placed)
-    return (
-        join_spread(placed, _sets_of(placed, sets), ["set_id"])
-        .groupBy("hood", "low", "high")
-        .applyInArrow(traverse, "source long, target long")
+    return join_spread(placed, _sets_of(placed, sets), ["set_id"]).groupBy("hood", "low", "high")
+
+
+def _trees_of(tiles: pa.Table, similarity: Fraction) -> tuple[SignatureSearch, Node | None, Node | None]:
+    """A search among the sets of one pair of tiles, and the tree of each tile."""
+    shingles = tiles["shingles"].combine_chunks()
+    search = SignatureSearch(
+        shingles.flatten().to_numpy(), shingles.value_lengths().to_numpy(), tiles["label"].to_pylist(), similarity
     )
+    low, high = tiles["low"][0].as_py(), tiles["high"][0].as_py()
+    trees = {tile: search.tree(np.flatnonzero(tiles["tile"].to_numpy() == tile).tolist()) for tile in {low, high}}
+    return search, trees[low], trees[high]

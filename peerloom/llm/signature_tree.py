@@ -5,7 +5,7 @@ overlap of any set below one node with any set below another, so a traversal of
 side discards whole pairs of subtrees.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -86,6 +86,11 @@ class SignatureSearch:
 
     def connect(self, left: Node | None, right: Node | None) -> None:
         """Follow every link between a set of one tree and a set of the other, which may be the same tree."""
+        for one, other, _ in self.links(left, right):
+            self._parents[self.group_of(one)] = self.group_of(other)
+
+    def links(self, left: Node | None, right: Node | None) -> Iterator[tuple[int, int, int]]:
+        """Each linked pair of members that are not connected yet, one from each tree, with their overlap."""
         pending = [(left, right)] if left and right else []
         while pending:
             one, other = pending.pop()
@@ -96,8 +101,8 @@ class SignatureSearch:
                 pending += [(first, second), (second, second), (first, first)]
             elif one.children or other.children:
                 pending += [(a, b) for a in one.children or (one,) for b in other.children or (other,)]
-            elif self._links(one.member, other.member):
-                self._parents[self.group_of(one.member)] = self.group_of(other.member)
+            elif self._is_enough(overlap := self._overlap(one.member, other.member), one.largest + other.largest):
+                yield one.member, other.member, overlap
 
     def _leaf(self, member: int) -> Node:
         shared, size = self._shared[member], self._sizes[member]
@@ -114,10 +119,9 @@ class SignatureSearch:
         by_bitmaps = (one.bitmap & other.bitmap).bit_count() + min(one.most_folded, other.most_folded)
         return self._is_enough(min(by_bitmaps, one.most_shared, other.most_shared), one.smallest + other.smallest)
 
-    def _links(self, one: int, other: int) -> bool:
+    def _overlap(self, one: int, other: int) -> int:
         self.comparisons += 1
-        overlap = len(np.intersect1d(self._shared[one], self._shared[other], assume_unique=True))
-        return self._is_enough(overlap, self._sizes[one] + self._sizes[other])
+        return len(np.intersect1d(self._shared[one], self._shared[other], assume_unique=True))
 
     def _all_connected(self, one: Node, other: Node) -> bool:
         same_group = self.group_of(one.member) == self.group_of(other.member)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerloom.llm import near_duplicates
-from peerloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from peerloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, near_duplicate_links
 from peerloom.llm.selection import bounded_sample, having_key, lacking_key
 from peerloom.llm.signature_tree import SignatureSearch
 from tests.llm.support import ODD_TEXTS, WORD, documents, in_order, prose
@@ -67,6 +67,23 @@ def test_groups_equal_those_from_comparing_all_pairs(seed, length, percent, bloc
     assert [row.component_id for row in found] == components(sets, percent)
 
 
+@pytest.mark.parametrize(("seed", "length", "percent", "block_weight"), [(8, 5, 80, 250_000), (9, 3, 50, 5_000)])
+def test_links_equal_those_from_comparing_all_pairs(seed, length, percent, block_weight, spark):
+    texts = families(seed)
+    sets = [shingles(text, length) for text in texts]
+    firsts = [(number, one) for number, one in enumerate(sets) if one and sets.index(one) == number]
+    copies = [(sets.index(one), n, len(one), 1.0) for n, one in enumerate(sets) if one and sets.index(one) < n]
+    similar = [
+        (i, j, len(a & b), len(a & b) / len(a | b))
+        for (i, a), (j, b) in combinations(firsts, 2)
+        if 100 * len(a & b) >= percent * len(a | b)
+    ]
+    docs = documents(spark, texts)
+    odd = docs.union(docs.limit(40)).union(docs.selectExpr("NULL", "text")).withColumn("similarity", F.lit("mine"))
+    found = near_duplicate_links(odd, length, percent / 100, block_weight)
+    assert copies and similar and sorted(map(tuple, found.collect())) == sorted(copies + similar)
+
+
 def test_salting_hot_keys_changes_no_group(crowded_spark):
     texts = families(6) + ["the very same words in every single copy"] * 80
     found = in_order(near_duplicate_groups(documents(crowded_spark, texts), block_weight=20_000))
@@ -115,8 +132,9 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     assert sorted((tuple(row[:2]) for row in kept.collect()), key=str) == [rows[1], *rows[4:]]
 
 
-def test_an_empty_table_has_no_groups(spark):
-    assert near_duplicate_groups(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("join", [near_duplicate_groups, near_duplicate_links])
+def test_an_empty_table_has_no_groups_or_links(join, spark):
+    assert join(documents(spark, [])).collect() == []
 
 
 @pytest.mark.parametrize("bound", [0, 10])
