@@ -81,10 +81,11 @@ def canonical_url(url: Column) -> Column:
     """One spelling for the URLs of a page; null without a host.
 
     It has no scheme, user, default port, `www.` or `m.`, final dot in the host, doubled or final
-    slash, index file, tracking parameter or fragment, and the other parameters are sorted.
+    slash, `.` or `..` segment, needless escape in the path, index file, tracking parameter or
+    fragment, and the other parameters are sorted.
     """
     host = F.regexp_replace(host_of(url), r"^(.*@)?((www[0-9]*|m)\.(?=.*\..))?|\.?(:80|:443)?$", "")
-    path = F.regexp_replace(F.regexp_replace(path_of(url), "/{2,}", "/"), r"/(index\.(html?|php))?$", "")
+    path = F.regexp_replace(_resolved(_unescaped(path_of(url))), r"/(index\.(html?|php))?$", "")
     parameters = F.filter(
         F.split(_part(url, r"://[^?#]*+\??([^#]*)"), "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING)
     )
@@ -92,6 +93,22 @@ def canonical_url(url: Column) -> Column:
     return F.when(url.rlike("^(?s)(?>.*?://)[^/?#]"), F.concat_ws("?", F.concat(host, path), query))
 
 
+def _unescaped(path: Column) -> Column:
+    """Decode all escapes but those of `/`, `?`, `#` and `%`. A path whose escapes are not UTF-8 stays as it is."""
+    guarded = F.regexp_replace(path, "%(?=2[35]|(?![0-9A-Fa-f]{2}))", "%25")
+    guarded = F.regexp_replace(F.regexp_replace(guarded, "%([23])[Ff]", "%25$1F"), r"\+", "%2B")
+    decoded = F.try_url_decode(guarded)
+    return F.when(path.contains("%") & ~decoded.contains("\N{REPLACEMENT CHARACTER}"), decoded).otherwise(path)
+
+
+def _resolved(path: Column) -> Column:
+    """Drop empty and `.` segments, and each `..` together with the segment before it."""
+    stretches = F.split(F.regexp_replace(path, r"/\.?(?=/|\z)", ""), r"/\.\.(?=/|\z)")
+    return F.aggregate(
+        stretches, F.lit(""), lambda before, stretch: F.concat(F.regexp_replace(before, r"/[^/]*+\z", ""), stretch)
+    )
+
+
 def _part(url: Column, pattern: str) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), pattern, 1)
 

@@ -36,6 +36,11 @@ def test_canonical_forms(spark):
         "HTTPS://user@WWW.Example.org.:443//a//index.html?b=2&utm_x=1&a=1&#c": "example.org/a?a=1&b=2",
         "http://m.example.org:8080/A/#x?y": "example.org:8080/A",
         "http://m.org/?ref=x&referee=y": "m.org?referee=y",
+        "http://example.org/../a/./b/c/../%2e%2E/.d/..e/": "example.org/a/.d/..e",
+        "http://example.org/a/b/..": "example.org/a",
+        "http://example.org/%62ad/caf%c3%A9+1%20100%": "example.org/bad/café+1 100%",
+        "http://example.org/a%2fb%3F%23%2562": "example.org/a%2Fb%3F%23%2562",
+        "http://example.org/caf%E9": "example.org/caf%E9",
         "file:///etc": None,
     }
     found = pages(spark, list(forms)).withColumn("url", canonical_url(F.col("url")))
