@@ -17,11 +17,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerloom.functions.scratch import materialize, temporary_tables
-from peerloom.llm.batches import ship_package, text_slices, utf8_bytes, with_computed
+from peerloom.llm.batches import as_lists, offsets_of, ship_package, text_slices, utf8_bytes, with_computed
 from peerloom.llm.words import Words
 
 CHARACTER_CLASSES = ("lower", "upper", "digit", "space", "punctuation", "symbol", "other")
@@ -39,7 +39,8 @@ _SLICES_PER_TALLY = 4
 _VOTES = 1_000_000
 
 _MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
-    nearest_lang string, char_distance double, word_distance double, odd_characters boolean, odd_words boolean"""
+    nearest_lang string, char_distance double, word_distance double, odd_characters boolean, odd_words boolean,
+    langs_in_reach array<string>"""
 
 
 @dataclass(frozen=True)
@@ -59,6 +60,9 @@ class Limits:
     `min_words` words, and above that its limit is widened by `chance_factor` times the divergence
     that sampling so many words is expected to cause. Words are the sample for characters too, since
     those of one word are not independent.
+
+    A language with few common words is near to any list of keywords. So the words of a document pass
+    as another language than its own only if `min_common_share` of them are common there.
     """
 
     min_words: int = 50
@@ -66,6 +70,7 @@ class Limits:
     char_distance: float = 0.18
     word_distance: float = 0.22
     chance_factor: float = 2.0
+    min_common_share: float = 0.1
 
     def exceeded(self, distances: np.ndarray, limit: float, bins: int, observations: np.ndarray) -> np.ndarray:
         by_chance = (bins - 1) / (8 * math.log(2) * np.maximum(observations, 1))
@@ -84,29 +89,35 @@ def judge_quality(
 
     Any other is kept unless its characters, or its words, fit none of the `references`, which by
     default are fitted to `docs`. `char_distance` and `word_distance` are the least distances, and
-    `nearest_lang` has the latter; ties go to the earlier reference. A document whose `lang` is given
-    but has no reference is not judged by distance, whatever `odd_characters` and `odd_words` say.
+    `nearest_lang` has the latter; ties go to the earlier reference. `langs_in_reach` lists those within
+    the limit for words. A document whose `lang` is given but has no reference is judged by its
+    characters alone, since the common words of its language are unknown.
 
     A null text is an empty one, and so too short. Rows are judged one by one, repeated ones too.
     Columns named like the added ones are replaced.
     """
     references = fit_references(docs, limits) if references is None else references
+    lang = _lang_of(docs)
 
     def measure(texts: pa.Array) -> dict:
         words = Words.of(texts)
         return _counts(texts, words) | _distances(texts, words, references, limits)
 
-    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
-    has_reference = lang.isNull() | lang.isin([reference.lang for reference in references])
+    def is_own(other: Column) -> Column:
+        return other.eqNullSafe(lang)
+
+    has_reference = lang.isNull() | lang.isin([one.lang for one in references if one.lang is not None])
     too_short, repetitive = _base_faults(F.col("n_words"), F.col("n_repeat_words"), limits)
     reason = (
         F.when(too_short, "too_short")
         .when(repetitive, "repetitive")
-        .when(has_reference & F.col("odd_characters"), "odd_characters")
-        .when(has_reference & F.col("odd_words"), "odd_words")
+        .when(F.col("odd_characters"), "odd_characters")
+        .when(F.col("odd_words"), "odd_words")
     )
-    return with_computed(docs, "text", measure, _MEASURES).withColumns(
-        {"base_failed": too_short | repetitive, "kept": reason.isNull(), "reason": reason}
+    return (
+        with_computed(docs, "text", measure, _MEASURES)
+        .withColumn("odd_words", F.col("odd_words") & has_reference & ~F.exists("langs_in_reach", is_own))
+        .withColumns({"base_failed": too_short | repetitive, "kept": reason.isNull(), "reason": reason})
     )
 
 
@@ -136,10 +147,9 @@ def fit_references(
                     yield from summed.append_column("lang", pa.repeat(lang, len(summed))).to_batches()
                     pa.default_memory_pool().release_unused()
 
-    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
     with temporary_tables():
         totals = materialize(
-            docs.select(lang.cast("string").alias("lang"), F.col("text").cast("string"))
+            docs.select(_lang_of(docs).alias("lang"), F.col("text").cast("string"))
             .mapInArrow(tally, "word string, class int, step int, n_sum long, lang string")
             .groupBy("lang", "word", "class", "step")
             .agg(F.expr("sum(n_sum) AS n"))
@@ -173,6 +183,10 @@ def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarra
     return np.where(totals[:, 0] > 0, np.sqrt(np.clip(divergence, 0, 1)), 1.0)
 
 
+def _lang_of(docs: DataFrame) -> Column:
+    return (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
+
+
 def _base_faults[Counts](n_words: Counts, n_repeat_words: Counts, limits: Limits) -> tuple[Counts, Counts]:
     """Whether a text is too short and whether it is repetitive, for columns or arrays of counts."""
     return n_words < limits.min_words, 100 * n_repeat_words > limits.max_repeat_percent * n_words
@@ -238,14 +252,15 @@ def _plain_spellings(words: Words) -> pa.Array:
 def _distances(texts: pa.Array, words: Words, references: Sequence[Reference], limits: Limits) -> dict:
     if not references:
         unknown = dict.fromkeys(["nearest_lang", "char_distance", "word_distance"], [None] * len(texts))
-        return unknown | dict.fromkeys(["odd_characters", "odd_words"], [False] * len(texts))
+        unjudged = dict.fromkeys(["odd_characters", "odd_words"], [False] * len(texts))
+        return unknown | unjudged | {"langs_in_reach": [[]] * len(texts)}
 
     classes = _class_counts(texts)
     common = pd.Index(sorted({word for reference in references for word in reference.word_shares}))
     numbers = pc.index_in(_plain_spellings(words), pa.array(common, pa.string())).fill_null(-1).to_numpy()[words.ids]
     text_of, numbers = words.text_of[numbers >= 0], numbers[numbers >= 0]
 
-    by_characters, by_words = [], []
+    by_characters, by_words, in_reach = [], [], []
     odd_words = long_enough = words.counts >= limits.min_words
     for reference in references:
         shares = [max(0.0, 1 - sum(reference.word_shares.values())), *reference.word_shares.values()]
@@ -254,15 +269,19 @@ def _distances(texts: pa.Array, words: Words, references: Sequence[Reference], l
         counts[:, 0] = words.counts - counts[:, 1:].sum(axis=1)
         by_words.append(jensen_shannon_distance(counts, np.array(shares)))
         by_characters.append(jensen_shannon_distance(classes, np.array(reference.class_shares)))
-        odd_words = odd_words & limits.exceeded(by_words[-1], limits.word_distance, len(shares), words.counts)
+        in_reach.append(~limits.exceeded(by_words[-1], limits.word_distance, len(shares), words.counts))
+        has_common_words = words.counts - counts[:, 0] >= limits.min_common_share * words.counts
+        odd_words = odd_words & ~(in_reach[-1] & has_common_words)
+    langs, in_reach = pa.array([reference.lang for reference in references], pa.string()), np.transpose(in_reach)
     char_distance = np.min(by_characters, axis=0)
     is_far = limits.exceeded(char_distance, limits.char_distance, len(CHARACTER_CLASSES), words.counts)
     return {
-        "nearest_lang": [references[nearest].lang for nearest in np.argmin(by_words, axis=0)],
+        "nearest_lang": langs.take(np.argmin(by_words, axis=0)),
         "char_distance": char_distance,
         "word_distance": np.min(by_words, axis=0),
         "odd_characters": long_enough & is_far,
         "odd_words": odd_words,
+        "langs_in_reach": as_lists(langs.take(np.nonzero(in_reach)[1]), offsets_of(in_reach.sum(axis=1))),
     }
 
 

@@ -55,6 +55,7 @@ def test_junk_is_rejected_for_its_reason_and_clean_text_is_kept(spark):
         (prose(rng, 300, "de"), "en", None),
         (prose(rng, 300, "de"), None, None),
         (" ".join(word for word in words if len(word) > 5), "fi", None),
+        ("$$$ ".join(words), "fi", "odd_characters"),
     ]
     found = in_order(judge_quality(corpus(spark, [case[:2] for case in cases])))
     assert [row.reason for row in found] == [case[2] for case in cases] + [None] * 80
@@ -62,6 +63,14 @@ def test_junk_is_rejected_for_its_reason_and_clean_text_is_kept(spark):
     assert found[7].nearest_lang == "de"
 
 
+def test_a_language_without_common_words_excuses_only_its_own_documents(spark):
+    rng = random.Random(5)
+    keywords = [" ".join(word for word in prose(rng, 500).split() if len(word) > 5) for _ in range(21)]
+    found = in_order(judge_quality(corpus(spark, list(zip(keywords, ["en", *["fi"] * 20])))))
+    assert [row.reason for row in found] == ["odd_words"] + [None] * 100
+    assert found[0].langs_in_reach == ["fi"]
+
+
 def test_references_are_the_same_however_the_corpus_is_divided(spark):
     docs = corpus(spark, [])
     references = fit_references(docs.coalesce(1))
