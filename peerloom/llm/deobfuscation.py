@@ -22,14 +22,21 @@ _DIGIT_NAMES = [
     "zéro un deux trois quatre cinq six sept huit neuf",
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 ]
-_DIGIT_OF = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
+_DIGIT_OF = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())} | {"oh": "0"}
+_REPEATS = {"double": 2, "triple": 3}
 _DIGIT_NAME = rf"\b(?:{'|'.join(_DIGIT_OF)})\b"
 _NUMBER_PART = re.compile(rf"{_DIGIT_NAME}|(?<![0-9])[0-9]++", re.IGNORECASE)
 
 _FOREIGN = "[^\x00-\x7f\xc0-\u024f]"
 _INVISIBLE = "[\xad\u200b-\u200f\u2060\ufeff]"
-_MARKED_AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?|_at_|&#0*64;|&commat;|%40| @ "
-_MARKED_DOT = r" ?[\[({<] ?(?:dot|\.) ?[\])}>] ?|_dot_|&#0*46;|&period;"
+# What German, French and Spanish call the at sign and the dot.
+_AT_NAMES = "ät|arobase|arroba"
+_DOT_NAMES = "punkt|point|punto"
+_OPENING, _CLOSING = r" {0,3}[\[({<] {0,3}", r" {0,3}[\])}>] {0,3}"
+_MARKED_AT = rf"{_OPENING}(?:at|@|{_AT_NAMES}){_CLOSING}|_at_|&#0*64;|&commat;|%40| (?:@|-at-|{_AT_NAMES}) "
+_MARKED_DOT = rf"{_OPENING}(?:dot|\.|{_DOT_NAMES}){_CLOSING}|_dot_|&#0*46;|&period;| -dot- "
+# These are ordinary text, except in a domain that has no plain dot.
+_LOOSE_DOT = rf" (?:\.|{_DOT_NAMES}) "
 _DISGUISED_DOT = rf"{_MARKED_DOT}|(?<=\w) dot (?=\w)"
 _PLAIN_DOMAIN = r"[a-z0-9-]++\.[a-z]"
 # A plain "at" is an ordinary word, unless it is in capitals amid small letters, follows something
@@ -55,6 +62,17 @@ class Transducer:
     def replacing(cls, pattern: str, replacement: Callable[[re.Match], str], cue: str) -> "Transducer":
         return cls(re.compile(pattern, re.IGNORECASE), lambda match: [(*match.span(), replacement(match))], cue)
 
+    @classmethod
+    def within(cls, pattern: str, part: str, replacement: str, cue: str) -> "Transducer":
+        """Replaces each `part` in those matches of `pattern` that contain the `cue`."""
+        parts = re.compile(part, re.IGNORECASE)
+
+        def edits(match: re.Match) -> list[Edit]:
+            found = parts.finditer(match.string, *match.span()) if re.search(cue, match[0]) else []
+            return [(*one.span(), replacement) for one in found]
+
+        return cls(re.compile(pattern, re.IGNORECASE), edits, cue)
+
 
 @cache
 def _plain_character(character: str) -> str:
@@ -82,11 +100,18 @@ def _spelled_digits(number: re.Match) -> Iterator[Edit]:
 TRANSDUCERS = (
     Transducer.replacing(f"{_INVISIBLE}+", lambda _: "", _INVISIBLE),
     Transducer.replacing(f"(?-i:{_FOREIGN}+)", lambda run: "".join(map(_plain_character, run[0])), _FOREIGN),
+    Transducer.within(r"\b\w(?: \S(?!\w)){7,}+", " ", "", "@"),
     Transducer.replacing(
         rf"(?=[ \[({{<_&%])(?:({_DISGUISED_AT})|{_DISGUISED_DOT})",
         lambda match: "@" if match[1] else ".",
         f"(?i:{_MARKED_AT}|{_MARKED_DOT}| dot | at [a-z0-9-]+[.][a-z])",
     ),
+    Transducer.within(rf"@[a-z0-9-]++(?:{_LOOSE_DOT}[a-z0-9-]++)++", _LOOSE_DOT, ".", "@"),
+    Transducer.replacing(
+        rf"\b(?-i:({'|'.join(_REPEATS)})) ({_DIGIT_NAME})",
+        lambda match: " ".join([match[2]] * _REPEATS[match[1]]),
+        f"(?i:(?:{'|'.join(_REPEATS)}) {_DIGIT_NAME})",
+    ),
     Transducer(
         re.compile(rf"(?:{_NUMBER_PART.pattern})(?:[ ,.()-]{{1,3}}(?:{_NUMBER_PART.pattern}))++", re.IGNORECASE),
         _spelled_digits,

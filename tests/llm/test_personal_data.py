@@ -19,12 +19,20 @@ DISGUISED = [
     ("email", "jane.78 at example.org"),
     ("email", "j\u0430ne\uff20ex\u200bample.\u043erg"),
     ("email", "jane&#64;example.org"),
+    ("email", "jane  [ at ]  example  [ dot ]  org"),
+    ("email", "jane -at- example -dot- org"),
+    ("email", "jane @ mail . example . org"),
+    ("email", "j a n e @ e x a m p l e . o r g"),
+    ("email", "jana (ät) example (Punkt) org"),
+    ("email", "juana arroba example punto org"),
+    ("email", "jeanne arobase example point org"),
     ("ip", "192[.]0[.]2[.]7"),
     ("ip", "one nine two dot zero dot two dot seven"),
     ("card", "four " + " ".join(["one"] * 15)),
     ("card", "\uff14111 1111 1111 111\u0661"),
     ("card", "4l11-1111-1111-1111"),
     ("phone", "plus one five five five, five five five, zero one two three"),
+    ("phone", "plus one triple five, double five five, oh one double two"),
     ("phone", "+49 fünf fünf fünf null eins 2345"),
     ("phone", "+1 (555) five-five-five 0123"),
 ]
@@ -57,7 +65,8 @@ def test_a_disguised_identifier_is_mapped_back_to_its_characters(kind, written):
 
 def test_ordinary_text_has_no_disguised_identifiers():
     texts = [
-        "look at example.org", "at the dot com fair", "call +1 555 555 0123 one day", prose(random.Random(1), 5000)
+        "look at example.org", "at the dot com fair", "call +1 555 555 0123 one day", prose(random.Random(1), 5000),
+        "we are at this point done", "ask jane@example.org . Then wait", "1 . 2 . 3 . 4 . 5", "oh, a double one",
     ]
     assert not any(span.disguised for text in texts for span in spans_of(text))
 
@@ -74,7 +83,7 @@ def test_spans_equal_a_plain_search_and_no_text_is_skipped_wrongly(spark):
 
 
 def test_very_long_runs_take_linear_time():
-    for filler in ["a", "1", "1.", " ", "a@", "one ", "at ", "\u0430"]:
+    for filler in ["a", "1", "1.", " ", "a@", "one ", "at ", "\u0430", "a ", "@a . ", "double "]:
         text = filler * 200_000 + "; x@example.org"
         assert ("email", len(text) - 13, len(text), False) in spans_of(text)
 
