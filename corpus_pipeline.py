@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from peerloom.functions.scratch import materialize
 from peerloom.llm.boilerplate import remove_boilerplate
 from peerloom.llm.decontamination import find_leaks, split_items
-from peerloom.llm.jobs import packing_plan, read_table
+from peerloom.llm.jobs import packing_plan, read_table, read_texts
 from peerloom.llm.near_duplicates import drop_near_duplicates
 from peerloom.llm.quality_rules import judge_quality
 
@@ -58,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`, storing each one's result as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), replacing=docs)
     return docs

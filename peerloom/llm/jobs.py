@@ -7,6 +7,7 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `pages` (pag
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerloom.functions.scratch import is_small
 from peerloom.llm.boilerplate import remove_boilerplate
 from peerloom.llm.decontamination import find_leaks, split_items
 from peerloom.llm.html_extraction import extract_main_text
@@ -35,15 +36,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+    """A table of texts. One small file, which a single task would read, is dealt out to all cores."""
+    table = read_table(spark, folder, name)
+    is_one_task = is_small(table) and len(table.inputFiles()) == 1
+    return table.repartition(spark.sparkContext.defaultParallelism) if is_one_task else table
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, and its length."""
-    pages = extract_main_text(read_table(spark, folder, "pages"))
+    pages = extract_main_text(read_texts(spark, folder, "pages"))
     return pages.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's counts and distances from ordinary text, and whether the quality rules keep it."""
-    return judge_quality(read_table(spark, folder, "documents")).select(
+    return judge_quality(read_texts(spark, folder)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "reason", "nearest_lang", "char_distance", "word_distance",
     )
@@ -51,7 +59,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    return packing_plan(read_table(spark, folder, "documents"))
+    return packing_plan(read_texts(spark, folder))
 
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -77,7 +85,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     found = F.col("personal_data")
     plain = F.filter(found, lambda span: ~span.disguised)
-    return find_personal_data(read_table(spark, folder, "documents")).select(
+    return find_personal_data(read_texts(spark, folder)).select(
         "doc_id",
         *map(count, KINDS),
         F.sha2(listing(plain), 256).alias("base_sha256"),
@@ -88,19 +96,19 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that five or more sources have."""
-    cleaned = remove_boilerplate(read_table(spark, folder, "documents"))
+    cleaned = remove_boilerplate(read_texts(spark, folder))
     return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines")
 
 
 def section_token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The tokens of every document, divided among its first sentence and its lines."""
     ranks_file = tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir)
-    return count_section_tokens(read_table(spark, folder, "documents"), ranks_file)
+    return count_section_tokens(read_texts(spark, folder), ranks_file)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being good, learned without the labels of a held-out fifth."""
-    docs, held_out = read_table(spark, folder, "documents"), F.expr("crc32(string(doc_id)) % 5 = 0")
+    docs, held_out = read_texts(spark, folder), F.expr("crc32(string(doc_id)) % 5 = 0")
     network = train_classifier(docs, read_table(spark, folder, "labels").where(~held_out))
     predicted = (F.col("score") >= GOOD_FROM_SCORE).cast("int")
     return score_documents(docs, network).select(
@@ -110,15 +118,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies: five-word shingles, Jaccard similarity 0.8 or more."""
-    return near_duplicate_groups(read_table(spark, folder, "documents"))
+    return near_duplicate_groups(read_texts(spark, folder))
 
 
 def similar_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The links within the groups of near copies, each with its Jaccard similarity."""
-    return near_duplicate_links(read_table(spark, folder, "documents"))
+    return near_duplicate_links(read_texts(spark, folder))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each document and benchmark item in it, with the evidence. Clean documents have none."""
     items = split_items(read_table(spark, folder, "benchmark"))
-    return find_leaks(read_table(spark, folder, "documents"), items).select("doc_id", F.inline("leaks"))
+    return find_leaks(read_texts(spark, folder), items).select("doc_id", F.inline("leaks"))
