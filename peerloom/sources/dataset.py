@@ -116,7 +116,10 @@ class Dataset:
         return self.tables()[table]
 
     def look_up(self, table: str, keys: DataFrame) -> DataFrame:
-        """The rows of an upserted table that have one of the `keys`; no others are shuffled."""
+        """The rows of an upserted table that match one of the `keys`, in columns that no upsert changes.
+
+        Each part is narrowed to these rows before their newest versions are picked.
+        """
         return self._scan(self._required(table, self._listings), keys)
 
     def tables(self, staged: Mapping[str, Listing] | None = None) -> Tables:

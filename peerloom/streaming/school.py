@@ -54,8 +54,9 @@ def start_school(history: Tables, arrivals: DataFrame, sink: Sink) -> StreamingQ
         stored = dataset.tables()
         tables = stored.including(**{name: stored[name].union(new[name]) for name in _UNSCREENED})
         starts = new["p2p"].where("state = 'Start'").withColumnRenamed("id", "new_id")
-        events = join_spread(starts, checks_by_id(around_checks(tables, starts)), ["check_id"])
-        raised = apply_point_transfers(stored[_LEDGER], events).where("action <> 'unchanged'")
+        events = materialize(join_spread(starts, checks_by_id(around_checks(tables, starts)), ["check_id"]))
+        pairs = events.selectExpr("checking_peer", "peer AS checked_peer").distinct()
+        raised = apply_point_transfers(materialize(dataset.look_up(_LEDGER, pairs)), events)
         return [
             *(appended(name, new[name]) for name in _UNSCREENED),
             upserted(_LEDGER, raised.select(ledger_columns), ["id"]),
