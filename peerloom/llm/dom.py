@@ -125,6 +125,13 @@ class _Open(NamedTuple):
     hidden: bool = False
 
 
+@lru_cache(maxsize=4096)
+def _block_kind(tag: str) -> int | None:
+    """None for an inline element. A custom one is a box if its name has a hint, as `site-footer` has."""
+    is_named_part = "-" in tag and any(word in _HINT_OF_WORD for word in tag.split("-"))
+    return _KIND_OF_TAG.get("div" if is_named_part else tag)
+
+
 @lru_cache(maxsize=4096)
 def _hints_and_hiding(tag: str, attributes: str) -> tuple[int, bool]:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
@@ -162,7 +169,7 @@ class _PageReader:
         self._nodes[self._stack[0].node][_END] = len(self._nodes)
 
     def _start_tag(self, tag: str, attributes: str) -> None:
-        kind, top = _KIND_OF_TAG.get(tag), self._stack[-1]
+        kind, top = _block_kind(tag), self._stack[-1]
         if kind:
             self._close_implied_by(tag)
             top = self._stack[-1]
@@ -199,7 +206,7 @@ class _PageReader:
     def _end_tag(self, tag: str) -> None:
         """A stray end tag is ignored, and that of a visible inline element closes no block."""
         if place := self._places[tag][-1]:
-            if tag in _KIND_OF_TAG or place > self._stack[-1].block_place or self._stack[place].hidden:
+            if _block_kind(tag) or place > self._stack[-1].block_place or self._stack[place].hidden:
                 self._close_from(place)
 
     def _close_from(self, place: int) -> None:

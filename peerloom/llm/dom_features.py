@@ -43,6 +43,9 @@ def node_features(forest: Forest) -> np.ndarray:
     in_noise = tree.above(is_noise & ~holds_article)
     clean = tree.below(own_prose * (in_noise == 0))
     content_marks = is_content & (in_noise == 0)
+    unhinted = tree.below(own_prose * (tree.above(is_noise) == 0))
+    marked = tree.below(own_prose * (in_noise == 0) * (tree.above(content_marks) > 0))
+    body = tree.below(own_prose * (in_noise == 0) * (tree.above(is_a["title"]) == 0))
     attributes = [
         *(tree.above((forest.hints >> bit & 1) * ~holds_article) for bit in range(1, len(HINTS))),
         is_content, is_noise, in_noise, holds_article, clean[root],
@@ -51,7 +54,7 @@ def node_features(forest: Forest) -> np.ndarray:
         tree.above(is_a["main"]), tree.below(is_a["main"])[root], runs[nearest_noise],
         np.sign(nearest_noise - nearest_content),
         prose_share[nearest_noise], prose_share[nearest_content], titles[nearest_content],
-        _ratio(clean, prose), _ratio(clean, clean[root]),
+        _ratio(clean, prose), _ratio(clean, clean[root]), unhinted[root] + marked[root], body[root],
     ]
 
     # The core is the element with the most prose in paragraphs of its own.

@@ -30,12 +30,13 @@ class _PageWriter:
         self._elements, self._classes = rng.choice([(1, 1), (1, 1), (0, 1), (0, 1), (0.6, 0.7), (1, 0), (0, 0), (0, 0)])
         self._paragraph_words = rng.choice([3, 10, 25, 40, 60, 120])
         self._paragraph_tag = rng.choice(["p"] * 6 + ["div"])
+        self._heading_tag = rng.choice(["h1", "h2", "h2", "h3", "h3", "h3", "h4"] if self._elements else ["h2", "h3"])
         self._stop_share = rng.choice([0, 0.05, 0.1, 0.1, 0.2])
         self._blocks_written = 0
         self.main_blocks: list[str] = []
 
     def page(self) -> str:
-        article = self._article() if self._chance(0.96) else ""
+        article = self._article() if self._chance(0.94) else self._some((0.5, lambda: self._part("content", "")))
         if self._chance(0.06):
             return article
         column = self._some((0.2, self._menu), (0.25, self._advert)) + article
@@ -55,6 +56,8 @@ class _PageWriter:
             title = self._part("header", title + self._some((0.3, self._paragraph)))
         blocks = [self._paragraph()]
         blocks += [self._article_block() for _ in range(self._rng.choice([0, 0, 1, 2, 3, 5, 8, 12, 20]))]
+        if is_named and self._chance(0.12):
+            blocks += [self._linked_paragraph(), self._some((0.7, self._paragraph))]
         if self._chance(0.2):
             tag = self._rng.choice(["section", "div"])
             blocks = [f"<{tag}>{''.join(group)}</{tag}>" for group in batched(blocks, self._rng.randint(1, 5))]
@@ -88,6 +91,10 @@ class _PageWriter:
     def _paragraph(self) -> str:
         return self._main(self._paragraph_tag, 1 + int(self._rng.expovariate(1 / self._paragraph_words)))
 
+    def _linked_paragraph(self) -> str:
+        self.main_blocks.append(self._text(3, 30))
+        return f"<p><a href=/>{self.main_blocks[-1]}</a></p>"
+
     def _main(self, tag: str, length: int) -> str:
         self.main_blocks.append(self._text(length, length) + self._stock(0.02))
         words = self.main_blocks[-1].split()
@@ -163,7 +170,7 @@ class _PageWriter:
         return f"<a href=/>{self._text(shortest, longest)}</a>"
 
     def _heading(self) -> str:
-        return f"<h3>{self._text(1, 4)}{self._stock(0.4)}</h3>"
+        return f"<{self._heading_tag}>{self._text(1, 4)}{self._stock(0.4)}</{self._heading_tag}>"
 
     def _blurb(self, longest: int = 30) -> str:
         text = self._text(2, longest) + self._stock(0.4) + self._some((0.3, lambda: f" {self._link(1, 3)}"))

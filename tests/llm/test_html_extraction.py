@@ -36,6 +36,10 @@ LAYOUTS = {
     "flat": f"{MENU}{ARTICLE}<div>&copy; 2020 Daily</div>",
     "misleading classes": f"""<header><h1>Daily</h1></header><div class=content-sidebar-wrap>
         <article class="post category-social comments-open">{ARTICLE.replace("h1", "h2")}</article></div>""",
+    "custom elements": f"""<app-nav>{MENU}</app-nav><app-story>{ARTICLE}</app-story>
+        <app-comments><p>{OTHER}</p></app-comments>""",
+    "titled sidebar": f"<aside><h1>Popular</h1><p>{OTHER}</p></aside><article>{ARTICLE}</article>",
+    "linked paragraph": f"<nav>{MENU}</nav><article>{ARTICLE.replace(THIRD, f'<a href=/>{THIRD}</a>')}</article>",
     "form around all": f"<form><nav>{MENU}</nav><div id=content>{ARTICLE}</div><footer>{OTHER}</footer></form>",
 }
 
@@ -82,6 +86,11 @@ def test_boosted_trees_learn_an_interaction():
     assert np.mean((model.logits(rows[5000:]) > 0) == labels[5000:]) > 0.95
 
 
+def test_an_empty_article_is_not_replaced_by_what_surrounds_it():
+    html = f"<header><h1>Daily</h1></header><article></article><div class=comments><p>{OTHER}</p></div>"
+    assert main_texts([html], default_extractor()) == [""]
+
+
 def test_most_held_out_layouts_are_extracted_exactly():
     htmls, texts = zip(*map(made_up_page, range(10**6, 10**6 + 400)))
     assert np.mean([found == text for found, text in zip(main_texts(htmls, default_extractor()), texts)]) > 0.82
