@@ -43,9 +43,28 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.
     """Consecutive runs of whole texts of about `slice_bytes`, with null as empty text; at least one."""
     texts = pc.fill_null(texts.cast(pa.string()), "")
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_OVERHEAD_BYTES
-    cuts = (np.flatnonzero(np.diff(np.cumsum(sizes) // slice_bytes)) + 1).tolist()
-    for start, end in zip([0, *cuts], [*cuts, len(texts)]):
-        yield texts.slice(start, end - start)
+    for run in bounded_runs(sizes, slice_bytes):
+        yield texts[run]
+
+
+def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive runs of items whose sizes add up to about `limit`; at least one."""
+    cuts = (np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1).tolist()
+    return map(slice, [0, *cuts], [*cuts, len(sizes)])
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Batches that are sorted by an integer `key`, cut anew so that the rows of a key are in one batch."""
+    held = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        last_group = np.searchsorted(keys, keys[-1])
+        if last_group or (held and held[-1][key][-1].as_py() != keys[0]):
+            yield pa.concat_batches([*held, batch[:last_group]])
+            held = []
+        held.append(batch[last_group:])
+    if held:
+        yield pa.concat_batches(held)
 
 
 def free_name(rows: DataFrame, stem: str) -> str:

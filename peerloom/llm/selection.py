@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerloom.functions.scratch import materialize
-from peerloom.functions.skew import join_spread
+from peerloom.functions.skew import Spread
 from peerloom.llm.batches import free_name
 
 # So many 64-bit keys make a hash table of about 130 MB.
@@ -16,12 +16,29 @@ def having_key(rows: DataFrame, key: Column, keys: DataFrame, broadcast_keys: in
 
     The keys are counted. Up to `broadcast_keys` are sent to the rows; beyond that both are shuffled.
     """
-    return _filter_by_join(rows, key, keys, broadcast_keys, "left_semi")
+    having, _ = split_by_key(rows, key, keys, broadcast_keys)
+    return rows.limit(0) if having is None else having
 
 
 def lacking_key(rows: DataFrame, key: Column, keys: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
     """The rows that `having_key` leaves out."""
-    return _filter_by_join(rows, key, keys, broadcast_keys, "left_anti")
+    return split_by_key(rows, key, keys, broadcast_keys)[1]
+
+
+def split_by_key(
+    rows: DataFrame, key: Column, keys: DataFrame, broadcast_keys: int = BROADCAST_KEYS
+) -> tuple[DataFrame | None, DataFrame]:
+    """The results of both `having_key` and `lacking_key`. Without any keys, the first is None."""
+    name = free_name(rows, "key")
+    keyed, keys = rows.withColumn(name, key), materialize(keys.toDF(name))
+    if not (count := keys.count()):
+        return None, rows
+    spread = Spread(keyed, [name]) if count > broadcast_keys else None
+
+    def joined(how: str) -> DataFrame:
+        return (spread.join(keyed, keys, how) if spread else keyed.join(F.broadcast(keys), name, how)).drop(name)
+
+    return joined("left_semi"), joined("left_anti")
 
 
 def bounded_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
@@ -32,11 +49,3 @@ def bounded_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
     rows = materialize(rows)
     share = min(1, (2 * size + 100) / max(rows.count(), 1))
     return rows.where(key / 2.0**64 + 0.5 <= share).orderBy(key).limit(size)
-
-
-def _filter_by_join(rows: DataFrame, key: Column, keys: DataFrame, broadcast_keys: int, how: str) -> DataFrame:
-    name = free_name(rows, "key")
-    keyed, keys = rows.withColumn(name, key), materialize(keys.toDF(name))
-    if keys.count() <= broadcast_keys:
-        return keyed.join(F.broadcast(keys), name, how).drop(name)
-    return join_spread(keyed, keys, [name], how).drop(name)

@@ -74,6 +74,12 @@ class Words:
         result = np.zeros(total, np.uint64)
         for step in range(length):
             result += padded[step : step + total] * (left > step)
-            result *= _MULTIPLIER
-            result ^= result >> np.uint64(32)
+            result = mixed(result)
         return result.view(np.int64)
+
+
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit values in place, as a step of hashing a sequence."""
+    hashes *= _MULTIPLIER
+    hashes ^= hashes >> np.uint64(32)
+    return hashes
