@@ -11,12 +11,15 @@ _JOBS = (
     jobs.quality_verdicts,
     jobs.quality_scores,
     jobs.personal_data_spans,
+    jobs.secret_spans,
+    jobs.spelling_variants,
     jobs.texts_without_boilerplate,
     jobs.near_duplicates,
     jobs.similar_pairs,
     jobs.benchmark_leaks,
     jobs.section_token_counts,
     jobs.packed_pieces,
+    jobs.whitened_embeddings,
 )
 
 

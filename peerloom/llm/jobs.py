@@ -1,9 +1,12 @@
 """The corpus operators with their standing parameters, applied to the tables in a folder.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `pages` (page_id, url, html),
-`labels` (doc_id, quality) and `benchmark` (item_id, text), each as `NAME.parquet`.
+`labels` (doc_id, quality), `benchmark` (item_id, text) and `embeddings` (vec_id, embedding), each as
+`NAME.parquet`.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +19,12 @@ from peerloom.llm.packing import cut_pieces, pack_pieces
 from peerloom.llm.personal_data import KINDS, find_personal_data
 from peerloom.llm.quality_classifier import score_documents, train_classifier
 from peerloom.llm.quality_rules import judge_quality
+from peerloom.llm.secret_scan import SHAPES, find_secrets
+from peerloom.llm.spelling import group_spelling_variants, letter_runs
 from peerloom.llm.token_counts import count_section_tokens
 from peerloom.llm.tokenizing import tokenizer_path
 from peerloom.llm.url_filter import Rule, judge_urls
+from peerloom.llm.whitening import fit_whitening, whiten
 
 URL_RULES = (
     Rule("allow", "com", "/"),
@@ -76,22 +82,35 @@ def url_verdicts(pages: DataFrame, listed: DataFrame) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the counts and a digest of its plain identifiers, and all spans as kind:start:end."""
+    found = F.col("personal_data")
+    plain = F.filter(found, lambda span: ~span.disguised)
+    summary = _span_summary(found, plain, KINDS, "n_disguised")
+    return find_personal_data(read_texts(spark, folder)).select("doc_id", *summary)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the counts and a digest of its secrets of known shape, and all spans as kind:start:end."""
+    found = F.col("secrets")
+    shaped = F.filter(found, lambda span: span.entropy.isNull())
+    summary = _span_summary(found, shaped, [shape.kind for shape in SHAPES], "n_random")
+    return find_secrets(read_texts(spark, folder)).select("doc_id", *summary)
+
+
+def _span_summary(spans: Column, base: Column, kinds: Iterable[str], others: str) -> list[Column]:
+    """The `base` spans counted by kind and as a digest, all `spans` as text, and the number of the `others`."""
 
-    def listing(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+    def listing(chosen: Column) -> Column:
+        return F.array_join(F.transform(chosen, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter(plain, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    found = F.col("personal_data")
-    plain = F.filter(found, lambda span: ~span.disguised)
-    return find_personal_data(read_texts(spark, folder)).select(
-        "doc_id",
-        *map(count, KINDS),
-        F.sha2(listing(plain), 256).alias("base_sha256"),
-        listing(found).alias("spans"),
-        (F.size(found) - F.size(plain)).cast("long").alias("n_disguised"),
-    )
+    return [
+        *map(count, kinds),
+        F.sha2(listing(base), 256).alias("base_sha256"),
+        listing(spans).alias("spans"),
+        (F.size(spans) - F.size(base)).cast("long").alias(others),
+    ]
 
 
 def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,3 +149,14 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each document and benchmark item in it, with the evidence. Clean documents have none."""
     items = split_items(read_table(spark, folder, "benchmark"))
     return find_leaks(read_texts(spark, folder), items).select("doc_id", F.inline("leaks"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every repeated word of seven letters or more, with the far more common word one edit away, if any."""
+    return group_spelling_variants(letter_runs(read_texts(spark, folder)))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 16 leading principal components, each scaled to unit variance."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return whiten(embeddings, fit_whitening(embeddings)).select("vec_id", "whitened")
