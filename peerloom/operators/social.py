@@ -9,11 +9,12 @@ from peerloom.functions.ordered import greatest, look_back, total
 from peerloom.functions.scratch import materialize, shared
 from peerloom.functions.skew import join_spread, join_spread_both
 from peerloom.operators.attendance import visits
+from peerloom.operators.hub_votes import contending_votes, count_votes
 from peerloom.operators.outcomes import only_checks, successful_checks
 from peerloom.sources.tables import Tables
 
-# A list of recommendations longer than this is looked into rather than handed to every friend.
-_LONG_LIST = 100
+# Whoever has more friends than this, and recommends more reviewers, is a hub.
+_HUB_SIZE = 100
 
 
 def friendships(tables: Tables) -> DataFrame:
@@ -32,24 +33,19 @@ def between_known_peers(tables: Tables, rows: DataFrame, source: str, target: st
     return links.selectExpr(f"{source} AS source", f"{target} AS target", *keep)
 
 
-def recommended_reviewers(tables: Tables, long_list: int = _LONG_LIST) -> DataFrame:
+def recommended_reviewers(tables: Tables, hub_size: int = _HUB_SIZE) -> DataFrame:
     """For each peer, the reviewer whom most of their friends recommend; the lowest name in a tie.
 
-    A well-connected peer who recommends very many reviewers would multiply the two numbers. So
-    each peer's longest such list is not spelled out: it adds a vote to the candidates that other
-    friends name, and of the rest of it only the lowest name could win.
+    A list of recommendations is handed to each friend unless both are longer than `hub_size`, so that costs
+    at most so many rows per row of the input. The lists of hubs are searched instead, with the same result.
     """
     friends = shared(friendships(tables))
-    lists = shared(tables.recommendations.selectExpr("peer AS friend", "recommended_peer").distinct())
-    long_lists = (
-        lists.groupBy("friend")
-        .agg(*exprs("count(*) AS length", "min(recommended_peer) AS lowest"))
-        .where(F.col("length") > long_list)
-    )
-    if long_lists.isEmpty():
-        votes = _count_votes(join_spread_both(friends, lists, ["friend"]))
+    lists = shared(tables.recommendations.selectExpr("peer AS friend", "recommended_peer").dropna().distinct())
+    hubs, popular = (rows.groupBy("friend").count().where(F.col("count") > hub_size) for rows in (lists, friends))
+    if hubs.isEmpty() or (hubs := materialize(hubs.join(popular, "friend", "left_semi"))).isEmpty():
+        votes = count_votes(friends, lists)
     else:
-        votes = _votes_around_long_lists(friends, lists, materialize(long_lists))
+        votes = contending_votes(friends, lists, hubs)
     return (
         votes.where("recommended_peer <> peer")
         .groupBy("peer")
@@ -59,38 +55,6 @@ def recommended_reviewers(tables: Tables, long_list: int = _LONG_LIST) -> DataFr
     )
 
 
-def _count_votes(ballots: DataFrame) -> DataFrame:
-    return ballots.groupBy("peer", "recommended_peer").agg(F.expr("count(friend) AS votes"))
-
-
-def _votes_around_long_lists(
-    friends: DataFrame, lists: DataFrame, long_lists: DataFrame
-) -> DataFrame:
-    """Exact votes for every candidate who can win, without expanding a peer's longest list."""
-    runners_up = (
-        join_spread(lists, long_lists, ["friend"])
-        .groupBy("friend", "length", "lowest")
-        .agg(F.expr("min(nullif(recommended_peer, lowest)) AS second_lowest"))
-    )
-    longest = materialize(
-        join_spread(friends, runners_up, ["friend"])
-        .selectExpr("peer", "length", "friend", "IF(lowest = peer, second_lowest, lowest) AS pick")
-        .groupBy("peer")
-        .agg(F.expr("max(struct(length, friend, pick)) AS list"))
-        .select("peer", "list.friend", "list.pick")
-    )
-    other_friends = shared(friends.join(longest, ["peer", "friend"], "left_anti"))
-    ballots = join_spread_both(other_friends, lists, ["friend"])
-    picks = longest.selectExpr("peer", "pick AS recommended_peer")
-    candidates = shared(
-        join_spread(_count_votes(union_all([ballots, picks])), longest, ["peer"], "left", gauge=friends)
-    )
-    listed = lists.withColumn("listed", F.lit(1))
-    return join_spread(candidates, listed, ["friend", "recommended_peer"], "left").selectExpr(
-        "peer", "recommended_peer", "votes + coalesce(listed, 0) AS votes"
-    )
-
-
 def _days_in_common(tables: Tables, stays: DataFrame) -> DataFrame:
     """Each `date` on which two friends both came; the `guest` is the one with fewer visits."""
     pairs = shared(
