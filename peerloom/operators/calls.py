@@ -23,6 +23,7 @@ from peerloom.operators.outcomes import (
     LEVEL_OF_STATE,
     OPEN,
     OUTCOME_OF_LEVELS,
+    around_checks,
     check_facts,
     checks_by_id,
     only_checks,
@@ -212,11 +213,11 @@ def decide_award_calls(
     """Decide `xp` calls as `validate_xp` does, by each check's outcome at the moment of the call.
 
     That outcome comes from the stored rows and any earlier decided `event_calls`. The checks which
-    those create are known from then on.
+    those create are known from then on. Of the history, only the ids near those named are read.
     """
     is_valid = F.expr("check_id IS NOT NULL AND xp_amount IS NOT NULL")
     valid = calls.where(is_valid)
-    timeline = [valid, award_limits(_history_of(tables, valid.select("check_id")))]
+    timeline = [valid, award_limits(_history_of(around_checks(tables, valid), valid.select("check_id")))]
     if event_calls is not None:
         timeline.append(
             event_calls.where("status = 'accepted'")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from peerloom.functions.columns import exprs, union_all
 from peerloom.functions.scratch import shared
 from peerloom.functions.skew import join_spread
-from peerloom.operators.outcomes import reviews
+from peerloom.operators.outcomes import around_checks, checks_by_id, reviews
 from peerloom.sources.tables import Tables
 
 PAIR = ["checking_peer", "checked_peer"]
@@ -43,6 +43,14 @@ def apply_point_transfers(ledger: DataFrame, events: DataFrame, coded: bool = Fa
     return union_all([stored, inserted])
 
 
+def points_for(tables: Tables, starts: DataFrame) -> DataFrame:
+    """For each Start row of a known check, a ledger row of one point under the Start's `id`."""
+    checks = checks_by_id(around_checks(tables, starts))
+    return join_spread(starts, checks, ["check_id"]).selectExpr(
+        "id", "checking_peer", "peer AS checked_peer", "1 AS points_amount"
+    )
+
+
 def rebuild_ledger(tables: Tables, coded: bool = False) -> DataFrame:
     """A ledger with one point per review in the log, or with `coded` one per verdict row.
 

@@ -5,7 +5,7 @@ to a data set, its manifest lists the Parquet folders, or *parts*, that make up
 append therefore writes only the new rows, however large the table is.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -66,6 +66,14 @@ class Listing:
     key: list[str] = field(default_factory=list)
 
 
+@dataclass(frozen=True)
+class Adoption:
+    """A table of another data set that is to become this one's too, without being copied."""
+
+    table: str
+    listing: Listing
+
+
 class Dataset:
     """The newest published state of a folder. One job at a time may write to it."""
 
@@ -96,15 +104,16 @@ class Dataset:
         copy = cls.at(spark, target)
         original = cls(spark, source)
         if not copy.version and copy.folder.path != original.folder.path:
-            resolve = original.folder.resolve
-            copy._plain_folder = resolve(original._plain_folder)
+            copy._plain_folder = original.folder.resolve(original._plain_folder)
             copy.marks = original.marks
-            copy._listings = {
-                name: replace(listing, parts={resolve(part): n for part, n in listing.parts.items()})
-                for name, listing in original._listings.items()
-            }
+            copy._listings = {adoption.table: adoption.listing for adoption in original.for_adoption()}
         return copy
 
+    @property
+    def draft_folder(self) -> str:
+        """Where a job of several stages can prepare the next state, and find its work again after a stop."""
+        return self.folder.resolve(f"drafts/after-{self.version}")
+
     def has(self, table: str) -> bool:
         return self._listing(table, self._listings) is not None
 
@@ -115,23 +124,28 @@ class Dataset:
     def read(self, table: str) -> DataFrame:
         return self.tables()[table]
 
-    def look_up(self, table: str, keys: DataFrame) -> DataFrame:
-        """The rows of an upserted table that match one of the `keys`, in columns that no upsert changes.
+    def for_adoption(self) -> list[Adoption]:
+        """The published tables as changes for another data set, which then shares their files."""
+        return [
+            Adoption(name, replace(listing, parts={self.folder.resolve(part): n for part, n in listing.parts.items()}))
+            for name, listing in self._listings.items()
+        ]
 
-        Each part is narrowed to these rows before their newest versions are picked.
-        """
-        return self._scan(self._required(table, self._listings), keys)
+    def keep_only(self, tables: Collection[str]) -> None:
+        """From the next publication on, list no other tables than these and the folder's own plain ones."""
+        self._listings = {name: listing for name, listing in self._listings.items() if name in tables}
+        self._plain_folder = "."
 
     def tables(self, staged: Mapping[str, Listing] | None = None) -> Tables:
         """The tables as they are now, or as they would be with the `staged` changes."""
         listings = {**self._listings, **(staged or {})}
         return Tables(open_table=lambda table: self._scan(self._required(table, listings)))
 
-    def publish(self, *changes: Change, **marks) -> None:
+    def publish(self, *changes: Change | Adoption, **marks) -> None:
         """Write the changes and make them visible at once, with `marks` to record progress."""
         self.commit(self.stage(*changes), **marks)
 
-    def stage(self, *changes: Change) -> dict[str, Listing]:
+    def stage(self, *changes: Change | Adoption) -> dict[str, Listing]:
         """Write the changes, at most one per table, without showing them to readers."""
         listings = map_concurrently(self.spark, self._write_change, changes)
         return {change.table: listing for change, listing in zip(changes, listings)}
@@ -148,13 +162,16 @@ class Dataset:
 
     def superseded(self) -> list[str]:
         """The parts that the newest state does not use, for a retention policy to clear away."""
-        used = {part for listing in self._listings.values() for part in listing.parts}
+        used = {part for name in self._listings for part in self.parts(name)}
+        drafts = [self.folder.resolve(f"drafts/{name}") for name in self.folder.entries("drafts")]
         written = (
-            f"parts/{table}/{name}"
-            for table in self.folder.entries("parts")
-            for name in self.folder.entries(f"parts/{table}")
+            f"{home}/parts/{table}/{name}"
+            for home in [self.folder.path, *drafts]
+            if home != self.draft_folder
+            for table in self.folder.entries(f"{home}/parts")
+            for name in self.folder.entries(f"{home}/parts/{table}")
         )
-        return [self.folder.resolve(part) for part in written if part not in used]
+        return [part for part in written if part not in used]
 
     def _listing(self, table: str, listings: Mapping[str, Listing]) -> Listing | None:
         if table in listings:
@@ -170,16 +187,16 @@ class Dataset:
             raise FileNotFoundError(f"{self.folder.path} has no table {table!r}")
         return listing
 
-    def _scan(self, listing: Listing, keys: DataFrame | None = None) -> DataFrame:
+    def _scan(self, listing: Listing) -> DataFrame:
         schema = StructType.fromJson(listing.schema)
         first, *later = (self.spark.read.schema(schema).parquet(self.folder.resolve(part)) for part in listing.parts)
-        if listing.key and later:
-            rows = _newest_versions(first, later, listing.key, keys)
-        else:
-            rows = _having(union_all([first, *later]), keys)
+        rows = _newest_versions(first, later, listing.key) if listing.key and later else union_all([first, *later])
         return rows.to(schema)
 
-    def _write_change(self, change: Change) -> Listing:
+    def _write_change(self, change: Change | Adoption) -> Listing:
+        if isinstance(change, Adoption):
+            parts = {part.removeprefix(f"{self.folder.path}/"): n for part, n in change.listing.parts.items()}
+            return replace(change.listing, parts=parts)
         earlier, rows = self._listing(change.table, self._listings) if change.keeps_rows else None, change.rows
         if earlier and change.withdrawing is not None:
             earlier, rows = self._withdraw(earlier, change.withdrawing, rows)
@@ -195,7 +212,8 @@ class Dataset:
         stored = union_all(
             self._scan(replace(listing, parts={part: 0})).withColumn("_part", F.lit(part)) for part in listing.parts
         )
-        touched = [part for (part,) in _having(stored, keys).select("_part").distinct().collect()]
+        holding = stored.join(keys, keys.columns, "left_semi")
+        touched = [part for (part,) in holding.select("_part").distinct().collect()]
         staying = stored.where(F.col("_part").isin(touched)).join(keys, keys.columns, "left_anti").drop("_part")
         untouched = {part: changes for part, changes in listing.parts.items() if part not in touched}
         return replace(listing, parts=untouched), rows.unionByName(staying)
@@ -215,14 +233,10 @@ class Dataset:
         return part
 
 
-def _having(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
-
-
-def _newest_versions(first: DataFrame, later: list[DataFrame], key: list[str], keys: DataFrame | None) -> DataFrame:
+def _newest_versions(first: DataFrame, later: list[DataFrame], key: list[str]) -> DataFrame:
     """Each key's row from the last part that has it. The first, usually the largest, is only filtered."""
-    changed = _having(union_all(part.withColumn("_part", F.lit(n)) for n, part in enumerate(later)), keys)
-    unchanged = _having(first, keys).join(changed, key, "left_anti")
+    changed = union_all(part.withColumn("_part", F.lit(n)) for n, part in enumerate(later))
+    unchanged = first.join(changed, key, "left_anti")
     if len(later) > 1:
         # A key has at most one row in each part, so these groups are tiny.
         newest_first = Window.partitionBy(*key).orderBy(F.desc("_part"))

@@ -53,6 +53,14 @@ class Folder:
         if self.has(new_name) or not self._files.rename(self._hadoop_path(self.path, name), destination):
             raise FileExistsError(f"Cannot move {name} to {new_name} in {self.path}")
 
+    def date_in_name_order(self) -> None:
+        """Give the entries modification times that rise with their names, in which order a stream then takes them."""
+        for second, name in enumerate(self.entries("."), start=1):
+            entry = self._hadoop_path(self.path, name)
+            self._files.setTimes(entry, 1000 * second, -1)
+            if self._files.getFileStatus(entry).getModificationTime() != 1000 * second:
+                raise OSError(f"Files in {self.path} cannot be dated; deliver the rows to an inbox in order instead")
+
     def newest_manifest(self) -> tuple[int, dict]:
         """The number and content of the newest manifest, or (0, {}) if nothing is published."""
         # Numbers have no gaps, so a search finds the last without listing a long history.

@@ -15,15 +15,19 @@ _DEFAULT_BATCH_BYTES = 64 << 30
 _LEAST_BACKFILL_BATCHES = 3
 # By default Spark skips a file dated a week before the newest one seen, as a moved or restored one may be.
 _ANY_AGE = "365000d"
+# The tables whose rows mean something else in another order, with the column that gives theirs.
+_ORDER = {"legacy_rows": "row_id"}
 
 
-def read_files(spark: SparkSession, schema: StructType, path: str, batch_bytes: int | None = None) -> DataFrame:
+def read_files(
+    spark: SparkSession, schema: StructType, path: str, batch_bytes: int | None = None, **options
+) -> DataFrame:
     """The rows of the Parquet files that are at `path` or arrive there, whatever their dates, oldest first.
 
     A batch takes whole files up to the configured number of bytes, or `batch_bytes` if that is less.
     """
     limit = int(spark.conf.get(BATCH_BYTES, str(_DEFAULT_BATCH_BYTES)))
-    options = {"maxBytesPerTrigger": min(limit, batch_bytes or limit), "maxFileAge": _ANY_AGE}
+    options |= {"maxBytesPerTrigger": min(limit, batch_bytes or limit), "maxFileAge": _ANY_AGE}
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
@@ -59,11 +63,14 @@ def follow(source: Dataset, table: str, workspace: str, inbox: str | None) -> Da
 def _history(source: Dataset, table: str, notes: Folder) -> dict:
     """The `folder` to stream a stored table from, and its `batch_bytes`.
 
-    A table that is one folder of enough files, partitioned or not, is streamed where it lies. Any
-    other is first copied into that form, once, so that a resumed stream finds the same files.
+    A table that is one folder of enough files, partitioned or not, is streamed where it lies. Any other,
+    and one whose order matters, is first copied into that form, once, so that a resumed stream finds the same files.
     """
     rows, (folder, *other_parts) = source.read(table), source.parts(table)
-    if other_parts or len(rows.inputFiles()) < _LEAST_BACKFILL_BATCHES:
-        folder = notes.resolve(fresh_name(1))
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / _LEAST_BACKFILL_BATCHES)).parquet(folder)
+    if table in _ORDER or other_parts or len(rows.inputFiles()) < _LEAST_BACKFILL_BATCHES:
+        folder, per_file = notes.resolve(fresh_name(1)), math.ceil(rows.count() / _LEAST_BACKFILL_BATCHES)
+        ordered = rows.orderBy(_ORDER[table]) if table in _ORDER else rows
+        ordered.write.option("maxRecordsPerFile", per_file).parquet(folder)
+        if table in _ORDER:
+            Folder(source.spark, folder).date_in_name_order()
     return {"folder": folder, "batch_bytes": math.ceil(Folder(source.spark, folder).size() / _LEAST_BACKFILL_BATCHES)}

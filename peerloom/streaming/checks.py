@@ -7,10 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from peerloom.functions.columns import exprs, union_all
 from peerloom.functions.scratch import materialize
 from peerloom.operators.calls import award_limits, validate_xp
-from peerloom.operators.outcomes import LEVEL_OF_STATE, OUTCOME_OF_LEVELS, checks_by_id
+from peerloom.operators.outcomes import LEVEL_OF_STATE, OUTCOME_OF_LEVELS, around_checks, checks_by_id
 from peerloom.sources.dataset import Change, Dataset, appended, upserted
 from peerloom.sources.tables import Tables
-from peerloom.streaming.narrowing import around_checks
 from peerloom.streaming.sink import Sink
 
 _OUTCOMES, _LEADERS = "check_outcomes", "daily_leaders"

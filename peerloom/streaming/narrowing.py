@@ -1,28 +1,12 @@
-"""Filters that let a batch read only the stored rows near its own, by Parquet's statistics."""
+"""Buckets of a key that let a small batch read only the stored rows near its own, by Parquet's statistics."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerloom.sources.tables import Tables
-
 BUCKET = "bucket"
 _BUCKETS = 2048
-_CHECK_COLUMN = {"checks": "id", "p2p": "check_id", "verter": "check_id", "xp": "check_id"}
-
-
-def around_checks(tables: Tables, batch: DataFrame) -> Tables:
-    """The tables with only the checks, and their rows, from the batch's lowest `check_id` to its highest.
-
-    Ids follow the order of storing and new rows mostly concern recent checks, so few files remain.
-    """
-    span = batch.selectExpr("min(check_id)", "max(check_id)").first()
-
-    def narrowed(name: str) -> DataFrame:
-        return tables[name].where(F.col(_CHECK_COLUMN[name]).between(*span)) if name in _CHECK_COLUMN else tables[name]
-
-    return Tables(open_table=narrowed)
 
 
 def bucketed(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -3,49 +3,43 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from peerloom.functions.columns import exprs
 from peerloom.functions.scratch import materialize, shared
 from peerloom.functions.skew import join_spread
 from peerloom.operators.calls import SLOT, follow_reviews, with_usability
-from peerloom.operators.ledger import PAIR
-from peerloom.operators.outcomes import reviews
-from peerloom.sources.dataset import Change, Dataset, appended, upserted
+from peerloom.operators.ledger import PAIR, points_for
+from peerloom.sources.dataset import Adoption, Change, Dataset, appended, upserted
 from peerloom.sources.tables import Tables
-from peerloom.streaming.narrowing import BUCKET, around_checks, bucketed, in_buckets_of
+from peerloom.streaming.narrowing import BUCKET, bucketed, in_buckets_of
 from peerloom.streaming.sink import Sink
+from peerloom.streaming.totals import ChainedQuery, KeyedTotals
 
 _LEDGER, _REVIEWS = "ledger", "reviews"
+_LEDGER_COLUMNS = "checking_peer string, checked_peer string, added long, points_amount long"
 USABLE_CALLS, UNUSABLE_CALLS = "usable_calls", "unusable_calls"
 
 
-def start_ledger(tables: Tables, p2p: DataFrame, sink: Sink) -> StreamingQuery:
+def start_ledger(tables: Tables, p2p: DataFrame, sink: Sink) -> ChainedQuery:
     """Keep a ledger with one row per pair: its stored points plus one for each Start streamed.
 
-    The written ledger is the only state. Each batch looks up and rewrites just the pairs it raises.
+    The pairs' totals are keyed state, seeded with the stored ledger. A batch reads the checks near its
+    own and none of the ledger, and writes just the pairs that it raises.
     """
+    ledger = KeyedTotals(sink.dataset, _LEDGER, StructType.fromDDL(_LEDGER_COLUMNS), PAIR)
 
-    def totals(amounts: DataFrame) -> Change:
-        sums = exprs("sum(added) AS added", "sum(points_amount) AS points_amount")
-        return upserted(_LEDGER, bucketed(amounts.groupBy(*PAIR).agg(*sums), PAIR), [BUCKET, *PAIR])
+    def changes_for(starts: DataFrame) -> list[Adoption]:
+        return ledger.raised_by(points_for(tables, starts).withColumn("added", F.lit(1)))
 
-    def changes_for(starts: DataFrame) -> list[Change]:
-        paid = materialize(
-            reviews(around_checks(tables, starts).including(p2p=starts)).selectExpr(
-                "checking_peer", "peer AS checked_peer", "start_rows AS added", "start_rows AS points_amount"
-            )
-        )
-        so_far = sink.dataset.look_up(_LEDGER, paid.select(*PAIR).distinct()).where(in_buckets_of(paid, PAIR))
-        return [totals(paid.unionByName(so_far.drop(BUCKET)))]
-
-    def opening() -> list[Change]:
-        return [totals(tables.transferred_points.withColumn("added", F.lit(0)))]
+    def opening() -> list[Adoption]:
+        return ledger.raised_by(tables.transferred_points.withColumn("added", F.lit(0)))
 
-    return sink.start(p2p.where("state = 'Start'"), changes_for, opening=opening)
+    return ledger.run_behind(lambda: sink.start(p2p.where("state = 'Start'"), changes_for, opening=opening))
 
 
 def read_ledger(dataset: Dataset) -> DataFrame:
-    return dataset.read(_LEDGER).drop(BUCKET)
+    return dataset.read(_LEDGER)
 
 
 def start_p2p_calls(tables: Tables, calls: DataFrame, sink: Sink) -> StreamingQuery:

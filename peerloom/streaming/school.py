@@ -1,69 +1,88 @@
 """Keeping the study tables themselves current: checks, reviews, tests, awards and the ledger together."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from peerloom.functions.columns import exprs, union_all
 from peerloom.functions.scratch import materialize
-from peerloom.functions.skew import join_spread
-from peerloom.operators.ledger import apply_point_transfers, rebuild_ledger
+from peerloom.operators.ledger import PAIR, points_for, rebuild_ledger
 from peerloom.operators.outcomes import checks_by_id
 from peerloom.schema import STORED
-from peerloom.sources.dataset import Change, Dataset, appended, replaced, upserted
+from peerloom.sources.dataset import Adoption, Change, Dataset, appended, replaced
+from peerloom.sources.folders import Folder
 from peerloom.sources.streams import read_files
 from peerloom.sources.tables import Tables
 from peerloom.streaming.checks import REJECTED_XP, assess_awards
-from peerloom.streaming.narrowing import around_checks
 from peerloom.streaming.sink import Sink
+from peerloom.streaming.totals import ChainedQuery, KeyedTotals
 
 FOLLOWED = ("checks", "p2p", "verter", "xp")
 _UNSCREENED, _LEDGER = FOLLOWED[:3], "transferred_points"
+# How Spark and Hive name the folder of a null value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_arrivals(spark: SparkSession, inbox: str, batch_bytes: int | None = None) -> DataFrame:
-    """The rows of the files in `inbox/NAME` for all followed tables, each with its `table_name`.
+    """The rows of the files below `inbox/NAME` for all followed tables, each with its `table_name`.
 
     They form one stream in the order of the files' modification times, so however it is cut into
-    batches, no review overtakes its check and no award the reviews written before it.
+    batches, no review overtakes its check and no award the reviews written before it. Each table may have
+    subfolders of its own; those named `column=value` supply that column, as in any partitioned table.
     """
-    fields = {field.name: field for name in FOLLOWED for field in STORED[name].schema}
-    rows = read_files(spark, StructType(list(fields.values())), f"{inbox}/{{{','.join(FOLLOWED)}}}", batch_bytes)
-    return rows.selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS table_name")
+    fields = {field.name: field for name in FOLLOWED for field in STORED[name].schema}.values()
+    pattern = f"{inbox}/{{{','.join(FOLLOWED)}}}"
+    rows = read_files(spark, StructType(list(fields)), pattern, batch_bytes, recursiveFileLookup=True)
+    depth = len(re.findall("[^/]+", Folder(spark, inbox).path))
+    place = F.regexp_replace("_metadata.file_path", rf"\A([^/]+/+){{{depth}}}", "")
+    return rows.withColumn("place", place).select(
+        *[F.coalesce(field.name, _partition_value(field)).alias(field.name) for field in fields],
+        F.substring_index("place", "/", 1).alias("table_name"),
+    )
+
 
+def _partition_value(field: StructField) -> Column:
+    """A column's value according to the `place` of a file, where it is escaped as a folder name and as a URI."""
+    value = F.regexp_extract("place", f"/{field.name}=([^/]*)/", 1)
+    for _ in range(2):
+        value = F.url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
+    is_named = F.col("place").contains(f"/{field.name}=")
+    return F.when(is_named & (value != _NULL_PARTITION), value.cast(field.dataType))
 
-def start_school(history: Tables, arrivals: DataFrame, sink: Sink) -> StreamingQuery:
+
+def start_school(history: Tables, arrivals: DataFrame, sink: Sink) -> ChainedQuery:
     """Store the history, unscreened, with a ledger counted from it; then add what arrives.
 
-    Every arriving Start of a known check pays its reviewer a point. An arriving award is stored
-    only if it passes the gate, and otherwise goes to `rejected_xp` with its status.
+    Every arriving Start of a known check pays its reviewer a point; the pairs' totals are keyed state,
+    so no batch reads the ledger. An arriving award is stored only if it passes the gate, and otherwise
+    goes to `rejected_xp` with its status.
     """
-    dataset, ledger_columns = sink.dataset, STORED[_LEDGER].columns
+    dataset = sink.dataset
+    ledger = KeyedTotals(dataset, _LEDGER, STORED[_LEDGER].schema, PAIR)
 
-    def opening() -> list[Change]:
+    def opening() -> list[Change | Adoption]:
         return [
             *(replaced(name, history[name]) for name in ("tasks", *FOLLOWED)),
-            replaced(_LEDGER, rebuild_ledger(history).select(ledger_columns)),
+            *ledger.raised_by(rebuild_ledger(history)),
             replaced(REJECTED_XP, history.xp.limit(0).withColumn("status", F.lit(""))),
         ]
 
-    def changes_for(batch: DataFrame) -> list[Change]:
+    def changes_for(batch: DataFrame) -> list[Change | Adoption]:
         batch = materialize(batch)
-        new = {name: batch.where(F.col("table_name") == name).select(STORED[name].columns) for name in FOLLOWED}
+        names = sorted(name for (name,) in batch.select("table_name").distinct().collect())
+        new = {name: batch.where(F.col("table_name") == name).select(STORED[name].columns) for name in names}
+        changes = [appended(name, new[name]) for name in names if name in _UNSCREENED]
         stored = dataset.tables()
-        tables = stored.including(**{name: stored[name].union(new[name]) for name in _UNSCREENED})
-        starts = new["p2p"].where("state = 'Start'").withColumnRenamed("id", "new_id")
-        events = materialize(join_spread(starts, checks_by_id(around_checks(tables, starts)), ["check_id"]))
-        pairs = events.selectExpr("checking_peer", "peer AS checked_peer").distinct()
-        raised = apply_point_transfers(materialize(dataset.look_up(_LEDGER, pairs)), events)
-        return [
-            *(appended(name, new[name]) for name in _UNSCREENED),
-            upserted(_LEDGER, raised.select(ledger_columns), ["id"]),
-            *assess_awards(tables, new["xp"], "xp"),
-        ]
+        tables = stored.including(**{change.table: stored[change.table].union(change.rows) for change in changes})
+        if "p2p" in new:
+            changes += ledger.raised_by(points_for(tables, new["p2p"].where("state = 'Start'")))
+        if "xp" in new:
+            changes += assess_awards(tables, new["xp"], "xp")
+        return changes
 
-    return sink.start(arrivals, changes_for, opening=opening)
+    return ledger.run_behind(lambda: sink.start(arrivals, changes_for, opening=opening))
 
 
 def read_standings(dataset: Dataset) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peerloom.functions.scratch import temporary_tables
-from peerloom.sources.dataset import Change, Dataset
+from peerloom.sources.dataset import Adoption, Change, Dataset
 
 # State is kept for a key's lifetime, so it goes to disk rather than to the executors' heaps.
 _STATE_SETTINGS = {
@@ -20,6 +20,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# By default, an idle stream without an interval lists its folder a hundred times a second.
+_PACE_SETTINGS = {"spark.sql.streaming.pollingDelay": "100ms"}
 
 _CHECKPOINT = "_checkpoint"
 _changing_settings = threading.Lock()
@@ -56,9 +58,9 @@ class Sink:
     def start(
         self,
         stream: DataFrame,
-        changes_for: Callable[[DataFrame], Sequence[Change]],
+        changes_for: Callable[[DataFrame], Sequence[Change | Adoption]],
         output_mode: str = "append",
-        opening: Callable[[], Sequence[Change]] | None = None,
+        opening: Callable[[], Sequence[Change | Adoption]] | None = None,
     ) -> StreamingQuery:
         """Publish the changes for each batch together with its number, so none is applied twice.
 
@@ -90,5 +92,5 @@ class Sink:
             .foreachBatch(publish)
         )
         # A stream copies the session's settings as it starts.
-        with _settings(stream.sparkSession, _STATE_SETTINGS):
+        with _settings(stream.sparkSession, _STATE_SETTINGS | _PACE_SETTINGS):
             return writer.start()

@@ -95,7 +95,19 @@ def test_upserts_stay_in_force_after_an_append(spark, tmp_path):
     dataset.publish(appended("table", rows(3, 4, "added")))
 
     assert bag(dataset.read("table")) == [(0, "old"), (1, "new"), (2, "new"), (3, "added")]
-    assert bag(dataset.look_up("table", spark.range(2))) == [(0, "old"), (1, "new")]
+
+
+def test_a_draft_is_adopted_without_a_copy_and_superseded_like_any_part(spark, tmp_path):
+    dataset, adopted = Dataset(spark, tmp_path / "first"), []
+    for size in (1, 2):
+        draft = Dataset.branch(spark, dataset.folder.path, dataset.draft_folder)
+        draft.publish(replaced("numbers", spark.range(size)), appended("log", spark.range(size)))
+        assert dataset.superseded() == []
+        dataset.publish(*draft.for_adoption())
+        adopted += draft.parts("numbers")
+    assert (dataset.superseded(), dataset.parts("numbers")) == (adopted[:1], adopted[1:])
+    moved = Dataset(spark, (tmp_path / "first").rename(tmp_path / "second"))
+    assert bag(moved.read("log")) == [(0,), (0,), (1,)]
 
 
 def test_a_missing_table_is_named(spark, tmp_path):

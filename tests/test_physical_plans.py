@@ -4,6 +4,10 @@ import re
 
 import pytest
 
+from peerloom import open_tables
+from peerloom.functions.spans import covering_spans
+from peerloom.operators.calls import decide_award_calls
+from peerloom.operators.outcomes import around_checks
 from peerloom.plans.catalog import JOBS
 
 # The jobs that, on small input, are a single plan which is run only when its result is used.
@@ -70,3 +74,25 @@ def test_long_logs_are_narrowed_to_the_tasks_in_question_before_they_are_aggrega
 def test_the_record_parser_stays_within_what_the_jvm_optimises(spark, odd_dir):
     code = plan_text(JOBS["null_violations"](spark, odd_dir), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
+def scans_of(plan: str, table: str) -> list[str]:
+    return [node for node in plan.split("\n\n")[1:] if "Scan parquet" in node and f"/{table}.parquet]" in node]
+
+
+def test_awards_read_only_the_history_near_their_checks(spark, odd_dir):
+    tables = open_tables(spark, odd_dir)
+    awards = spark.range(3, 8).selectExpr("id AS seq", "'xp' AS kind", "id AS check_id", "1 AS xp_amount")
+    plan = plan_text(decide_award_calls(tables, awards))
+    for table, column in [("checks", "id"), ("p2p", "check_id"), ("verter", "check_id")]:
+        pushed = f"GreaterThanOrEqual({column},3), LessThanOrEqual({column},7)"
+        assert scans_of(plan, table) and all(pushed in scan for scan in scans_of(plan, table))
+
+
+def test_stray_ids_get_spans_of_their_own_on_large_tables(crowded_spark, odd_dir):
+    strays = crowded_spark.sql(f"SELECT explode(array({-(2**63)}, 5, {2**63 - 1}, NULL))")
+    batch = crowded_spark.range(10**9, 10**9 + 1000).union(strays).toDF("check_id")
+    assert covering_spans(batch, "check_id", 4) == [(-(2**63),) * 2, (5, 5), (10**9, 10**9 + 999), (2**63 - 1,) * 2]
+    assert covering_spans(batch.limit(0), "check_id", 4) == []
+    (scan,) = scans_of(plan_text(around_checks(open_tables(crowded_spark, odd_dir), batch).p2p), "p2p")
+    assert "And(GreaterThanOrEqual(check_id,5),LessThanOrEqual(check_id,5))" in scan

@@ -4,16 +4,19 @@ import datetime as dt
 import os
 import random
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from peerloom import Dataset, open_tables
-from peerloom.plans import live
+from peerloom.operators.calls import SLOT
+from peerloom.operators.outcomes import around_checks
+from peerloom.plans import changes, live
 from peerloom.plans.catalog import JOBS
 from peerloom.sources.streams import BATCH_BYTES, follow, read_stream
 from peerloom.streaming import campus, checks, deliveries, reviews, school
-from peerloom.streaming.narrowing import around_checks, in_buckets_of
+from peerloom.streaming.narrowing import in_buckets_of
 from peerloom.streaming.sink import Sink
 from tests.support import STATEMENTS, bag, listed, query, write_school, write_table
 
@@ -134,11 +137,65 @@ def test_what_a_batch_touches_is_pushed_into_the_scans(spark, odd_dir, tmp_path)
     nearby = around_checks(open_tables(spark, odd_dir), spark.range(3, 8).toDF("check_id"))
     assert "LessThanOrEqual(id,7)" in pushed_filters(nearby.checks)[0]
     assert "GreaterThanOrEqual(check_id,3)" in pushed_filters(nearby.p2p)[0]
-    pair = live.stream_ledger(spark, odd_dir, tmp_path).select("checking_peer", "checked_peer").limit(1)
-    scans = pushed_filters(Dataset(spark, tmp_path).read("ledger").where(in_buckets_of(pair, pair.columns)))
+    slot = live.stream_p2p_calls(spark, odd_dir, tmp_path).select(*SLOT).limit(1)
+    scans = pushed_filters(Dataset(spark, tmp_path).read(reviews.USABLE_CALLS).where(in_buckets_of(slot, SLOT)))
     assert len(scans) > 2 and all("EqualTo(bucket," in scan for scan in scans)
 
 
+ONE_REVIEW = {
+    "checks": [(1, "ann", "A1", DAY)],
+    "p2p": [(1, 1, "bo", "Start", 0), (2, 1, "cy", "Start", 0)],
+    "transferred_points": [(1, "bo", "ann", 4), (2, "bo", "ann", -3), (3, "cy", "ann", 1)],
+}
+
+
+@pytest.mark.parametrize(("job", "table"), [(live.stream_ledger, "ledger"), (live.go_live, "transferred_points")])
+def test_a_batch_finds_totals_by_key_and_reads_none_of_the_ledger(job, table, spark, tmp_path):
+    source, target, inbox = write_school(tmp_path / "source", ONE_REVIEW), tmp_path / "target", tmp_path / "inbox"
+    job(spark, source, target, inbox)
+    for number in (3, 4):
+        # Corrupted for the test: reading any file with a total or an earlier amount would now fail.
+        for file in [Path(source, "transferred_points.parquet"), *target.glob("totals/**/*.parquet")]:
+            file.write_text("unreadable")
+        write_table(inbox / "p2p" / f"{number}.parquet", "p2p", [(number, 1, "bo", "Start", 0)])
+        job(spark, source, target, inbox)
+        written = spark.read.parquet(Dataset(spark, target).parts(table)[-1])
+        assert listed(written.select("checking_peer", "checked_peer", "points_amount")) == [("bo", "ann", number - 1)]
+
+
+def test_a_stopped_keeper_of_totals_fails_the_batch_and_loses_no_point(spark, tmp_path):
+    source, target, inbox = write_school(tmp_path / "source", ONE_REVIEW), tmp_path / "target", tmp_path / "inbox"
+    stream = follow(Dataset(spark, source), "p2p", target / "backfill", inbox)
+    running = reviews.start_ledger(open_tables(spark, source), stream, Sink(Dataset(spark, target), "100 milliseconds"))
+    running.following.stop()
+    write_table(tmp_path / "arrived" / "p2p" / "0.parquet", "p2p", [(3, 1, "bo", "Start", 0)])
+    (tmp_path / "arrived").rename(inbox)
+    with pytest.raises(StreamingQueryException, match="was stopped"):
+        running.awaitTermination()
+    assert bag(reviews.read_ledger(Dataset(spark, target))) == [("bo", "ann", 0, 1), ("cy", "ann", 0, 1)]
+    assert bag(live.stream_ledger(spark, source, target, inbox)) == [("bo", "ann", 1, 2), ("cy", "ann", 0, 1)]
+
+
+def test_a_ledger_that_another_job_changed_is_taken_up_from_there(spark, tmp_path):
+    source, target, inbox = write_school(tmp_path / "source", ONE_REVIEW), tmp_path / "target", tmp_path / "inbox"
+    write_table(inbox / "p2p" / "0.parquet", "p2p", [(number, 1, "bo", "Start", 0) for number in (3, 4, 5)])
+    live.go_live(spark, source, target, inbox)
+    changes.rebuild_ledger(spark, target, target)
+    write_table(inbox / "p2p" / "1.parquet", "p2p", [(0, 1, "bo", "Start", 0)])
+    live.go_live(spark, source, target, inbox)
+    assert bag(open_tables(spark, target).transferred_points) == [(1, "bo", "ann", 2), (2, "cy", "ann", 1)]
+
+
+def test_going_live_takes_tables_with_partitions_and_subfolders_of_their_own(spark, tmp_path):
+    source, target, inbox = write_school(tmp_path / "source", {}), tmp_path / "target", tmp_path / "peer=x" / "in box"
+    arrivals = {"checks": [(1, "a+b/c 100%=", "A1", DAY), (2, "bo", "A1", None)], "p2p": [(1, 1, "bo", "Start", 0)]}
+    new = open_tables(spark, write_school(tmp_path / "new", arrivals))
+    new.checks.write.partitionBy("date", "peer").parquet(str(inbox / "checks"))
+    new.p2p.write.parquet(str(inbox / "p2p" / "monday" / "xp"))
+    assert bag(live.go_live(spark, source, target, inbox)) == [("a+b/c 100%=", 1, 0, 0, -1), ("bo", 1, 0, 0, 1)]
+    assert bag(open_tables(spark, target).checks) == arrivals["checks"]
+
+
 def test_a_late_start_takes_over_a_review_that_was_already_published(spark, odd_dir, tmp_path):
     def reviews_after(*calls):
         rows = [(seq, "p2p", DAY, "p00", "p01", "GFX1", state, seq, None, None) for seq, state in calls]
