@@ -57,6 +57,11 @@ def greatest(value: str) -> Measure:
     return Measure(value, F.max, F.greatest)
 
 
+def least(value: str) -> Measure:
+    """The lowest `value` among the earlier rows, or null."""
+    return Measure(value, F.min, F.least)
+
+
 def latest(value: str) -> Measure:
     """The nearest earlier `value` that is not null, or null."""
     return Measure(value, lambda column: F.last(column, True), F.coalesce, needs_order=True)

@@ -56,3 +56,13 @@ def plan_erasure(tables: Tables, peers: DataFrame, placeholder: str) -> dict[str
         return rows.select(*table.columns, F.when(deleted, "deleted").when(renamed, "renamed").alias("action"))
 
     return {name: planned(table) for name, table in STORED.items()}
+
+
+def without_names(calls: DataFrame, peers: DataFrame, placeholder: str) -> DataFrame:
+    """A journal of calls with `placeholder` wherever it names one of the `peers`."""
+    rows = calls
+    for column in [name for name in ("peer", "checking_peer") if name in calls.columns]:
+        marks = peers.toDF(column).withColumn("stand_in", F.lit(placeholder))
+        marked = join_spread(rows, marks, [column], "left", gauge=calls)
+        rows = marked.withColumn(column, F.coalesce("stand_in", column)).select(calls.columns)
+    return rows

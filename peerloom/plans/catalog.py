@@ -5,11 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from peerloom.plans import analytics, changes, coded_reports, learning, live, loading, quality, reports, upkeep
+from peerloom.plans import analytics, changes, coded_reports, learning, live, loading, nightly, quality, reports, upkeep
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (reports, coded_reports, analytics, quality, loading, changes, upkeep, live, learning)
+    for module in (reports, coded_reports, analytics, quality, loading, changes, upkeep, nightly, live, learning)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__
     and not name.startswith("_")

@@ -27,6 +27,7 @@ from peerloom.sources.tables import Tables
 
 ACCEPTED_CALLS, REJECTED_CALLS, PAID_CALLS = "accepted_calls", "rejected_calls", "paid_calls"
 _LEDGER, _DISTURBED = "transferred_points", "disturbed_attempts"
+JOURNALS_WITH_NAMES = (ACCEPTED_CALLS, REJECTED_CALLS, _DISTURBED)
 
 
 class RejectedCallsError(ValueError):
@@ -202,7 +203,8 @@ def _effects(
     return [*payments, *(appended(table, rows, withdrawn.get(table)) for table, rows in added.items())]
 
 
-def _read_log(spark: SparkSession, source: str, call_log: str | None) -> DataFrame:
+def read_log(call_log: str | None, spark: SparkSession, source: str) -> DataFrame:
+    """The calls at `call_log`, or without one those of the `source`."""
     if call_log is None:
         return open_tables(spark, source).check_calls
     return spark.read.schema(FEEDS["check_calls"].schema).parquet(call_log)
@@ -211,7 +213,7 @@ def _read_log(spark: SparkSession, source: str, call_log: str | None) -> DataFra
 def _apply_log(
     spark: SparkSession, source: str, target: str | None, call_log: str | None, **options
 ) -> DataFrame:
-    return apply_calls(Dataset.branch(spark, source, target), _read_log(spark, source, call_log), **options)
+    return apply_calls(Dataset.branch(spark, source, target), read_log(call_log, spark, source), **options)
 
 
 def replay_calls(
@@ -277,7 +279,7 @@ def apply_point_transfers(
     tables = dataset.tables()
     states = f"state IN {CHECK_STATES}" if coded else "state = 'Start'"
     calls = (
-        _read_log(spark, source, call_log)
+        read_log(call_log, spark, source)
         .where(f"kind = 'p2p' AND {states}")
         .select("seq", "checking_peer", "peer", "state")
         .dropDuplicates(["seq"])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from peerloom.functions.concurrency import map_concurrently
 from peerloom.sources.dataset import Dataset, Source, open_tables
 from peerloom.sources.streams import follow
-from peerloom.streaming import campus, checks, deliveries, reviews, school
+from peerloom.streaming import campus, checks, deliveries, inserts, reviews, school
 from peerloom.streaming.sink import Sink
 
 
@@ -106,3 +106,12 @@ def stream_import_files(
     streams, sink = _connect(spark, source, target, inbox, "import_lines")
     deliveries.start_import_files(*streams, sink).awaitTermination()
     return deliveries.read_import_files(sink.dataset)
+
+
+def stream_checked_inserts(
+    spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Enforce required values, states, keys and references on rows as they arrive for any of the ten tables."""
+    streams, sink = _connect(spark, source, target, inbox, "legacy_rows")
+    inserts.start_checked_inserts(*streams, sink).awaitTermination()
+    return inserts.read_checked_inserts(sink.dataset)

@@ -20,7 +20,7 @@ from peerloom.sources.csv_files import (
     read_lines,
     read_records,
 )
-from peerloom.sources.dataset import Change, Dataset, appended, open_tables, replaced
+from peerloom.sources.dataset import Change, Dataset, appended, open_tables, replaced, upserted
 from peerloom.sources.records import (
     DELIVERY_SEPARATORS,
     field_pattern,
@@ -33,6 +33,7 @@ from peerloom.sources.records import (
 from peerloom.sources.tables import Tables
 
 LOAD_VIOLATIONS, QUARANTINE = "load_violations", "quarantine"
+DELIVERED_FILES, REFUSED_LINES = "delivered_files", "refused_lines"
 # The lines that each job has dealt with, and what tells a line from all others.
 IMPORT_LOG, APPEND_LOG = "import_log", "append_log"
 _LINE = [*imports.FILE, "line_no", "digest"]
@@ -178,11 +179,39 @@ def import_csv(
     files = materialize(imports.screen_files(dataset.tables(), lines, records))
     if strict and (refused := files.where("status <> 'loaded'").first()):
         raise RefusedDataError(f"{refused.file_name} was refused for {refused.status}")
+    dataset.publish(*_appends_of_loaded(records, files))
+    return files
+
+
+def _appends_of_loaded(records: DataFrame, files: DataFrame) -> list[Change]:
     loaded = files.where("status = 'loaded'")
     accepted = join_spread(records, loaded, imports.FILE, "left_semi").select("table_name", "cells")
     # Keeping each table's records together lets its append skip those of the others.
-    dataset.publish(*_appends(materialize(accepted.sortWithinPartitions("table_name"))))
-    return files
+    return _appends(materialize(accepted.sortWithinPartitions("table_name")))
+
+
+def import_deliveries(dataset: Dataset, source: str, path: str | None, separator: str) -> None:
+    """Import files as `import_csv` does, and note each one's status under its name and a digest of its lines.
+
+    A file that has been loaded is passed over. One that was refused is tried again whenever there is a new
+    file, which may hold what it lacked; its lines are kept from the first time.
+    """
+    lines, records = _delivery(dataset.spark, source, None, path, separator, multiline=False)
+    new = due = materialize(lines.groupBy(*imports.FILE).agg(F.expr("bit_xor(xxhash64(line_no, line)) AS digest")))
+    if dataset.has(DELIVERED_FILES):
+        known = dataset.read(DELIVERED_FILES)
+        if (new := materialize(due.join(known, due.columns, "left_anti"))).isEmpty():
+            return
+        due = materialize(due.join(known.where("status = 'loaded'"), due.columns, "left_anti"))
+        lines, records = (join_spread(rows, due, imports.FILE, "left_semi") for rows in (lines, records))
+        records = materialize(records)
+    files = materialize(imports.screen_files(dataset.tables(), lines, records).join(due, imports.FILE))
+    refused = files.where("status <> 'loaded'").join(new, new.columns, "left_semi").select(*new.columns, "status")
+    dataset.publish(
+        *_appends_of_loaded(records, files),
+        upserted(DELIVERED_FILES, files, due.columns),
+        appended(REFUSED_LINES, join_spread(lines, refused, imports.FILE)),
+    )
 
 
 def locate_load_errors(

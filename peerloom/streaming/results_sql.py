@@ -3,6 +3,7 @@
 from peerloom.operators.activity_sql import MOST_CHECKED_TASKS
 from peerloom.operators.calls_sql import CALLS, VALIDATE_XP
 from peerloom.operators.outcomes_sql import CHECK_OUTCOMES
+from peerloom.schema import DUMP_COLUMN, STORED
 from peerloom.sources.records_sql import PARSED
 
 STREAM_XP_GATE = VALIDATE_XP
@@ -63,3 +64,45 @@ SELECT file_name, table_name, count(*) FILTER (NOT is_invalid) AS landed,
        count(*) FILTER (is_invalid) AS invalid
 FROM import_lines LEFT JOIN sorted USING (line_id) GROUP BY ALL
 """
+
+_INSERTED_CELLS = " UNION ALL ".join(
+    f"""SELECT row_id, table_name, {table.key}::VARCHAR, {DUMP_COLUMN.get((name, field.name), field.name)}::VARCHAR,
+               {field.required}, {[str(state) for state in field.allowed]}::VARCHAR[], '{field.parent or ""}'
+        FROM legacy_rows WHERE table_name = '{name}'"""
+    for name, table in STORED.items()
+    for field in table.fields
+)
+
+# A row is `founded` if it would be accepted but for its key, so the first founded row of a key is the accepted one.
+STREAM_CHECKED_INSERTS = f"""
+WITH RECURSIVE cells AS (
+    FROM ({_INSERTED_CELLS}) cells(row_id, table_name, row_key, value, required, allowed, parent)
+), inserts AS (
+    SELECT row_id, table_name, row_key,
+           CASE WHEN bool_or(required AND value IS NULL) THEN 'null_value'
+                WHEN bool_or(len(allowed) > 0 AND NOT list_contains(allowed, value)) THEN 'bad_state' END AS fault
+    FROM cells GROUP BY ALL
+), links AS (
+    FROM cells WHERE parent <> '' AND value IS NOT NULL AND (parent, value) <> (table_name, row_key)
+), sound AS (
+    SELECT row_id, table_name, row_key FROM inserts WHERE fault IS NULL
+), named AS (
+    FROM sound ANTI JOIN links USING (row_id)
+    UNION SELECT sound.* FROM sound JOIN links USING (row_id, table_name)
+          JOIN named ON (named.table_name, named.row_key) = (parent, value) AND named.row_id < sound.row_id
+          WHERE sound.table_name = 'tasks'
+), parents AS (
+    FROM named UNION ALL FROM sound WHERE table_name = 'checks' AND row_id NOT IN (
+        SELECT row_id FROM links l
+        ANTI JOIN named p ON p.table_name = parent AND p.row_key = value AND p.row_id < l.row_id)
+), founded AS (
+    FROM sound WHERE row_id NOT IN (
+        SELECT row_id FROM links l
+        ANTI JOIN parents p ON p.table_name = parent AND p.row_key = value AND p.row_id < l.row_id)
+)
+SELECT row_id, table_name,
+       coalesce(fault, CASE WHEN holder < row_id THEN 'repeated_key' WHEN holder = row_id THEN 'accepted'
+                            ELSE 'missing_parent' END) AS status
+FROM inserts LEFT JOIN (SELECT table_name, row_key, min(row_id) AS holder FROM founded GROUP BY ALL)
+USING (table_name, row_key)
+"""

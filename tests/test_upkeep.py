@@ -1,4 +1,4 @@
-"""Merging another site, auditing a data set and erasing peers. The faulty rows are made up for the tests."""
+"""Merging, auditing and repairing data sets, and erasing peers. The faulty rows are made up for the tests."""
 
 import datetime as dt
 
@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerloom import Dataset
-from peerloom.plans import analytics, quality, reports, upkeep
+from peerloom.plans import analytics, changes, loading, quality, reports, upkeep
 from peerloom.schema import DUMP_COLUMN, FEEDS, STORED
 from tests.support import bag, listed, query, write_school, write_table
 
@@ -72,6 +72,24 @@ def test_a_data_set_of_ten_tables_can_be_merged(spark, tmp_path):
     assert bag(Dataset(spark, tmp_path / "target").read("checks")) == [(7, "ann", "A1", OLD), (8, "ann", "A1", OLD)]
 
 
+def test_a_grown_dump_adds_only_its_new_rows_and_another_site_all_of_its_own(spark, tmp_path):
+    home, target = write_school(tmp_path / "home", HOME), tmp_path / "target"
+    first = [("peers", ("bo", OLD)), ("checks", (1, "ann", "A1", NEW)), ("checks", (2, "bo", "A1", OLD))]
+    grown = [*first, ("checks", (3, "ann", "A1", NEW)), ("xp", (1, 1, 5)), ("xp", (2, 2, 6)), ("xp", (3, 3, 7))]
+
+    def merge(rows: list[tuple], site: str) -> list[str]:
+        dump = {"legacy_rows": [dumped(row_id, *row) for row_id, row in enumerate(rows)]}
+        result = upkeep.merge_datasets(spark, home, target, write_school(tmp_path / f"{site}{len(rows)}", dump), site)
+        return [row.status for row in result.orderBy("row_id").collect()]
+
+    assert merge(first, "north") == ["added"] * 3
+    assert ("checks", "9", "deleted") in listed(upkeep.erase_peers(spark, target, target))
+    assert merge(grown[1:], "north") == ["matched", "matched", "added", "added", "missing_parent", "added"]
+    assert merge(first[1:2], "south") == ["added"]
+    assert sorted(listed(Dataset(spark, target).read("checks").select("id"))) == [(7,), (8,), (10,), (11,)]
+    assert bag(Dataset(spark, target).read("xp")) == [(1, 8, 5), (2, 10, 7)]
+
+
 def test_merging_the_sample_dump_breaks_no_constraint(spark, data_dir, tmp_path):
     source = str(data_dir / "sf0.001")
     result = upkeep.merge_datasets(spark, source, tmp_path)
@@ -130,6 +148,73 @@ def test_erasing_breaks_nothing_and_leaves_the_others_their_results(spark, data_
         assert bag(job(spark, str(tmp_path)).where(others)) == bag(job(spark, source).where(others))
 
 
+def test_after_an_erasure_no_listed_table_has_the_name_and_no_call_is_applied_again(spark, tmp_path):
+    calls = [(seq, "p2p", NEW, "ann", "gone", "A1", "Start", 0, None, None) for seq in (1, 2)]
+    rows = {
+        "peers": [("ann", OLD), ("gone", OLD)],
+        "tasks": HOME["tasks"],
+        "checks": [(1, "gone", "A1", OLD)],
+        "check_calls": calls,
+        "import_lines": [(1, "file", "friends", ",", 2, "1,gone")],
+    }
+    source, applied, target = write_school(tmp_path / "school", rows), tmp_path / "applied", tmp_path / "target"
+    changes.replay_calls(spark, source, applied)
+    loading.import_csv_quarantine(spark, source, applied)
+    upkeep.erase_peers(spark, applied, target)
+
+    result = Dataset(spark, target)
+    names = [adoption.table for adoption in result.for_adoption()]
+    assert not any(map(result.has, [*FEEDS, loading.QUARANTINE])) and loading.IMPORT_LOG in names
+    assert "gone" not in repr([listed(result.read(name)) for name in names])
+    changes.replay_calls(spark, source, target)
+    assert listed(Dataset(spark, target).read("p2p").select("checking_peer")) == [("(erased)",)]
+
+
+@pytest.mark.parametrize("school", ["odd", "crowded"])
+def test_a_repair_worked_by_hand(school, schools, tmp_path):
+    spark, target = schools[school][0], tmp_path / "target"
+    rows = {
+        "tasks": HOME["tasks"],
+        "checks": [(1, "ann", "A1", OLD), (2, "ann", "A1", OLD)],
+        "p2p": [(1, 1, "bo", "Success", 5), (2, 1, "bo", "Success", 5), (3, 1, "bo", "Success", 6)],
+        "verter": [(1, 2, "Start", 0), (2, 2, "Start", 0)],
+        "xp": [(1, 1, 11), (2, 1, 5), (3, 1, 9), (4, 1, 9), (5, 2, 1)],
+        "transferred_points": [(1, "bo", "ann", 2**31 - 1), (2, "bo", "ann", 1), (3, "ann", "bo", 1)],
+        "friends": [(1, "bo", "ann"), (2, "ann", "bo")],
+        "recommendations": [(1, "bo", "ann"), (2, "ann", "bo")],
+        "time_tracking": [(number, "ann", OLD, 0, 1) for number in range(1, 81)],
+    }
+    source = write_school(tmp_path / "school", rows)
+    invalid = [("verter", 1), ("verter", 2), ("xp", 1), ("xp", 5)]
+    repeated = [("p2p", 2, 1), ("xp", 2, 3), ("xp", 4, 3), ("transferred_points", 2, 1), ("friends", 2, 1)]
+    repeated += [("time_tracking", number, 1) for number in range(2, 81)]
+    assert bag(upkeep.repair_dataset(spark, source, target)) == bag(
+        [
+            *((*row, "invalid", None, None) for row in invalid),
+            *((table, key, "repeated", kept, None) for table, key, kept in repeated),
+            ("transferred_points", 1, "summed", None, 2**31),
+        ]
+    )
+    result = Dataset(spark, target)
+    assert bag(result.read("transferred_points")) == [(1, "bo", "ann", 2**31), (3, "ann", "bo", 1)]
+    assert (listed(result.read("xp")), listed(result.read("friends"))) == ([(3, 1, 9)], [(1, "bo", "ann")])
+    set_apart = result.read(upkeep.REPAIRED_ROWS).where("table_name = 'transferred_points'")
+    assert bag(set_apart.select(STORED["transferred_points"].columns)) == rows["transferred_points"][:2]
+
+
+def test_a_repair_keeps_successes_and_balances_and_leaves_nothing_to_repair(spark, data_dir, tmp_path):
+    source = str(data_dir / "sf0.001")
+    changed = upkeep.repair_dataset(spark, source, tmp_path).count()
+    assert changed and upkeep.repair_dataset(spark, tmp_path, tmp_path).isEmpty()
+    assert Dataset(spark, tmp_path).read(upkeep.REPAIRED_ROWS).count() == changed
+    before, after = (
+        analytics.check_outcomes(spark, folder).where("outcome = 'success'").select("check_id")
+        for folder in (source, str(tmp_path))
+    )
+    assert bag(before) == bag(after)
+    assert bag(reports.points_change(spark, str(tmp_path))) == bag(reports.points_change(spark, source))
+
+
 def test_an_empty_school_needs_no_upkeep(spark, empty_dir):
     for job in (upkeep.merge_datasets, upkeep.erase_peers, quality.constraint_violations):
         assert job(spark, empty_dir).isEmpty()
