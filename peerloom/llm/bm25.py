@@ -1,10 +1,5 @@
 """A BM25 inverted index, searched by block-max WAND (Ding and Suel, 2011) for all items above a score."""
 
-import math
-from bisect import bisect_left
-from collections.abc import Iterable, Iterator
-from itertools import accumulate
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -16,14 +11,14 @@ from peerloom.llm.batches import offsets_of, ranges
 
 _BLOCK_SIZE = 32
 # Bounds are sums in another order than scores, so they must allow for rounding.
-ROUNDING = 1e-6
+_ROUNDING = 1e-6
 
 
 def bm25_postings(items: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataFrame:
     """Rows of `term`, `item` and `weight`, from rows of a unique `item` and its array of `terms`.
 
     A weight is the term's BM25 score divided by the score that the item's own text reaches. So a
-    query scores from 0 to 1 against any item, and one threshold suits short and long items.
+    query scores from 0 to 1 against any item.
     """
     count, mean_length = items.agg(*exprs("count(*)", "coalesce(nullif(avg(size(terms)), 0), 1)")).first()
     frequencies = (
@@ -44,68 +39,72 @@ class BlockMaxIndex:
     """Posting lists in item order, with the highest weight of each list and of each block within it."""
 
     def __init__(self, terms: np.ndarray, items: np.ndarray, weights: np.ndarray, block_size: int = _BLOCK_SIZE):
-        order = np.lexsort((items, terms))
-        self.items, self.weights = items[order], weights[order]
-        distinct, lengths = np.unique(terms, return_counts=True)
-        self._terms = pd.Index(distinct)
-        self.list_offsets = offsets_of(lengths)
-        self.list_highest = np.maximum.reduceat(self.weights, self.list_offsets[:-1])
+        distinct, lists, lengths = np.unique(terms, return_inverse=True, return_counts=True)
+        order = np.lexsort((items, lists))
+        self._terms, self._items, self._weights = pd.Index(distinct), items[order], weights[order]
+        self._no_item = int(items.max()) + 1
+        self._keys = self._key(lists[order], self._items)
+        self._list_offsets = offsets_of(lengths)
+        self._list_highest = np.maximum.reduceat(self._weights, self._list_offsets[:-1])
 
         blocks = -(-lengths // block_size)
-        starts = np.repeat(self.list_offsets[:-1], blocks) + block_size * ranges(np.zeros_like(blocks), blocks)
-        self.block_offsets = offsets_of(blocks)
-        self.block_highest = np.maximum.reduceat(self.weights, starts)
-        self.block_last_item = np.maximum.reduceat(self.items, starts)
+        starts = np.repeat(self._list_offsets[:-1], blocks) + block_size * ranges(np.zeros_like(blocks), blocks)
+        self._block_offsets = offsets_of(blocks)
+        self._block_highest = np.maximum.reduceat(self._weights, starts)
+        self._block_last_item = np.maximum.reduceat(self._items, starts)
+        self._block_keys = np.maximum.reduceat(self._keys, starts)
 
     def lists_of(self, terms: np.ndarray) -> np.ndarray:
         """The number of each term's posting list, or -1."""
         return self._terms.get_indexer(terms)
 
-    def search(self, lists: Iterable[int], threshold: float) -> Iterator[tuple[int, float]]:
-        """Every item whose weights in the given distinct lists add up to `threshold`, with that sum."""
-        cursors, needed = [_Cursor(self, number) for number in lists], threshold - ROUNDING
-        while True:
-            cursors.sort(key=lambda cursor: cursor.item)
-            bounds = accumulate(cursor.highest for cursor in cursors)
-            pivot = next((cursor.item for cursor, bound in zip(cursors, bounds) if bound >= needed), math.inf)
-            if pivot == math.inf:
-                return
-            leading = [cursor for cursor in cursors if cursor.item <= pivot]
-            block_bounds, block_ends = zip(*(cursor.block_at(pivot) for cursor in leading))
-            if sum(block_bounds) < needed:
-                following = cursors[len(leading)].item if len(leading) < len(cursors) else math.inf
-                target = min(min(block_ends) + 1, following)
-            elif cursors[0].item < pivot:
-                target = pivot
-            else:
-                target = pivot + 1
-                if (score := round(math.fsum(cursor.weight for cursor in leading), 9)) >= threshold:
-                    yield pivot, score
-            for cursor in leading:
-                cursor.advance(target)
-
-
-class _Cursor:
-    """A place in one posting list. Past the end its `item` is infinity."""
-
-    def __init__(self, index: BlockMaxIndex, number: int):
-        self._index, self._items = index, index.items.data
-        self._place, self._end = index.list_offsets[number : number + 2].tolist()
-        self._blocks = index.block_offsets[number : number + 2].tolist()
-        self.highest = index.list_highest.item(number)
-        self.item = self._items[self._place]
-
-    @property
-    def weight(self) -> float:
-        return self._index.weights.item(self._place)
-
-    def advance(self, item: float) -> None:
-        self._place = bisect_left(self._items, item, self._place, self._end)
-        self.item = self._items[self._place] if self._place < self._end else math.inf
-
-    def block_at(self, item: int) -> tuple[float, float]:
-        """The highest weight and last item of the block that would hold `item`, without reading postings."""
-        block = bisect_left(self._index.block_last_item.data, item, *self._blocks)
-        if block == self._blocks[1]:
-            return 0.0, math.inf
-        return self._index.block_highest.item(block), self._index.block_last_item.item(block)
+    def search(self, queries: np.ndarray, lists: np.ndarray, threshold: float) -> list[np.ndarray]:
+        """Each query, item and score where the item's weights in the query's lists add up to `threshold`.
+
+        The arguments pair the number of a query with each of its lists. Each such pair is a *cursor*, and the
+        cursors of all queries take their steps together, so a step is a few operations on arrays.
+        """
+        pairs = np.unique(queries * len(self._terms) + lists, return_counts=True)[0]
+        queries, lists = np.divmod(pairs, len(self._terms))
+        places, found = self._list_offsets[lists], [(queries[:0], self._items[:0], self._weights[:0])]
+        while len(queries):
+            order = np.argsort(self._key(queries, self._items[places]), kind="stable")
+            queries, lists = queries[order], lists[order]
+            places, scored = self._step(queries, lists, places[order], threshold - _ROUNDING)
+            found.append(scored)
+            is_open = places < self._list_offsets[lists + 1]
+            queries, lists, places = queries[is_open], lists[is_open], places[is_open]
+        return list(map(np.concatenate, zip(*found)))
+
+    def _step(self, queries: np.ndarray, lists: np.ndarray, places: np.ndarray, needed: float) -> tuple:
+        """From cursors sorted by query and item: their next places, and the results on which they stood.
+
+        A query's *pivot* is the first item that the lists up to there could lift to the score. If the blocks that
+        would hold it cannot, all is skipped up to the first end of one. Otherwise the cursors close up on the pivot,
+        and once they have, it is scored and left behind.
+        """
+        firsts = np.flatnonzero(np.diff(queries, prepend=-1))
+        query_of = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(queries)))
+        items, highest = self._items[places], self._list_highest[lists]
+        reach = np.cumsum(highest)
+        reach -= (reach - highest)[firsts][query_of]
+        pivots = np.minimum.reduceat(np.where(reach >= needed, items, self._no_item), firsts)
+        pivot = pivots[query_of]
+
+        is_leading = items <= pivot
+        blocks = np.searchsorted(self._block_keys, self._key(lists, pivot))
+        has_block = is_leading & (blocks < self._block_offsets[lists + 1])
+        bounds = np.add.reduceat(self._block_highest.take(blocks, mode="clip") * has_block, firsts)
+        beyond = np.where(has_block, self._block_last_item.take(blocks, mode="clip") + 1, self._no_item)
+        skips = np.minimum.reduceat(np.where(is_leading, beyond, items), firsts)
+
+        has_closed_up = items[firsts] == pivots
+        scores = np.add.reduceat(self._weights[places] * (items == pivot), firsts)
+        is_result = has_closed_up & (scores >= needed)
+        targets = np.where(bounds < needed, skips, pivots + has_closed_up)[query_of]
+        moved = np.where(is_leading, np.searchsorted(self._keys, self._key(lists, targets)), places)
+        return moved, (queries[firsts][is_result], pivots[is_result], scores[is_result])
+
+    def _key(self, groups: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """One number that sorts by the group and then by the item."""
+        return groups * (self._no_item + 1) + items

@@ -1,7 +1,10 @@
 """Finding benchmark items in training documents.
 
-The items are indexed, and every passage of every document is a query against that index. A
-retrieved item is then verified by how much of its question and of its answer the passage holds.
+The items are indexed, and every passage of every document is a query against that index. A retrieved
+item is then verified by how much of its question and of its answer stands close together there.
+
+Retrieval loses no leak. An item's threshold is the least score that any leak of it can have, and items of
+like length have an index of their own, for which passages overlap so far that a leak lies wholly in one.
 
 Case and punctuation are ignored. The index's terms are runs of three words: single words occur in
 nearly every passage, which would leave the search nothing to skip.
@@ -9,47 +12,33 @@ nearly every passage, which would leave the search nothing to skip.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from string import punctuation
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerloom.functions.columns import exprs
+from peerloom.functions.columns import union_all
 from peerloom.functions.scratch import materialize
-from peerloom.llm.batches import as_lists, free_name, offsets_of, ranges, utf8_bytes, with_computed
-from peerloom.llm.bm25 import ROUNDING, BlockMaxIndex, bm25_postings
+from peerloom.llm.batches import as_lists, offsets_of, ranges, utf8_bytes, with_computed
+from peerloom.llm.bm25 import BlockMaxIndex, bm25_postings
+from peerloom.llm.leak_rules import Evidence, Item, LeakRules
+from peerloom.llm.selection import with_looked_up
 from peerloom.llm.words import Words
 
-# An index of so many terms takes about 150 MB in each Python worker.
+# An index of so many terms takes about 200 MB in each Python worker.
 _TERMS_PER_INDEX = 1_500_000
-_SHORTEST_STRIDE = 64
+_SHORTEST_STRIDE = 32
 _PUNCTUATION_AS_SPACE = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
-_LEAKS = """leaks array<struct<item_id: long, kind: string, score: double,
-    question_overlap: double, answer_overlap: double, first_word: long>>"""
-
-
-@dataclass(frozen=True)
-class LeakRules:
-    """When an item counts as leaked into a passage.
-
-    An item is retrieved if the passage reaches `min_score` of the BM25 score of the item's own text.
-    A word of the item is *matched* if it lies in a term that the passage has too, and an *overlap* is
-    the share of matched words. The leak's kind is the first that applies:
-
-    - `question_and_answer`: both overlaps reach `min_overlap`. A missing part counts as matched.
-    - `question`: the question's overlap does, with at least `question_words` matched words.
-    - `excerpt`: at least `excerpt_words` are matched, and they are consecutive or half of the item.
-    """
-
-    term_words: int = 3
-    min_score: float = 0.15
-    min_overlap: float = 0.7
-    question_words: int = 10
-    excerpt_words: int = 13
+# A character, with its marks, of a script that puts no spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]\pM*"
+_LONGEST_WORD_BYTES, _PIECE_CHARS = 48, 8
+_LEAK = """struct<item_id: long, kind: string, score: double,
+    question_overlap: double, answer_overlap: double, first_word: long>"""
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -58,7 +47,7 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     The answer is what follows `Answer:`, else what follows the last question mark, else the last
     sentence. A text of one sentence is all question.
     """
-    endings = [r"(?is)\A(.*\banswer\s*:)\s*\S", r"(?s)\A(.*\?)\s+\S", r"(?s)\A(.*[.!])\s+\S"]
+    endings = [r"(?is)\A(.*\banswer\s*:)\s*\S", r"(?s)\A(.*(?:\?(?=\s)|？))\s*\S", r"(?s)\A(.*(?:[.!](?=\s)|。))\s*\S"]
     question = F.coalesce(*[F.nullif(F.regexp_extract("text", ending, 1), F.lit("")) for ending in endings], "text")
     return benchmark.select("item_id", "text", question.alias("question")).selectExpr(
         "item_id", "question", "substring(text, length(question) + 1) AS answer"
@@ -68,121 +57,136 @@ def split_items(benchmark: DataFrame) -> DataFrame:
 def find_leaks(
     docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules(), terms_per_index: int = _TERMS_PER_INDEX
 ) -> DataFrame:
-    """Add to each row whether its `text` is `contaminated`, and its `leaks`, one per item in it.
+    """Add to each row whether its `text` is `contaminated`, and its `leaks`, one per item that the `rules` find in it.
 
-    `items` has an integer `item_id`, a `question` and an `answer`. A leak describes the passage that
-    scores highest, the first among equals: `kind`, `score`, the two overlaps (null for a missing part),
-    and `first_word`, where the passage begins. Leaks are sorted by item_id. Passages overlap so far
-    that the longest item, wherever it stands, lies wholly in one.
+    `items` has an integer `item_id`, a `question` and an `answer`. A leak has the first `kind` that applies
+    anywhere, and describes the window of that kind with the most of the item's terms, the first among equals: its
+    `score` as a share of the item's own, the two overlaps (null for a missing part), and its `first_word`. Leaks are
+    sorted by item_id. Nothing but the score depends on the other items.
 
-    The index is broadcast in parts of about `terms_per_index` terms. Each takes one pass over the
-    documents, which are never shuffled, and the result is the same for any number of parts.
+    The index is broadcast in parts of about `terms_per_index` terms, with the same result for any number of them.
+    Each takes one pass over the documents and is then released. Of several passes, only the leaks are stored.
 
-    Null texts, questions and answers are empty. An item shorter than one term matches nothing, and
-    equal items count once. Rows are judged one by one. Columns named like the added ones are replaced.
+    Null texts, questions and answers are empty, and texts of any length are searched to their end. An empty item
+    matches nothing, one shorter than a term only a text that consists of it, and equal items count once. Rows are
+    judged one by one, and an empty table stays empty. Columns named like the added ones are replaced.
     """
     items = _with_terms(items, rules.term_words)
-    total, longest = items.agg(*exprs("coalesce(sum(size(terms)), 0)", "coalesce(max(size(terms)), 0)")).first()
-    parts, stride = max(1, math.ceil(total / terms_per_index)), max(longest, _SHORTEST_STRIDE)
+    parts = max(1, math.ceil(items.selectExpr("coalesce(sum(size(terms)), 0)").first()[0] / terms_per_index))
     postings = materialize(bm25_postings(items))
 
-    def searched(rows: DataFrame, part: int) -> DataFrame:
+    def finder(part: int) -> Broadcast:
         in_part = F.pmod("item", F.lit(parts)) == part
-        finder = _LeakFinder(items.where(in_part).toArrow(), postings.where(in_part).toArrow(), rules, stride)
-        sent = rows.sparkSession.sparkContext.broadcast(finder)
-        return with_computed(rows, "text", lambda texts: {"leaks": sent.value.leaks(texts)}, _LEAKS)
+        indexed = _LeakFinder(items.where(in_part).toArrow(), postings.where(in_part).toArrow(), rules)
+        return docs.sparkSession.sparkContext.broadcast(indexed)
+
+    def searched(rows: DataFrame, sent: Broadcast) -> DataFrame:
+        return with_computed(rows, "text", lambda texts: {"leaks": sent.value.leaks(texts)}, f"leaks array<{_LEAK}>")
+
+    def stored_leaks(part: int) -> DataFrame:
+        found = searched(docs.select("text"), sent := finder(part)).where("size(leaks) > 0")
+        found = materialize(found.selectExpr("xxhash64(text) AS key", "leaks").distinct())
+        sent.destroy()
+        return found
 
-    marked, stored, earlier = searched(docs, 0), None, free_name(docs, "earlier")
-    for part in range(1, parts):
-        stored = materialize(marked.withColumnRenamed("leaks", earlier), replacing=stored)
-        marked = searched(stored, part).withColumn("leaks", F.concat(earlier, "leaks")).drop(earlier)
-    return marked.withColumns({"contaminated": F.size("leaks") > 0, "leaks": F.sort_array("leaks")})
+    if parts == 1:
+        marked = searched(docs, finder(0))
+    else:
+        by_text = union_all(map(stored_leaks, range(parts))).groupBy("key")
+        marked = with_looked_up(docs, F.xxhash64("text"), by_text.agg(F.expr("flatten(collect_list(leaks)) AS leaks")))
+    leaks = F.sort_array(F.coalesce("leaks", F.array()))
+    return marked.withColumns({"leaks": leaks, "contaminated": F.size(leaks) > 0})
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """Words in lower case and compatibility form, split at ASCII punctuation and rid of any other."""
+    """Words in lower case and compatibility form, split at ASCII punctuation and rid of any other.
+
+    In scripts without spaces every character is a word, and an overlong word, such as a gene, is cut into pieces.
+    """
     content, offsets = utf8_bytes(texts)
     buffers = [offsets.astype(np.int32), content.tobytes().translate(_PUNCTUATION_AS_SPACE).lower()]
     words = Words.of(pa.StringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers)))
-    is_foreign = pc.invert(pc.string_is_ascii(words.vocabulary))
-    foreign = pc.utf8_lower(pc.utf8_normalize(words.vocabulary.filter(is_foreign), "NFKD"))
+    is_ascii, spellings = pc.string_is_ascii(words.vocabulary), words.vocabulary
+    is_overlong = pc.and_(is_ascii, pc.greater(pc.binary_length(spellings), _LONGEST_WORD_BYTES))
+    pieces = pc.replace_substring_regex(spellings.filter(is_overlong), f".{{{_PIECE_CHARS}}}", r"\0 ")
+    foreign = pc.utf8_lower(pc.utf8_normalize(spellings.filter(pc.invert(is_ascii)), "NFKD"))
     foreign = pc.replace_substring_regex(pc.replace_substring(foreign, "ß", "ss"), r"[\pP\pS\pC]+", "")
-    return words.respelled(pc.replace_with_mask(words.vocabulary, is_foreign, foreign))
+    foreign = pc.replace_substring_regex(foreign, _UNSPACED, r" \0 ")
+    spellings = pc.replace_with_mask(spellings, is_overlong, pieces)
+    return words.respelled(pc.replace_with_mask(spellings, pc.invert(is_ascii), foreign))
 
 
-def _terms(texts: pa.Array, term_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms of all texts in a row, and the offsets at which the texts begin and the last ends."""
-    words = plain_words(texts)
-    terms = words.run_hashes(term_words)[words.words_left() >= term_words]
-    return terms, offsets_of(np.maximum(words.counts - term_words + 1, 0))
+def _terms(words: Words, term_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of all texts in a row, and their offsets. A text shorter than a term has itself as its one term."""
+    counts = np.maximum(words.counts - term_words + 1, words.counts > 0)
+    return words.run_hashes(term_words)[ranges(words.offsets[:-1], counts)], offsets_of(counts)
 
 
 def _with_terms(items: DataFrame, term_words: int) -> DataFrame:
-    """The distinct items under a key `item`, with their `terms` and the number of `question_words`."""
+    """The distinct items under a key `item`, with what an `Item` is made of."""
+
+    def describe(texts: pa.Array) -> dict:
+        words = plain_words(texts)
+        is_unspaced = 2 * pc.count_substring_regex(texts, _UNSPACED).to_numpy() > words.counts
+        return {"terms": as_lists(*_terms(words, term_words)), "words": words.counts, "is_unspaced": is_unspaced}
+
     items = items.selectExpr("bigint(item_id)", "question", "concat_ws(' ', question, answer) AS whole")
-    items = with_computed(items, "question", lambda texts: {"n": plain_words(texts).counts}, "n long")
-    items = with_computed(
-        items, "whole", lambda texts: {"terms": as_lists(*_terms(texts, term_words))}, "terms array<long>"
-    )
-    distinct = items.selectExpr("item_id", "n AS question_words", "terms").where("size(terms) > 0").distinct()
+    items = with_computed(items, "question", lambda texts: {"asked": plain_words(texts).counts}, "asked long")
+    items = with_computed(items, "whole", describe, "terms array<long>, words long, is_unspaced boolean")
+    distinct = items.drop("question", "whole").where("words > 0").distinct()
     return materialize(distinct.withColumn("item", F.xxhash64("*")))
 
 
 class _LeakFinder:
-    """One part of the index, with the items needed to verify what it retrieves."""
-
-    def __init__(self, items: pa.Table, postings: pa.Table, rules: LeakRules, stride: int):
-        items = items.sort_by("item")
-        self._rules, self._stride = rules, stride
-        self._item_ids, self._question_words = items["item_id"].to_pylist(), items["question_words"].to_pylist()
-        self._item_terms = pc.list_flatten(items["terms"]).to_numpy()
-        self._item_offsets = offsets_of(pc.list_value_length(items["terms"]).to_numpy())
+    """One part of the items, with an index for each stride of passages that they need."""
+
+    def __init__(self, items: pa.Table, postings: pa.Table, rules: LeakRules):
+        items, postings = items.sort_by("item"), postings.sort_by([("item", "ascending"), ("term", "ascending")])
+        self._rules, self._items = rules, items.combine_chunks()
+        self._weights = postings["weight"].to_numpy()
         numbers = np.searchsorted(items["item"].to_numpy(), postings["item"].to_numpy())
-        self._index = BlockMaxIndex(postings["term"].to_numpy(), numbers, postings["weight"].to_numpy())
+        self._first_posting = offsets_of(np.bincount(numbers, minlength=len(items)))
+
+        needs = [(item.least_score(), item.window) for item in map(self._item, range(len(items)))]
+        thresholds, windows = np.reshape(needs, (-1, 2)).T
+        strides = (2 ** np.ceil(np.log2(np.maximum(windows, _SHORTEST_STRIDE)))).astype(np.int64)[numbers]
+        # As shares of their item's threshold, all weights have to add up to the same.
+        shares = np.minimum(self._weights / thresholds[numbers], 1)
+        codes, self._known = pd.factorize(pd.Index(postings["term"].to_numpy()))
+        self._indexes = {
+            stride: BlockMaxIndex(*(values[strides == stride] for values in (codes, numbers, shares)))
+            for stride in np.unique(strides).tolist()
+        }
 
     def leaks(self, texts: pa.Array) -> list[list[dict]]:
-        terms, offsets = _terms(texts, self._rules.term_words)
-        lists = self._index.lists_of(terms)
-        best: list[dict[int, dict]] = [{} for _ in range(len(texts))]
-        for text, start, end in self._passages_with_pivot(lists, offsets):
-            known = start + np.flatnonzero(lists[start:end] >= 0)
-            for item, score in self._index.search(set(lists[known].tolist()), self._rules.min_score):
-                is_better = item not in best[text] or score > best[text][item]["score"]
-                if is_better and (leak := self._verify(item, terms[known])):
-                    best[text][item] = leak | {"score": score, "first_word": start - offsets[text]}
-        return [list(found.values()) for found in best]
-
-    def _passages_with_pivot(self, lists: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The first step of WAND for all passages at once: do their terms' highest weights reach the score?"""
-        lengths = np.diff(offsets)
-        passages = np.maximum(-(-lengths // self._stride) - 1, lengths > 0)
-        text = np.repeat(np.arange(len(lengths)), passages)
-        starts = offsets[text] + self._stride * ranges(np.zeros_like(passages), passages)
-        ends = np.minimum(starts + 2 * self._stride, offsets[text + 1])
-        known = np.flatnonzero(lists >= 0)
-        running = np.concatenate([[0], np.cumsum(self._index.list_highest[lists[known]])])
-        bounds = running[np.searchsorted(known, ends)] - running[np.searchsorted(known, starts)]
-        reaches = bounds >= self._rules.min_score - ROUNDING
-        return zip(text[reaches].tolist(), starts[reaches].tolist(), ends[reaches].tolist())
-
-    def _verify(self, item: int, passage_terms: np.ndarray) -> dict | None:
-        rules = self._rules
-        shared = np.isin(self._item_terms[self._item_offsets[item] : self._item_offsets[item + 1]], passage_terms)
-        matched = np.convolve(shared, np.ones(rules.term_words)) > 0
-        question, answer = np.split(matched, [self._question_words[item]])
-        overlaps = [float(part.mean()) if len(part) else None for part in (question, answer)]
-        longest_run = np.diff(np.flatnonzero(~np.pad(shared, 1))).max() + rules.term_words - 2
-        if all(overlap is None or overlap >= rules.min_overlap for overlap in overlaps):
-            kind = "question_and_answer"
-        elif question.sum() >= max(rules.question_words, rules.min_overlap * len(question)):
-            kind = "question"
-        elif longest_run >= rules.excerpt_words or matched.sum() >= max(rules.excerpt_words, len(matched) / 2):
-            kind = "excerpt"
-        else:
-            return None
-        return {
-            "item_id": self._item_ids[item],
-            "kind": kind,
-            "question_overlap": overlaps[0],
-            "answer_overlap": overlaps[1],
-        }
+        terms, offsets = _terms(plain_words(texts), self._rules.term_words)
+        best: list[dict[int, Evidence]] = [{} for _ in range(len(texts))]
+        for number, text, start, stride in self._retrieved(terms, offsets):
+            evidence = self._item(number).verify(terms[offsets[text] : offsets[text + 1]], start, start + stride)
+            if evidence:
+                best[text][number] = min(evidence, best[text].get(number, evidence))
+        ids = self._items["item_id"]
+        return [[found.as_leak(ids[number].as_py()) for number, found in own.items()] for own in best]
+
+    def _retrieved(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Each item that a passage of two strides retrieves, with the passage's text and start, and the stride."""
+        codes = self._known.get_indexer(terms)
+        known = np.flatnonzero(codes >= 0)
+        for stride, index in self._indexes.items():
+            lists = index.lists_of(codes[known])
+            places, lists = known[lists >= 0], lists[lists >= 0]
+            within = places - offsets[np.searchsorted(offsets, places, "right") - 1]
+            # A passage is known by where it starts. A term is in the first half of one and the second of another.
+            starts, has_earlier = places - within % stride, within >= stride
+            passages, numbers, _ = index.search(
+                np.append(starts, starts[has_earlier] - stride), np.append(lists, lists[has_earlier]), 1.0
+            )
+            texts = np.searchsorted(offsets, passages, "right") - 1
+            for found in zip(numbers.tolist(), texts.tolist(), (passages - offsets[texts]).tolist()):
+                yield *found, stride
+
+    def _item(self, number: int) -> Item:
+        words, asked, is_unspaced = (self._items[name][number].as_py() for name in ("words", "asked", "is_unspaced"))
+        weights = self._weights[self._first_posting[number] : self._first_posting[number + 1]]
+        rules = self._rules.for_characters() if is_unspaced else self._rules
+        return Item(self._items["terms"][number].values.to_numpy(), weights, words, asked, rules)

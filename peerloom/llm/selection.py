@@ -3,37 +3,38 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peerloom.functions.columns import union_all
 from peerloom.functions.scratch import materialize
-from peerloom.functions.skew import Spread
+from peerloom.functions.skew import Spread, join_spread
 from peerloom.llm.batches import free_name
 
+BROADCAST_KEYS = "spark.peerloom.broadcastKeys"
 # So many 64-bit keys make a hash table of about 130 MB.
-BROADCAST_KEYS = 4_000_000
+_DEFAULT_BROADCAST_KEYS = 4_000_000
 
 
-def having_key(rows: DataFrame, key: Column, keys: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+def having_key(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows whose 64-bit `key` is in the single column of `keys`.
 
-    The keys are counted. Up to `broadcast_keys` are sent to the rows; beyond that both are shuffled.
+    The keys are counted. Up to the configured number are sent to the rows; beyond that both are shuffled.
     """
-    having, _ = split_by_key(rows, key, keys, broadcast_keys)
+    having, _ = split_by_key(rows, key, keys)
     return rows.limit(0) if having is None else having
 
 
-def lacking_key(rows: DataFrame, key: Column, keys: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+def lacking_key(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows that `having_key` leaves out."""
-    return split_by_key(rows, key, keys, broadcast_keys)[1]
+    return split_by_key(rows, key, keys)[1]
 
 
-def split_by_key(
-    rows: DataFrame, key: Column, keys: DataFrame, broadcast_keys: int = BROADCAST_KEYS
-) -> tuple[DataFrame | None, DataFrame]:
+def split_by_key(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame | None, DataFrame]:
     """The results of both `having_key` and `lacking_key`. Without any keys, the first is None."""
     name = free_name(rows, "key")
     keyed, keys = rows.withColumn(name, key), materialize(keys.toDF(name))
     if not (count := keys.count()):
         return None, rows
-    spread = Spread(keyed, [name]) if count > broadcast_keys else None
+    most = int(rows.sparkSession.conf.get(BROADCAST_KEYS, str(_DEFAULT_BROADCAST_KEYS)))
+    spread = Spread(keyed, [name]) if count > most else None
 
     def joined(how: str) -> DataFrame:
         return (spread.join(keyed, keys, how) if spread else keyed.join(F.broadcast(keys), name, how)).drop(name)
@@ -41,6 +42,18 @@ def split_by_key(
     return joined("left_semi"), joined("left_anti")
 
 
+def with_looked_up(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
+    """Add the other columns of a `table` whose first has each 64-bit `key` at most once; null where it has not.
+
+    They replace their namesakes. Only the rows that have an entry are joined with the table.
+    """
+    name, added = free_name(rows, "entry"), table.columns[1:]
+    table = materialize(table.toDF(name, *added))
+    having, lacking = split_by_key(rows.withColumn(name, key).drop(*added), F.col(name), table.select(name))
+    joined = table.limit(0) if having is None else join_spread(having, table, [name])
+    return union_all([lacking, joined]).drop(name)
+
+
 def bounded_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
     """The `size` rows with the lowest values of the 64-bit hash `key`.
 

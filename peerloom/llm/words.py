@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from peerloom.llm.batches import offsets_of
+from peerloom.llm.batches import offsets_of, ranges
 
 # An odd 64-bit multiplier, from the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -35,9 +35,11 @@ class Words:
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)._without_empty()
 
     def respelled(self, spellings: pa.Array) -> "Words":
-        """With a new spelling for each entry of the vocabulary. Words that become empty go."""
-        encoded = spellings.dictionary_encode()
-        return Words(encoded.dictionary, encoded.indices.to_numpy()[self.ids], self.offsets)._without_empty()
+        """With a new spelling for each entry of the vocabulary, which may be no word or several."""
+        parts = Words.of(spellings)
+        counts = parts.counts[self.ids]
+        ids = parts.ids[ranges(parts.offsets[self.ids], counts)]
+        return Words(parts.vocabulary, ids, offsets_of(counts)[self.offsets])
 
     def _without_empty(self) -> "Words":
         empty = np.flatnonzero(self.ids == self.vocabulary.index("").as_py())

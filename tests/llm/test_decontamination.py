@@ -14,16 +14,46 @@ from tests.llm.support import ODD_TEXTS, documents, in_order, physical_plan, pro
 ITEMS = "item_id long, question string, answer string"
 
 
+def brute_force(text: list[str], question: list[str], answer: list[str]) -> tuple | None:
+    """The kind, overlaps and first word of a leak, from every window of the text."""
+    words = question + answer
+    terms, in_text = list(zip(words, words[1:], words[2:])), list(zip(text, text[1:], text[2:]))
+    known = set(terms)
+    for kind, size in [("question_and_answer", len(words)), ("question", len(question)), ("excerpt", len(words))]:
+        found = []
+        for start in (place for place, term in enumerate(in_text) if term in known):
+            window = set(in_text[start : start + 2 * size - 2])
+            shared = {place for place, term in enumerate(terms) if term in window}
+            matched = {place + step for place in shared for step in range(3)}
+            asked = sum(place < len(question) for place in matched)
+            overlaps = [asked / len(question), (len(matched) - asked) / len(answer)]
+            if kind == "excerpt":
+                has_run = any(shared.issuperset(range(place, place + 11)) for place in shared)
+                applies = has_run or len(matched) >= max(13, len(words) / 2)
+            else:
+                applies = overlaps[0] >= 0.7 and (asked >= 10 if kind == "question" else overlaps[1] >= 0.7)
+            found += [(-len(shared), start, overlaps)] * applies
+        if found:
+            return kind, *min(found)[2], min(found)[1]
+    return None
+
+
+def kinds_found(spark, texts: list[str], items: list[tuple]) -> list[list[tuple]]:
+    marked = find_leaks(documents(spark, texts), spark.createDataFrame(items, ITEMS))
+    return [[(leak.item_id, leak.kind) for leak in row.leaks] for row in in_order(marked)]
+
+
 @pytest.mark.parametrize(("block_size", "threshold"), [(1, 0.3), (4, 0.6), (4, 1.5), (32, 0.01)])
 def test_the_search_returns_what_scoring_every_item_does(block_size, threshold):
     rng = np.random.default_rng(block_size)
     weights = rng.random((40, 300)) ** 4 * (rng.random((40, 300)) < np.geomspace(0.9, 0.02, 40)[:, None])
     terms, items = np.nonzero(weights)
     index = BlockMaxIndex(terms, items, weights[terms, items], block_size)
-    for length in range(30):
-        query = rng.choice(np.unique(terms), length, replace=False)
-        expected = {item: score for item, score in enumerate(weights[query].sum(axis=0)) if score >= threshold}
-        assert dict(index.search(index.lists_of(query).tolist(), threshold)) == pytest.approx(expected)
+    queries = [rng.choice(np.unique(terms), length, replace=False) for length in range(30)]
+    scores = np.array([weights[query].sum(axis=0) for query in queries])
+    expected = {(query, item): scores[query, item] for query, item in zip(*np.nonzero(scores >= threshold))}
+    *found, found_scores = index.search(np.repeat(range(30), range(30)), index.lists_of(np.hstack(queries)), threshold)
+    assert len(found_scores) == len(expected) and dict(zip(zip(*found), found_scores)) == pytest.approx(expected)
 
 
 def test_weights_are_bm25_scores_relative_to_the_item_itself(spark):
@@ -64,6 +94,66 @@ def test_leaks_are_found_wherever_and_however_they_are_written(terms_per_index,
     assert {row.leaks[0].score for row in found[-140:]} == {1.0}
 
 
+@pytest.mark.parametrize("terms_per_index", [100_000, 1_500])
+def test_leaks_equal_brute_force_for_items_of_any_length(terms_per_index, spark):
+    rng = random.Random(2)
+
+    def filler(count: int) -> list[str]:
+        return [f"w{rng.randrange(60)}" for _ in range(count)]
+
+    def quoted(words: list[str]) -> list[str]:
+        start = rng.choice([0, 0, rng.randrange(len(words))])
+        piece, noise = words[start : start + rng.choice([9, 12, 13, 30, 200])], rng.choice([0, 0, 0.1, 0.2])
+        return [new for word in piece for new in (filler(rng.choice([0, 1, 8])) if rng.random() < noise else [word])]
+
+    sizes = [(3, 2), (6, 1), (10, 5), (12, 40), (25, 200), (33, 1), (60, 5), (300, 10), (11, 1989)]
+    items = [(filler(asked), filler(answered)) for asked, answered in sizes] + [(["w1", "w2"] * 9, ["w1"] * 4)]
+    texts = [
+        [word for item in rng.choices(items, k=3) for word in filler(rng.randrange(90)) + quoted(item[0] + item[1])]
+        for _ in range(120)
+    ]
+    table = spark.createDataFrame([(n, *map(" ".join, item)) for n, item in enumerate(items)], ITEMS)
+    marked = find_leaks(documents(spark, list(map(" ".join, texts))), table, terms_per_index=terms_per_index)
+    found = [[(*leak[:2], *leak[3:]) for leak in row.leaks] for row in in_order(marked)]
+    assert found == [[(n, *leak) for n, item in enumerate(items) if (leak := brute_force(t, *item))] for t in texts]
+    assert len({leak[1] for leaks in found for leak in leaks}) == 3
+
+
+def test_a_small_part_of_a_long_item_is_found_and_scattered_fragments_are_not(spark):
+    rng = random.Random(3)
+    sizes = [(25, 200), (300, 10), (15, 3)]
+    items = [(n, prose(rng, asked), prose(rng, answered)) for n, (asked, answered) in enumerate(sizes)]
+    short = " ".join(items[2][1:]).split()
+    texts = [
+        f"{prose(rng, 80)} {items[0][1]} {prose(rng, 80)}",
+        f"{prose(rng, 80)} {' '.join(items[1][1].split()[100:140])}",
+        " ".join(f"{' '.join(short[start : start + 3])} {prose(rng, 300)}" for start in range(0, 18, 3)),
+    ]
+    for unrelated in ([], [(3, prose(rng, 1990), prose(rng, 10))]):
+        assert kinds_found(spark, texts, items + unrelated) == [[(0, "question")], [(1, "excerpt")], []]
+
+
+def test_items_without_spaces_and_very_short_ones(spark):
+    gene = "".join(random.Random(4).choices("ACGT", k=200))
+    items = [(0, "一个数的三倍加上五等于二十，这个数是多少？", "这个数是五。"), (1, gene, None), (2, "Capital?", "Paris")]
+    texts = [
+        items[0][1] + items[0][2],
+        f"今天的练习题如下：{items[0][1]}\n答：{items[0][2]}请大家完成",
+        "这个数是多少？没有人知道。",
+        f"The gene {gene} was read.",
+        "capital: PARIS",
+        "The capital Paris is large.",
+    ]
+    leaks = [[(number, "question_and_answer")] for number in range(3)]
+    assert kinds_found(spark, texts, items) == [leaks[0], leaks[0], [], leaks[1], leaks[2], []]
+
+
+def test_of_equally_good_windows_the_first_is_reported(spark):
+    docs = documents(spark, [f"{'x ' * 70}one two three four {'y ' * 500}one two three four"])
+    (leak,) = find_leaks(docs, spark.createDataFrame([(1, "one two three", "four")], ITEMS)).first().leaks
+    assert (leak.first_word, leak.score) == (70, 1.0)
+
+
 def test_odd_items_repeated_rows_and_clashing_columns(spark):
     items = [
         (1, "one two three", None), (1, "one two three", None), (None, None, "do re mi"), (2, "hi", ""), (3, None, None)
