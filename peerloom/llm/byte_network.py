@@ -1,9 +1,11 @@
 """A small convolutional network that reads the bytes of a document and gives one probability.
 
-The document is covered by overlapping chunks. Learned filters slide over the embedded bytes of a
-chunk and are max-pooled, a dense layer follows, and the mean over all chunks feeds a logistic unit.
+The document is covered by overlapping chunks. Learned filters slide over the bytes of a chunk and are
+max-pooled. A logistic unit then weighs each filter's mean over all chunks, which shows what the document
+is like throughout, and its maximum over them, which shows what any one chunk holds.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,11 +18,15 @@ CHUNK_BYTES = 128
 _STRIDE = 112
 # This byte never occurs in UTF-8.
 _PADDING = 0xFF
-_EMBEDDING, _WIDTH, _FILTERS, _HIDDEN = 12, 4, 32, 16
+_WIDTH, _FILTERS = 4, 32
 _POSITIONS = CHUNK_BYTES - _WIDTH + 1
 # The filters' responses to so many chunks stay in the processor's cache.
 _CHUNKS_AT_ONCE = 16
-_BATCH, _LEARNING_RATE, _WEIGHT_DECAY = 32, 0.01, 0.05
+_INITIAL_SPREAD, _LEARNING_RATE, _RIDGE = 0.1, 0.1, 1.0
+_MOMENTUM, _SQUARES_KEPT = 0.5, 0.9
+_NEWTON_STEPS = 12
+# Sums of multiples of this are exact, so a gradient does not depend on how the examples are divided.
+_SLOPE_UNIT = 2.0**-32
 
 
 def chunks_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -39,92 +45,108 @@ def chunks_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return chunks, counts
 
 
-@dataclass
+@dataclass(frozen=True)
 class ByteNetwork:
-    embedding: np.ndarray
+    """`filters` says what each byte adds to each filter at each tap. `output` weighs the `features`."""
+
     filters: np.ndarray
-    hidden: np.ndarray
-    hidden_bias: np.ndarray
     output: np.ndarray
-    output_bias: np.ndarray
 
     @classmethod
-    def fit(cls, chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int, seed: int) -> "ByteNetwork":
-        """Minimise log loss with Adam. Without both labels, every text gets the smoothed share of ones."""
-        rng, ones = np.random.default_rng(seed), labels.sum()
-        network = cls(
-            embedding=rng.normal(0, 0.5, (256, _EMBEDDING)),
-            filters=rng.normal(0, (_WIDTH * _EMBEDDING) ** -0.5, (_WIDTH, _EMBEDDING, _FILTERS)),
-            hidden=rng.normal(0, _FILTERS**-0.5, (_FILTERS, _HIDDEN)),
-            hidden_bias=np.zeros(_HIDDEN),
-            output=np.zeros(_HIDDEN),
-            output_bias=np.log([(ones + 1) / (len(labels) - ones + 1)]),
-        )
-        if ones in (0, len(labels)):
-            return network
-        # Pooled responses are far from zero on any text; centring them lets every hidden unit learn.
-        network.hidden_bias -= network._pooled(rng.choice(chunks, 256)).mean(axis=0) @ network.hidden
-
-        weights, starts = list(vars(network).values()), offsets_of(counts)[:-1]
-        means, squares = [np.zeros_like(part) for part in weights], [np.zeros_like(part) for part in weights]
+    def fit(
+        cls,
+        describe: Callable[["ByteNetwork"], tuple[np.ndarray, np.ndarray]],
+        differentiate: Callable[["ByteNetwork"], np.ndarray],
+        steps: int,
+        seed: int,
+    ) -> "ByteNetwork":
+        """Minimise the log loss of examples that are elsewhere.
+
+        `describe` gives their `features` under a network and their labels, and `differentiate` the sum of their
+        `filter_gradient`s. Since both are passes over the examples, the output unit is solved anew after each
+        Adam step of the filters, which makes a few steps enough. Without both labels, every text gets the
+        smoothed share of ones.
+        """
+        filters = np.random.default_rng(seed).normal(0, _INITIAL_SPREAD, (_WIDTH, 256, _FILTERS)).astype(np.float32)
+        unweighted, mean, square = np.zeros(2 * _FILTERS + 1), 0, 0
+        features, labels = describe(cls(filters, unweighted))
+        if (ones := labels.sum()) in (0, len(labels)):
+            return cls(filters, np.append(unweighted[:-1], np.log((ones + 1) / (len(labels) - ones + 1))))
+        network = cls(filters, _fit_logistic(features, labels))
         for step in range(1, steps + 1):
-            batch = rng.integers(len(labels), size=_BATCH)
-            slopes = network.gradient(chunks[ranges(starts[batch], counts[batch])], counts[batch], labels[batch])
-            rate = _LEARNING_RATE * (1 - (step - 1) / steps)
-            for part, slope, mean, square in zip(weights, vars(slopes).values(), means, squares):
-                mean += 0.1 * (slope - mean)
-                square += 0.01 * (slope**2 - square)
-                direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-                part -= rate * (direction + _WEIGHT_DECAY * part)
+            slopes = differentiate(network)
+            mean = _MOMENTUM * mean + (1 - _MOMENTUM) * slopes
+            square = _SQUARES_KEPT * square + (1 - _SQUARES_KEPT) * slopes**2
+            direction = mean / (1 - _MOMENTUM**step) / (np.sqrt(square / (1 - _SQUARES_KEPT**step)) + 1e-8)
+            filters = (filters - _LEARNING_RATE * direction).astype(np.float32)
+            network = cls(filters, _fit_logistic(*describe(cls(filters, unweighted))))
         return network
 
     def predict(self, chunks: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Each text's probability of label 1, from the result of `chunks_of`."""
-        return self._head(self._pooled(chunks), counts)[-1]
-
-    def gradient(self, chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> "ByteNetwork":
-        """The slope of the mean log loss along every weight. Pooling passes it to one window per filter."""
-        responses = _responses(self._tables(), chunks)
-        pooled, best = responses.max(axis=0), responses.argmax(axis=0)
-        activity, means, probabilities = self._head(pooled, counts)
-        errors = (probabilities - labels) / len(labels)
-        to_hidden = np.outer(np.repeat(errors / counts, counts), self.output) * (1 - activity**2)
-        to_pooled = to_hidden @ self.hidden.T
-        to_tables = np.zeros((_WIDTH, 256, _FILTERS))
-        for tap, table in enumerate(to_tables):
-            np.add.at(table, (np.take_along_axis(chunks, best + tap, axis=1), np.arange(_FILTERS)), to_pooled)
-        return ByteNetwork(
-            embedding=np.einsum("tbf,tef->be", to_tables, self.filters),
-            filters=np.einsum("tbf,be->tef", to_tables, self.embedding),
-            hidden=pooled.T @ to_hidden,
-            hidden_bias=to_hidden.sum(axis=0),
-            output=errors @ means,
-            output_bias=errors.sum(keepdims=True),
-        )
-
-    def _tables(self) -> np.ndarray:
-        """What each byte adds to each filter at each tap, so that convolving is looking up."""
-        return (self.embedding @ self.filters).astype(np.float32)
-
-    def _pooled(self, chunks: np.ndarray) -> np.ndarray:
-        tables, pooled = self._tables(), np.empty((len(chunks), _FILTERS))
+        return _probabilities(self.features(chunks, counts), self.output)
+
+    def features(self, chunks: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """For each text, every filter's mean over its chunks, every filter's maximum, and a constant 1."""
+        pooled = np.empty((len(chunks), _FILTERS))
+        for part, responses in self._responses(chunks):
+            pooled[part] = responses.max(axis=0)
+        return _combined(pooled, counts)
+
+    def filter_gradient(self, chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The slope of the texts' summed log loss along `filters`. Pooling passes it to one window per chunk."""
+        pooled, best = np.empty((len(chunks), _FILTERS)), np.empty((len(chunks), _FILTERS), np.intp)
+        for part, responses in self._responses(chunks):
+            pooled[part] = highest = responses.max(axis=0)
+            best[part] = (responses == highest).argmax(axis=0)
+        features, text_of = _combined(pooled, counts), np.repeat(np.arange(len(counts)), counts)
+        is_highest = pooled == features[text_of, _FILTERS:-1]
+        share_of_highest = is_highest / np.add.reduceat(is_highest, offsets_of(counts)[:-1])[text_of]
+        influence = self.output[:_FILTERS] / counts[text_of, None] + self.output[_FILTERS:-1] * share_of_highest
+        errors = _probabilities(features, self.output) - labels
+        slopes = np.rint(errors[text_of, None] * influence / _SLOPE_UNIT).ravel() * _SLOPE_UNIT
+
+        def at_tap(tap: int) -> np.ndarray:
+            cells = np.take_along_axis(chunks, best + tap, axis=1).astype(np.intp) * _FILTERS + np.arange(_FILTERS)
+            return np.bincount(cells.ravel(), slopes, 256 * _FILTERS)
+
+        return np.reshape([at_tap(tap) for tap in range(_WIDTH)], self.filters.shape)
+
+    def _responses(self, chunks: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """For a few chunks at a time, the filters' responses by position, chunk and filter."""
         for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
             part = slice(start, start + _CHUNKS_AT_ONCE)
-            pooled[part] = _responses(tables, chunks[part]).max(axis=0)
-        return pooled
-
-    def _head(self, pooled: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        # Unlike a BLAS product, these sums do not depend on a text's place in its batch.
-        activity = np.tanh(np.einsum("cf,fh->ch", pooled, self.hidden) + self.hidden_bias)
-        means = np.add.reduceat(activity, offsets_of(counts)[:-1]) / counts[:, None]
-        logits = (means * self.output).sum(axis=1) + self.output_bias
-        return activity, means, (1 + np.tanh(logits / 2)) / 2
-
-
-def _responses(tables: np.ndarray, chunks: np.ndarray) -> np.ndarray:
-    """The filters' responses, by position, chunk and filter."""
-    by_position = np.ascontiguousarray(chunks.T, np.intp)
-    total = tables[0].take(by_position[:_POSITIONS], axis=0)
-    for tap in range(1, _WIDTH):
-        total += tables[tap].take(by_position[tap : tap + _POSITIONS], axis=0)
-    return total
+            by_position = np.ascontiguousarray(chunks[part].T, np.intp)
+            total = self.filters[0].take(by_position[:_POSITIONS], axis=0)
+            for tap in range(1, _WIDTH):
+                total += self.filters[tap].take(by_position[tap : tap + _POSITIONS], axis=0)
+            yield part, total
+
+
+def _combined(pooled: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    starts = offsets_of(counts)[:-1]
+    means = np.add.reduceat(pooled, starts) / counts[:, None]
+    return np.column_stack([means, np.maximum.reduceat(pooled, starts), np.ones(len(counts))])
+
+
+def _probabilities(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    # Unlike a BLAS product, this sum does not depend on a text's place in its batch.
+    return (1 + np.tanh((features * weights).sum(axis=1) / 2)) / 2
+
+
+def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Newton's method with a ridge on all weights but the last. A step that does not help is halved."""
+    ridge, weights = np.append(np.full(features.shape[1] - 1, _RIDGE), 1e-9), np.zeros(features.shape[1])
+
+    def loss(candidate: np.ndarray) -> float:
+        logits = features @ candidate
+        return (np.logaddexp(0, logits) - labels * logits).sum() + ridge @ candidate**2 / 2
+
+    for _ in range(_NEWTON_STEPS):
+        chances = _probabilities(features, weights)
+        curvature = features.T * (chances * (1 - chances)) @ features + np.diag(ridge)
+        step, before = np.linalg.solve(curvature, (chances - labels) @ features + ridge * weights), loss(weights)
+        while loss(weights - step) > before + 1e-9:
+            step /= 2
+        weights = weights - step
+    return weights

@@ -1,33 +1,38 @@
 """Scoring documents for quality with a byte-level convolutional network learned from labelled ones."""
 
-from itertools import pairwise
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerloom.llm.batches import offsets_of, utf8_bytes, with_computed
-from peerloom.llm.byte_network import CHUNK_BYTES, ByteNetwork, chunks_of
+from peerloom.functions.scratch import materialize
+from peerloom.llm.batches import as_lists, ship_package, text_slices, with_computed
+from peerloom.llm.byte_network import ByteNetwork, chunks_of
 from peerloom.llm.selection import bounded_sample
 
+# Each task of a training pass returns one gradient of 256 KB.
+_MOST_TRAINING_TASKS = 128
+
 
 def train_classifier(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "quality",
     max_examples: int = 10_000,
-    chunks_per_example: int = 8,
-    steps: int = 500,
+    steps: int = 10,
     seed: int = 0,
 ) -> ByteNetwork:
-    """Fit a network to the `text` of documents whose `doc_id` has a 0 or 1 in the column `label`.
+    """Fit a network to the whole `text` of documents whose `doc_id` has a 0 or 1 in the column `label`.
 
-    The training set is a sample, chosen by a hash of the id: at most `max_examples` documents, each
-    with at most `chunks_per_example` chunks spread evenly over its whole text; 10 MB by default.
+    The training set is a stored sample of at most `max_examples` documents, chosen by a hash of the id. Each of
+    the `steps` takes two passes over it on the executors, through every chunk of every text. One returns 65
+    numbers per example and the other a summed gradient per task, so no text is collected.
 
-    Null ids and other labels are passed over, and so are ids with both labels. Of several documents
-    with one id, one is used. A null text is empty.
+    Null ids and other labels are passed over, and so are ids with both labels. Of several documents with one id,
+    the lowest text is used. A null text is empty. Without examples, every text scores a half.
     """
     values = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
     labelled = (
@@ -37,31 +42,53 @@ def train_classifier(
         .join(docs.select("doc_id").distinct(), "doc_id")
     )
     chosen = bounded_sample(labelled, F.xxhash64("doc_id", F.lit(seed)), max_examples)
-
-    def spread_chunks(texts: pa.Array) -> dict:
-        chunks, counts = chunks_of(texts)
-        places = (
-            np.linspace(start, end, 2 * min(end - start, chunks_per_example) + 1)[1::2].astype(int)
-            for start, end in pairwise(offsets_of(counts))
-        )
-        return {"chunks": [chunks[picked].tobytes() for picked in places]}
-
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = (
-        with_computed(sample, "text", spread_chunks, "chunks binary")
+    examples = materialize(
+        docs.select("doc_id", "text")
+        .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label")
-        .agg(F.expr("min(chunks) AS chunks"))
-        .toArrow()
-        .sort_by("doc_id")
+        .agg(F.expr("min(coalesce(string(text), '')) AS text"))
+        .repartition(min(docs.sparkSession.sparkContext.defaultParallelism, _MOST_TRAINING_TASKS))
     )
-    content, offsets = utf8_bytes(examples["chunks"].combine_chunks().cast(pa.binary()))
-    counts = np.diff(offsets) // CHUNK_BYTES
-    return ByteNetwork.fit(content.reshape(-1, CHUNK_BYTES), counts, examples["label"].to_numpy(), steps, seed)
+    ship_package(docs.sparkSession)
+
+    def rows_from(task: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], width: int) -> np.ndarray:
+        def flattened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch({"row": as_lists(rows.ravel(), [0, rows.size])}) for rows in task(batches))
+
+        found = examples.select("label", "text").mapInArrow(flattened, "row array<double>").toArrow()
+        return pc.list_flatten(found["row"]).to_numpy().reshape(-1, width)
+
+    def describe(network: ByteNetwork) -> tuple[np.ndarray, np.ndarray]:
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            return (np.column_stack([network.features(*texts), own]) for *texts, own in _chunked(batches))
+
+        rows = rows_from(task, len(network.output) + 1)
+        # One order of the examples gives one network, however they were divided among tasks.
+        rows = rows[np.lexsort(rows.T)]
+        return rows[:, :-1], rows[:, -1]
+
+    def differentiate(network: ByteNetwork) -> np.ndarray:
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            yield sum((network.filter_gradient(*part) for part in _chunked(batches)), np.zeros(network.filters.shape))
+
+        return rows_from(task, network.filters.size).sum(axis=0).reshape(network.filters.shape)
+
+    return ByteNetwork.fit(describe, differentiate, steps, seed)
+
+
+def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For a slice of examples at a time, the result of `chunks_of` and their labels."""
+    for batch in batches:
+        labels = batch["label"].to_numpy()
+        for texts in text_slices(batch["text"]):
+            own, labels = labels[: len(texts)], labels[len(texts) :]
+            yield *chunks_of(texts), own
 
 
 def score_documents(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     """Add to each row a `score`, the probability of label 1, from every byte of its `text` and nothing else.
 
-    Equal texts get equal scores, and a null text that of an empty one. A column `score` is replaced.
+    Equal texts get equal scores, however long, and a null text that of an empty one. An empty table stays
+    empty. A column `score` is replaced.
     """
     return with_computed(docs, "text", lambda texts: {"score": network.predict(*chunks_of(texts))}, "score double")

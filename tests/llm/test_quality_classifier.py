@@ -1,4 +1,6 @@
+import math
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +25,66 @@ def test_chunks_overlap_and_cover_every_byte():
         assert all(any(text[start : start + 16] in part for part in parts) for start in range(len(text)))
 
 
+def random_network() -> ByteNetwork:
+    rng = np.random.default_rng(1)
+    return ByteNetwork(rng.normal(0, 0.3, (4, 256, 32)), rng.normal(0, 0.1, 65))
+
+
+def test_predictions_equal_a_plain_loop_over_chunks_filters_and_places():
+    network, texts = random_network(), ["", "é", *(prose(random.Random(1), length) for length in (20, 70))]
+    filters, expected = network.filters.tolist(), []
+    for text in texts:
+        content = text.encode().ljust(128, b"\xff")
+        chunks = [content[start : start + 128] for start in [*range(0, len(content) - 128, 112), len(content) - 128]]
+        pooled = [
+            [max(sum(filters[tap][chunk[at + tap]][n] for tap in range(4)) for at in range(125)) for chunk in chunks]
+            for n in range(32)
+        ]
+        features = [*(sum(row) / len(row) for row in pooled), *map(max, pooled), 1]
+        expected.append(1 / (1 + math.exp(-math.sumprod(features, network.output))))
+    assert network.predict(*chunks_of(pa.array(texts))).tolist() == pytest.approx(expected)
+
+
 def test_the_gradient_matches_finite_differences():
-    rng, labels = random.Random(1), np.array([0.0, 1.0, 1.0])
+    rng, labels, network = random.Random(1), np.array([0.0, 1.0, 1.0]), random_network()
     chunks, counts = chunks_of(pa.array([prose(rng, length) for length in (5, 40, 90)]))
-    network = ByteNetwork.fit(chunks, counts, labels, steps=3, seed=0)
-    for name, slopes in vars(network.gradient(chunks, counts, labels)).items():
-        weights, steepest, losses = getattr(network, name), np.abs(slopes).argmax(), []
-        for change in (1e-3, -2e-3, 1e-3):
-            weights.flat[steepest] += change
-            losses.append(-np.log(np.abs(1 - labels - network.predict(chunks, counts))).mean())
-        assert (losses[0] - losses[1]) / 2e-3 == pytest.approx(slopes.flat[steepest], rel=0.03), name
+    slopes = network.filter_gradient(chunks, counts, labels)
+    for weight in rng.sample(np.flatnonzero(slopes).tolist(), 40):
+        losses = []
+        for change in (1e-6, -2e-6, 1e-6):
+            network.filters.flat[weight] += change
+            losses.append(-np.log(np.abs(1 - labels - network.predict(chunks, counts))).sum())
+        assert (losses[0] - losses[1]) / 2e-6 == pytest.approx(slopes.flat[weight], abs=1e-7)
+
+
+def test_a_label_whose_evidence_is_one_chunk_of_a_long_text_is_learned(spark):
+    rng = random.Random(3)
+    texts = [prose(rng, 3000) for _ in range(160)]
+    for number in range(1, 160, 2):
+        place = rng.randrange(len(texts[number]))
+        # Spam, made up for the test.
+        texts[number] = f"{texts[number][:place]} casino jackpot {texts[number][place:]}"
+    docs, labels = documents(spark, texts), spark.createDataFrame([(n, 1 - n % 2) for n in range(120)], LABELS)
+    held_out = in_order(score_documents(docs, train_classifier(docs, labels)).drop("text"))[120:]
+    assert [row.score > 0.5 for row in held_out] == [True, False] * 20
+
+
+def test_held_out_labels_and_the_division_into_files_change_no_score(spark, tmp_path):
+    rng, scores = random.Random(4), []
+    docs = documents(spark, [prose(rng, 30).upper() if n % 3 else prose(rng, 30) for n in range(90)])
+    for files, flipped in [(1, False), (5, True)]:
+        labels = [(n, int((n % 3 == 0) != (flipped and zlib.crc32(b"%d" % n) % 5 == 0))) for n in range(90)]
+        docs.repartition(files).write.parquet(f"{tmp_path}/{files}/documents.parquet")
+        spark.createDataFrame(labels, LABELS).write.parquet(f"{tmp_path}/{files}/labels.parquet")
+        scores.append(in_order(jobs.quality_scores(spark, f"{tmp_path}/{files}")))
+    assert scores[0] == scores[1] and any(row.held_out for row in scores[0])
+
+
+def test_of_documents_with_one_id_the_lowest_text_is_learned_from(spark):
+    labels = spark.createDataFrame([(0, 0), (1, 1), (1, 1)], LABELS)
+    once, others = documents(spark, [None, "b"]), documents(spark, ["x", "y"])
+    plain, repeated = (train_classifier(docs, labels, steps=1) for docs in (once, others.union(once).union(once)))
+    assert np.array_equal(plain.filters, repeated.filters) and np.array_equal(plain.output, repeated.output)
 
 
 def test_held_out_documents_of_the_sample_corpus_are_classified(spark, data_dir):
@@ -48,7 +100,7 @@ def test_scores_come_from_the_whole_text_and_nothing_else(spark):
     # Deliberately corrupted text, made up for the test.
     junk = [text.upper().replace(" ", "!! ") for text in clean]
     labels = [*((n, int(n < 40)) for n in range(80)), (None, 1), (3, None), (4, 0), (5, 1), (999, 0)]
-    network = train_classifier(documents(spark, clean + junk), spark.createDataFrame(labels, LABELS), steps=100)
+    network = train_classifier(documents(spark, clean + junk), spark.createDataFrame(labels, LABELS))
     texts = [" ".join(clean * 150), " ".join(clean + junk * 20), clean[0], clean[0], *ODD_TEXTS]
     scores = [
         row.score for row in in_order(score_documents(documents(spark, texts).withColumn("score", F.lit("x")), network))
