@@ -8,23 +8,28 @@ the language's common words, which gives away menus and keyword lists.
 import math
 import sys
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from itertools import batched
+from string import punctuation
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerloom.functions.scratch import materialize, temporary_tables
-from peerloom.llm.batches import as_lists, offsets_of, ship_package, text_slices, utf8_bytes, with_computed
+from peerloom.functions.columns import exprs, union_all
+from peerloom.functions.scratch import materialize
+from peerloom.llm.batches import as_lists, offsets_of, ranges, ship_package, text_slices, utf8_bytes, with_computed
+from peerloom.llm.language_references import SHARE_STEPS, USUAL_CLASS_SHARES, VOTES, references_from
+from peerloom.llm.selection import with_looked_up
 from peerloom.llm.words import Words
 
-CHARACTER_CLASSES = ("lower", "upper", "digit", "space", "punctuation", "symbol", "other")
+CHARACTER_CLASSES = tuple(USUAL_CLASS_SHARES)
 # Unicode general categories, or their first letters, and the class of each.
 _CLASS_OF_CATEGORY = {
     "Lu": "upper", "L": "lower", "M": "lower", "N": "digit",
@@ -33,23 +38,19 @@ _CLASS_OF_CATEGORY = {
 # Characters that Unicode files as punctuation although running text has few of them.
 _SYMBOL_LIKE = "!#%&*@\\_"
 _COUNTED_SYMBOLS = b"#*$%&|<>"
-_SHARE_STEPS = 1000
 _SLICES_PER_TALLY = 4
-# Each document gives its language's words this many votes in all, so that long ones do not dominate.
-_VOTES = 1_000_000
+# Room for the references of several thousand languages.
+_REFERENCE_BYTES = 8 << 20
+_BYTES_PER_SHARE = 16
 
-_MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
-    nearest_lang string, char_distance double, word_distance double, odd_characters boolean, odd_words boolean,
-    langs_in_reach array<string>"""
-
-
-@dataclass(frozen=True)
-class Reference:
-    """What ordinary text of a language looks like: the shares of `CHARACTER_CLASSES` and of its common words."""
-
-    lang: str | None
-    class_shares: tuple[float, ...]
-    word_shares: dict[str, float]
+_COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+_DISTANCES = """nearest_lang string, char_distance double, word_distance double, odd_characters boolean,
+    odd_words boolean, langs_in_reach array<string>"""
+_OVER_ALL_PARTS = [
+    "min(IF(word_distance IS NULL, NULL, struct(word_distance, nearest_lang))).nearest_lang AS nearest_lang",
+    *(f"min({name}) AS {name}" for name in ("char_distance", "word_distance", "odd_characters", "odd_words")),
+    "sort_array(flatten(collect_set(langs_in_reach))) AS langs_in_reach",
+]
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,10 @@ class Limits:
 
 
 def judge_quality(
-    docs: DataFrame, references: Sequence[Reference] | None = None, limits: Limits = Limits()
+    docs: DataFrame,
+    references: DataFrame | None = None,
+    limits: Limits = Limits(),
+    reference_bytes: int = _REFERENCE_BYTES,
 ) -> DataFrame:
     """Add to each row the measures of its `text`, and whether it is `kept` or the `reason` why not.
 
@@ -87,26 +91,23 @@ def judge_quality(
     an earlier line, and `n_repeat_words` the words within three-word runs that occur more than once.
     `base_failed` marks a document that is too short or too repetitive.
 
-    Any other is kept unless its characters, or its words, fit none of the `references`, which by
-    default are fitted to `docs`. `char_distance` and `word_distance` are the least distances, and
-    `nearest_lang` has the latter; ties go to the earlier reference. `langs_in_reach` lists those within
-    the limit for words. A document whose `lang` is given but has no reference is judged by its
-    characters alone, since the common words of its language are unknown.
+    Any other is kept unless its characters, or its words, fit none of the `references`, a table that by
+    default is fitted to `docs`. `char_distance` and `word_distance` are the least distances, and
+    `nearest_lang` has the latter; ties go to the lowest name. `langs_in_reach` lists those within the
+    limit for words.
+
+    The references are measured, and broadcast if they take no more than `reference_bytes`. Beyond that each
+    part of them takes a pass of its own, and the distances are joined back; the result is the same.
 
-    A null text is an empty one, and so too short. Rows are judged one by one, repeated ones too.
-    Columns named like the added ones are replaced.
+    A null text is an empty one, and so too short, and a very long one is measured whole. Rows are judged one
+    by one, repeated ones too, and an empty table stays empty. Columns named like the added ones are replaced.
     """
     references = fit_references(docs, limits) if references is None else references
     lang = _lang_of(docs)
 
-    def measure(texts: pa.Array) -> dict:
-        words = Words.of(texts)
-        return _counts(texts, words) | _distances(texts, words, references, limits)
-
     def is_own(other: Column) -> Column:
         return other.eqNullSafe(lang)
 
-    has_reference = lang.isNull() | lang.isin([one.lang for one in references if one.lang is not None])
     too_short, repetitive = _base_faults(F.col("n_words"), F.col("n_repeat_words"), limits)
     reason = (
         F.when(too_short, "too_short")
@@ -115,24 +116,52 @@ def judge_quality(
         .when(F.col("odd_words"), "odd_words")
     )
     return (
-        with_computed(docs, "text", measure, _MEASURES)
-        .withColumn("odd_words", F.col("odd_words") & has_reference & ~F.exists("langs_in_reach", is_own))
+        _measured(docs, references, limits, reference_bytes)
+        .withColumn("odd_words", F.col("odd_words") & ~F.exists("langs_in_reach", is_own))
         .withColumns({"base_failed": too_short | repetitive, "kept": reason.isNull(), "reason": reason})
     )
 
 
+def _measured(docs: DataFrame, references: DataFrame, limits: Limits, reference_bytes: int) -> DataFrame:
+    size = f"octet_length(concat_ws('', lang, words)) + {_BYTES_PER_SHARE} * (size(class_shares) + size(words))"
+    parts = math.ceil(references.selectExpr(f"coalesce(sum({size}), 1)").first()[0] / reference_bytes)
+
+    def broadcast(part: int) -> Broadcast:
+        rows = references.where(F.pmod(F.xxhash64("lang"), F.lit(parts)) == part).toArrow()
+        return docs.sparkSession.sparkContext.broadcast(rows.sort_by("lang", null_placement="at_start"))
+
+    def stored_distances(part: int) -> DataFrame:
+        sent = broadcast(part)
+
+        def measure_part(texts: pa.Array) -> dict:
+            return _distances(texts, Words.of(texts), sent.value, limits)
+
+        keyed = docs.selectExpr("xxhash64(text) AS key", "text")
+        distances = materialize(with_computed(keyed, "text", measure_part, _DISTANCES).drop("text"))
+        sent.destroy()
+        return distances
+
+    if parts > 1:
+        nearest = union_all(map(stored_distances, range(parts))).groupBy("key").agg(*exprs(*_OVER_ALL_PARTS))
+        joined = with_looked_up(docs, F.xxhash64("text"), nearest)
+        return with_computed(joined, "text", lambda texts: _counts(texts, Words.of(texts)), _COUNTS)
+    everything = broadcast(0)
+
+    def measure(texts: pa.Array) -> dict:
+        words = Words.of(texts)
+        return _counts(texts, words) | _distances(texts, words, everything.value, limits)
+
+    return with_computed(docs, "text", measure, f"{_COUNTS}, {_DISTANCES}")
+
+
 def fit_references(
-    docs: DataFrame,
-    limits: Limits = Limits(),
-    min_word_share: float = 0.004,
-    min_documents: int = 10,
-    max_languages: int = 256,
-) -> list[Reference]:
-    """A reference for each `lang`, from all its documents that are long enough and not repetitive.
-
-    Class shares are medians over documents, which junk hardly moves. A word is common if its mean
-    share is at least `min_word_share`. Only the `max_languages` largest languages with
-    `min_documents` get a reference, which bounds what is collected. Null counts as a language.
+    docs: DataFrame, limits: Limits = Limits(), min_word_share: float = 0.004, prior_documents: float = 5
+) -> DataFrame:
+    """A table with a reference for every `lang`, from all its documents that are long enough and not repetitive.
+
+    What is usual in all languages counts for as much as `prior_documents` more. So a reference exists from
+    the first document on, and becomes the language's own as they add up. Null counts as a language, and an
+    empty table gives no references. `references_from` describes the columns.
     """
     ship_package(docs.sparkSession)
 
@@ -147,40 +176,28 @@ def fit_references(
                     yield from summed.append_column("lang", pa.repeat(lang, len(summed))).to_batches()
                     pa.default_memory_pool().release_unused()
 
-    with temporary_tables():
-        totals = materialize(
-            docs.select(_lang_of(docs).alias("lang"), F.col("text").cast("string"))
-            .mapInArrow(tally, "word string, class int, step int, n_sum long, lang string")
-            .groupBy("lang", "word", "class", "step")
-            .agg(F.expr("sum(n_sum) AS n"))
-        )
-        largest = (
-            totals.where("class = 0")
-            .groupBy(F.expr("lang AS name"))
-            .agg(F.expr("sum(n) AS documents"))
-            .where(F.col("documents") >= min_documents)
-            .orderBy(F.desc("documents"), "name")
-            .limit(max_languages)
-        )
-        summary = (
-            totals.join(F.broadcast(largest), F.expr("lang <=> name"))
-            .where(F.col("word").isNull() | (F.col("n") >= F.col("documents") * (_VOTES * min_word_share)))
-            .toArrow()
-            .to_pandas()
-        )
-    return [_reference(rows) for _, rows in summary.groupby("lang", dropna=False)]
+    texts = docs.select(_lang_of(docs).alias("lang"), F.col("text").cast("string"))
+    tallies = texts.mapInArrow(tally, "word string, class int, step int, n_sum long, lang string")
+    return references_from(tallies.withColumnRenamed("n_sum", "n"), min_word_share, prior_documents)
 
 
 def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """The distance, from 0 to 1, of each row of `counts` from the distribution `shares`; 1 for a row of zeros."""
     totals = counts.sum(axis=1, keepdims=True)
-    observed = counts / np.maximum(totals, 1)
+    return _distance(_in_common(counts / np.maximum(totals, 1), shares).sum(axis=1))
+
 
-    def entropy(distribution: np.ndarray) -> np.ndarray:
-        return -(distribution * np.log2(np.where(distribution > 0, distribution, 1))).sum(axis=-1)
+def _in_common(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """By how much a bin with these two shares lowers the divergence from one bit; by nothing if either is 0."""
 
-    divergence = entropy((observed + shares) / 2) - (entropy(observed) + entropy(shares)) / 2
-    return np.where(totals[:, 0] > 0, np.sqrt(np.clip(divergence, 0, 1)), 1.0)
+    def weighted_log(share: np.ndarray) -> np.ndarray:
+        return share * np.log2(np.where(share > 0, share, 1))
+
+    return (weighted_log(one + other) - weighted_log(one) - weighted_log(other)) / 2
+
+
+def _distance(in_common: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.clip(1 - in_common, 0, 1))
 
 
 def _lang_of(docs: DataFrame) -> Column:
@@ -246,33 +263,37 @@ def _class_counts(texts: pa.Array) -> np.ndarray:
 
 
 def _plain_spellings(words: Words) -> pa.Array:
-    return pc.utf8_lower(pc.utf8_trim(words.vocabulary, ".,;:!?\"'()"))
+    return pc.utf8_lower(pc.utf8_trim(words.vocabulary, punctuation))
 
 
-def _distances(texts: pa.Array, words: Words, references: Sequence[Reference], limits: Limits) -> dict:
-    if not references:
+def _distances(texts: pa.Array, words: Words, references: pa.Table, limits: Limits) -> dict:
+    odd_words = long_enough = words.counts >= limits.min_words
+    if not len(references):
         unknown = dict.fromkeys(["nearest_lang", "char_distance", "word_distance"], [None] * len(texts))
-        unjudged = dict.fromkeys(["odd_characters", "odd_words"], [False] * len(texts))
-        return unknown | unjudged | {"langs_in_reach": [[]] * len(texts)}
+        return unknown | {"odd_characters": long_enough, "odd_words": odd_words, "langs_in_reach": [[]] * len(texts)}
 
-    classes = _class_counts(texts)
-    common = pd.Index(sorted({word for reference in references for word in reference.word_shares}))
-    numbers = pc.index_in(_plain_spellings(words), pa.array(common, pa.string())).fill_null(-1).to_numpy()[words.ids]
-    text_of, numbers = words.text_of[numbers >= 0], numbers[numbers >= 0]
+    # The texts that have each common word are listed once, so a reference costs only as much as its words occur.
+    listed = pc.list_flatten(references["words"]).combine_chunks().dictionary_encode()
+    numbers = pc.index_in(_plain_spellings(words), listed.dictionary).fill_null(-1).to_numpy()[words.ids]
+    cells = numbers[numbers >= 0].astype(np.int64) * len(texts) + words.text_of[numbers >= 0]
+    cells, counts = np.unique(cells, return_counts=True)
+    firsts = np.searchsorted(cells, np.arange(len(listed.dictionary) + 1) * len(texts))
+    own_words = np.split(listed.indices.to_numpy(), np.cumsum(pc.list_value_length(references["words"]).to_numpy()))
+    classes, lengths = _class_counts(texts), np.maximum(words.counts, 1)
 
     by_characters, by_words, in_reach = [], [], []
-    odd_words = long_enough = words.counts >= limits.min_words
-    for reference in references:
-        shares = [max(0.0, 1 - sum(reference.word_shares.values())), *reference.word_shares.values()]
-        bins = pd.Index(reference.word_shares).get_indexer(common) + 1
-        counts = _histograms(text_of, bins[numbers], (len(texts), len(shares)))
-        counts[:, 0] = words.counts - counts[:, 1:].sum(axis=1)
-        by_words.append(jensen_shannon_distance(counts, np.array(shares)))
-        by_characters.append(jensen_shannon_distance(classes, np.array(reference.class_shares)))
-        in_reach.append(~limits.exceeded(by_words[-1], limits.word_distance, len(shares), words.counts))
-        has_common_words = words.counts - counts[:, 0] >= limits.min_common_share * words.counts
-        odd_words = odd_words & ~(in_reach[-1] & has_common_words)
-    langs, in_reach = pa.array([reference.lang for reference in references], pa.string()), np.transpose(in_reach)
+    for own, *shares in zip(own_words, references["class_shares"], references["word_shares"]):
+        class_shares, word_shares = (row.values.to_numpy() for row in shares)
+        entries = ranges(firsts[own], holders := firsts[own + 1] - firsts[own])
+        text_of = cells[entries] % len(texts)
+        common = np.bincount(text_of, counts[entries], len(texts))
+        by_word = _in_common(counts[entries] / lengths[text_of], np.repeat(word_shares, holders))
+        by_rest = _in_common((words.counts - common) / lengths, max(0.0, 1 - word_shares.sum()))
+        by_words.append(_distance(np.bincount(text_of, by_word, len(texts)) + by_rest))
+        by_characters.append(jensen_shannon_distance(classes, class_shares / class_shares.sum()))
+        in_reach.append(~limits.exceeded(by_words[-1], limits.word_distance, len(own) + 1, words.counts))
+        odd_words = odd_words & ~(in_reach[-1] & (common >= limits.min_common_share * words.counts))
+    langs, in_reach = references["lang"].combine_chunks(), np.transpose(in_reach)
     char_distance = np.min(by_characters, axis=0)
     is_far = limits.exceeded(char_distance, limits.char_distance, len(CHARACTER_CLASSES), words.counts)
     return {
@@ -289,10 +310,10 @@ def _tallies(texts: pa.Array, limits: Limits) -> pa.Table:
     """From the texts that pass the base rules: votes per `word`, and texts per `class` and `step` of its share."""
     words = Words.of(texts)
     sound = ~np.logical_or(*_base_faults(words.counts, _repeated_words(words), limits)) & (words.counts > 0)
-    vote = np.where(sound, np.maximum(_VOTES // np.maximum(words.counts, 1), 1), 0)
+    vote = np.where(sound, np.maximum(VOTES // np.maximum(words.counts, 1), 1), 0)
     votes = np.bincount(words.ids, vote[words.text_of], len(words.vocabulary)).astype(np.int64)
     classes = _class_counts(texts)[sound]
-    steps = np.rint(_SHARE_STEPS * classes / classes.sum(axis=1, keepdims=True)).astype(np.int32)
+    steps = np.rint(SHARE_STEPS * classes / classes.sum(axis=1, keepdims=True)).astype(np.int32)
     by_class = {
         "class": np.tile(np.arange(len(CHARACTER_CLASSES), dtype=np.int32), len(steps)),
         "step": steps.ravel(),
@@ -300,15 +321,3 @@ def _tallies(texts: pa.Array, limits: Limits) -> pa.Table:
     }
     by_word = pa.table({"word": _plain_spellings(words), "n": votes}).filter(pa.array(votes > 0))
     return pa.concat_tables([by_word, pa.table(by_class)], promote_options="default")
-
-
-def _reference(rows: pd.DataFrame) -> Reference:
-    lang, documents = rows.iloc[0][["lang", "documents"]]
-    steps = rows[rows["word"].isna()].sort_values("step")
-    medians = steps[2 * steps.groupby("class")["n"].cumsum() >= documents].groupby("class")["step"].min()
-    words = rows.dropna(subset="word").sort_values(["n", "word"], ascending=[False, True])
-    return Reference(
-        None if pd.isna(lang) else lang,
-        tuple(medians / max(medians.sum(), 1)),
-        dict(zip(words["word"], words["n"] / (documents * _VOTES))),
-    )

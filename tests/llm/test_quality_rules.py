@@ -1,12 +1,15 @@
 import math
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
+from statistics import median_low
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from peerloom.llm import jobs
+from peerloom.llm.language_references import USUAL_CLASS_SHARES
 from peerloom.llm.quality_rules import fit_references, jensen_shannon_distance, judge_quality
 from tests.llm.support import ODD_TEXTS, WORD, documents, in_order, physical_plan, prose
 
@@ -24,6 +27,48 @@ def counted(text):
     return [len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed]
 
 
+def keyword_list(rng, n_words=500):
+    return " ".join(word for word in prose(rng, n_words).split() if len(word) > 5)
+
+
+def brute_force(rows):
+    """The two least distances and the verdict of each ASCII text and its language, one document at a time."""
+    patterns = ["[a-z]", "[A-Z]", "[0-9]+", r"\s", "[.,]", "[$!]", "\0"]
+    classes = [np.array([len(re.findall(pattern, text)) for pattern in patterns]) for text, _ in rows]
+    words = [Counter(word.strip(".,!$").lower() for word in text.split()) for text, _ in rows]
+    usual_classes = np.array(list(USUAL_CLASS_SHARES.values()))
+    members, medians, votes = defaultdict(list), {}, defaultdict(Counter)
+    for n, (text, lang) in enumerate(rows):
+        if not counted(text)[-1]:
+            members[lang].append(n)
+            votes[lang] += {word: count * (10**6 // words[n].total()) for word, count in words[n].items()}
+    for lang, own in members.items():
+        steps = np.rint([1000 * classes[n] / classes[n].sum() for n in own] + [1000 * usual_classes] * 5)
+        medians[lang] = np.array(list(map(median_low, steps.T))) * len(own) / 1000
+    ranked = {lang: sorted(own, key=lambda word: (-own[word], word))[:250] for lang, own in votes.items()}
+    sums = {lang: np.pad([votes[lang][w] / 10**6 for w in top], (0, 250 - len(top))) for lang, top in ranked.items()}
+
+    def shrunk(figures, lang, usual):
+        pooled = (sum(figures.values()) + 5 * usual) / (sum(map(len, members.values())) + 5)
+        return (figures[lang] + 5 * pooled) / (len(members[lang]) + 5)
+
+    def distance(one, other):
+        pairs = list(zip(np.divide(one, sum(one)), np.divide(other, sum(other))))
+        return math.sqrt(sum(p * math.log2(2 * p / sum(pair)) for pair in pairs for p in pair if p) / 2)
+
+    for (text, own), characters, tally in zip(rows, classes, words):
+        by_characters, by_words, fits, slack = [], [], False, 1 / (4 * math.log(2) * tally.total())
+        for lang in members:
+            by_characters.append(distance(characters, shrunk(medians, lang, usual_classes)))
+            shares = zip(ranked[lang], shrunk(sums, lang, 0.07 / np.arange(1, 251)))
+            counts, shares = zip(*[(tally[word], share) for word, share in shares if share >= 0.004])
+            by_words.append(distance([*counts, tally.total() - sum(counts)], [*shares, 1 - sum(shares)]))
+            is_near = by_words[-1] ** 2 <= 0.22**2 + len(shares) * slack
+            fits |= is_near and (lang == own or sum(counts) >= 0.1 * tally.total())
+        kept = not counted(text)[-1] and fits and min(by_characters) ** 2 <= 0.18**2 + 6 * slack
+        yield pytest.approx(min(by_characters)), pytest.approx(min(by_words)), kept
+
+
 def corpus(spark, extra):
     rng = random.Random(1)
     clean = [(prose(rng, rng.choice([50, 80, 400]), lang), lang) for lang in ["en", "de"] * 40]
@@ -54,7 +99,8 @@ def test_junk_is_rejected_for_its_reason_and_clean_text_is_kept(spark):
         (f"{prose(rng, 60)} 0123456789012345678901234567890123456789 9876543210987654", "en", None),
         (prose(rng, 300, "de"), "en", None),
         (prose(rng, 300, "de"), None, None),
-        (" ".join(word for word in words if len(word) > 5), "fi", None),
+        (keyword_list(rng, 900), "fi", "odd_words"),
+        (prose(rng, 300).replace("e", "y").replace("o", "ä"), "et", None),
         ("$$$ ".join(words), "fi", "odd_characters"),
     ]
     found = in_order(judge_quality(corpus(spark, [case[:2] for case in cases])))
@@ -65,17 +111,49 @@ def test_junk_is_rejected_for_its_reason_and_clean_text_is_kept(spark):
 
 def test_a_language_without_common_words_excuses_only_its_own_documents(spark):
     rng = random.Random(5)
-    keywords = [" ".join(word for word in prose(rng, 500).split() if len(word) > 5) for _ in range(21)]
+    keywords = [keyword_list(rng) for _ in range(21)]
     found = in_order(judge_quality(corpus(spark, list(zip(keywords, ["en", *["fi"] * 20])))))
     assert [row.reason for row in found] == ["odd_words"] + [None] * 100
     assert found[0].langs_in_reach == ["fi"]
 
 
+@pytest.mark.parametrize("reference_bytes", [1 << 20, 700])
+def test_distances_and_verdicts_equal_brute_force_also_with_references_in_parts(reference_bytes, spark):
+    rng = random.Random(6)
+
+    def spoiled(share: float) -> str:
+        # Deliberately corrupted text, made up for the test, on both sides of the limits.
+        spoil = rng.choice([str.upper, "{}$$!".format, lambda word: word + rng.choice(words) * (len(word) < 6)])
+        words = prose(rng, rng.choice([40, 60, 300]), rng.choice(["en", "de"])).split()
+        return " ".join(spoil(word) if rng.random() < share else word for word in words)
+
+    docs = corpus(spark, [(spoiled(n / 89), rng.choice(["en"] * 9 + ["de"] * 9 + ["fi", None])) for n in range(90)])
+    found = in_order(judge_quality(docs, reference_bytes=reference_bytes))
+    expected = list(brute_force([(row.text, row.lang) for row in found]))
+    assert [(row.char_distance, row.word_distance, row.kept) for row in found] == expected
+    assert {row.reason for row in found} == {None, "too_short", "odd_characters", "odd_words"}
+
+
+@pytest.mark.parametrize("clean", [0, 1, 8, 9])
+def test_junk_is_rejected_and_clean_text_kept_in_a_table_of_any_size(clean, spark):
+    rng = random.Random(7)
+    # Deliberately corrupted text, made up for the test.
+    texts = [prose(rng, 200).upper().replace(" ", "$$$ "), *(prose(rng, 200) for _ in range(clean))]
+    assert [row.kept for row in in_order(judge_quality(documents(spark, texts)))] == [False] + [True] * clean
+
+
+def test_a_keyword_list_is_rejected_in_each_of_hundreds_of_languages(spark):
+    rng = random.Random(8)
+    docs = documents(spark, [keyword_list(rng), *(prose(rng, 100) for _ in range(4))])
+    judged = judge_quality(docs.selectExpr("*", "explode(sequence(1, 300)) AS lang"))
+    assert sorted(map(tuple, judged.groupBy("doc_id", "kept").count().collect())) == [(n, n > 0, 300) for n in range(5)]
+
+
 def test_references_are_the_same_however_the_corpus_is_divided(spark):
     docs = corpus(spark, [])
     references = fit_references(docs.coalesce(1))
-    assert references == fit_references(docs.repartition(5))
-    assert [(one.lang, next(iter(one.word_shares))) for one in references] == [("de", "der"), ("en", "the")]
+    assert in_order(references, "lang") == in_order(fit_references(docs.repartition(5)), "lang")
+    assert [(one.lang, one.words[0]) for one in in_order(references, "lang")] == [("de", "der"), ("en", "the")]
     assert "Exchange" not in physical_plan(judge_quality(docs, references))
 
 
