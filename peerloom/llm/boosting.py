@@ -1,12 +1,15 @@
 """Gradient-boosted decision trees for a yes-or-no label, as arrays that a task can apply to a batch."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 
 _BINS = 32
-_LEAF_PENALTY = 2.0
+_LEAF_PENALTY = 10.0
+_FEWEST_FEATURES = 8
 _ROWS_AT_ONCE = 256
+_ROWS_PER_THREAD = 20_000
 
 
 @dataclass(frozen=True)
@@ -30,22 +33,26 @@ class BoostedTrees:
     ) -> "BoostedTrees":
         """Add trees by Newton steps on the log loss, with splits chosen from histograms.
 
-        Each tree sees a sample that prefers the rows which are still judged badly, weighted to be unbiased.
+        Each tree sees half of the features, and a sample that prefers the rows which are still judged badly,
+        weighted to be unbiased.
         """
-        rng = np.random.default_rng(seed)
-        edges = np.array([_bin_edges(column) for column in rows.T])
-        binned = np.column_stack(list(map(np.searchsorted, edges, rows.T))).astype(np.uint8)
-        logits, grown = np.zeros(len(rows)), []
-        for _ in range(trees):
-            probabilities = (1 + np.tanh(logits / 2)) / 2
-            slopes, curvatures = probabilities - labels, probabilities * (1 - probabilities)
-            need = np.abs(slopes) + 0.3 * np.abs(slopes).mean() + 1e-12
-            chances = np.minimum(1, rows_per_tree * need / need.sum())
-            drawn = np.flatnonzero(rng.random(len(rows)) < chances)
-            weighted = [(values / chances)[drawn] for values in (slopes, curvatures)]
-            features, bins, leaves = _grow(binned[drawn], *weighted, depth)
-            grown.append((features, edges[features, bins], learning_rate * leaves))
-            logits += cls(*(part[None] for part in grown[-1]))._sum_of_leaves(rows)
+        rng, logits, grown = np.random.default_rng(seed), np.zeros(len(rows), np.float32), []
+        parts = np.split(rows, range(_ROWS_PER_THREAD, len(rows), _ROWS_PER_THREAD))
+        with ThreadPoolExecutor() as threads:
+            edges, columns = map(np.array, zip(*threads.map(_binned, rows.T)))
+            binned = np.ascontiguousarray(columns.T)
+            for _ in range(trees):
+                probabilities = (1 + np.tanh(logits / 2)) / 2
+                slopes, curvatures = probabilities - labels, probabilities * (1 - probabilities)
+                need = np.abs(slopes) + 0.3 * np.abs(slopes).mean() + 1e-12
+                chances = np.minimum(1, rows_per_tree * need / need.sum())
+                drawn = np.flatnonzero(rng.random(len(rows), np.float32) < chances)
+                weighted = [values[drawn] / chances[drawn] for values in (slopes, curvatures)]
+                offered = rng.permutation(rows.shape[1])[: max(rows.shape[1] // 2, _FEWEST_FEATURES)]
+                chosen, bins, leaves = _grow(binned[drawn].take(offered, axis=1), *weighted, depth)
+                grown.append((offered[chosen], edges[offered[chosen], bins], learning_rate * leaves))
+                newest = cls(*(part[None] for part in grown[-1]))
+                logits += np.concatenate(list(threads.map(newest._sum_of_leaves, parts)))
         return cls(*map(np.array, zip(*grown)))
 
     def logits(self, rows: np.ndarray) -> np.ndarray:
@@ -63,12 +70,15 @@ class BoostedTrees:
         return self.leaves.take(nodes + (tree_starts - width)).sum(axis=1)
 
 
-def _bin_edges(column: np.ndarray) -> np.ndarray:
-    """The upper bounds of `_BINS` bins: the column's values if they are few, else its quantiles."""
-    values = np.unique(column)
+def _binned(column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The upper bounds of `_BINS` bins, which are the values if they are few and else quantiles; and each row's bin."""
+    column = np.ascontiguousarray(column)
+    ordered = np.sort(column)
+    values = ordered[np.append(True, ordered[1:] != ordered[:-1])]
     if len(values) >= _BINS:
-        values = np.unique(np.quantile(column, np.linspace(0, 1, _BINS)[:-1], method="lower"))
-    return np.pad(values, (0, _BINS - len(values)), constant_values=np.inf)
+        values = np.unique(ordered[np.arange(_BINS - 1) * len(ordered) // (_BINS - 1)])
+    edges = np.pad(values, (0, _BINS - len(values)), constant_values=np.inf)
+    return edges, np.searchsorted(edges, column).astype(np.uint8)
 
 
 def _grow(
@@ -78,7 +88,7 @@ def _grow(
     count, width = binned.shape
     features, bins = np.zeros((2, 1 << depth), np.intp)
     cells, nodes = binned + np.arange(width) * _BINS, np.zeros(count, np.intp)
-    repeated = [np.repeat(values, width) for values in (slopes, curvatures)]
+    repeated = [np.repeat(values.astype(np.float64), width) for values in (slopes, curvatures)]
 
     def worth(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
         return slope**2 / (curvature + _LEAF_PENALTY)

@@ -1,18 +1,20 @@
-"""A forgiving reader of HTML that keeps the block elements and the runs of visible text between them."""
+"""A forgiving reader of HTML that keeps the block elements, tellingly named inline ones, and the visible text."""
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-# Block elements, by what they are for. A node's `kind` is a position in this table.
+# Elements, by what they are for. A node's `kind` is a position in this table.
 KINDS = {
     "run": "",
+    "inline": "",
     "paragraph": "p",
     "title": "h1",
     "heading": "h2 h3 h4 h5 h6",
@@ -21,7 +23,8 @@ KINDS = {
     "list": "ul ol dl menu",
     "cell": "td th",
     "table": "table thead tbody tfoot tr",
-    "box": "div section center details summary address hgroup fieldset legend dialog nav aside header footer form",
+    "section": "section",
+    "box": "div center details summary address hgroup fieldset legend dialog nav aside header footer form",
     "article": "article",
     "main": "main",
     "page": "",
@@ -41,8 +44,16 @@ HINTS = {
     "comments": """comments comment commentlist reply replies respond responses discussion disqus feedback
         thread reviews""",
 }
-RUN, PAGE = 0, len(KINDS) - 1
-CONTENT_HINT, COMMENTS_HINT = (1 << list(HINTS).index(name) for name in ("content", "comments"))
+# Ids are often made from headings, where most of those words are ordinary. An id is as good as a class only if
+# it has one of these terms of web design, and nothing else but hints and words that say where on the page it is.
+DESIGN_TERMS = set(
+    """nav navbar menubar breadcrumb breadcrumbs crumbs pager toolbar toc header masthead topbar footer contentinfo
+    aside sidebar widget teaser ad ads advert adverts advertisement adsbygoogle sponsored promo popup modal paywall
+    newsletter signup comments comment commentlist respond disqus""".split()
+)
+_LAYOUT_WORDS = set("top bottom left right site page section area box bar block list slot wrapper container".split())
+RUN, INLINE, PAGE = 0, 1, len(KINDS) - 1
+CONTENT_HINT, HEADER_HINT, COMMENTS_HINT = (1 << list(HINTS).index(name) for name in ("content", "header", "comments"))
 # Phrases that are far more common in the short texts around an article than in the article.
 STOCK_PHRASES = [
     "©", "copyright", "cookie", "privacy", "terms of", "subscribe", "newsletter", "sign up", "log in", "advertisement",
@@ -86,19 +97,25 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 class Forest:
     """The nodes of several pages in document order. A page's root has the parent -1.
 
-    Text is in leaves of the kind `RUN`. `link_chars` and `noise_chars` count a run's characters
-    within links and within inline elements with a hint other than content, `stops` its periods and
-    commas, and `stock` marks a short one with a stock phrase. `controls` counts an element's inputs.
+    An element's `hints` come from its tag, class and role, and its `doubts` are those of an id that may be
+    made from a heading; it `echoes` if its first text does have their words. `controls` counts its inputs.
+
+    Text is in leaves of the kind `RUN`. `link_chars` counts a run's characters within links, `stops` its periods
+    and commas, and `stock` marks a short one with a stock phrase. An `INLINE` element divides a block into runs,
+    which have the first of them as their `block` and are `spaced` if white space separates them from the last.
     """
 
     parent: np.ndarray
     kind: np.ndarray
     hints: np.ndarray
+    doubts: np.ndarray
     chars: np.ndarray
     link_chars: np.ndarray
-    noise_chars: np.ndarray
     stops: np.ndarray
     stock: np.ndarray
+    block: np.ndarray
+    spaced: np.ndarray
+    echoes: np.ndarray
     controls: np.ndarray
     end: np.ndarray
     texts: dict[int, str]
@@ -110,8 +127,16 @@ class Forest:
             _PageReader(nodes, texts).read(html)
         return cls(*np.array(nodes, np.int64).reshape(-1, _END + 1).T.copy(), texts)
 
+    def by_block(self, runs: Iterable[int]) -> Iterator[list[int]]:
+        return (list(own) for _, own in groupby(runs, self.block.item))
+
+    def joined(self, runs: list[int]) -> str:
+        """The text of some runs of one block, with a space wherever there is white space between two."""
+        later = (" " * self.spaced[last + 1 : run + 1].max() + self.texts[run] for last, run in pairwise(runs))
+        return "".join([self.texts[runs[0]], *later])
 
-_CONTROLS, _END = 8, 9
+
+_ECHOES, _CONTROLS, _END = 10, 11, 12
 
 
 class _Open(NamedTuple):
@@ -121,7 +146,6 @@ class _Open(NamedTuple):
     node: int
     block_place: int
     in_link: bool = False
-    in_noise: bool = False
     hidden: bool = False
 
 
@@ -133,12 +157,25 @@ def _block_kind(tag: str) -> int | None:
 
 
 @lru_cache(maxsize=4096)
-def _hints_and_hiding(tag: str, attributes: str) -> tuple[int, bool]:
+def _read_names(tag: str, attributes: str) -> tuple[int, tuple[str, ...], bool]:
+    """An element's hints, the doubtful words of its id, and whether it is hidden."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join([tag, *(values.get(name, "") for name in ["class", "id", "role", "itemprop", "aria-label"])])
+    names = " ".join([tag, *(values.get(name, "") for name in ["class", "role", "itemprop"])])
+    words, of_id = _words_of(_STATE_CLASS.sub("", names)), _words_of(values.get("id") or values.get("aria-label", ""))
+    if of_id & DESIGN_TERMS and all(word in _HINT_OF_WORD or word in _LAYOUT_WORDS for word in of_id):
+        doubtful = set()
+    else:
+        doubtful = {word for word in of_id if _HINT_OF_WORD.get(word, 0) > CONTENT_HINT}
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
-    hints = {_HINT_OF_WORD.get(word.lower(), 0) for word in _WORD.findall(_STATE_CLASS.sub("", names))}
-    return sum(hints), tag in _NEVER_TEXT or bool(hidden)
+    return _hints_of(words if doubtful else words | of_id), tuple(doubtful), tag in _NEVER_TEXT or bool(hidden)
+
+
+def _words_of(names: str) -> set[str]:
+    return set(map(str.lower, _WORD.findall(names)))
+
+
+def _hints_of(words: Iterable[str]) -> int:
+    return sum({_HINT_OF_WORD.get(word, 0) for word in words})
 
 
 class _PageReader:
@@ -149,8 +186,10 @@ class _PageReader:
         self._stack = [_Open("", self._add_node(-1, PAGE), 0)]
         self._places: dict[str, list[int]] = defaultdict(lambda: [0])
         self._pieces: list[str] = []
-        self._link_chars = self._noise_chars = 0
-        self._after_break = False
+        self._link_chars = 0
+        self._after_break = self._after_space = False
+        self._block: int | None = None
+        self._awaiting_text: list[tuple[int, tuple[str, ...]]] = []
 
     def read(self, html: str) -> None:
         done = 0
@@ -182,15 +221,14 @@ class _PageReader:
             self._after_break = not top.hidden
         if tag in _WITHOUT_CONTENT or (not kind and attributes.endswith("/") and tag != "a"):
             return
-        hints, hidden = _hints_and_hiding(tag, attributes)
-        if hidden or top.hidden:
-            opened = _Open(tag, top.node, len(self._stack) if kind else top.block_place, hidden=True)
-        elif kind:
-            self._end_run()
-            opened = _Open(tag, self._add_node(top.node, kind, hints), len(self._stack), top.in_link, top.in_noise)
-        else:
-            in_link = top.in_link or (tag == "a" and "href" in attributes.lower())
-            opened = _Open(tag, top.node, top.block_place, in_link, top.in_noise or hints > CONTENT_HINT)
+        hints, doubtful, hidden = _read_names(tag, attributes)
+        node, block_place = top.node, len(self._stack) if kind else top.block_place
+        if not (hidden or top.hidden) and (kind or hints > CONTENT_HINT):
+            self._end_run(ends_block=bool(kind))
+            node = self._add_node(top.node, kind or INLINE, hints, _hints_of(doubtful))
+            self._awaiting_text += [(node, doubtful)] * bool(doubtful)
+        in_link = top.in_link or (tag == "a" and "href" in attributes.lower())
+        opened = _Open(tag, node, block_place, in_link, hidden or top.hidden)
         self._places[tag].append(len(self._stack))
         self._stack.append(opened)
 
@@ -213,7 +251,7 @@ class _PageReader:
         while len(self._stack) > place:
             top = self._stack[-1]
             if top.node != self._stack[-2].node:
-                self._end_run()
+                self._end_run(ends_block=bool(_block_kind(top.tag)))
                 self._nodes[top.node][_END] = len(self._nodes)
             self._places[self._stack.pop().tag].pop()
 
@@ -227,20 +265,25 @@ class _PageReader:
         self._after_break &= text.isspace()
         if top.in_link:
             self._link_chars += len(text.strip())
-        if top.in_noise:
-            self._noise_chars += len(text.strip())
 
-    def _end_run(self) -> None:
-        if not self._pieces:
-            return
-        if text := " ".join("".join(self._pieces).split()):
-            node = len(self._nodes)
-            measures = [len(text), self._link_chars, self._noise_chars, text.count(".") + text.count(",")]
-            is_stock = len(text) < _SHORT_TEXT and _STOCK_PHRASE.search(text.lower()) is not None
-            self._nodes.append([self._stack[-1].node, RUN, 0, *measures, is_stock, 0, node + 1])
+    def _end_run(self, ends_block: bool = True) -> None:
+        raw = "".join(self._pieces)
+        if text := " ".join(raw.split()):
+            node, short = len(self._nodes), text.lower() if len(text) < _SHORT_TEXT else ""
+            stops, is_stock = text.count(".") + text.count(","), _STOCK_PHRASE.search(short) is not None
+            measures = [len(text), self._link_chars, stops, is_stock]
+            self._block = self._block or node
+            place = [self._block, self._after_space or raw[0].isspace()]
+            self._nodes.append([self._stack[-1].node, RUN, 0, 0, *measures, *place, 0, 0, node + 1])
             self._texts[node] = text
-        self._pieces, self._link_chars, self._noise_chars = [], 0, 0
+            while self._awaiting_text:
+                element, words = self._awaiting_text.pop()
+                self._nodes[element][_ECHOES] = all(word in short for word in words)
+        if raw:
+            self._pieces, self._link_chars, self._after_space = [], 0, raw[-1].isspace()
+        if ends_block:
+            self._block = None
 
-    def _add_node(self, parent: int, kind: int, hints: int = 0) -> int:
-        self._nodes.append([parent, kind, hints, 0, 0, 0, 0, 0, 0, 0])
+    def _add_node(self, parent: int, kind: int, hints: int = 0, doubts: int = 0) -> int:
+        self._nodes.append([parent, kind, hints, doubts, *[0] * (_END - 3)])
         return len(self._nodes) - 1

@@ -7,9 +7,10 @@ ancestors are differences of running totals.
 import numpy as np
 
 from peerloom.llm.batches import offsets_of
-from peerloom.llm.dom import COMMENTS_HINT, CONTENT_HINT, HINTS, KINDS, RUN, Forest
+from peerloom.llm.dom import COMMENTS_HINT, CONTENT_HINT, HEADER_HINT, HINTS, KINDS, RUN, Forest
 
 _LONG_RUN = 80
+_LINKS_IN_PROSE = 0.45
 
 
 def node_features(forest: Forest) -> np.ndarray:
@@ -17,10 +18,16 @@ def node_features(forest: Forest) -> np.ndarray:
     tree = _Tree(forest)
     parent, root, kind = tree.parent, tree.root, forest.kind
     is_a = {name: kind == number for number, name in enumerate(KINDS)}
-    is_content, is_noise = forest.hints & CONTENT_HINT > 0, forest.hints > CONTENT_HINT
-
     chars, runs, titles = tree.below(forest.chars), tree.below(kind == RUN), tree.below(is_a["title"])
     link_density = _ratio(tree.below(forest.link_chars), chars)
+
+    # A doubtful id on prose is taken for a mere anchor if its text repeats it, on a single block, and in an article.
+    is_container, has_doubts = kind >= list(KINDS).index("cell"), forest.doubts > 0
+    is_anchor = (forest.echoes > 0) | ~is_container | (tree.above(is_a["article"]) > 0)
+    is_anchor &= has_doubts & (link_density < _LINKS_IN_PROSE)
+    hints = forest.hints | forest.doubts * ~is_anchor
+    is_content, is_noise = hints & CONTENT_HINT > 0, hints > CONTENT_HINT
+
     own_prose = np.maximum(forest.chars - forest.link_chars, 0)
     prose = tree.below(own_prose)
     prose_share = _ratio(prose, prose[root])
@@ -30,14 +37,13 @@ def node_features(forest: Forest) -> np.ndarray:
         _ratio(chars, runs),
         _ratio(tree.below(forest.chars * (forest.chars >= _LONG_RUN)), chars),
         _ratio(tree.below(forest.stops), chars),
-        _ratio(tree.below(forest.noise_chars), chars),
         _ratio(tree.below(is_a["paragraph"]), runs),
         _ratio(tree.below(forest.controls), runs),
         _ratio(tree.below(forest.stock), runs),
     ]
 
     # A wrapper such as "content-sidebar-wrap" has the hint of what it holds beside the article.
-    holds_most = (prose_share > 0.6) & (tree.below(is_content & ~is_noise) > 0) & (forest.hints & COMMENTS_HINT == 0)
+    holds_most = (prose_share > 0.6) & (tree.below(is_content & ~is_noise) > 0) & (hints & COMMENTS_HINT == 0)
     holds_article = holds_most | (tree.below(is_a["title"] | is_a["main"]) > 0)
     nearest_noise, nearest_content = tree.nearest(is_noise), tree.nearest(is_content & ~is_noise)
     in_noise = tree.above(is_noise & ~holds_article)
@@ -46,8 +52,13 @@ def node_features(forest: Forest) -> np.ndarray:
     unhinted = tree.below(own_prose * (tree.above(is_noise) == 0))
     marked = tree.below(own_prose * (in_noise == 0) * (tree.above(content_marks) > 0))
     body = tree.below(own_prose * (in_noise == 0) * (tree.above(is_a["title"]) == 0))
+    # A title does not make a sidebar or the page's header an article, but an article may have a header.
+    is_own_header = (hints & ~CONTENT_HINT == HEADER_HINT) & (tree.above(is_a["article"] | is_a["main"]) > 0)
+    fences = tree.above(is_noise & ~holds_most & ~is_own_header)
+    unfenced = tree.below(own_prose * (fences == 0))
     attributes = [
-        *(tree.above((forest.hints >> bit & 1) * ~holds_article) for bit in range(1, len(HINTS))),
+        fences, _ratio(unfenced, prose), np.where(unfenced[root] > 0, _ratio(unfenced, prose), 2),
+        *(tree.above((hints >> bit & 1) * ~holds_article) for bit in range(1, len(HINTS))),
         is_content, is_noise, in_noise, holds_article, clean[root],
         tree.above(is_noise), tree.above(content_marks), tree.below(content_marks), tree.below(content_marks)[root],
         tree.above(is_a["article"]), tree.below(is_a["article"] & (in_noise == 0))[root],
@@ -57,8 +68,19 @@ def node_features(forest: Forest) -> np.ndarray:
         _ratio(clean, prose), _ratio(clean, clean[root]), unhinted[root] + marked[root], body[root],
     ]
 
+    doubted, inline = tree.nearest(has_doubts), tree.nearest(is_a["inline"])
+    first_run = np.minimum.accumulate(np.where(kind == RUN, tree.nodes, len(kind) - 1)[::-1])[::-1]
+    outside_inline = np.bincount(forest.block, forest.chars * ~is_a["inline"][parent], len(kind))
+    doubts = [
+        tree.above(forest.hints > CONTENT_HINT), tree.above(is_anchor), tree.above(is_a["inline"]),
+        *(
+            np.where(has_doubts[doubted], values[doubted], -1)
+            for values in (forest.echoes, link_density, tree.below(is_container), tree.above(content_marks))
+        ),
+        np.where(is_a["inline"][inline], outside_inline[forest.block[first_run]], -1),
+    ]
+
     # The core is the element with the most prose in paragraphs of its own.
-    is_container = kind >= list(KINDS).index("cell")
     container = tree.nearest(is_container & (runs > 1))
     held = np.bincount(container, own_prose * (in_noise == 0), len(kind))
     is_core = (held == np.maximum.reduceat(held, tree.roots)[tree.page]) & (held > 0)
@@ -84,7 +106,43 @@ def node_features(forest: Forest) -> np.ndarray:
         *(np.where(preceding == tree.nodes, -1, values[preceding]) for values in (kind, chars)),
         *(np.where(following == tree.nodes, -1, values[following]) for values in (kind, chars)),
     ]
-    return np.ascontiguousarray(np.array([*subtree, *attributes, *position, *siblings], np.float32).T)
+
+    box = tree.nearest(kind >= list(KINDS).index("box"))
+    first_block, last_title = kind[parent[first_run]], np.maximum.accumulate(np.where(is_a["title"], tree.nodes, root))
+    surroundings = [
+        np.where(tree.above(is_a["cell"]) > 0, prose_share[tree.nearest(is_a["table"] & ~is_a["table"][parent])], -1),
+        first_block, tree.above(is_a["section"]), tree.nodes < forest.end[parent[last_title]],
+        tree.above(is_a["box"]) - tree.above(is_a["box"])[titled], tree.below(is_a["box"])[box],
+        *(values[box] for values in (first_block, runs, family, titles, cores, link_density[first_run])),
+        *(values[box[parent[box]]] for values in (first_block, runs, link_density)),
+    ]
+    return _as_rows([*subtree, *attributes, *doubts, *position, *siblings, *surroundings])
+
+
+def context_features(forest: Forest, logits: np.ndarray) -> np.ndarray:
+    """What a first judgement of all nodes says of each one's surroundings, and of where the article is."""
+    tree, is_run = _Tree(forest), forest.kind == RUN
+    percent = np.rint(50 + 50 * np.tanh(logits / 2)).astype(np.int64) * is_run
+    sure, runs = tree.below(percent**3), tree.below(is_run)
+    mean, share = _ratio(tree.below(percent), runs), _ratio(sure, sure[tree.root])
+    is_box = forest.kind >= list(KINDS).index("box")
+    box, boxes, group = tree.nearest(is_box), tree.above(is_box), tree.nearest(runs > 1)
+    outer = tree.nearest(runs > 1)[tree.parent[tree.nearest(runs < runs[tree.parent])[group]]]
+    of_runs, earlier = np.pad(percent[is_run], 1), offsets_of(is_run)
+    columns = [
+        logits, _ratio(tree.before(percent**3), sure[tree.root]), sure[tree.root],
+        np.where(tree.before(is_run) > 0, of_runs[earlier[:-1]], -1),
+        np.where(tree.before(is_run) + runs < runs[tree.root], of_runs[earlier[forest.end] + 1], -1),
+        *(values[around] for values in (mean, share) for around in (tree.nodes, box, group, outer)),
+        *(logits[around] for around in (tree.parent, box, group, outer)),
+        *(boxes - boxes[tree.nearest(share > least)] for least in (0.55, 0.8, 0.95)),
+        *(tree.below(share > least)[tree.nearest(share > least)] for least in (0.55, 0.8, 0.95)),
+    ]
+    return _as_rows(columns)
+
+
+def _as_rows(columns: list[np.ndarray]) -> np.ndarray:
+    return np.ascontiguousarray(np.array(columns, np.float32).T)
 
 
 def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:

@@ -1,12 +1,15 @@
 """The main text of web pages, chosen by gradient-boosted trees over the nodes of each page.
 
-The trees give every node the odds that its subtree holds main text. Decoding then picks the likeliest
-choices that agree with each other: nothing is kept inside a dropped element, and a kept element
-keeps something.
+The trees give every node the odds that its subtree holds main text, and a second set of trees revises
+these in the light of the node's surroundings. Decoding then picks the likeliest choices that agree with
+each other: nothing is kept inside a dropped element, and a kept element keeps something.
 """
 
-from collections.abc import Iterable
+import threading
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,23 +19,49 @@ from pyspark.sql import functions as F
 from peerloom.llm.batches import offsets_of, with_computed
 from peerloom.llm.boosting import BoostedTrees
 from peerloom.llm.dom import RUN, Forest
-from peerloom.llm.dom_features import node_features
+from peerloom.llm.dom_features import context_features, node_features
 from peerloom.llm.page_layouts import made_up_page
 from peerloom.llm.selection import bounded_sample
 
 _BLOCK_SEPARATOR = "\n\n"
-_MADE_UP_PAGES = 1500
-
-
-def extract_main_text(pages: DataFrame, extractor: BoostedTrees | None = None) -> DataFrame:
+_MADE_UP_PAGES, _PAGES_AT_ONCE = 3000, 100
+_FIRST_TREES = {"trees": 25, "depth": 6, "learning_rate": 0.4, "rows_per_tree": 6_000}
+_SECOND_TREES = {"trees": 100, "depth": 7, "learning_rate": 0.15, "rows_per_tree": 6_000}
+_fitting = threading.Lock()
+
+
+@dataclass(frozen=True)
+class Extractor:
+    first: BoostedTrees
+    second: BoostedTrees
+
+    @classmethod
+    def fit(cls, examples: Iterable[tuple[str, str]]) -> "Extractor":
+        """Learn from pairs of a page's HTML and its main text."""
+        if not (labelled := [_labelled(pages) for pages in batched(examples, _PAGES_AT_ONCE)]):
+            raise ValueError("There is no page to learn from")
+        forests, labels = [forest for forest, _ in labelled], np.concatenate([own for _, own in labelled])
+        features = np.vstack([node_features(forest) for forest in forests])
+        first = BoostedTrees.fit(features, labels, **_FIRST_TREES)
+        logits = np.split(first.logits(features), np.cumsum([len(forest.kind) for forest in forests]))
+        features = np.hstack([features, np.vstack(list(map(context_features, forests, logits)))])
+        return cls(first, BoostedTrees.fit(features, labels, **_SECOND_TREES))
+
+    def logits(self, forest: Forest) -> np.ndarray:
+        features = node_features(forest)
+        return self.second.logits(np.hstack([features, context_features(forest, self.first.logits(features))]))
+
+
+def extract_main_text(pages: DataFrame, extractor: Extractor | None = None) -> DataFrame:
     """Add to each row `text`, the article in its `html` without menus, adverts, comments and the like.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined in page order by two line feeds. One `<br>` is a space and two end a block. Scripts, styles,
-    controls and hidden elements are never text.
+    controls and hidden elements are never text. An advert within a paragraph goes, and the paragraph stays.
 
     Null HTML, and a page without main text, give empty text. Broken markup is read as far as it goes,
-    at any length or depth. Rows are read one by one, without a shuffle. A column `text` is replaced.
+    at any length or depth. Rows are read one by one, without a shuffle, and an empty table stays empty.
+    A column `text` is replaced.
     """
     extractor = extractor or default_extractor()
 
@@ -42,29 +71,36 @@ def extract_main_text(pages: DataFrame, extractor: BoostedTrees | None = None) -
     return with_computed(pages, "html", extract, "text string")
 
 
-def train_extractor(examples: DataFrame, max_pages: int = 2_000) -> BoostedTrees:
+def train_extractor(examples: DataFrame, max_pages: int = 2_000) -> Extractor:
     """Learn from pages with their `html` and, as `text`, the blocks that should be extracted.
 
     A sample of at most `max_pages` distinct pages, chosen by hash, is collected and used.
     """
     distinct = examples.select("html", "text").dropna().distinct()
-    return _fit(bounded_sample(distinct, F.xxhash64("html", "text"), max_pages).collect())
+    return Extractor.fit(bounded_sample(distinct, F.xxhash64("html", "text"), max_pages).collect())
 
 
-@cache
-def default_extractor() -> BoostedTrees:
+def default_extractor() -> Extractor:
     """The model learned from made-up pages, for those who have no labelled ones. It is the same in every run."""
-    return _fit([made_up_page(seed) for seed in range(_MADE_UP_PAGES)])
+    with _fitting:
+        return _fit_to_made_up_pages()
+
+
+@cache
+def _fit_to_made_up_pages() -> Extractor:
+    return Extractor.fit(map(made_up_page, range(_MADE_UP_PAGES)))
 
 
-def main_texts(pages: Iterable[str], extractor: BoostedTrees) -> list[str]:
+def main_texts(pages: Iterable[str], extractor: Extractor) -> list[str]:
     forest = Forest.parse(pages)
-    logits = extractor.logits(node_features(forest))
+    logits = extractor.logits(forest)
     kept = decode(forest.parent.tolist(), (forest.kind == RUN).tolist(), logits.tolist())
-    return [
-        _BLOCK_SEPARATOR.join(forest.texts[node] for node in range(root, end) if kept[node] and node in forest.texts)
-        for root, end in zip(np.flatnonzero(forest.parent < 0), forest.end[forest.parent < 0])
-    ]
+
+    def text_between(root: int, end: int) -> str:
+        runs = (node for node in range(root, end) if kept[node] and node in forest.texts)
+        return _BLOCK_SEPARATOR.join(map(forest.joined, forest.by_block(runs)))
+
+    return list(map(text_between, np.flatnonzero(forest.parent < 0), forest.end[forest.parent < 0]))
 
 
 def decode(parents: list[int], is_text: list[bool], logits: list[float]) -> list[bool]:
@@ -87,11 +123,21 @@ def decode(parents: list[int], is_text: list[bool], logits: list[float]) -> list
     return kept
 
 
-def _fit(examples: list[tuple[str, str]]) -> BoostedTrees:
-    if not examples:
-        raise ValueError("There is no page to learn from")
+def _labelled(examples: Sequence[tuple[str, str]]) -> tuple[Forest, np.ndarray]:
+    """The nodes of some pages, and whether each holds any of its page's main text."""
     forest = Forest.parse(html for html, _ in examples)
     wanted = [set(text.split(_BLOCK_SEPARATOR)) for _, text in examples]
     pages = np.cumsum(forest.parent < 0) - 1
-    found = offsets_of([forest.texts.get(node) in wanted[page] for node, page in enumerate(pages.tolist())])
-    return BoostedTrees.fit(node_features(forest), found[forest.end] > found[:-1])
+    is_wanted = np.zeros(len(pages), bool)
+    for runs in forest.by_block(forest.texts):
+        is_wanted[_wanted_runs(forest, runs, wanted[pages[runs[0]]])] = True
+    found = offsets_of(is_wanted)
+    return forest, found[forest.end] > found[:-1]
+
+
+def _wanted_runs(forest: Forest, runs: list[int], wanted: set[str]) -> list[int]:
+    """Those of a block's runs that together are one of the `wanted` blocks."""
+    choices = [runs]
+    if len(runs) > 1:
+        choices += [[run for run in runs if forest.texts[run] in block] for block in sorted(wanted)]
+    return next((chosen for chosen in choices if chosen and forest.joined(chosen) in wanted), [])

@@ -1,21 +1,25 @@
 """Made-up web pages whose main text is known, from which the default extractor learns.
 
 A page is put together at random from the usual parts. It names them by HTML5 elements, by class
-names or not at all, so that the model must learn from structure as well as from names.
+names, by ids or not at all, so that the model must learn from structure as well as from names. Names also
+mislead: an article's sections get ids from their headings, and its phrases get classes.
 """
 
 import random
 from collections.abc import Callable
+from functools import cache
 from itertools import batched
 
-from peerloom.llm.dom import HINTS, STOCK_PHRASES
+from peerloom.llm.dom import DESIGN_TERMS, HINTS, STOCK_PHRASES
 
 _ELEMENT_FOR = {
     "content": "article", "navigation": "nav", "header": "header",
     "footer": "footer", "sidebar": "aside", "form": "form",
 }
 _WRAPPERS = ["wrap", "container", "row", "site-content", "main", "content-sidebar-wrap", "layout-ads", "menu-push"]
+_TELLING_WORDS = [word for role, words in HINTS.items() if role != "content" for word in words.split()]
 _WORDS = ["lo", "ren", "ipsu", "dolor", "sitame", "consect", "adipisci", "a", "elitsedtem"]
+_FILLER_WORDS = 10_000
 
 
 def made_up_page(seed: int) -> tuple[str, str]:
@@ -24,6 +28,12 @@ def made_up_page(seed: int) -> tuple[str, str]:
     return writer.page(), "\n\n".join(writer.main_blocks)
 
 
+@cache
+def _filler(stop_share: float) -> list[str]:
+    rng = random.Random(0)
+    return [rng.choice(_WORDS) + "." * (rng.random() < stop_share) for _ in range(_FILLER_WORDS)]
+
+
 class _PageWriter:
     def __init__(self, seed: int):
         self._rng = rng = random.Random(seed)
@@ -32,20 +42,23 @@ class _PageWriter:
         self._paragraph_tag = rng.choice(["p"] * 6 + ["div"])
         self._heading_tag = rng.choice(["h1", "h2", "h2", "h3", "h3", "h3", "h4"] if self._elements else ["h2", "h3"])
         self._stop_share = rng.choice([0, 0.05, 0.1, 0.1, 0.2])
-        self._blocks_written = 0
+        self._ids, self._anchors, self._inlines = (rng.choice([0, 0, share]) for share in (0.6, 0.7, 0.3))
+        self._blocks_written, self._in_article = 0, True
         self.main_blocks: list[str] = []
 
     def page(self) -> str:
         article = self._article() if self._chance(0.94) else self._some((0.5, lambda: self._part("content", "")))
+        self._in_article = False
         if self._chance(0.06):
             return article
         column = self._some((0.2, self._menu), (0.25, self._advert)) + article
         column = self._wrapped(column + self._some((0.2, self._advert), (0.2, self._sidebar), (0.4, self._comments)))
         columns = [self._some((0.25, self._sidebar)), column, self._some((0.35, self._sidebar))]
-        if self._chance(0.08):
-            columns = ["<table><tr>", *(f"<td>{part}</td>" for part in columns if part), "</tr></table>"]
         top = self._some((0.25, self._notice), (0.6, self._header), (0.6, self._menu), (0.3, self._advert))
         bottom = self._some((0.1, self._comments), (0.2, self._form), (0.85, self._footer), (0.2, self._notice))
+        if self._chance(0.08):
+            last_row = self._some((0.5, lambda: f"<tr><td>{self._blurb(12)}</td></tr>"))
+            columns = ["<table><tr>", *(f"<td>{part}</td>" for part in columns if part), f"</tr>{last_row}</table>"]
         return f"<html><body>{self._wrapped(top + self._wrapped(''.join(columns)) + bottom)}</body></html>"
 
     def _article(self) -> str:
@@ -61,7 +74,12 @@ class _PageWriter:
         if self._chance(0.2):
             tag = self._rng.choice(["section", "div"])
             blocks = [f"<{tag}>{''.join(group)}</{tag}>" for group in batched(blocks, self._rng.randint(1, 5))]
-        inserts = [self._menu, self._form, *([self._advert, self._notice, self._sidebar] * (self._classes == 1))]
+        if is_named and self._chance(self._anchors):
+            blocks += [self._section() for _ in range(self._rng.randint(1, 3))] + [self._some((0.4, self._paragraph))]
+        if self._chance(self._inlines):
+            blocks.insert(self._rng.randint(0, len(blocks)), self._inline(_TELLING_WORDS, self._text(2, 25)))
+        inserts = [self._menu, self._form]
+        inserts += [self._advert, self._notice, self._sidebar, self._comments] * (self._classes == 1)
         for _ in range(self._rng.choice([0, 0, 0, 1, 2])):
             blocks.insert(self._rng.randint(0, len(blocks)), self._rng.choice(inserts)())
         body = self._part("content", "".join(blocks), "div") if self._chance(0.3) else "".join(blocks)
@@ -88,6 +106,23 @@ class _PageWriter:
                 return self._main(rng.choice(["pre", "blockquote", "figcaption", "span"]), rng.randint(3, 40)) + "<hr>"
         return self._paragraph()
 
+    def _section(self) -> str:
+        """A part of the article with an id that is made from its topic."""
+        rng = self._rng
+        topic = [rng.choice(_TELLING_WORDS)]
+        topic += rng.choices(_WORDS, k=rng.randint(topic[0] in DESIGN_TERMS, 2))
+        anchor, level, heading = f' id="{"-".join(topic)}"', rng.choice(["h2", "h3"]), ""
+        on_heading, tag = self._chance(0.3), rng.choice(["section", "div"])
+        if on_heading or self._chance(0.85):
+            self.main_blocks.append(" ".join([self._text(1, 1), *topic]) if self._chance(0.75) else self._text(1, 5))
+            heading = f"<{level}{anchor * on_heading}>{self.main_blocks[-1]}</{level}>"
+        whole = heading + self._paragraph() + self._several(0, 3, self._article_block)
+        return whole if on_heading else f"<{tag}{anchor}>{whole}</{tag}>"
+
+    def _inline(self, names: list[str], text: str) -> str:
+        tag = self._rng.choice(["span", "span", "ins", "a href=/"])
+        return f"<{tag} class={self._rng.choice(names)}>{text}</{tag.split()[0]}>"
+
     def _paragraph(self) -> str:
         return self._main(self._paragraph_tag, 1 + int(self._rng.expovariate(1 / self._paragraph_words)))
 
@@ -101,6 +136,13 @@ class _PageWriter:
         if length > 4 and self._chance(0.2):
             linked = self._rng.randint(1, min(length // 2, 12))
             words[1 : 1 + linked] = [f"<a href=/>{' '.join(words[1 : 1 + linked])}</a>"]
+        elif length > 2 and self._chance(self._inlines):
+            place, adverts = self._rng.randrange(length), HINTS["advert"].split()
+            if self._chance(0.5):
+                words.insert(place + self._chance(0.5), self._inline(adverts, self._text(1, 20)))
+            else:
+                phrase = slice(place, place + self._rng.randint(1, min(length - 1, 8)))
+                words[phrase] = [self._inline(sorted({*_TELLING_WORDS} - {*adverts}), " ".join(words[phrase]))]
         return f"<{tag}>{' '.join(words)}</{tag}>"
 
     def _header(self) -> str:
@@ -140,7 +182,7 @@ class _PageWriter:
             author = f"<div>{self._link(1, 2) if self._chance(0.5) else self._blurb(4)}</div>" if is_signed else ""
             return f"<{tag}{name}>{author}{self._several(1, 2, lambda: f'<p>{self._text(2, longest)}</p>')}</{tag}>"
 
-        thread = self._several(1, 7, comment)
+        thread = self._several(1, 7, comment) if is_signed or self._chance(0.6) else f"<p>{self._text(2, longest)}</p>"
         return self._part("comments", self._some((0.7, self._heading)) + thread + self._some((0.3, self._form)))
 
     def _footer(self) -> str:
@@ -153,7 +195,12 @@ class _PageWriter:
             return f"<{element}>{inner}</{element}>"
         name = self._rng.choice(HINTS[role].split()) if self._chance(self._classes) else "x"
         suffix = "-content" if name != "x" and self._chance(0.1) else ""
-        return f"<div class={name}{suffix}>{inner}</div>"
+        tag, attribute = "section" if self._chance(self._elements / 3) else "div", "class"
+        # In an article, an everyday word as an id would make the part look exactly like one of its sections.
+        if (name in DESIGN_TERMS or not self._in_article) and name != "x" and self._chance(self._ids):
+            has_heading = role in ("sidebar", "comments") and self._chance(0.4)
+            attribute, inner = "id", f"<h2>{self._text(1, 1)} {name}</h2>" * has_heading + inner
+        return f"<{tag} {attribute}={name}{suffix}>{inner}</{tag}>"
 
     def _wrapped(self, inner: str) -> str:
         for _ in range(self._rng.choice([0, 0, 1, 1, 2])):
@@ -179,8 +226,8 @@ class _PageWriter:
     def _text(self, shortest: int, longest: int) -> str:
         """Filler words. The first is a serial number, so no two blocks of a page are equal."""
         self._blocks_written += 1
-        words = self._rng.choices(_WORDS, k=self._rng.randint(shortest, longest))
-        return str(self._blocks_written) + " ".join(word + "." * self._chance(self._stop_share) for word in words)
+        start, length = self._rng.randrange(_FILLER_WORDS // 2), self._rng.randint(shortest, longest)
+        return str(self._blocks_written) + " ".join(_filler(self._stop_share)[start : start + length])
 
     def _stock(self, chance: float) -> str:
         return f" {self._rng.choice(STOCK_PHRASES)}" if self._chance(chance) else ""

@@ -49,6 +49,44 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_texts([LAYOUTS[layout]], default_extractor()) == ["\n\n".join([TITLE, FIRST, SECOND, THIRD])]
 
 
+@pytest.mark.parametrize(
+    "heading",
+    [
+        *("Discussion", "Related work", "Social impact", "Legal challenges", "Privacy", "Baking cookies", "Reviews"),
+        *("History of advertising", "Navigation at sea", "Search and rescue", "Comments on the method", "Feedback"),
+    ],
+)
+def test_a_part_whose_id_is_made_from_its_heading_stays(heading):
+    anchor = f'id="{heading.lower().replace(" ", "-")}"'
+    parts = [
+        f"<section {anchor}><h2>{heading}</h2><p>{THIRD}</p><p>{OTHER}</p></section>",
+        f"<div {anchor}><h3>{heading}</h3><p>{THIRD}</p></div><p>{OTHER}</p>",
+        f"<h2 {anchor}>{heading}</h2><p>{THIRD}</p><p>{OTHER}</p>",
+        f"<h2><span {anchor}>{heading}</span></h2><p {anchor}>{THIRD}</p><p>{OTHER}</p>",
+    ]
+    around = ["{}", f"<nav>{MENU}</nav><main>{{}}</main><div id=comments><h2>Comments</h2><p>{FIRST}</p></div>"]
+    articles = [f"<article><h1>{TITLE}</h1><p>{FIRST}</p>{part}</article>" for part in parts]
+    pages = [page.format(article) for article in articles for page in around]
+    assert main_texts(pages, default_extractor()) == ["\n\n".join([TITLE, FIRST, heading, THIRD, OTHER])] * len(pages)
+
+
+@pytest.mark.parametrize(
+    ("html", "blocks"),
+    [
+        ('<ins class="adsbygoogle">Cheap flights, book today</ins>', []),
+        ('<p>It rained <span class="advert">Buy an umbrella now!</span> all day.</p>', ["It rained all day."]),
+        ('<p>It rained all day.<a class="sponsored" href=/>Umbrellas</a></p>', ["It rained all day."]),
+        ('<p>She said so on <a class="social" href=/>the radio</a>, twice.</p>', ["She said so on the radio, twice."]),
+        ('<pre>total = 0 <span class="comment"># start here</span></pre>', ["total = 0 # start here"]),
+        (f'<section id="comments"><h2>Comments</h2><p>{OTHER}</p></section>', []),
+        (f'<div id="related-posts"><h3>Related posts</h3>{MENU}</div>', []),
+    ],
+)
+def test_inserts_go_from_an_article_and_its_phrases_stay(html, blocks):
+    page = f"<nav>{MENU}</nav><article><h1>{TITLE}</h1><p>{FIRST}</p>{html}<p>{THIRD}</p></article>"
+    assert main_texts([page], default_extractor()) == ["\n\n".join([TITLE, FIRST, *blocks, THIRD])]
+
+
 @pytest.mark.parametrize(
     ("html", "runs"),
     [
@@ -92,8 +130,8 @@ def test_an_empty_article_is_not_replaced_by_what_surrounds_it():
 
 
 def test_most_held_out_layouts_are_extracted_exactly():
-    htmls, texts = zip(*map(made_up_page, range(10**6, 10**6 + 400)))
-    assert np.mean([found == text for found, text in zip(main_texts(htmls, default_extractor()), texts)]) > 0.82
+    htmls, texts = zip(*map(made_up_page, range(10**6, 10**6 + 1000)))
+    assert np.mean([found == text for found, text in zip(main_texts(htmls, default_extractor()), texts)]) >= 0.9
 
 
 def test_odd_pages_repeated_rows_and_clashing_columns(spark):
