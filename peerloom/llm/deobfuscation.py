@@ -39,12 +39,20 @@ _MARKED_DOT = rf"{_OPENING}(?:dot|\.|{_DOT_NAMES}){_CLOSING}|_dot_|&#0*46;|&peri
 _LOOSE_DOT = rf" (?:\.|{_DOT_NAMES}) "
 _DISGUISED_DOT = rf"{_MARKED_DOT}|(?<=\w) dot (?=\w)"
 _PLAIN_DOMAIN = r"[a-z0-9-]++\.[a-z]"
-# A plain "at" is an ordinary word, unless it is in capitals amid small letters, follows something
-# like a user name, or leads to a disguised dot.
-_DISGUISED_AT = (
-    rf"{_MARKED_AT}|(?-i:(?<=[a-z]) AT )(?={_PLAIN_DOMAIN})|(?<=[a-z._][0-9]{{2}}) at (?={_PLAIN_DOMAIN})"
-    rf"|(?<=\w) at (?!(?:the|an?) )(?=[a-z0-9.-]++(?:{_DISGUISED_DOT}))"
+_PLAIN_AT = rf"(?<=\w) at (?!(?:the|an?) )(?=([a-z0-9.-]++)(?:{_DISGUISED_DOT})|{_PLAIN_DOMAIN})"
+_LONGEST_USER = 64
+# What stands before "at" in an ordinary sentence: pronouns, verbs, adverbs, numbers and file names.
+_NO_USER = re.compile(
+    r"""(?<![\w.])(?:me|you|him|her|it|us|them|am|is|are|was|were|be|been|meets?|met|looks?|works?|shop|buy|bought|sold
+        |found|read|seen?|lives?|jobs?|here|there|now|today|online|available|more|out|up|over|back|only|[a-z]{3,}ing
+        |[a-z]{3,}ed|v?[0-9.]+|\S+\.(?:html?|pdf|txt|js|py|zip|png|jpg|com|org|net))\Z""",
+    re.IGNORECASE | re.VERBOSE,
 )
+# A word with a digit or a joint in it, or one that follows an invitation to write.
+_LIKELY_USER = re.compile(
+    rf"(?:[0-9]|\w(?:[._+]|{_DISGUISED_DOT})\w|\b(?:e-?mail|mail|contact|write to|reach):? \w)[\w-]*+\Z", re.IGNORECASE
+)
+_MAIL_HOST = re.compile(r"(?:gmail|googlemail|yahoo|hotmail|outlook|icloud|aol|gmx|proton|protonmail|yandex)\.")
 
 # The start and end of a stretch of text, and what takes its place.
 Edit = tuple[int, int, str]
@@ -82,6 +90,19 @@ def _plain_character(character: str) -> str:
     return _LOOKALIKES.get(character) or str(unicodedata.decimal(character, character))
 
 
+def _plain_at(word: re.Match) -> Iterator[Edit]:
+    """An at sign for the word "at" before a domain, if more than the domain speaks for an address."""
+    before, spelled_host = word.string[max(word.start() - _LONGEST_USER, 0) : word.start()], word[1]
+    speaks_for_it = (
+        (word[0].isupper() and before[-1].islower())
+        or (spelled_host and not spelled_host.istitle())
+        or _MAIL_HOST.match(word.string, word.end())
+        or _LIKELY_USER.search(before)
+    )
+    if speaks_for_it and not _NO_USER.search(before):
+        yield *word.span(), "@"
+
+
 def _spelled_digits(number: re.Match) -> Iterator[Edit]:
     """Digits for names, closing the gaps between names. A lone name beside a numeral is an ordinary word."""
     text = number.string
@@ -101,10 +122,11 @@ TRANSDUCERS = (
     Transducer.replacing(f"{_INVISIBLE}+", lambda _: "", _INVISIBLE),
     Transducer.replacing(f"(?-i:{_FOREIGN}+)", lambda run: "".join(map(_plain_character, run[0])), _FOREIGN),
     Transducer.within(r"\b\w(?: \S(?!\w)){7,}+", " ", "", "@"),
+    Transducer(re.compile(_PLAIN_AT, re.IGNORECASE), _plain_at, f"(?i: at [a-z0-9-]+[.][a-z]|{_MARKED_DOT}| dot )"),
     Transducer.replacing(
-        rf"(?=[ \[({{<_&%])(?:({_DISGUISED_AT})|{_DISGUISED_DOT})",
+        rf"(?=[ \[({{<_&%])(?:({_MARKED_AT})|{_DISGUISED_DOT})",
         lambda match: "@" if match[1] else ".",
-        f"(?i:{_MARKED_AT}|{_MARKED_DOT}| dot | at [a-z0-9-]+[.][a-z])",
+        f"(?i:{_MARKED_AT}|{_MARKED_DOT}| dot )",
     ),
     Transducer.within(rf"@[a-z0-9-]++(?:{_LOOSE_DOT}[a-z0-9-]++)++", _LOOSE_DOT, ".", "@"),
     Transducer.replacing(

@@ -42,7 +42,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Spans of different kinds may overlap, and a disguised one may extend a plain one.
 
     A null or empty text has no spans. Rows are searched one by one, in time linear in their length.
-    A column named `personal_data` is replaced.
+    An empty table stays empty. A column named `personal_data` is replaced.
     """
     schema = "personal_data array<struct<kind: string, start: long, end: long, disguised: boolean>>"
     return with_computed(docs, "text", lambda texts: {"personal_data": _spans_of_all(texts)}, schema)

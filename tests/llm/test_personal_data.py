@@ -17,6 +17,8 @@ DISGUISED = [
     ("email", "jane dot doe at example dot org"),
     ("email", "jane AT example.org"),
     ("email", "jane.78 at example.org"),
+    ("email", "jane.doe at example.org"),
+    ("email", "jane_doe at mail.example dot org"),
     ("email", "j\u0430ne\uff20ex\u200bample.\u043erg"),
     ("email", "jane&#64;example.org"),
     ("email", "jane  [ at ]  example  [ dot ]  org"),
@@ -67,10 +69,45 @@ def test_ordinary_text_has_no_disguised_identifiers():
     texts = [
         "look at example.org", "at the dot com fair", "call +1 555 555 0123 one day", prose(random.Random(1), 5000),
         "we are at this point done", "ask jane@example.org . Then wait", "1 . 2 . 3 . 4 . 5", "oh, a double one",
+        "We met at Example dot com", "an engineer at Example dot com", "see index.html at example.org",
     ]
     assert not any(span.disguised for text in texts for span in spans_of(text))
 
 
+def generated_disguise(rng):
+    """A kind, and an identifier of it disguised by a random mix of tricks."""
+    names = "zero one two three four five six seven eight nine".split()
+    dot = rng.choice([" dot ", " [dot] ", "(dot)", "[.]", " DOT ", " {dot} "])
+    kind = rng.choice(["email", "email", "ip", "card", "phone"])
+    if kind == "email":
+        user = rng.choice(["ana", "li.wei", "tom_k", "sam84", "mildred", "j.doe2", "kai+news", "noor-b"])
+        at = rng.choice([" at ", " at ", " AT ", " [at] ", "(at)", " @ ", "\uff20", "&#64;"])
+        domain = rng.choice(["example.org", "mail.example.net"]).replace(".", rng.choice([dot, dot, "."]))
+        return kind, user + at + (domain.replace("e", "\u0435") if rng.random() < 0.2 else domain)
+    if kind == "ip":
+        return kind, dot.join(["198", "51", "100", str(rng.randrange(256))])
+    digits = "".join(rng.choices("0123456789", k=15))
+    card = next(digits + last for last in "0123456789" if passes_luhn(digits + last))
+    number = card if kind == "card" else digits[:11]
+    spellings = [
+        rng.choice([" ", "-", ", "]).join(names[int(digit)] for digit in number),
+        "".join(chr(0xFF10 + int(digit)) for digit in number),
+        "\u200b".join(number),
+    ]
+    return kind, rng.choice(["plus ", "+"]) * (kind == "phone") + rng.choice(spellings)
+
+
+def test_recall_on_generated_disguises_and_precision_on_ordinary_mentions_of_sites(spark):
+    rng = random.Random(3)
+    planted = [generated_disguise(rng) for _ in range(1000)]
+    sentences = ["We met", "She works", "It is hosted", "Read more", "The team", "Version 2.1", "Buy tickets", "Jobs"]
+    ordinary = [f"{start} at {site}." for start in sentences for site in ("example.org", "Example dot com", "noon")]
+    texts = [f"Here it is: {written}; thanks" for _, written in planted] + ordinary
+    found = [[span[:3] for span in row.personal_data] for row in in_order(find_personal_data(documents(spark, texts)))]
+    caught = sum((kind, 12, 12 + len(written)) in spans for (kind, written), spans in zip(planted, found))
+    assert caught >= 0.95 * len(planted) and caught >= 0.98 * sum(map(len, found)) and not any(found[len(planted) :])
+
+
 def test_spans_equal_a_plain_search_and_no_text_is_skipped_wrongly(spark):
     rng = random.Random(2)
     pieces = [*"a@@..+- (0149", "255", "256", "0007", "b.c", "4111 1111", "1.2.3"]
