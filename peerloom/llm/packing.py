@@ -27,8 +27,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, e
 
     A row has `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length`, and `ids`
     as little-endian unsigned 32-bit integers. A null or empty text gives one piece with `end_id`
-    alone. Each input row is cut on its own, whether or not its id is null or repeated. Other
-    columns are ignored.
+    alone. Each input row is cut on its own, whether or not its id is null or repeated, and an empty
+    table has no pieces. Other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")

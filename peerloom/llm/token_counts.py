@@ -75,13 +75,18 @@ def count_section_tokens(
     Sections that cover the text once therefore add up to `doc_tokens`.
 
     A null text is empty. Bounds are clipped to the text, and a null one is the text's. A row without
-    sections gives one with a null name for its whole text. Repeated rows are counted again. Other
-    columns are ignored.
+    sections gives one with a null name for its whole text. Repeated rows are counted again, a text of
+    any length is encoded whole, and an empty table gives no rows. A key that is named like a column of the
+    result, or like one that is read, comes back with `key_` before its name. Other columns are ignored.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {', '.join(RULES)}")
     ship_package(rows.sparkSession)
-    keys, ranks = list(keys), rows.sparkSession.sparkContext.broadcast(Path(ranks_file).read_bytes())
+    ranks = rows.sparkSession.sparkContext.broadcast(Path(ranks_file).read_bytes())
+    counts_schema, given = StructType.fromDDL(_COUNTS), [] if callable(sections) else [sections]
+    taken = {name.lower() for name in (*counts_schema.names, "text", *given)}
+    key_names = [f"key_{key}" if key.lower() in taken else key for key in keys]
+    key_columns = [F.col(key).alias(name) for key, name in zip(keys, key_names)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,12 +96,11 @@ def count_section_tokens(
                 found = map(sections, texts.to_pylist()) if callable(sections) else part[sections].to_pylist()
                 spans = pa.array([listed or [(None, None, None)] for listed in found], _SECTIONS)
                 counts = _allocate(texts, spans, *_token_spans(texts, ranks.value, pattern), rule)
-                owners = part.select(keys).take(pc.list_parent_indices(spans))
-                yield pa.record_batch(dict(zip(keys, owners.columns)) | counts)
+                owners = part.select(key_names).take(pc.list_parent_indices(spans))
+                yield pa.record_batch(dict(zip(key_names, owners.columns)) | counts)
 
-    given = [] if callable(sections) else [sections]
-    schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(_COUNTS)])
-    return rows.select(*keys, F.col("text").cast("string"), *given).mapInArrow(count, schema)
+    schema = StructType([*rows.select(*key_columns).schema, *counts_schema])
+    return rows.select(*key_columns, F.col("text").cast("string"), *given).mapInArrow(count, schema)
 
 
 @lru_cache(maxsize=1)

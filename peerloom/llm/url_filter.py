@@ -47,8 +47,9 @@ def judge_urls(
     ones. A list that outgrows the filter sends more pages there and changes no verdict.
 
     A null URL, or one without `://`, has an empty host and path and no canonical form; it is allowed,
-    and lists nothing. Repeated pages are each judged, and repeats in the list change nothing. Columns
-    named like the added ones are replaced.
+    and lists nothing. Repeated pages are each judged, and repeats in the list change nothing. A URL of any
+    length is compared whole. No pages give no rows, and an empty list blocks nothing. Columns named like the
+    added ones are replaced.
     """
     entries = materialize(listed.select(canonical_url(F.col("url")).alias("canonical_url")).dropna().distinct())
     wanted_bytes = min(entries.count() * _BITS_PER_URL / 8, max_filter_bytes)

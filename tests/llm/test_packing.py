@@ -47,6 +47,44 @@ def test_large_items_are_matched_before_small_ones_take_the_tightest_gap():
         place([13], 12)
 
 
+def fills_by_plain_search(lengths, capacity):
+    """The method itself, looking through all items and all bins at every step."""
+    large, fills = sorted(length for length in lengths if 3 * length > capacity), []
+    while large:
+        fills.append(large.pop())
+        if partners := [length for length in large if fills[-1] + length <= capacity]:
+            large.remove(max(partners))
+            fills[-1] += max(partners)
+    for length in sorted((length for length in lengths if 3 * length <= capacity), reverse=True):
+        if fitting := [fill for fill in fills if fill + length <= capacity]:
+            fills[fills.index(max(fitting))] += length
+        else:
+            fills.append(length)
+    return sorted(fills)
+
+
+def fewest_bins(lengths, capacity, fills=()):
+    """The optimum, by trying every bin for every item."""
+    if not lengths:
+        return len(fills)
+    choices = [(*fills[:n], fill + lengths[0], *fills[n + 1 :]) for n, fill in enumerate((*fills, 0))]
+    return min(fewest_bins(lengths[1:], capacity, choice) for choice in choices if max(choice) <= capacity)
+
+
+def test_placement_equals_a_plain_search_and_is_at_most_one_bin_from_the_optimum():
+    rng = random.Random(4)
+    for count in [*range(1, 9), 40, 300] * 30:
+        lengths = [rng.randint(0, 30) for _ in range(count)]
+        fills = sorted(filled_bins(zip(*place(lengths, 30), lengths), 30).values())
+        assert fills == fills_by_plain_search(lengths, 30)
+        assert count > 8 or len(fills) <= fewest_bins(lengths, 30) + 1
+
+
+def test_a_null_length_takes_no_room(spark):
+    packed = pack_pieces(spark.createDataFrame([(None,), (5,), (3,)], "length long"), capacity=8)
+    assert sorted(map(tuple, packed.collect()), key=lambda row: row[2]) == [(5, 0, 0), (3, 0, 5), (None, 0, 8)]
+
+
 @pytest.mark.parametrize("mean", [60, 400, 1500])
 def test_packing_is_within_a_percent_or_two_of_the_lower_bound(mean):
     rng = random.Random(mean)

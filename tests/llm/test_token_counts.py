@@ -66,3 +66,9 @@ def test_missing_and_stray_sections_and_an_empty_table(spark):
     found = count_section_tokens(docs, tokenizer_file(RANKS), "s").orderBy("doc_id", "section").collect()
     assert [row[2:6] for row in found] == [(None, 0, 3, 2), ("wide", 0, 3, 2), ("backwards", 2, 2, 0), (None, 0, 3, 2)]
     assert count_section_tokens(documents(spark, []), tokenizer_file(RANKS)).collect() == []
+
+
+def test_keys_named_like_columns_of_the_result_are_kept_apart(spark):
+    rows = spark.createDataFrame([("mine", 7, "a b")], "name string, Start int, text string")
+    found = count_section_tokens(rows, tokenizer_file(RANKS), keys=rows.columns).first()
+    assert (found.key_name, found.key_Start, found.key_text, found.name, found.start) == ("mine", 7, "a b", "lead", 0)

@@ -1,8 +1,12 @@
+import posixpath
+import random
+from urllib.parse import unquote, urlsplit
+
 import pytest
 from pyspark.sql import functions as F
 
 from peerloom.llm import jobs
-from peerloom.llm.url_filter import canonical_url, judge_urls
+from peerloom.llm.url_filter import Rule, canonical_url, judge_urls
 from tests.llm.support import in_order, physical_plan
 
 
@@ -31,6 +35,40 @@ def test_the_longest_rule_decides_and_else_the_list(spark):
     assert "Python" not in physical_plan(judged)
 
 
+def test_verdicts_equal_those_from_the_standard_parser_and_a_look_at_every_rule(spark):
+    rng = random.Random(1)
+
+    def random_url() -> str:
+        host = f"{rng.choice(['', 'www.', 'M.', 'a.www.', 'not'])}example.{rng.choice(['com', 'NET', 'org'])}"
+        segments = rng.choices(["en", "es", "fr", "%61", "a", "", ".", "..", "index.html"], k=rng.randrange(4))
+        query = "&".join(rng.choices(["b=2", "a=1", "utm_id=3", ""], k=rng.randrange(3)))
+        return f"https://{'/'.join([host + rng.choice(['', '', ':443']), *segments])}?{query}{rng.choice(['', '#x'])}"
+
+    def canonical(url: str) -> str:
+        parts = urlsplit(url)
+        path = posixpath.normpath("/" + unquote(parts.path).lstrip("/")).removesuffix("index.html").rstrip("/")
+        query = "&".join(sorted(pair for pair in parts.query.split("&") if pair and not pair.startswith("utm_")))
+        return f"{parts.hostname.removeprefix('www.').removeprefix('m.')}{path}?{query}".rstrip("?")
+
+    def judged(url: str) -> tuple:
+        host, path = urlsplit(url).netloc.lower(), urlsplit(url).path
+        of_host = [rule for rule in jobs.URL_RULES if host == rule.host or host.endswith(f".{rule.host}")]
+        fitting = [rule for rule in of_host if path.startswith(rule.path)]
+        if rule := max(fitting, key=lambda rule: len(rule.host + rule.path), default=None):
+            return host, path, rule.host + rule.path, rule.verdict, canonical(url)
+        return host, path, None, "block" if canonical(url) in blocked else "allow", canonical(url)
+
+    urls, listed = ([random_url() for _ in range(count)] for count in (3000, 200))
+    blocked = set(map(canonical, listed))
+    found = in_order(jobs.url_verdicts(pages(spark, urls), pages(spark, listed)), "page_id")
+    assert [tuple(row[1:6]) for row in found] == list(map(judged, urls))
+
+
+def test_of_equally_long_rules_the_first_given_decides(spark):
+    rules, one = [Rule("block", "a.org", "/"), Rule("allow", "org", "/x/")], pages(spark, ["http://a.org/x/"])
+    assert [judge_urls(one, one, given).first().verdict for given in (rules, rules[::-1])] == ["block", "allow"]
+
+
 def test_canonical_forms(spark):
     forms = {
         "HTTPS://user@WWW.Example.org.:443//a//index.html?b=2&utm_x=1&a=1&#c": "example.org/a?a=1&b=2",
