@@ -5,7 +5,7 @@ Lines are separated by line feeds and compared by a 128-bit hash, without the wh
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerloom.functions.scratch import materialize
@@ -17,6 +17,8 @@ _SKETCH_BITS = 12
 # An estimate within so many standard errors of the threshold, or within so many sites, decides nothing.
 _DOUBTFUL_ERRORS = 8
 _DOUBTFUL_SITES = 2
+# The least ratio of the lengths of two near copies.
+_LIKE_LENGTH = 0.8
 
 
 def remove_boilerplate(
@@ -25,20 +27,27 @@ def remove_boilerplate(
     site: str = "source",
     keep_first: bool = False,
     sketch_bits: int = _SKETCH_BITS,
+    spare_copies: bool = False,
 ) -> DataFrame:
     """Take from each `text` the lines found on at least `min_sites` distinct values of the column `site`.
 
     With `keep_first`, the lowest `doc_id` that has such a line keeps it, so that an article which many
-    sites carry does not vanish altogether. All rows and columns are returned, with `n_lines` (before)
-    and `n_removed_lines` added or replaced.
+    sites carry does not vanish altogether. With `spare_copies`, the lines of such an article stay in all its
+    copies, which a search for near duplicates can then still recognise. They are the lines that only documents
+    of about one length have, of which at least one consists mostly of widespread lines. All rows and columns
+    are returned, with `n_lines` (before) and `n_removed_lines` added or replaced.
 
     Blank lines stay, and so do lines that repeat only within fewer sites. A null site is not counted,
     but its documents are cleaned. A null text stays null; it and an empty text have no lines. A text
-    that loses every line becomes empty. Repeated rows add no site and are cleaned alike.
+    that loses every line becomes empty. Repeated rows add no site and are cleaned alike. Texts and lines
+    of any length are compared whole, and an empty table stays empty.
     """
     occurrences = _occurrences(docs, site)
     by_line = Spread(occurrences, ["line_hash"])
     removed = by_line.join(occurrences, _widespread(occurrences, by_line, min_sites, sketch_bits))
+    if spare_copies:
+        removed = materialize(removed)
+        removed = by_line.join(removed, _lines_of_copies(removed), "left_anti")
     if keep_first:
         removed = removed.where("NOT doc_id <=> first_doc_id")
     id_hash, text_hash, gone, lines = (free_name(docs, stem) for stem in ["id", "text", "gone", "lines"])
@@ -73,6 +82,18 @@ def widespread_lines(
     return _widespread(occurrences, Spread(occurrences, ["line_hash"]), min_sites, sketch_bits)
 
 
+def _lines_of_copies(removed: DataFrame) -> DataFrame:
+    widespread_bytes = F.sum("line_bytes").over(Window.partitionBy("doc_id", "text_hash"))
+    return materialize(
+        removed.select("doc_id", "text_hash", "text_bytes", "position", "line_hash", "line_bytes")
+        .distinct()
+        .withColumn("is_copy", 2 * widespread_bytes > F.col("text_bytes"))
+        .groupBy("line_hash")
+        .agg(F.expr(f"bool_or(is_copy) AND min(text_bytes) >= {_LIKE_LENGTH} * max(text_bytes) AS spared"))
+        .where("spared")
+    )
+
+
 def _lines() -> Column:
     return F.split("text", "\n")
 
@@ -80,10 +101,11 @@ def _lines() -> Column:
 def _occurrences(docs: DataFrame, site: str) -> DataFrame:
     return materialize(
         docs.select("doc_id", "text", F.col(site).cast("string").alias("site"), F.xxhash64("text").alias("text_hash"))
-        .select("doc_id", "site", "text_hash", F.posexplode(_lines()).alias("position", "line"))
+        .withColumn("text_bytes", F.octet_length("text"))
+        .select("doc_id", "site", "text_hash", "text_bytes", F.posexplode(_lines()).alias("position", "line"))
         .withColumn("line", F.btrim("line", F.lit(" \t\x0b\x0c\r")))
         .where("line <> ''")
-        .selectExpr("* EXCEPT (line)", "unhex(md5(line)) AS line_hash")
+        .selectExpr("* EXCEPT (line)", "unhex(md5(line)) AS line_hash", "octet_length(line) AS line_bytes")
     )
 
 

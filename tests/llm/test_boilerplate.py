@@ -60,3 +60,12 @@ def test_a_very_long_text_and_an_empty_table(spark):
     docs = spark.createDataFrame([(0, long_text, "a"), (1, "menu", "b")], SCHEMA)
     assert in_order(remove_boilerplate(docs, 2))[0].text == long_text.replace("\nmenu", "")
     assert remove_boilerplate(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_the_lines_of_copies_can_be_spared_while_their_boilerplate_goes(spark):
+    story = ["The first long paragraph of a story that many sites carry.", "Its second paragraph, nearly as long."]
+    copies = ["\n".join([*story, f"Edit {number}"]) for number in range(5)]
+    others = [f"Another text, number {number}, with a line of its own." for number in range(5)]
+    rows = [(n, f"{text}\nShare this page", f"site{n}") for n, text in enumerate(copies + others)]
+    docs = spark.createDataFrame(rows + rows[-1:] * 9, "doc_id long, text string, source string")
+    assert [row.text for row in in_order(remove_boilerplate(docs, spare_copies=True).distinct())] == copies + others
