@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the input
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, whatever their names. Every stage
+takes texts of any length whole, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,38 +13,50 @@ from peerloom.llm.boilerplate import remove_boilerplate
 from peerloom.llm.decontamination import find_leaks, split_items
 from peerloom.llm.jobs import packing_plan, read_table, read_texts
 from peerloom.llm.near_duplicates import drop_near_duplicates
-from peerloom.llm.quality_rules import judge_quality
+from peerloom.llm.quality_rules import Limits, judge_quality
 
 
 def keep_sound_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts among it."""
+    """Drop what the quality rules reject, null and empty texts among it. Repeated rows are judged alike."""
     return judge_quality(_with_whole_row(docs, "text", "lang")).where("kept").select("row.*")
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove cross-site lines from all documents but the first that has them, and update `n_chars`.
 
-    An article that many sites carry thus survives once. A document that loses all its words goes.
+    The copies of an article that many sites carry keep its lines: cut down to their differences, they would
+    pass the next stage as different documents. A document that the removal leaves shorter than the quality
+    rules allow goes. Null and empty texts have no lines and stay, and repeated rows are cleaned alike.
     """
-    cleaned = remove_boilerplate(_with_whole_row(docs, "doc_id", "text", "source"), keep_first=True)
+    needed = _with_whole_row(docs, "doc_id", "text", "source")
+    cleaned = remove_boilerplate(needed, keep_first=True, spare_copies=True)
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
-    has_words = (F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S")
-    return cleaned.where(has_words).select(row.alias("row")).select("row.*")
+    is_long_enough = F.col("text").rlike(rf"\A(?:\s*+\S++){{{Limits().min_words}}}")
+    return cleaned.where((F.col("n_removed_lines") == 0) | is_long_enough).select(row.alias("row")).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of exact and near copies. Texts without words are in no group and stay."""
+    """Keep the lowest id of each group of exact and near copies, and so one of any repeated row with words.
+
+    Null texts and others without words are in no group and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's `benchmark`. Null and empty texts stay."""
+    """Drop the documents that hold an item of the folder's `benchmark`.
+
+    Null and empty texts stay, and repeated rows are judged alike.
+    """
     items = split_items(read_table(spark, sf_dir, "benchmark"))
     return find_leaks(_with_whole_row(docs, "text"), items).where("NOT contaminated").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence. A null text is an empty one."""
+    """One row per piece of a document, with its place in a sequence.
+
+    A null text is an empty one, and a repeated row is packed again.
+    """
     return packing_plan(docs)
 
 
