@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from peerloom.functions.scratch import materialize
-from tests.llm.support import ODD_TEXTS, prose
+from peerloom.llm.jobs import read_texts
+from peerloom.llm.near_duplicates import near_duplicate_groups
+from tests.llm.support import ODD_TEXTS, WORD, prose
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -21,14 +23,14 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     texts |= {
         20: None, 21: prose(rng, 200).upper(), 30: clean[3], 31: clean[4] + " again", 32: f"{prose(rng, 90)} {item}"
     }
-    texts |= dict.fromkeys(range(40, 46), story)
+    texts |= dict.fromkeys(range(40, 46), story) | {50: f"{prose(rng, 49)}\nShare this page"}
     rows = [(n, text, "en", f"site{n}", text and len(text)) for n, text in texts.items()]
     docs = spark.createDataFrame(rows, SCHEMA).withColumns({name: F.lit("mine") for name in ["kept", "row", "leaks"]})
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     write_benchmark(spark, tmp_path, item)
 
     left = set(texts)
-    for (name, stage), removed in zip(corpus_pipeline.STAGES, [{20, 21}, set(range(41, 46)), {30, 31}, {32}]):
+    for (name, stage), removed in zip(corpus_pipeline.STAGES, [{20, 21}, {50}, {30, 31, *range(41, 46)}, {32}]):
         result = materialize(stage(spark, docs, str(tmp_path)))
         assert result.dtypes == docs.dtypes
         docs, left = result, left - removed
@@ -40,6 +42,28 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == left
 
 
+def test_edited_copies_on_many_sites_leave_one_survivor_and_a_very_long_text_passes_whole(spark, tmp_path):
+    rng = random.Random(2)
+    lines, long = [prose(rng, 70) for _ in range(4)], "\n".join(prose(rng, 100) for _ in range(2000))
+    copies = ["\n".join(line + f" edit{n}" * (place == n % 4) for place, line in enumerate(lines)) for n in range(12)]
+    rows = [(n, text, "en", f"site{n}", len(text)) for n, text in enumerate([long, *copies])]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    write_benchmark(spark, tmp_path, prose(rng, 30))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, str(tmp_path)))
+    assert sorted(map(tuple, docs.collect())) == rows[:2]
+
+
+def test_no_short_document_and_no_second_copy_of_the_sample_corpus_reaches_packing(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    docs = raw = read_texts(spark, folder)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, folder))
+    kept = docs.join(near_duplicate_groups(raw), "doc_id").collect()
+    assert len({row.component_id for row in kept}) == len(kept) > 7000
+    assert min(len(WORD.findall(row.text)) for row in kept) == 50
+
+
 def test_every_stage_takes_odd_rows_and_an_empty_table(spark, tmp_path):
     write_benchmark(spark, tmp_path, None, "")
     rows = [(n, text, None, None, None) for n, text in enumerate(ODD_TEXTS)]
