@@ -7,10 +7,13 @@ the trees are built there. No step loses a link:
 1. Documents with equal sets become one set.
 2. A set that has too many shingles all to itself to resemble any other is put aside.
 3. Two similar sets share one of their rarest shingles. All sets with such a shingle join the
-   neighbourhood of the lowest among them.
+   neighbourhood of the lowest among them. One that lies mostly within a larger one is merged into that.
 4. A neighbourhood is cut into bounded blocks, and each block's tree is traversed against itself.
 5. Trees of different blocks are traversed against each other. By then a large group of near copies
    is connected, and its members are not paired again.
+
+Each traversal is first made on short signatures of the sets. The sets themselves are sent only to the
+places where their signatures leave a link possible.
 """
 
 from collections.abc import Callable
@@ -32,14 +35,15 @@ from peerloom.functions.scratch import materialize
 from peerloom.functions.skew import join_spread
 from peerloom.llm.batches import as_lists, offsets_of, with_computed
 from peerloom.llm.selection import having_key, lacking_key
-from peerloom.llm.signature_tree import Node, SignatureSearch
+from peerloom.llm.signature_tree import Node, SignatureScreen, SignatureSearch, Traversal, signature_of
 from peerloom.llm.words import Words
 
 # A set weighs its shingles plus this much, which bounds the sets in a block as well as their size.
 _SET_WEIGHT = 2_000
 _BLOCK_WEIGHT = 250_000
-# A set is copied once per opposite tile, so tiles are larger than blocks.
-_BLOCKS_PER_TILE = 6
+# A signature is copied once per opposite tile, so tiles are larger than blocks if there are enough for all tasks.
+_MOST_BLOCKS_PER_TILE = 6
+_TILE_PAIR = ("hood", "low", "high")
 # One set in so many also joins a second block, which ties the blocks of a dense group together.
 _BRIDGE_EVERY = 8
 _HUBS = 4
@@ -60,7 +64,8 @@ def near_duplicate_groups(
 
     A null or blank text has no shingles and is its own component. Every row is returned, also one
     that repeats a row or an id. A null doc_id links like any other but never names a component.
-    Columns other than `doc_id` and `text` are ignored.
+    A very long text counts in full, a similarity of exactly `threshold` links, and an empty table
+    gives no rows. Columns other than `doc_id` and `text` are ignored.
     """
     return _grouped_rows(docs, shingle_words, threshold, block_weight).select("doc_id", "n_shingles", "component_id")
 
@@ -83,7 +88,7 @@ def near_duplicate_links(
     rows = _described_rows(docs, shingle_words).where("n_shingles > 0")
     sets = _linkable_sets(docs, rows, shingle_words, similarity)
     members = _within_reach(_neighbourhoods(sets, similarity), sets, similarity)
-    tiles = _tile_pairs(members.withColumn("label", F.col("set_id")), block_weight * _BLOCKS_PER_TILE)
+    tiles = _tile_pairs(members.withColumn("label", F.col("set_id")), block_weight)
     links = materialize(_list_links(tiles, sets, similarity).distinct(), replacing=sets)
 
     lowest = materialize(rows.groupBy("set_id").agg(F.expr("min(doc_id) AS lowest")))
@@ -159,19 +164,25 @@ def _grouped_rows(docs: DataFrame, shingle_words: int, threshold: float, block_w
     return join_spread(labelled, names, ["label"], "left").withColumn("component_id", F.coalesce("lowest", "doc_id"))
 
 
-def _with_sets(docs: DataFrame, shingle_words: int, pick: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """Add `set_id`, `n_shingles`, and as `shingles` the part of the set that `pick` returns."""
+def _with_sets(
+    docs: DataFrame, shingle_words: int, pick: Callable[[np.ndarray], np.ndarray] | None = None
+) -> DataFrame:
+    """Add `set_id`, `n_shingles`, and as `shingles` the part of the set that `pick` returns.
+
+    Without one it is the whole set, which then has a `signature` too.
+    """
 
     def describe(texts: pa.Array) -> dict:
         sets = shingle_sets(texts, shingle_words)
-        picked = [pick(shingles) for shingles in sets]
+        picked = list(map(pick, sets)) if pick else sets
         return {
             "set_id": np.array([xxh3_64_intdigest(shingles) for shingles in sets], np.uint64).view(np.int64),
             "n_shingles": [len(shingles) for shingles in sets],
             "shingles": as_lists(np.concatenate(picked), offsets_of([len(part) for part in picked])),
+            "signature": [None if pick else signature_of(shingles) for shingles in sets],
         }
 
-    return with_computed(docs, "text", describe, "set_id long, n_shingles long, shingles array<long>")
+    return with_computed(docs, "text", describe, "set_id long, n_shingles long, shingles array<long>, signature binary")
 
 
 def _highest_counted(similarity: Fraction) -> int:
@@ -213,7 +224,7 @@ def _linkable_sets(docs: DataFrame, rows: DataFrame, shingle_words: int, similar
         .where(f"{similarity.denominator} * (size - coalesce(private, 0)) >= {similarity.numerator} * size")
     )
     texts = having_key(docs, _row_key(), linkable.select("row_key")).select("text").distinct()
-    return materialize(_with_sets(texts, shingle_words, lambda shingles: shingles).drop("text"))
+    return materialize(_with_sets(texts, shingle_words).drop("text"))
 
 
 def _neighbourhoods(sets: DataFrame, similarity: Fraction) -> DataFrame:
@@ -248,13 +259,37 @@ def _neighbourhoods(sets: DataFrame, similarity: Fraction) -> DataFrame:
         .agg(*exprs("min(set_id) AS hood", *_SIZE_RANGE, "count(*) AS n"))
         .where("n > 1 AND least <= most")
     )
-    return materialize(
+    members = materialize(
         join_spread(rare, meetings, ["shingle"])
         .where(_FITS_RANGE)
         .selectExpr("hood", "set_id", "n_shingles", "fewest_holders", f"n_shingles + {_SET_WEIGHT} AS weight")
         .distinct(),
         replacing=rare,
     )
+    return _merge_overlapping(members)
+
+
+def _merge_overlapping(members: DataFrame) -> DataFrame:
+    """Merge the neighbourhoods that overlap one larger one, wherever their union has no more pairs than they have.
+
+    Texts from one template would otherwise meet again and again, once for each word filled in.
+    """
+    sizes = members.groupBy("hood").agg(F.expr("count(*) AS size"))
+    proposals = materialize(
+        join_spread(members.select("hood", "set_id"), sizes, ["hood"])
+        .withColumn("largest", F.expr("max(struct(size, hood))").over(Window.partitionBy("set_id")))
+        .groupBy("hood", "size")
+        .agg(F.expr("max(largest).hood AS home"))
+    )
+    worthwhile = (
+        join_spread(members, proposals, ["hood"])
+        .groupBy("home")
+        .agg(*exprs("count(DISTINCT set_id) AS united", "sum(double(size)) AS pairs", "count(*) AS apart"))
+        .where("united < apart AND pow(united, 2) <= pairs")
+    )
+    moves = join_spread(proposals, worthwhile, ["home"], "left_semi").select("hood", "home")
+    moved = join_spread(members, moves, ["hood"], "left").withColumn("hood", F.coalesce("home", "hood"))
+    return materialize(moved.drop("home").distinct(), replacing=members)
 
 
 def _label_sets(sets: DataFrame, members: DataFrame, similarity: Fraction, block_weight: int) -> DataFrame:
@@ -270,7 +305,7 @@ def _label_sets(sets: DataFrame, members: DataFrame, similarity: Fraction, block
     labels = materialize(connected_components(_search(blocks, sets, similarity)).toDF("set_id", "label"))
 
     divided = materialize(divided.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id")))
-    tiles = _tile_pairs(divided, block_weight * _BLOCKS_PER_TILE)
+    tiles = _tile_pairs(divided, block_weight)
     further = materialize(_search(tiles, sets, similarity), replacing=sets)
     if further.isEmpty():
         return labels
@@ -316,22 +351,27 @@ def _blocks(whole: DataFrame, divided: DataFrame) -> DataFrame:
     return union_all(placed).distinct().selectExpr("*", "set_id AS label", "tile AS low", "tile AS high")
 
 
-def _tile_pairs(members: DataFrame, tile_weight: int) -> DataFrame:
+def _tile_pairs(members: DataFrame, block_weight: int) -> DataFrame:
     """Deal each neighbourhood into tiles, and repeat a set for each pair (`low`, `high`) that its `tile` is in.
 
     The neighbourhood's largest component fills tiles of its own, numbered last, which are not
     paired with each other.
     """
-    layouts = materialize(
+    hoods = materialize(
         members.groupBy("hood", "label")
         .agg(F.expr("sum(weight) AS weight"))
         .groupBy("hood")
-        .agg(
-            F.expr("max(struct(weight, label)).label AS main_label"),
-            F.expr(f"ceil(max(weight) / {tile_weight}) AS main_tiles"),
-            F.expr(f"ceil((sum(weight) - max(weight)) / {tile_weight}) AS other_tiles"),
-        )
-        .where("other_tiles > 0")
+        .agg(*exprs("max(struct(weight, label)) AS main", "sum(weight) AS total"))
+        .where("total > main.weight")
+    )
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_task = hoods.selectExpr("coalesce(sum(total), 0)").first()[0] // tasks
+    tile_weight = min(max(per_task, block_weight), _MOST_BLOCKS_PER_TILE * block_weight)
+    layouts = hoods.selectExpr(
+        "hood",
+        "main.label AS main_label",
+        f"ceil(main.weight / {tile_weight}) AS main_tiles",
+        f"ceil((total - main.weight) / {tile_weight}) AS other_tiles",
     )
     tile = "IF(label = main_label, other_tiles + pmod(set_id, main_tiles), pmod(set_id, other_tiles)) AS tile"
     opposite = "explode(sequence(0, other_tiles - 1 + IF(label = main_label, 0, main_tiles))) AS opposite"
@@ -346,14 +386,14 @@ def _search(placed: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFra
     """Edges between the labels that links connect; fewer edges than sets for each pair of tiles."""
 
     def traverse(tiles: pa.Table) -> pa.Table:
-        search, *trees = _trees_of(tiles, similarity)
-        search.connect(*trees)
+        search = _exact_search(tiles, similarity)
+        search.connect(*_trees_of(tiles, search))
         labels = tiles["label"].to_numpy()
         sources, members = np.unique(labels, return_index=True)
         targets = labels[[search.group_of(member) for member in members.tolist()]]
         return pa.table({"source": sources[sources != targets], "target": targets[sources != targets]})
 
-    return _by_tile_pair(placed, sets).applyInArrow(traverse, "source long, target long")
+    return _promising(placed, sets, similarity).applyInArrow(traverse, "source long, target long")
 
 
 def _list_links(placed: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
@@ -362,28 +402,49 @@ def _list_links(placed: DataFrame, sets: DataFrame, similarity: Fraction) -> Dat
     row_type = pa.struct(to_arrow_schema(schema))
 
     def traverse(tiles: pa.Table) -> pa.Table:
-        search, *trees = _trees_of(tiles, similarity)
+        search = _exact_search(tiles, similarity)
         ids, sizes = tiles["set_id"].to_pylist(), pc.list_value_length(tiles["shingles"]).to_pylist()
         found = (
             (*sorted([ids[one], ids[other]]), overlap, overlap / (sizes[one] + sizes[other] - overlap))
-            for one, other, overlap in search.links(*trees)
+            for one, other, overlap in search.links(*_trees_of(tiles, search))
         )
         return pa.table(pa.RecordBatch.from_struct_array(pa.array(found, row_type)))
 
-    return _by_tile_pair(placed, sets).applyInArrow(traverse, schema)
+    return _promising(placed, sets, similarity).applyInArrow(traverse, schema)
+
+
+def _promising(placed: DataFrame, sets: DataFrame, similarity: Fraction) -> GroupedData:
+    """For each pair of tiles, the sets whose signatures leave a link with a set of another label possible."""
+    placed = placed.select(*_TILE_PAIR, "tile", "set_id", "label")
+    columns = placed.columns
+
+    def screen(tiles: pa.Table) -> pa.Table:
+        signatures, sizes, labels = (tiles[name].to_pylist() for name in ("signature", "n_shingles", "label"))
+        possible = SignatureScreen(signatures, sizes, labels, similarity)
+        possible.connect(*_trees_of(tiles, possible))
+        groups, labels = np.array([possible.group_of(member) for member in range(len(tiles))]), np.array(labels)
+        return tiles.select(columns).filter(np.isin(groups, groups[labels != labels[groups]]))
+
+    placed, signatures = materialize(placed), sets.select("set_id", "n_shingles", "signature")
+    screened = _by_tile_pair(placed, signatures).applyInArrow(screen, placed.schema)
+    screened = materialize(screened, replacing=placed)
+    return _by_tile_pair(screened, _sets_of(screened, sets))
 
 
 def _by_tile_pair(placed: DataFrame, sets: DataFrame) -> GroupedData:
-    placed = materialize(placed)
-    return join_spread(placed, _sets_of(placed, sets), ["set_id"]).groupBy("hood", "low", "high")
+    """Ranges give all tasks about as many rows, whereas a hash would send several large tiles to some."""
+    return join_spread(placed, sets, ["set_id"]).repartitionByRange(*_TILE_PAIR).groupBy(*_TILE_PAIR)
 
 
-def _trees_of(tiles: pa.Table, similarity: Fraction) -> tuple[SignatureSearch, Node | None, Node | None]:
-    """A search among the sets of one pair of tiles, and the tree of each tile."""
+def _exact_search(tiles: pa.Table, similarity: Fraction) -> SignatureSearch:
     shingles = tiles["shingles"].combine_chunks()
-    search = SignatureSearch(
+    return SignatureSearch(
         shingles.flatten().to_numpy(), shingles.value_lengths().to_numpy(), tiles["label"].to_pylist(), similarity
     )
+
+
+def _trees_of(tiles: pa.Table, traversal: Traversal) -> tuple[Node | None, Node | None]:
+    """The tree of each tile of a pair."""
     low, high = tiles["low"][0].as_py(), tiles["high"][0].as_py()
-    trees = {tile: search.tree(np.flatnonzero(tiles["tile"].to_numpy() == tile).tolist()) for tile in {low, high}}
-    return search, trees[low], trees[high]
+    trees = {tile: traversal.tree(np.flatnonzero(tiles["tile"].to_numpy() == tile).tolist()) for tile in {low, high}}
+    return trees[low], trees[high]

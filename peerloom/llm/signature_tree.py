@@ -5,6 +5,7 @@ overlap of any set below one node with any set below another, so a traversal of
 side discards whole pairs of subtrees.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -14,6 +15,7 @@ import numpy as np
 from peerloom.llm.batches import offsets_of
 
 BITMAP_BITS = 1 << 15
+_SIGNATURE_BITS_PER_TOKEN = 4
 
 
 @dataclass(slots=True, eq=False)
@@ -43,28 +45,31 @@ class Node:
         )
 
 
-class SignatureSearch:
-    """Connects the sets whose Jaccard similarity reaches `threshold`.
+def signature_of(tokens: np.ndarray) -> bytes:
+    """A bitmap of hashed tokens that is about a tenth of their size. Its width is a power of two."""
+    bits = max(1 << (_SIGNATURE_BITS_PER_TOKEN * len(tokens) - 1).bit_length(), 64)
+    return np.packbits(np.bincount(tokens & (bits - 1), minlength=bits).astype(bool)).tobytes()
 
-    `tokens` holds the non-empty sets one after another, and `sizes` their lengths. Sets with equal
-    `labels` start out connected. Connected sets are never compared, so a group of near copies
-    costs about one comparison per member.
+
+class Traversal(ABC):
+    """Connects the members whose overlap gives a Jaccard similarity of at least `threshold`.
+
+    Members with equal `labels` start out connected. Connected ones are never compared, so a group of near
+    copies costs about one comparison per member.
     """
 
-    def __init__(
-        self, tokens: np.ndarray, sizes: np.ndarray, labels: Sequence[int], threshold: Fraction, bits: int = BITMAP_BITS
-    ):
+    def __init__(self, labels: Sequence[int], threshold: Fraction):
         self._part, self._whole = threshold.as_integer_ratio()
-        self._sizes, self._bits = sizes.tolist(), bits
         first_with_label = {}
         self._parents = [first_with_label.setdefault(label, member) for member, label in enumerate(labels)]
-        self.comparisons = 0
 
-        # A token that only one set has is in no overlap, and would only fill up the bitmaps.
-        _, numbers, holders = np.unique(tokens, return_inverse=True, return_counts=True)
-        is_shared = (holders > 1)[numbers]
-        renumbered = (np.cumsum(holders > 1) - 1)[numbers[is_shared]]
-        self._shared = np.split(renumbered, offsets_of(is_shared)[offsets_of(sizes)[1:-1]])
+    @abstractmethod
+    def _leaves(self, members: Sequence[int]) -> list[Node]:
+        """The nodes of those members that can have a link, with sets that look alike next to each other."""
+
+    @abstractmethod
+    def _overlap(self, one: Node, other: Node) -> int:
+        """The overlap by which two leaves are judged."""
 
     def group_of(self, member: int) -> int:
         """The one member that stands for all that are connected with this one."""
@@ -75,10 +80,7 @@ class SignatureSearch:
         return member
 
     def tree(self, members: Sequence[int]) -> Node | None:
-        """A tree over those members that share any token. Sets that look alike become neighbours in it."""
-        members = [member for member in members if len(self._shared[member])]
-        members.sort(key=lambda member: (self._shared[member][0], self._sizes[member] - len(self._shared[member])))
-        level = [self._leaf(member) for member in members]
+        level = self._leaves(members)
         while len(level) > 1:
             left_over = level[-1:] if len(level) % 2 else []
             level = [*map(Node.above, level[::2], level[1::2]), *left_over]
@@ -101,27 +103,16 @@ class SignatureSearch:
                 pending += [(first, second), (second, second), (first, first)]
             elif one.children or other.children:
                 pending += [(a, b) for a in one.children or (one,) for b in other.children or (other,)]
-            elif self._is_enough(overlap := self._overlap(one.member, other.member), one.largest + other.largest):
+            elif self._is_enough(overlap := self._overlap(one, other), one.largest + other.largest):
                 yield one.member, other.member, overlap
 
-    def _leaf(self, member: int) -> Node:
-        shared, size = self._shared[member], self._sizes[member]
-        flags = np.bincount(shared % self._bits).astype(bool)
-        bitmap = int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
-        return Node(bitmap, size, size, len(shared), len(shared) - bitmap.bit_count(), member)
-
     def _is_enough(self, overlap: int, sizes: int) -> bool:
         return self._whole * overlap >= self._part * (sizes - overlap)
 
     def _may_link(self, one: Node, other: Node) -> bool:
         if self._whole * min(one.largest, other.largest) < self._part * max(one.smallest, other.smallest):
             return False
-        by_bitmaps = (one.bitmap & other.bitmap).bit_count() + min(one.most_folded, other.most_folded)
-        return self._is_enough(min(by_bitmaps, one.most_shared, other.most_shared), one.smallest + other.smallest)
-
-    def _overlap(self, one: int, other: int) -> int:
-        self.comparisons += 1
-        return len(np.intersect1d(self._shared[one], self._shared[other], assume_unique=True))
+        return self._is_enough(_most_overlap(one, other), one.smallest + other.smallest)
 
     def _all_connected(self, one: Node, other: Node) -> bool:
         same_group = self.group_of(one.member) == self.group_of(other.member)
@@ -131,3 +122,59 @@ class SignatureSearch:
         if not node.united:
             node.united = self._all_connected(*node.children)
         return node.united
+
+
+def _most_overlap(one: Node, other: Node) -> int:
+    by_bitmaps = (one.bitmap & other.bitmap).bit_count() + min(one.most_folded, other.most_folded)
+    return min(by_bitmaps, one.most_shared, other.most_shared)
+
+
+class SignatureScreen(Traversal):
+    """Knows only the sets' `signatures` and `sizes`, and so connects all that may link: a superset of those that do."""
+
+    def __init__(self, signatures: Sequence[bytes], sizes: Sequence[int], labels: Sequence[int], threshold: Fraction):
+        super().__init__(labels, threshold)
+        self._signatures, self._sizes, self._width = signatures, sizes, min(map(len, signatures))
+
+    def _leaves(self, members: Sequence[int]) -> list[Node]:
+        return sorted(map(self._leaf, members), key=lambda leaf: leaf.bitmap)
+
+    def _leaf(self, member: int) -> Node:
+        folded = np.bitwise_or.reduce(np.frombuffer(self._signatures[member], np.uint8).reshape(-1, self._width))
+        bitmap, size = int.from_bytes(folded.tobytes()), self._sizes[member]
+        return Node(bitmap, size, size, size, size - bitmap.bit_count(), member)
+
+    def _overlap(self, one: Node, other: Node) -> int:
+        return _most_overlap(one, other)
+
+
+class SignatureSearch(Traversal):
+    """Connects exactly the sets that link. `tokens` holds the non-empty sets in a row, and `sizes` their lengths."""
+
+    def __init__(
+        self, tokens: np.ndarray, sizes: np.ndarray, labels: Sequence[int], threshold: Fraction, bits: int = BITMAP_BITS
+    ):
+        super().__init__(labels, threshold)
+        self._sizes, self._bits = sizes.tolist(), bits
+        self.comparisons = 0
+
+        # A token that only one set has is in no overlap, and would only fill up the bitmaps.
+        _, numbers, holders = np.unique(tokens, return_inverse=True, return_counts=True)
+        is_shared = (holders > 1)[numbers]
+        renumbered = (np.cumsum(holders > 1) - 1)[numbers[is_shared]]
+        self._shared = np.split(renumbered, offsets_of(is_shared)[offsets_of(sizes)[1:-1]])
+
+    def _leaves(self, members: Sequence[int]) -> list[Node]:
+        members = [member for member in members if len(self._shared[member])]
+        members.sort(key=lambda member: (self._shared[member][0], self._sizes[member] - len(self._shared[member])))
+        return list(map(self._leaf, members))
+
+    def _leaf(self, member: int) -> Node:
+        shared, size = self._shared[member], self._sizes[member]
+        flags = np.bincount(shared % self._bits).astype(bool)
+        bitmap = int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
+        return Node(bitmap, size, size, len(shared), len(shared) - bitmap.bit_count(), member)
+
+    def _overlap(self, one: Node, other: Node) -> int:
+        self.comparisons += 1
+        return len(np.intersect1d(self._shared[one.member], self._shared[other.member], assume_unique=True))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from peerloom.llm import near_duplicates
 from peerloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, near_duplicate_links
-from peerloom.llm.selection import bounded_sample, having_key, lacking_key
+from peerloom.llm.selection import BROADCAST_KEYS, bounded_sample, having_key, lacking_key
 from peerloom.llm.signature_tree import SignatureSearch
 from tests.llm.support import ODD_TEXTS, WORD, documents, in_order, prose
 
@@ -110,6 +110,21 @@ def test_a_large_family_is_not_paired_across_blocks(shape, spark, monkeypatch):
     assert searched_rows[0] < 4 * len(texts) and searched_rows[1] == 0
 
 
+def test_texts_from_one_template_are_ruled_out_by_their_signatures_alone(spark, monkeypatch):
+    rng, sent, deal = random.Random(10), {"signature": 0, "shingles": 0}, near_duplicates._by_tile_pair
+    template = " ".join(word if place % 10 else "v{}" for place, word in enumerate(prose(rng, 300).split()))
+    texts = [template.format(*rng.choices(range(50), k=30)) for _ in range(999)]
+
+    def counting_deal(placed, sets):
+        sent[sets.columns[-1]] += placed.count()
+        return deal(placed, sets)
+
+    monkeypatch.setattr(near_duplicates, "_by_tile_pair", counting_deal)
+    found = in_order(near_duplicate_groups(documents(spark, [*texts, f"{texts[5]} again"])))
+    assert [row.component_id for row in found] == [*range(999), 5]
+    assert sent["shingles"] <= 4 and sent["signature"] < 12 * len(found)
+
+
 def test_exactly_the_threshold_links_and_long_texts_count_in_full(spark):
     words = [f"w{number}" for number in range(150_000)]
     short = [f"s{number}" for number in range(104)]
@@ -139,8 +154,10 @@ def test_an_empty_table_has_no_groups_or_links(join, spark):
 
 @pytest.mark.parametrize("bound", [0, 10])
 def test_rows_are_picked_alike_with_and_without_a_broadcast(bound, spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_KEYS, bound)
     for pick, expected in [(having_key, [(0, "a"), (1, "b")]), (lacking_key, [(2, "c"), (3, "d")])]:
-        picked = pick(documents(spark, list("abcd")), F.col("doc_id") * 2, spark.range(3), bound)
+        picked = pick(documents(session, list("abcd")), F.col("doc_id") * 2, session.range(3))
         assert [tuple(row) for row in in_order(picked)] == expected
 
 
