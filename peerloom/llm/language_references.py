@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from peerloom.functions.columns import exprs, union_all
 from peerloom.functions.scratch import materialize
+from peerloom.functions.skew import join_spread
 
 # The classes of characters, with their usual shares of prose in an alphabet.
 USUAL_CLASS_SHARES = {
@@ -67,9 +68,6 @@ def references_from(tallies: DataFrame, min_word_share: float, prior_documents:
 def _own_figures(tallies: DataFrame, ranks: int, prior_documents: float) -> DataFrame:
     """Per `lang`, its `documents`, each class's median `steps`, and its first `words` by rank with their `votes`."""
     totals = materialize(tallies.groupBy("lang", "word", "class", "step").agg(F.expr("sum(n) AS n")))
-    # Spark keeps the first ranks within each task before it shuffles, so a language's vocabulary never meets in one.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    leading = totals.where("word IS NOT NULL").withColumn("rank", rank).where(F.col("rank") <= ranks)
     by_class = Window.partitionBy("lang", "class")
     usual = F.lit([round(SHARE_STEPS * share) for share in USUAL_CLASS_SHARES.values()])[F.col("class")]
     # The usual documents hold the median where they are, unless that is beyond these two of the others.
@@ -82,14 +80,30 @@ def _own_figures(tallies: DataFrame, ranks: int, prior_documents: float) -> Data
         .agg(F.greatest(lowest, F.least(usual, highest)).alias("step"))
     )
     return (
-        union_all([leading, medians])
+        union_all([_leading_words(totals, ranks), medians])
         .groupBy("lang")
         .agg(
             *exprs(
                 "max(documents) AS documents",
-                "sort_array(collect_list(struct(class, step)) FILTER (WHERE word IS NULL)).step AS steps",
-                "sort_array(collect_list(struct(rank, word, n)) FILTER (WHERE word IS NOT NULL)) AS ranked",
+                "sort_array(collect_list(struct(class, step)) FILTER (WHERE entry IS NULL)).step AS steps",
+                f"slice(sort_array(collect_list(entry)), 1, {ranks}) AS ranked",
             )
         )
-        .selectExpr("lang", "documents", "steps", "ranked.word AS words", "ranked.n AS votes")
+        .selectExpr("lang", "documents", "steps", "ranked.word AS words", "transform(ranked, e -> -e.against) AS votes")
     )
+
+
+def _leading_words(totals: DataFrame, ranks: int) -> DataFrame:
+    """A sortable `entry` for each of the first `ranks` words of a `lang`, and for a few times as many others.
+
+    The words are dealt into `ranks` buckets. The worst of the buckets' best is then no better than the last word
+    wanted, so whatever comes after it can go before the language's words meet in one task.
+    """
+    words = totals.where("word IS NOT NULL").selectExpr("lang", "array(lang) AS key", "(-n AS against, word) AS entry")
+    bars = materialize(
+        words.groupBy("key", F.pmod(F.xxhash64("entry.word"), F.lit(ranks)))
+        .agg(F.expr("min(entry) AS best"))
+        .groupBy("key")
+        .agg(F.when(F.count("*") == ranks, F.max("best")).alias("bar"))
+    )
+    return join_spread(words, bars, ["key"]).where("bar IS NULL OR entry <= bar").select("lang", "entry")
