@@ -56,9 +56,10 @@ def remove_boilerplate(
     )
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
     cleaned = F.array_join(F.transform(staying, lambda position: F.col(lines)[position]), "\n")
+    # The removals grow with the corpus, so they are never broadcast. Hashing them spares a sort of the texts.
     return (
         docs.withColumns({id_hash: F.xxhash64("doc_id"), text_hash: F.xxhash64("text")})
-        .join(removals, [id_hash, text_hash], "left")
+        .join(removals.hint("shuffle_hash"), [id_hash, text_hash], "left")
         .withColumn(lines, _lines())
         .withColumns(
             {
