@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from peerloom.functions.scratch import scratch_file
 
 # Working arrays take some tens of bytes per byte of text, so this bounds a Python worker's memory.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 _ROW_OVERHEAD_BYTES = 128
 
 _shipped_to: set[str] = set()
@@ -86,8 +86,9 @@ def with_computed(rows: DataFrame, column: str, compute: Callable[[pa.Array], di
         for texts in batches:
             for part in text_slices(texts):
                 yield pa.record_batch(compute(part), schema=arrow_schema).to_struct_array()
-            # Workers outlive their tasks, and Arrow would keep its largest allocation in each.
+            # Workers outlive their tasks, and both allocators would keep what they once needed in each.
             pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
 
     # Unless marked so, the function would be run once more for a filter on its result.
     function = F.arrow_udf(compute_slices, added).asNondeterministic()

@@ -38,7 +38,7 @@ _CLASS_OF_CATEGORY = {
 # Characters that Unicode files as punctuation although running text has few of them.
 _SYMBOL_LIKE = "!#%&*@\\_"
 _COUNTED_SYMBOLS = b"#*$%&|<>"
-_SLICES_PER_TALLY = 4
+_SLICES_PER_TALLY = 8
 # Room for the references of several thousand languages.
 _REFERENCE_BYTES = 8 << 20
 _BYTES_PER_SHARE = 16

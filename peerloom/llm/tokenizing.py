@@ -14,7 +14,7 @@ from peerloom.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 300_000
 _WORDS_PER_CALL = 500
 # A word that is put between others in order to encode many in one call.
 _DIVIDER = "\x01"
