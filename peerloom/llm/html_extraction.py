@@ -24,9 +24,9 @@ from peerloom.llm.page_layouts import made_up_page
 from peerloom.llm.selection import bounded_sample
 
 _BLOCK_SEPARATOR = "\n\n"
-_MADE_UP_PAGES, _PAGES_AT_ONCE = 3000, 100
-_FIRST_TREES = {"trees": 25, "depth": 6, "learning_rate": 0.4, "rows_per_tree": 6_000}
-_SECOND_TREES = {"trees": 100, "depth": 7, "learning_rate": 0.15, "rows_per_tree": 6_000}
+_MADE_UP_PAGES, _PAGES_AT_ONCE = 4000, 100
+_FIRST_TREES = {"trees": 45, "depth": 6, "learning_rate": 0.3, "rows_per_tree": 6_000}
+_SECOND_TREES = {"trees": 130, "depth": 7, "learning_rate": 0.15, "rows_per_tree": 6_000}
 _fitting = threading.Lock()
 
 
