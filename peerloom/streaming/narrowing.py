@@ -1,4 +1,4 @@
-"""Buckets of a key that let a small batch read only the stored rows near its own, by Parquet's statistics."""
+"""Buckets of a key that let a batch read only the stored rows near its own, by Parquet's statistics."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 BUCKET = "bucket"
 _BUCKETS = 2048
+# Buckets share a lower bound in tiers, the few with the oldest rows first, so a straggler widens only its own.
+_TIER_ENDS = (1, 4, 16, 64, 256, _BUCKETS)
 
 
 def bucketed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -14,10 +16,27 @@ def bucketed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.withColumn(BUCKET, _bucket(key)).sortWithinPartitions(BUCKET)
 
 
-def in_buckets_of(batch: DataFrame, key: Sequence[str]) -> Column:
-    """A filter on a `bucketed` table that keeps at least the rows with one of the batch's keys."""
-    touched = batch.agg(F.array_join(F.collect_set(_bucket(key)).cast("array<string>"), ",")).first()[0]
-    return F.expr(f"{BUCKET} IN ({touched or 'NULL'})")
+class Reach:
+    """The buckets that a batch's keys fall into, each with the lowest value of the integer column `order`."""
+
+    def __init__(self, batch: DataFrame, key: Sequence[str], order: str):
+        lowest = batch.groupBy(_bucket(key)).agg(F.min(order)).collect()
+        self._lowest = dict(sorted(lowest, key=lambda row: row[1]))
+
+    def buckets(self) -> Column:
+        """A filter on a `bucketed` table that keeps at least the rows with one of the batch's keys."""
+        return F.expr(_among(list(self._lowest)))
+
+    def since(self, column: str) -> Column:
+        """Like `buckets`, but it need not keep a row whose `column` is below every `order` of its key in the batch."""
+        buckets = list(self._lowest)
+        tiers = (buckets[first:end] for first, end in zip((0, *_TIER_ENDS), _TIER_ENDS))
+        tests = [f"{_among(tier)} AND {column} >= {self._lowest[tier[0]]}" for tier in tiers if tier]
+        return F.expr(" OR ".join(tests) or "false")
+
+
+def _among(buckets: list[int]) -> str:
+    return f"{BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})"
 
 
 def _bucket(key: Sequence[str]) -> Column:

@@ -7,18 +7,17 @@ from pyspark.sql.types import StructType
 
 from peerloom.functions.columns import exprs
 from peerloom.functions.scratch import materialize, shared
-from peerloom.functions.skew import join_spread
 from peerloom.operators.calls import SLOT, follow_reviews, with_usability
 from peerloom.operators.ledger import PAIR, points_for
-from peerloom.sources.dataset import Adoption, Change, Dataset, appended, upserted
+from peerloom.sources.dataset import Adoption, Change, Dataset, upserted
 from peerloom.sources.tables import Tables
-from peerloom.streaming.narrowing import BUCKET, bucketed, in_buckets_of
+from peerloom.streaming.call_log import CALL, log_entries, with_affected
 from peerloom.streaming.sink import Sink
 from peerloom.streaming.totals import ChainedQuery, KeyedTotals
 
 _LEDGER, _REVIEWS = "ledger", "reviews"
 _LEDGER_COLUMNS = "checking_peer string, checked_peer string, added long, points_amount long"
-USABLE_CALLS, UNUSABLE_CALLS = "usable_calls", "unusable_calls"
+UNUSABLE_CALLS = "unusable_calls"
 
 
 def start_ledger(tables: Tables, p2p: DataFrame, sink: Sink) -> ChainedQuery:
@@ -46,36 +45,21 @@ def start_p2p_calls(tables: Tables, calls: DataFrame, sink: Sink) -> StreamingQu
     """Turn review calls, which may be repeated or late, into reviews with their verdicts.
 
     A late call can change what every later call of its peer, task and reviewer did. The calls are
-    therefore kept in a table, and those that a batch can affect are worked out anew.
+    therefore logged, and those that a batch can affect are read back and worked out anew.
     """
-    dataset = sink.dataset
 
     def changes_for(batch: DataFrame) -> list[Change]:
         marked = materialize(with_usability(tables, shared(batch.distinct())))
-        history = usable = marked.where("usable").select("seq", *SLOT, "state", "date", "time_us")
-        if dataset.has(USABLE_CALLS):
-            nearby = dataset.read(USABLE_CALLS).where(in_buckets_of(usable, SLOT)).drop(BUCKET)
-            history = usable.unionByName(_affected_by(usable, nearby)).distinct()
+        affected = with_affected(sink.dataset, marked.where("usable"))
         return [
-            upserted(_REVIEWS, _starts_with_verdicts(history), ["start_seq"]),
-            appended(USABLE_CALLS, bucketed(usable, SLOT)),
+            upserted(_REVIEWS, _starts_with_verdicts(affected.select(CALL)), ["start_seq"]),
+            *log_entries(affected),
             upserted(UNUSABLE_CALLS, marked.where("NOT usable").drop("usable"), ["seq"]),
         ]
 
     return sink.start(calls.where("kind = 'p2p'"), changes_for)
 
 
-def _affected_by(arrivals: DataFrame, log: DataFrame) -> DataFrame:
-    """The logged calls of each slot that follow its last verdict before the earliest arrival.
-
-    A verdict always leaves its slot closed, so nothing up to that one matters or can change.
-    """
-    earliest = arrivals.groupBy(*SLOT).agg(F.expr("min(seq) AS earliest"))
-    touched = shared(join_spread(log, earliest, SLOT))
-    closed = touched.where("state <> 'Start' AND seq < earliest").groupBy(*SLOT).agg(F.expr("max(seq) AS closed"))
-    return join_spread(touched, closed, SLOT, "left").where("closed IS NULL OR seq > closed").select(log.columns)
-
-
 def _starts_with_verdicts(calls: DataFrame) -> DataFrame:
     """A row for every Start. One that is not `opened` withdraws a review published earlier."""
     return (

@@ -16,7 +16,7 @@ from peerloom.plans import changes, live
 from peerloom.plans.catalog import JOBS
 from peerloom.sources.streams import BATCH_BYTES, follow, read_stream
 from peerloom.streaming import campus, checks, deliveries, reviews, school
-from peerloom.streaming.narrowing import in_buckets_of
+from peerloom.streaming.call_log import logged_near
 from peerloom.streaming.sink import Sink
 from tests.support import STATEMENTS, bag, listed, query, write_school, write_table
 
@@ -137,9 +137,10 @@ def test_what_a_batch_touches_is_pushed_into_the_scans(spark, odd_dir, tmp_path)
     nearby = around_checks(open_tables(spark, odd_dir), spark.range(3, 8).toDF("check_id"))
     assert "LessThanOrEqual(id,7)" in pushed_filters(nearby.checks)[0]
     assert "GreaterThanOrEqual(check_id,3)" in pushed_filters(nearby.p2p)[0]
-    slot = live.stream_p2p_calls(spark, odd_dir, tmp_path).select(*SLOT).limit(1)
-    scans = pushed_filters(Dataset(spark, tmp_path).read(reviews.USABLE_CALLS).where(in_buckets_of(slot, SLOT)))
+    slot = live.stream_p2p_calls(spark, odd_dir, tmp_path).selectExpr(*SLOT, "start_seq AS seq").limit(1)
+    scans = pushed_filters(logged_near(Dataset(spark, tmp_path), slot))
     assert len(scans) > 2 and all("EqualTo(bucket," in scan for scan in scans)
+    assert sum("GreaterThanOrEqual(until," in scan for scan in scans) == len(scans) / 2
 
 
 ONE_REVIEW = {
