@@ -24,15 +24,18 @@ def _connect(
     return map_concurrently(spark, lambda table: follow(history, table, workspace, inbox), followed), Sink(dataset)
 
 
-def go_live(spark: SparkSession, source: Source, target: str | None = None, inbox: str | None = None) -> DataFrame:
+def go_live(
+    spark: SparkSession, source: Source, target: str | None = None, inbox: str | None = None, checked: bool = False
+) -> DataFrame:
     """Store the history and its ledger, keep them current as rows arrive, and give each peer's standing.
 
     The first run on a target writes the history. Every run then takes in the new checks, reviews, tests
-    and awards in the inbox, by default the target's folder `inbox`.
+    and awards in the inbox, by default the target's folder `inbox`. If `checked`, a row with a missing value,
+    an unlisted state, a key that is taken or a reference to nothing is set apart in `rejected_rows`.
     """
     sink = Sink(Dataset.at(spark, target))
     arrivals = school.read_arrivals(spark, inbox or sink.dataset.folder.resolve("inbox"))
-    school.start_school(open_tables(spark, source), arrivals, sink).awaitTermination()
+    school.start_school(open_tables(spark, source), arrivals, sink, checked).awaitTermination()
     return school.read_standings(sink.dataset)
 
 

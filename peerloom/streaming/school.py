@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from peerloom.functions.columns import exprs, union_all
+from peerloom.functions.ordered import number_rows
 from peerloom.functions.scratch import materialize
+from peerloom.operators.inserts import judge_inserts
 from peerloom.operators.ledger import PAIR, points_for, rebuild_ledger
 from peerloom.operators.outcomes import checks_by_id
-from peerloom.schema import STORED
+from peerloom.schema import FEEDS, STORED
 from peerloom.sources.dataset import Adoption, Change, Dataset, appended, replaced
 from peerloom.sources.folders import Folder
 from peerloom.sources.streams import read_files
@@ -20,6 +22,7 @@ from peerloom.streaming.sink import Sink
 from peerloom.streaming.totals import ChainedQuery, KeyedTotals
 
 FOLLOWED = ("checks", "p2p", "verter", "xp")
+REJECTED_ROWS = "rejected_rows"
 _UNSCREENED, _LEDGER = FOLLOWED[:3], "transferred_points"
 # How Spark and Hive name the folder of a null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -31,15 +34,19 @@ def read_arrivals(spark: SparkSession, inbox: str, batch_bytes: int | None = Non
     They form one stream in the order of the files' modification times, so however it is cut into
     batches, no review overtakes its check and no award the reviews written before it. Each table may have
     subfolders of its own; those named `column=value` supply that column, as in any partitioned table.
+
+    `origin` says where a row came from: its file's time, its `file` within the inbox and its `row` there, from 0.
     """
     fields = {field.name: field for name in FOLLOWED for field in STORED[name].schema}.values()
     pattern = f"{inbox}/{{{','.join(FOLLOWED)}}}"
     rows = read_files(spark, StructType(list(fields)), pattern, batch_bytes, recursiveFileLookup=True)
     depth = len(re.findall("[^/]+", Folder(spark, inbox).path))
     place = F.regexp_replace("_metadata.file_path", rf"\A([^/]+/+){{{depth}}}", "")
+    origin = "struct(_metadata.file_modification_time AS modified, place AS file, _metadata.row_index AS row)"
     return rows.withColumn("place", place).select(
         *[F.coalesce(field.name, _partition_value(field)).alias(field.name) for field in fields],
         F.substring_index("place", "/", 1).alias("table_name"),
+        F.expr(origin).alias("origin"),
     )
 
 
@@ -52,12 +59,16 @@ def _partition_value(field: StructField) -> Column:
     return F.when(is_named & (value != _NULL_PARTITION), value.cast(field.dataType))
 
 
-def start_school(history: Tables, arrivals: DataFrame, sink: Sink) -> ChainedQuery:
+def start_school(history: Tables, arrivals: DataFrame, sink: Sink, checked: bool = False) -> ChainedQuery:
     """Store the history, unscreened, with a ledger counted from it; then add what arrives.
 
     Every arriving Start of a known check pays its reviewer a point; the pairs' totals are keyed state,
     so no batch reads the ledger. An arriving award is stored only if it passes the gate, and otherwise
     goes to `rejected_xp` with its status.
+
+    If `checked`, every arriving row must first meet the constraints, as `judge_inserts` describes: against the
+    stored rows, those accepted before it in the order of `origin`, and the history's peers. One that does not has no
+    effect and goes to `rejected_rows`, with its origin and status. A file delivered twice then counts once.
     """
     dataset = sink.dataset
     ledger = KeyedTotals(dataset, _LEDGER, STORED[_LEDGER].schema, PAIR)
@@ -67,10 +78,17 @@ def start_school(history: Tables, arrivals: DataFrame, sink: Sink) -> ChainedQue
             *(replaced(name, history[name]) for name in ("tasks", *FOLLOWED)),
             *ledger.raised_by(rebuild_ledger(history)),
             replaced(REJECTED_XP, history.xp.limit(0).withColumn("status", F.lit(""))),
+            *([replaced(REJECTED_ROWS, _no_rows(dataset.spark, arrivals.schema, "status"))] if checked else []),
         ]
 
     def changes_for(batch: DataFrame) -> list[Change | Adoption]:
-        batch = materialize(batch)
+        if not checked:
+            return effects_of(materialize(batch))
+        judged = _judged(dataset.tables().including(peers=history.peers), batch)
+        rejected = appended(REJECTED_ROWS, judged.where("status <> 'accepted'"))
+        return [*effects_of(judged.where("status = 'accepted'")), rejected]
+
+    def effects_of(batch: DataFrame) -> list[Change | Adoption]:
         names = sorted(name for (name,) in batch.select("table_name").distinct().collect())
         new = {name: batch.where(F.col("table_name") == name).select(STORED[name].columns) for name in names}
         changes = [appended(name, new[name]) for name in names if name in _UNSCREENED]
@@ -85,6 +103,18 @@ def start_school(history: Tables, arrivals: DataFrame, sink: Sink) -> ChainedQue
     return ledger.run_behind(lambda: sink.start(arrivals, changes_for, opening=opening))
 
 
+def _judged(tables: Tables, batch: DataFrame) -> DataFrame:
+    """The arrivals, each with its `status` as an insert. An award holds its id even if the gate then refuses it."""
+    tables = tables.including(xp=union_all([tables.xp, tables[REJECTED_XP]]))
+    numbered = number_rows(batch, ["origin"], "row_id")
+    inserts = union_all([numbered, _no_rows(batch.sparkSession, FEEDS["legacy_rows"].schema)])
+    return materialize(judge_inserts(tables, inserts).select(*batch.columns, "status"))
+
+
+def _no_rows(spark: SparkSession, schema: StructType, *texts: str) -> DataFrame:
+    return spark.createDataFrame([], schema).limit(0).select("*", *[F.lit("").alias(name) for name in texts])
+
+
 def read_standings(dataset: Dataset) -> DataFrame:
     """For each name in the checks or the ledger: attempts, stored XP, rejected awards and points earned less paid."""
     tables = dataset.tables()
