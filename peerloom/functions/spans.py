@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 # With 64-bit ids on both sides of the median, this makes about two thousand cells at most.
 _CELLS_PER_DOUBLING = 16
+MOST_SPANS = 16
 
 
-def covering_spans(rows: DataFrame, column: str, most: int) -> list[tuple[int, int]]:
+def covering_spans(rows: DataFrame, column: str, most: int = MOST_SPANS) -> list[tuple[int, int]]:
     """At most `most` closed intervals that hold every value of an integer column and leave out the widest gaps.
 
     Values are gathered in cells that widen with the distance from their median, so a few very old or very

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from peerloom.functions.columns import exprs, union_all
 from peerloom.functions.scratch import is_small, materialize
 from peerloom.functions.skew import join_spread
-from peerloom.functions.spans import covering_spans, within
+from peerloom.functions.spans import MOST_SPANS, covering_spans, within
 from peerloom.sources.tables import Tables
 
 _CHECK_COLUMN = {"checks": "id", "p2p": "check_id", "verter": "check_id", "xp": "check_id"}
-_MOST_SPANS = 16
 
 # A stage is at the highest level among its rows: a failure outweighs any success.
 ABSENT, OPEN, PASSED, FAILED = range(4)
@@ -78,7 +77,7 @@ def around_checks(tables: Tables, batch: DataFrame) -> Tables:
 
     Ids follow the order of storing and new rows mostly concern recent checks, so the scans skip most files.
     """
-    spans = covering_spans(batch, "check_id", 1 if is_small(tables.checks) else _MOST_SPANS)
+    spans = covering_spans(batch, "check_id", 1 if is_small(tables.checks) else MOST_SPANS)
 
     def narrowed(name: str) -> DataFrame:
         return tables[name].where(within(_CHECK_COLUMN[name], spans)) if name in _CHECK_COLUMN else tables[name]
