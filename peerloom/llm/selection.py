@@ -7,16 +7,21 @@ from peerloom.functions.columns import union_all
 from peerloom.functions.scratch import materialize
 from peerloom.functions.skew import Spread, join_spread
 from peerloom.llm.batches import free_name
+from peerloom.llm.bloom import MAX_FILTER_BYTES, BlockedBloomFilter
 
 BROADCAST_KEYS = "spark.peerloom.broadcastKeys"
 # So many 64-bit keys make a hash table of about 130 MB.
 _DEFAULT_BROADCAST_KEYS = 4_000_000
+FILTER_BYTES = "spark.peerloom.keyFilterBytes"
+# A Bloom filter this full lets a third of all other keys pass. A fuller one is not worth reading the rows twice.
+_MOST_KEYS_PER_BYTE = 2
 
 
 def having_key(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows whose 64-bit `key` is in the single column of `keys`.
 
-    The keys are counted. Up to the configured number are sent to the rows; beyond that both are shuffled.
+    The keys are counted. Up to the configured number are sent to the rows; beyond that they are shuffled,
+    along with the rows that `sift` cannot rule out.
     """
     having, _ = split_by_key(rows, key, keys)
     return rows.limit(0) if having is None else having
@@ -34,12 +39,28 @@ def split_by_key(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFra
     if not (count := keys.count()):
         return None, rows
     most = int(rows.sparkSession.conf.get(BROADCAST_KEYS, str(_DEFAULT_BROADCAST_KEYS)))
-    spread = Spread(keyed, [name]) if count > most else None
+    if count <= most:
+        having, lacking = (keyed.join(F.broadcast(keys), name, how) for how in ("left_semi", "left_anti"))
+    else:
+        possible, ruled_out = sift(keyed, keys, name)
+        spread = Spread(possible, [name])
+        having, lacking = (spread.join(possible, keys, how) for how in ("left_semi", "left_anti"))
+        lacking = lacking.unionByName(ruled_out)
+    return having.drop(name), lacking.drop(name)
 
-    def joined(how: str) -> DataFrame:
-        return (spread.join(keyed, keys, how) if spread else keyed.join(F.broadcast(keys), name, how)).drop(name)
 
-    return joined("left_semi"), joined("left_anti")
+def sift(rows: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose 64-bit `column` may be among the stored `keys`, and those for which it certainly is not.
+
+    The rows are not shuffled: a Bloom filter of at most the configured size is sent to them. If the keys are too
+    many for it, no row is ruled out.
+    """
+    count, size = keys.count(), int(rows.sparkSession.conf.get(FILTER_BYTES, str(MAX_FILTER_BYTES)))
+    if count > size * _MOST_KEYS_PER_BYTE:
+        return rows, rows.limit(0)
+    passes = free_name(rows, "passes")
+    probed = BlockedBloomFilter(keys, column, count, size).probe(rows, passes)
+    return probed.where(passes).drop(passes), probed.where(f"NOT {passes}").drop(passes)
 
 
 def with_looked_up(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Judging URLs by a few rules and a block list of any size. Built-in Spark functions only."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
@@ -10,13 +9,8 @@ from pyspark.sql import functions as F
 
 from peerloom.functions.scratch import materialize
 from peerloom.functions.skew import join_spread
-from peerloom.llm.batches import free_name
+from peerloom.llm.bloom import MAX_FILTER_BYTES, BlockedBloomFilter
 
-_WORDS_PER_BLOCK = 8
-_BLOCK_BYTES = 8 * _WORDS_PER_BLOCK
-# With 16 bits per listed URL, about one other URL in a thousand passes the filter.
-_BITS_PER_URL = 16
-_MAX_FILTER_BYTES = 128 << 20
 # Query parameters that tell where a visitor came from, not which page they see.
 _TRACKING = r"^(utm_[^=]*|fbclid|gclid|msclkid|ref)(=|$)"
 
@@ -35,7 +29,7 @@ class Rule:
 
 
 def judge_urls(
-    pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = (), max_filter_bytes: int = _MAX_FILTER_BYTES
+    pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = (), max_filter_bytes: int = MAX_FILTER_BYTES
 ) -> DataFrame:
     """Add to each row the `host`, `path` and `canonical_url` of its `url`, and a `verdict`, allow or block.
 
@@ -52,8 +46,7 @@ def judge_urls(
     added ones are replaced.
     """
     entries = materialize(listed.select(canonical_url(F.col("url")).alias("canonical_url")).dropna().distinct())
-    wanted_bytes = min(entries.count() * _BITS_PER_URL / 8, max_filter_bytes)
-    bloom = _BlockedBloomFilter(entries, "canonical_url", blocks=max(1, math.floor(wanted_bytes / _BLOCK_BYTES)))
+    bloom = BlockedBloomFilter(entries, "canonical_url", entries.count(), max_filter_bytes)
 
     url = F.col("url")
     parsed = pages.withColumns({"host": host_of(url), "path": path_of(url), "canonical_url": canonical_url(url)})
@@ -125,33 +118,3 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
     return F.coalesce(*choices, F.lit(None).cast("struct<name: string, verdict: string>"))
-
-
-class _BlockedBloomFilter:
-    """A table with one row per 512-bit block. A value sets one bit in each word of its one block."""
-
-    def __init__(self, values: DataFrame, column: str, blocks: int):
-        self._column, self._blocks = column, blocks
-        hashed = values.select(F.xxhash64(column).alias("digest"))
-        words = F.array(*[F.bit_or(bit) for bit in self._bits("digest")])
-        self._table = materialize(hashed.groupBy(self._block("digest").alias("block")).agg(words.alias("words")))
-
-    def probe(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add a flag that is false only where the row's value is certainly not among the values."""
-        digest, block, words = (free_name(rows, stem) for stem in ["digest", "block", "words"])
-        passes = F.col(words).isNotNull()
-        for place, bit in enumerate(self._bits(digest)):
-            passes &= F.col(words)[place].bitwiseAND(bit) != 0
-        return (
-            rows.withColumn(digest, F.xxhash64(self._column))
-            .join(F.broadcast(self._table.toDF(block, words)), self._block(digest) == F.col(block), "left")
-            .withColumn(name, passes & F.col(self._column).isNotNull())
-            .drop(digest, block, words)
-        )
-
-    def _block(self, digest: str) -> Column:
-        return F.pmod(digest, F.lit(self._blocks))
-
-    @staticmethod
-    def _bits(digest: str) -> list[Column]:
-        return [F.expr(f"shiftleft(1L, int(xxhash64({digest}, {word}) & 63))") for word in range(_WORDS_PER_BLOCK)]
