@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from peerloom.functions.scratch import materialize
 from peerloom.functions.skew import Spread
 from peerloom.llm.batches import free_name
+from peerloom.llm.selection import sift
 
 MIN_SITES = 5
 _SKETCH_BITS = 12
@@ -35,7 +36,8 @@ def remove_boilerplate(
     sites carry does not vanish altogether. With `spare_copies`, the lines of such an article stay in all its
     copies, which a search for near duplicates can then still recognise. They are the lines that only documents
     of about one length have, of which at least one consists mostly of widespread lines. All rows and columns
-    are returned, with `n_lines` (before) and `n_removed_lines` added or replaced.
+    are returned, with `n_lines` (before) and `n_removed_lines` added or replaced. A Bloom filter lets the
+    documents that lose nothing pass without being shuffled.
 
     Blank lines stay, and so do lines that repeat only within fewer sites. A null site is not counted,
     but its documents are cleaned. A null text stays null; it and an empty text have no lines. A text
@@ -51,15 +53,16 @@ def remove_boilerplate(
     if keep_first:
         removed = removed.where("NOT doc_id <=> first_doc_id")
     id_hash, text_hash, gone, lines = (free_name(docs, stem) for stem in ["id", "text", "gone", "lines"])
-    removals = removed.groupBy(F.xxhash64("doc_id").alias(id_hash), F.col("text_hash").alias(text_hash)).agg(
-        F.collect_set("position").alias(gone)
-    )
+    by_document = removed.groupBy(F.xxhash64("doc_id").alias(id_hash), F.col("text_hash").alias(text_hash))
+    removals = materialize(by_document.agg(F.collect_set("position").alias(gone)))
+    touched, untouched = sift(docs.withColumn(id_hash, F.xxhash64("doc_id")), removals, id_hash)
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
     cleaned = F.array_join(F.transform(staying, lambda position: F.col(lines)[position]), "\n")
     # The removals grow with the corpus, so they are never broadcast. Hashing them spares a sort of the texts.
     return (
-        docs.withColumns({id_hash: F.xxhash64("doc_id"), text_hash: F.xxhash64("text")})
+        touched.withColumn(text_hash, F.xxhash64("text"))
         .join(removals.hint("shuffle_hash"), [id_hash, text_hash], "left")
+        .unionByName(untouched, allowMissingColumns=True)
         .withColumn(lines, _lines())
         .withColumns(
             {
