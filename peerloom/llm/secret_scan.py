@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 _UNITS = 1 << 40
 _CONTEXT_CHARS = 40
 _ASCII = 128
+# Rare in a name of mixed case: the start of an acronym, and a capitalised word without a vowel.
+_ODD_CAPITAL = "(?<=[a-z])[A-Z](?=[A-Z])|[B-DF-HJ-NP-TV-XZ][b-df-hj-np-tv-xz]++(?![a-z])"
 
 
 @dataclass(frozen=True)
@@ -46,14 +48,16 @@ class CharacterClass:
 class AllowList:
     """Random-looking strings that are no secrets.
 
-    A string is allowed if it is among the `values`, if one of the Java regular expressions in `patterns` is
-    found in it, or if one of the `contexts` ends where its run begins.
+    A string is allowed, with all its parts, if it is among the `values`, if one of the Java regular expressions
+    in `patterns` matches all of it, or if one of the `contexts` ends where its run begins. If a pattern is only
+    found in it, its runs of a narrower class are still judged, so a harmless part of a path hides no token.
     """
 
     values: Sequence[str] = ()
     patterns: Sequence[str] = (
-        # Words, numbers, names and paths: no digit is followed by a letter, unless that begins a capitalised word.
-        r"\A(?!.*[0-9](?![A-Z][a-z]{3})[A-Za-z])",
+        # Words, numbers, names and paths: no digit is followed by a letter, unless that begins a capitalised word,
+        # and no run of letters has four odd capitals.
+        r"\A(?!.*[0-9](?![A-Z][a-z]{3})[A-Za-z])" + rf"(?!.*(?<![A-Za-z])(?>[A-Za-z]*?(?:{_ODD_CAPITAL})){{4}})",
         # Identifiers in the UUID format.
         r"\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}",
         # Placeholders and spelled-out alphabets.
@@ -78,6 +82,7 @@ CLASSES = (
     CharacterClass("entropy_hex", "[0-9A-Fa-f]", 3.0),
     CharacterClass("entropy_base32", "[0-9A-Z]", 3.5),
     CharacterClass("entropy_base64", "[0-9A-Za-z+/_-]", 3.8),
+    CharacterClass("entropy_base62", "[0-9A-Za-z]", 3.8),
 )
 
 
@@ -108,7 +113,7 @@ def find_secrets(
     kinds = F.lit([detector.kind for detector in (*shapes, *classes)])
 
     def is_reported(span: Column, reach: Column) -> Column:
-        return span.entropy.isNull() | (span.end > reach)
+        return span.entropy.isNull() | (span.value_start.isNotNull() & (span.end > reach))
 
     def described(span: Column) -> Column:
         names = ("start", "end", "value_start", "entropy")
@@ -152,7 +157,12 @@ def _shaped(text: Column, shape: Shape, rank: int) -> Column:
 
 
 def _random(text: Column, characters: CharacterClass, allowed: AllowList, rank: int) -> Column:
+    """The random strings of one class. A span without a `value_start` is allowed, and hides those within it."""
     window = characters.window
+    whole_patterns = [rf"\A(?:{pattern})\z" for pattern in allowed.patterns]
+
+    def harmless(start: Column, end: Column) -> Column:
+        return _span(start, rank, end, F.lit(None).cast("int"), F.lit(0))
 
     def span(run: Column) -> Column:
         def judged(scan: Column) -> Column:
@@ -160,13 +170,18 @@ def _random(text: Column, characters: CharacterClass, allowed: AllowList, rank:
             start = F.when(scan.start < window, 0).otherwise(scan.start)
             end = F.when(scan.end > length - window, length).otherwise(scan.end)
             string = F.substr(run.text, start + 1, end - start)
-            is_allowed = string.isin(list(allowed.values)) | _has_any(string, allowed.patterns)
+            is_allowed = string.isin(list(allowed.values)) | _has_any(string, whole_patterns)
             entropy = math.log2(window) - scan.least_order / (window * _UNITS)
             found = _span(run.start + start, rank, run.start + end, run.start + start, entropy)
-            return F.when(scan.start.isNotNull() & ~is_allowed, found)
+            return (
+                F.when(scan.start.isNull(), None)
+                .when(is_allowed, harmless(run.start + start, run.start + end))
+                .when(~_has_any(string, allowed.patterns), found)
+            )
 
         is_explained = _has_any(run.before, [rf"(?:{context})\z" for context in allowed.contexts])
-        return F.when(~is_explained, _let(_slide(run.text, characters), judged))
+        whole_run = harmless(run.start, run.start + F.length(run.text))
+        return F.when(is_explained, whole_run).otherwise(_let(_slide(run.text, characters), judged))
 
     whole_runs = f"(?<!{characters.characters}){characters.characters}{{{window},}}"
     return F.array_compact(F.transform(_matches(text, whole_runs), span))

@@ -59,6 +59,7 @@ def test_spans_equal_brute_force(classes, spark):
         return rng.choice(fixed) if rng.random() < 0.7 else "".join(rng.choices(alphabet, k=rng.randint(3, 45)))
 
     texts = ["".join(piece() for _ in range(rng.randrange(40))) for _ in range(300)]
+    texts.append("_" * 30 + "a" * 19 + TOKEN)
     found = scanned(spark, texts, classes=classes, allowed=NOTHING_ALLOWED)
     assert found == [brute_force(text, classes) for text in texts]
     assert len({span[0] for spans in found for span in spans}) == 3 + len(classes)
@@ -107,6 +108,40 @@ def test_the_allow_list_suppresses_random_strings_but_no_known_shape(spark):
     assert [[span[0] for span in spans] for spans in found] == [[], ["entropy_base64"], ["assign"]]
 
 
+def test_an_allowed_part_of_a_path_does_not_hide_a_token_beside_it(spark):
+    paths = ["tenants/3f2b8c1e-9d47-4a65-b0e2-7c5a91d8f364/keys/{}", "api/samples/{}/rows", "{}_for_example_hosts"]
+    docs = documents(spark, [path.format(TOKEN) for path in paths])
+    assert [row.text for row in in_order(redact_secrets(docs, marker="{}"))] == paths
+
+
+def test_a_string_that_is_allowed_in_full_has_no_secret_parts(spark):
+    texts = [f"public_{TOKEN}", f"shared_{TOKEN}", f"private_{TOKEN}"]
+    found = scanned(spark, texts, allowed=AllowList(values=texts[:1], patterns=[r"shared_\w+"]))
+    assert [[span[1:3] for span in spans] for spans in found] == [[], [], [(0, len(texts[2]))]]
+
+
+def test_no_part_of_an_embedded_file_is_reported_but_what_follows_it_is(spark):
+    blob = "".join(random.Random(4).choices(ALPHABETS[3], k=2_000))
+    image = f"data:image/png;base64,{blob}+Q7ZR2LXV9BKD4TNW8SGH3YPM/"
+    docs = documents(spark, [image, f"{image} {TOKEN}", f"{image}AKIA{'A' * 16}"])
+    assert [row.text for row in in_order(redact_secrets(docs, marker="#"))] == [image, f"{image} #", f"{image}#"]
+
+
+def test_tokens_without_digits_are_told_from_names_in_mixed_case(spark):
+    rng = random.Random(5)
+    tokens = ["".join(rng.choices(ascii_letters, k=rng.randint(24, 64))) for _ in range(400)]
+    names = [
+        "findByIdOrUpToMaxIfQuickView",
+        "convertXMLDumpIntoJSONByWalkingHTTPLinks",
+        "lib/parseXML/quickJSON/fromHTTP/withURL/DbCfg",
+        "AbstractSingletonProxyFactoryBeanWithJdbcQuirks",
+        "QuickBrownFoxJumpsOverLazyDog" * 1_000,
+    ]
+    found = scanned(spark, tokens + names)
+    assert sum([span[1:3] for span in spans] == [(0, len(token))] for token, spans in zip(tokens, found)) >= 380
+    assert all(brute_force(name, CLASSES) for name in names) and not any(found[400:])
+
+
 def test_redaction_replaces_values_and_nothing_else(spark):
     texts = [f"{TOKEN} é\U0001f600 password = 'hunter22' and {TOKEN}", f"token: {'ab' * 15}.tail!", *ODD_TEXTS]
     found = [row.text for row in in_order(redact_secrets(documents(spark, texts), marker="#"))]
