@@ -15,7 +15,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerloom.functions.scratch import materialize
@@ -25,6 +25,7 @@ from peerloom.llm.eigen import EPSILON, leading_eigenpairs
 # The most bytes of summaries that one task, or the application itself, takes in to merge.
 _MERGE_BYTES = 64 << 20
 _SUMMARY = "count long, mean array<double>, scatter array<double>"
+_STORED_MODEL = "count long, mean array<double>, components array<double>, variances array<double>, total double"
 
 
 @dataclass(frozen=True)
@@ -76,6 +77,20 @@ class Whitening:
     def apply(self, vectors: np.ndarray) -> np.ndarray:
         return (vectors - self.mean) @ self.components.T / np.sqrt(self.variances)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model exactly, as one row in a new Parquet folder.
+
+        Coordinates from two fits cannot be compared, so embeddings that arrive later need the same model.
+        """
+        arrays = (values.ravel().tolist() for values in (self.mean, self.components, self.variances))
+        spark.createDataFrame([(self.count, *arrays, self.total_variance)], _STORED_MODEL).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        count, mean, components, variances, total = spark.read.schema(_STORED_MODEL).parquet(path).first()
+        directions = np.reshape(components, (len(variances), len(mean)))
+        return cls(count, np.array(mean), directions, np.array(variances), total)
+
 
 def fit_whitening(
     rows: DataFrame, column: str = "embedding", components: int = 16, dimensions: int | None = None

@@ -2,9 +2,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from peerloom.llm.eigen import Tridiagonal, leading_eigenpairs, tridiagonalise
-from peerloom.llm.whitening import fit_whitening, identity_error, measure_moments, whiten
+from peerloom.llm.whitening import Whitening, fit_whitening, identity_error, measure_moments, whiten
 from tests.llm.support import in_order, physical_plan
 
 
@@ -125,3 +126,16 @@ def test_other_columns_pass_through_without_a_shuffle(spark):
     result = whiten(rows, fit_whitening(rows, "length"), "length")
     assert "Exchange" not in physical_plan(result)
     assert [tuple(row) for row in result.collect()] == [(None, [1, 5], "a", 3, [-1.0]), (1, [3, 5], None, 4, [1.0])]
+
+
+@pytest.mark.parametrize("count", [0, 1, 40])
+def test_a_stored_model_whitens_later_rows_exactly_as_the_fitted_one(count, spark, tmp_path):
+    vectors = list(enumerate(np.random.default_rng(7).normal(1e6, 3, (count + 5, 6)).tolist()))
+    rows, path = spark.createDataFrame(vectors, "vec_id long, embedding array<double>"), str(tmp_path / "model")
+    fitted, later = fit_whitening(rows.where(rows.vec_id < count), components=4), rows.where(rows.vec_id >= count)
+    fitted.save(spark, path)
+    stored = Whitening.load(spark, path)
+    assert all(np.array_equal(value, getattr(stored, name)) for name, value in vars(fitted).items())
+    assert whiten(later, stored).collect() == whiten(later, fitted).collect()
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        fitted.save(spark, path)
