@@ -1,43 +1,22 @@
 """Running numpy and Arrow code over a text column, a bounded slice at a time."""
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterator
 from itertools import count
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from peerloom.functions.scratch import scratch_file
+from peerloom.functions.shipping import ship_package
 
 # Working arrays take some tens of bytes per byte of text, so this bounds a Python worker's memory.
 SLICE_BYTES = 1 << 20
 _ROW_OVERHEAD_BYTES = 128
 
-_shipped_to: set[str] = set()
-_shipping = threading.Lock()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, whether or not it is installed there."""
-    context, package = spark.sparkContext, Path(__file__).parents[1]
-    with _shipping:
-        if context.applicationId in _shipped_to or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in package.rglob("*.py"):
-                archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-        context.addPyFile(scratch_file(spark, f"{package.name}.zip", content.getvalue()))
-        _shipped_to.add(context.applicationId)
-
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts of about `slice_bytes`, with null as empty text; at least one."""

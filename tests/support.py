@@ -2,16 +2,20 @@
 
 import importlib
 import pkgutil
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 import peerloom
+from peerloom.functions.scratch import materialize
 from peerloom.plans.catalog import JOBS
 from peerloom.schema import DECLARED
 
@@ -66,6 +70,18 @@ def bag(rows: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in rows), key=repr)
 
 
+def count_reads(monkeypatch: pytest.MonkeyPatch, module: ModuleType) -> Counter:
+    """For each file, how many of the results that a module stores from now on are computed by reading it."""
+    reads = Counter()
+
+    def counting(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        reads.update(rows.inputFiles())
+        return materialize(rows, replacing)
+
+    monkeypatch.setattr(module, "materialize", counting)
+    return reads
+
+
 def clock(text: str) -> int:
     """`HH:mm` or `HH:mm:ss` as microseconds since midnight."""
     hours, minutes, seconds = (*map(int, text.split(":")), 0)[:3]
