@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from peerloom.functions.columns import exprs
 from peerloom.functions.graphs import name_groups, with_both_ends
+from peerloom.functions.ordered import number_rows
 from peerloom.functions.scratch import drop_table, materialize
 from peerloom.functions.skew import join_spread
+from peerloom.models.neighbourhoods import Assessor, neighbourhoods
 from peerloom.operators.social import between_known_peers
 from peerloom.sources.tables import Tables
 
@@ -27,41 +29,65 @@ def find_communities(edges: DataFrame, min_gain: float = 0.0, merge: bool = True
     they are tied most strongly beyond what its size would lead one to expect, which keeps a hub from
     drawing everyone in. With `merge`, communities then move as wholes in the same way, level by
     level. Each search ends when no step raises the modularity by more than `min_gain`.
+
+    `edges` is read several times, so it should be stored.
     """
+    # Nodes are numbered in the order of their names, and lots are drawn by name, so numbers decide nothing.
+    names = number_rows(edges.selectExpr("explode(array(source, target)) AS name").distinct(), ["name"], "node")
+    names = names.withColumn("node", F.col("node").cast("int" if names.count() < 2**31 else "long"))
     # A weightless loop makes a node's own community one of its options.
     ties = _summed(
-        edges.selectExpr(
-            """stack(4, source, target, weight, target, source, weight,
-                        source, source, 0D, target, target, 0D) AS (node, neighbour, weight)"""
+        with_both_ends(edges, names, "node", shuffled=True).selectExpr(
+            """stack(4, source_node, target_node, xxhash64(target), weight,
+                        target_node, source_node, xxhash64(source), weight,
+                        source_node, source_node, xxhash64(source), 0D,
+                        target_node, target_node, xxhash64(target), 0D) AS (node, neighbour, lot, weight)"""
         )
     )
     total = ties.agg(F.sum("weight")).first()[0]
     if not total:
-        return ties.selectExpr("node", "node AS label").distinct()
+        return names.selectExpr("name AS node", "name AS label")
 
     # To begin with, each node follows its strongest tie, and two that choose each other agree.
-    strongest = "least(node, max_by(neighbour, struct(weight, xxhash64(neighbour))))"
-    labels = level = _settle(ties, strongest, total, min_gain)[0]
+    strongest = "least(node, max_by(neighbour, struct(weight, lot)))"
+    labels = level = _settle(ties, names, strongest, total, min_gain)[0]
     while merge:
-        between = with_both_ends(ties.toDF("source", "target", "weight"), level, "label")
+        between = with_both_ends(
+            ties.selectExpr("node AS source", "neighbour AS target", "weight"), level, "label", shuffled=True
+        )
         ties = _summed(between.selectExpr("source_label AS node", "target_label AS neighbour", "weight"), ties)
-        level, merge = _settle(ties, "any_value(node)", total, min_gain)
+        level, merge = _settle(ties, names, "any_value(node)", total, min_gain)
         if merge:
             merged = join_spread(labels, level.toDF("label", "merged"), ["label"])
             labels = materialize(merged.selectExpr("node", "merged AS label"), replacing=labels)
-    return labels
+    drop_table(ties)
+    named = with_both_ends(labels.toDF("source", "target"), names.select("node", "name"), "name", shuffled=True)
+    return named.selectExpr("source_name AS node", "target_name AS label")
 
 
 def _summed(ties: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
-    return materialize(ties.groupBy("node", "neighbour").agg(F.expr("sum(weight) AS weight")), replacing)
+    return materialize(ties.groupBy(*ties.drop("weight").columns).agg(F.expr("sum(weight) AS weight")), replacing)
 
 
-def _settle(ties: DataFrame, first_label: str, total: float, min_gain: float) -> tuple[DataFrame, bool]:
+def _settle(
+    ties: DataFrame, names: DataFrame, first_label: str, total: float, min_gain: float
+) -> tuple[DataFrame, bool]:
     """Each `node` with its `label` once moves gain nothing more, and whether any did."""
-    trial = ties.groupBy("node").agg(*exprs(f"{first_label} AS label", "sum(weight) AS strength"))
+    nodes = materialize(
+        ties.groupBy("node")
+        .agg(*exprs(f"{first_label} AS label", "sum(weight) AS strength", "count(*) AS degree"))
+        .join(names.hint("merge"), "node")
+    )
+    with neighbourhoods(ties, nodes, total) as (members, assess):
+        settled = _climb(members, assess, total, min_gain)
+    drop_table(nodes)
+    return settled
+
+
+def _climb(trial: DataFrame, assess: Assessor, total: float, min_gain: float) -> tuple[DataFrame, bool]:
     best, best_modularity, gains, shares = None, -1.0, 0, list(_MOVERS)
     for step in count():
-        assessed = materialize(_assess(ties, trial, total))
+        assessed = materialize(assess(trial))
         modularity, restless = assessed.selectExpr(f"sum(fit) / {total}D", "count_if(wish <> label)").first()
         if modularity > best_modularity + min_gain + _ROUNDING:
             drop_table(best)
@@ -72,39 +98,8 @@ def _settle(ties: DataFrame, first_label: str, total: float, min_gain: float) ->
             del shares[0]
         if not shares:
             return best.select("node", "label"), gains > 1
-        moves = f"xxhash64(node, {step}) & 255 < {shares[0]}"
-        trial = best.selectExpr("node", f"IF({moves}, wish, label) AS label", "strength")
-
-
-def _assess(ties: DataFrame, members: DataFrame, total: float) -> DataFrame:
-    """Add each member's `wish`, the label that suits it best. `fit` sums to the modularity times `total`."""
-    volumes = members.groupBy("label").agg(F.expr("sum(strength) AS volume"))
-    placed = join_spread(members, volumes, ["label"]).selectExpr("node AS neighbour", "label", "volume")
-    options = (
-        join_spread(ties, placed, ["neighbour"])
-        .groupBy("node", "label")
-        .agg(
-            *exprs(
-                "sum(weight) AS weight",
-                "sum(IF(node = neighbour, 0, weight)) AS pull",
-                "max(volume) AS volume",
-                "bool_or(node = neighbour) AS own",
-            )
-        )
-    )
-    appeal = f"pull - strength * (volume - IF(own, strength, 0)) / {total}D"
-    return (
-        join_spread(options, members.drop("label"), ["node"], gauge=ties)
-        .groupBy("node")
-        .agg(
-            *exprs(
-                "max(IF(own, label, NULL)) AS label",
-                f"max_by(label, struct(float({appeal}), own, label)) AS wish",
-                "max(strength) AS strength",
-                f"sum(IF(own, weight - strength * volume / {total}D, 0)) AS fit",
-            )
-        )
-    )
+        moves = f"xxhash64(name, {step}) & 255 < {shares[0]}"
+        trial = best.withColumn("label", F.expr(f"IF({moves}, wish, label)")).drop("wish", "fit")
 
 
 def study_communities(tables: Tables, min_gain: float = 0.0) -> DataFrame:
@@ -126,6 +121,6 @@ def study_communities(tables: Tables, min_gain: float = 0.0) -> DataFrame:
         .agg(F.expr("log1p(greatest(sum(points_amount), 0)) AS weight"))
         .where("weight > 0")
     )
-    labels = find_communities(friends.union(reviews), min_gain)
+    labels = find_communities(materialize(friends.union(reviews)), min_gain)
     communities = name_groups(tables.peers.selectExpr("nickname AS node"), labels)
     return communities.toDF("peer", "community", "community_size")
