@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerloom import Dataset
+from peerloom.functions.graphs import reaching
+from peerloom.operators import merging
 from peerloom.plans import analytics, changes, loading, quality, reports, upkeep
 from peerloom.schema import DUMP_COLUMN, FEEDS, STORED
 from tests.support import bag, listed, query, write_school, write_table
@@ -65,6 +67,21 @@ def test_a_merge_worked_by_hand_adds_its_rows_once(school, schools, tmp_path):
     )
 
 
+def test_only_tasks_take_part_in_the_search_along_chains(spark, tmp_path, monkeypatch):
+    searched = set()
+
+    def recording(edges, marked):
+        searched.update(SITE[row_id][0] for row_id, _ in listed(edges))
+        return reaching(edges, marked)
+
+    monkeypatch.setattr(merging, "reaching", recording)
+    home = Dataset(spark, school_with_dump(tmp_path))
+    merged = spark.sql("SELECT '' AS table_name, 0L AS old_id, 0L AS new_id LIMIT 0")
+    screened = merging.screen_dump(home.tables(), home.read("legacy_rows"), merged)
+    assert bag(screened.select("row_id", "status")) == bag(enumerate(status for _, _, status, *_ in SITE))
+    assert searched == {"tasks"}
+
+
 def test_a_data_set_of_ten_tables_can_be_merged(spark, tmp_path):
     for name in STORED:
         write_table(tmp_path / "site" / f"{name}.parquet", name, HOME.get(name, []))
